@@ -14,6 +14,7 @@ from blotter.operators.frames import require_columns
 from blotter.vocabulary import BASE_DIMENSIONS, CAPITAL, NO, OPTIONAL_DIMENSIONS, YES
 
 INCIDENTS = "incident_count"
+FACT_ROWS = "fact_rows"
 OUTCOMES = ("attempted_count", "completed_count")
 
 
@@ -85,10 +86,15 @@ def global_attempt_rate(fact: DataFrame) -> DataFrame:
     return totals(fact, [], OUTCOMES).withColumn("attempt_rate_pct", attempt_rate())
 
 
+def row_count(fact: DataFrame) -> Column:
+    """Aggregate: the number of fact rows, also of rows that were summed up and carry ``fact_rows``."""
+    return (total(FACT_ROWS) if FACT_ROWS in fact.columns else F.count("*")).alias(FACT_ROWS)
+
+
 def volume_summary(fact: DataFrame) -> DataFrame:
     """The number of incidents and the number of fact rows that hold them."""
     require_columns(fact, [INCIDENTS])
-    return fact.agg(total(INCIDENTS).alias(INCIDENTS), F.count("*").alias("fact_rows"))
+    return fact.agg(*sums([INCIDENTS]), row_count(fact))
 
 
 def distinct_neighborhoods(fact: DataFrame) -> DataFrame:

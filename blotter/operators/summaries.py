@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.ratios import attempt_rate, percent, total
-from blotter.operators.facts import INCIDENTS, OUTCOMES, distinct_neighborhoods, global_attempt_rate, sums, totals
+from blotter.operators.facts import (
+    FACT_ROWS,
+    INCIDENTS,
+    OUTCOMES,
+    distinct_neighborhoods,
+    global_attempt_rate,
+    row_count,
+    sums,
+    volume_summary,
+)
 from blotter.operators.frames import has_columns, require_columns, side_by_side
 from blotter.operators.rankings import largest_first, neighborhood_concentration
 from blotter.operators.series import first_last_change, year_extremes
@@ -18,7 +27,7 @@ HIERARCHY = ("department", "jurisdiction", "neighborhood", "offense")
 _SUMMARY_COLUMNS = (
     INCIDENTS,
     *OUTCOMES,
-    "fact_rows",
+    FACT_ROWS,
     "neighborhood_count",
     "top_neighborhood",
     "top3_share_pct",
@@ -41,8 +50,8 @@ def executive_summary(fact: DataFrame) -> DataFrame:
     require_columns(fact, [INCIDENTS])
     keys = [name for name in ("neighborhood", "event_year") if name in fact.columns]
     measures = [name for name in MEASURES if name in fact.columns]
-    cells = materialize(fact.groupBy(*keys).agg(*sums(measures), F.count("*").alias("fact_rows")), "summary")
-    parts = [totals(cells, [], [INCIDENTS, "fact_rows"])]
+    cells = materialize(fact.groupBy(*keys).agg(*sums(measures), row_count(fact)), "summary")
+    parts = [volume_summary(cells)]
     if "neighborhood" in keys:
         parts += [distinct_neighborhoods(cells), neighborhood_concentration(cells)]
     if has_columns(cells, OUTCOMES):

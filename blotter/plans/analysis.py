@@ -1,4 +1,4 @@
-"""The analysis of an export folder: CSV reports and the data behind the charts."""
+"""The analysis of an export folder: CSV reports, the data behind the charts, and findings."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.ratios import total
 from blotter.operators.charts import CHARTS
-from blotter.operators.facts import in_department, monthly_totals, neighborhood_report, offense_report, sums
+from blotter.operators.facts import FACT_ROWS, in_department, monthly_totals, neighborhood_report, offense_report, sums
+from blotter.operators.findings import findings
 from blotter.operators.frames import has_columns, union_parts, with_all_columns
 from blotter.operators.rankings import largest_first
 from blotter.scratch import materialize
@@ -68,7 +69,8 @@ def load_export(
     """Parse the folder's CSV files once and keep the department's rows as a scratch table.
 
     If no file has a department column, all rows are kept. With ``dimensions``, rows are summed up to
-    those in the same pass. A missing or empty folder gives an empty table.
+    those in the same pass, and ``fact_rows`` says how many each stands for. A missing or empty folder
+    gives an empty table.
     """
     deliveries = export_deliveries(spark, folder)
     rows = csv_parts_scan(spark, deliveries, multiline)
@@ -77,13 +79,14 @@ def load_export(
         log.warning("No fact files in %s", folder)
         return LoadedExport(empty_table(spark, _FACT_SCHEMA), len(deliveries), 0, 0, 0)
 
-    rows = rows.withColumns({"_kept": in_department(rows, department), "_rows": F.lit(1)})
+    rows, weight = rows.withColumn("_kept", in_department(rows, department)), F.lit(1)
     if dimensions is not None:
         keys = [name for name in dimensions if name in columns]
-        rows = rows.groupBy("_kept", *keys).agg(*sums(["_rows", *(name for name in MEASURES if name in columns)]))
+        measures = [name for name in MEASURES if name in columns]
+        rows, weight = rows.groupBy("_kept", *keys).agg(F.count("*").alias(FACT_ROWS), *sums(measures)), F.col(FACT_ROWS)
     seen = Observation()
-    rows = rows.observe(seen, total("_rows").alias("before"), total(F.when(F.col("_kept"), F.col("_rows"))).alias("after"))
-    fact = materialize(rows.where("_kept").drop("_kept", "_rows"), "export")
+    rows = rows.observe(seen, total(weight).alias("before"), total(F.when(F.col("_kept"), weight)).alias("after"))
+    fact = materialize(rows.where("_kept").drop("_kept"), "export")
     loaded = LoadedExport(fact, len(deliveries), len(columns), seen.get["before"], seen.get["after"])
     log.info("Loaded %d files with %d columns from %s", loaded.file_count, loaded.column_count, folder)
     log.info("Kept %d of %d rows for %s", loaded.rows_after, loaded.rows_before, department)
@@ -136,3 +139,19 @@ def export_charts(fact: DataFrame, folder: str) -> list[str]:
 def read_charts(spark: SparkSession, folder: str) -> DataFrame:
     """What ``export_charts`` stored; no rows if it stored nothing."""
     return parquet_scan(spark, folder, _CHART_SCHEMA).select("chart", "label", "series", "amount")
+
+
+def analyze(
+    spark: SparkSession, export: str, output: str, department: str = CAPITAL, multiline: bool = False
+) -> dict[str, dict]:
+    """Write a department's ``reports`` and ``charts`` under ``output``, and return its findings.
+
+    The export is parsed once. An export without rows of the department writes and finds nothing.
+    """
+    loaded = load_export(spark, export, department, ANALYZED_DIMENSIONS, multiline)
+    if not loaded.rows_after:
+        return {}
+    export_reports(loaded.fact, f"{output}/reports")
+    export_charts(loaded.fact, f"{output}/charts")
+    found = {name: finding.first() for name, finding in findings(loaded.fact).items()}
+    return {name: row.asDict() for name, row in found.items() if row is not None}

@@ -14,9 +14,9 @@ from blotter.operators.frames import union_parts
 from blotter.plans import stages
 from blotter.sources.exports import read_export
 from blotter.sources.files import Files
+from blotter.sources.landing import incident_columns
 from blotter.sources.parquet import parquet_scan
 from blotter.spec import CleaningSpec
-from blotter.vocabulary import INCIDENT_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,7 @@ class LakeRefresh:
         return {"rows_out": stages.ingest(self.spark, self.landing, self.path("raw"), self.pad_columns)}
 
     def clean(self) -> dict:
-        raw = self.read("raw")
-        incidents = raw.select(*[name for name in INCIDENT_COLUMNS if name in raw.columns])
-        return asdict(stages.store_clean(incidents, self.path("clean"), self.spec))
+        return asdict(stages.store_clean(incident_columns(self.read("raw")), self.path("clean"), self.spec))
 
     def count(self) -> dict:
         return {"rows_out": stages.store_fact(self.read("clean"), self.path("refined"))}

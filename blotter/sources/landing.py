@@ -33,3 +33,8 @@ def landing_rows(spark: SparkSession, deliveries: Sequence[Delivery], pad_column
     known = [name for name in RAW_COLUMNS if name in rows.columns]
     further = sorted(set(rows.columns) - set(known))
     return rows.select(*known, *map(quoted, further))
+
+
+def incident_columns(raw: DataFrame) -> DataFrame:
+    """The raw table's incident columns alone, so that the file a row came in cannot affect cleaning."""
+    return raw.select(*[name for name in INCIDENT_COLUMNS if name in raw.columns])
