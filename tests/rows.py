@@ -107,14 +107,14 @@ def fact_row(completed: int = 1, attempted: int = 0, **changes) -> dict:
 _MISSING = [None, "", " ", "SIN DATO", " sin datos ", "n/a", "NA", "null", "None"]
 _STOCK_NOTE = "se recibe la denuncia en el mostrador y queda pendiente"
 _VALUES = {
-    "offense": (["HURTO", "RAPIÑA", "DAÑOS"], [" hurto ", "rapiña", "HURTO\t", 'A "B", C; D', "\U0001f6a8", "￮"]),
-    "event_year": (["2005", "2024", "2025"], ["2004", "2026", " 2024 ", "02024", "+2024", "2.024", "2024\n", "２０２４"]),
-    "month_name": (["ENERO", "SETIEMBRE", "SEPTIEMBRE"], [" mayo", "ENE", "13", "ENERO "]),
+    "offense": (["HURTO", "RAPIÑA", "DAÑOS"], [" hurto ", "rapiña", "HURTO\t", 'A "B", C; D', "\U0001f6a8", "\uffee"]),
+    "event_year": (["2005", "2024", "2025"], ["2004", "2026", " 2024 ", "02024", "+2024", "2.024", "2024\n", "\uff12\uff10\uff12\uff14"]),
+    "month_name": (["ENERO", "SETIEMBRE", "SEPTIEMBRE"], [" mayo", "ENE", "13", "ENERO\u00a0"]),
     "weekday_name": (["LUNES", "MARTES"], ["miércoles", "LUNES\t"]),
     "event_hour": (["0", "11", "23"], ["5", "06", " 18 ", "24", "-1", "-0", "7.5", "99999999999", "000000000012"]),
     "department": (["MONTEVIDEO"], ["montevideo ", "SALTO", "MONTEVIDEO\t"]),
     "jurisdiction": (["J1", "J2"], ["j1", "J3"]),
-    "neighborhood": (["CENTRO", "CORDÓN", "PRADO"], ["centro", "CORDÓN", "CENTOR"]),
+    "neighborhood": (["CENTRO", "CORDÓN", "PRADO"], ["centro", "CORDO\u0301N", "CENTOR"]),
     "attempted": (["NO", "SI"], ["sí", " s", "1", "true", "0", "n", "QUIZAS"]),
     "robbery_victim": ([None, "PERSONA"], ["persona"]),
     "theft_victim": ([None, "CASA"], ["auto "]),
@@ -186,7 +186,7 @@ def odd_archive(count: int, seed: int = 4) -> list[dict]:
 ODD_LANDING_FILES = {
     "plain.csv": [LANDING_HEADER, "E1;HURTO;2024;MAYO;LUNES;9;MONTEVIDEO;J1;CENTRO;NO;;;", "", "   ", LANDING_HEADER],
     "quoted 100%+.csv": [
-        '﻿"DELITO"; "AÑO" ;" HORA ";NRO.LOTE;"ID_EVENTO"',
+        '\ufeff"DELITO"; "AÑO" ;" HORA ";NRO.LOTE;"ID_EVENTO"',
         '"A;B";"2024";"";1.5;"dijo \\"alto\\"; y se fue"',
         " padded ;+7;2147483648;.5e-3;a\\b;surplus",
         "short",
