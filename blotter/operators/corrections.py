@@ -7,25 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import VALIDATED_COLUMNS, clean_rows
-from blotter.operators.dedup import EVENT_ID, deciding_columns, dedup_by_key
+from blotter.operators.dedup import EVENT_KEY, deciding_columns, dedup_by_key, with_event_key
 from blotter.operators.facts import filter_department, sums
 from blotter.operators.frames import first_per_key, with_all_columns
 from blotter.spec import CleaningSpec
 from blotter.vocabulary import CAPITAL
 
-EVENT_KEY = "event_key"
 REPORT_TYPES = {"received_at": "timestamp", "report_id": "bigint"}
 REPORT_ORDER = tuple(REPORT_TYPES)
 
 
-def with_event_key(df: DataFrame) -> DataFrame:
-    """Add a key that tells ids apart exactly and is never null.
-
-    A null-safe join on the id itself could use neither buckets nor an earlier shuffle on that id.
-    """
-    return df.withColumn(EVENT_KEY, F.expr(f"CAST(coalesce({EVENT_ID} || '.', '') AS BINARY)"))
-
-
 def stored_events(raw: DataFrame) -> DataFrame:
     """The deduplicated raw rows as keyed records that are older than any report."""
     return with_all_columns(dedup_by_key(with_event_key(raw), [EVENT_KEY]), REPORT_TYPES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
@@ -13,29 +13,43 @@ from blotter.scratch import materialize
 COMPARED_COLUMNS = ("offense", "event_year", "month_name", "event_hour", "jurisdiction", "neighborhood", "attempted")
 
 
-def link_reentries(clean: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS, min_note_length: int = 40) -> DataFrame:
+def link_reentries(
+    clean: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS, min_note_length: int = 40
+) -> DataFrame:
     """Group events that have the same long note and differ in at most one of the ``compared`` columns.
 
     Links chain. Each event in a group of two or more gets the group's lowest id and its size.
 
     A stock phrase can be the note of countless events, so pairs are never listed. Events that agree in
-    all but one given column are all linked with each other, and an edge from each to the lowest of
-    them connects the same events.
+    everything first become one variant, named by its lowest id, and only variants are linked.
     """
-    noted = clean.where(F.col(EVENT_ID).isNotNull() & (F.length("note") >= min_note_length))
-    events = noted.select(EVENT_ID, F.unhex(F.sha2("note", 256)).alias("note"), *compared)
-    events = materialize(events, "noted-events")
-    shared_notes = events.groupBy("note").count().where("count > 1").drop("count")
-    events = join_summary(events, shared_notes, ["note"], "left_semi")
-
-    ignoring_one = [
-        F.struct(F.lit(ignored).alias("ignored"), "note", *[F.when(F.lit(name != ignored), F.col(name)).alias(name) for name in compared])
-        for ignored in compared
-    ]
-    members = events.select(EVENT_ID, F.explode(F.array(*ignoring_one)).alias("block"))
-    lowest = members.groupBy("block").agg(F.min(EVENT_ID).alias("lowest"), F.count("*").alias("size")).where("size > 1")
-    followers = connected_components(join_summary(members, lowest, ["block"]).select(EVENT_ID, "lowest"))
-
-    groups = followers.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    linked = join_summary(followers, groups, ["root"]).unionByName(groups.withColumn("node", F.col("root")))
-    return linked.select(F.col("node").alias(EVENT_ID), F.col("root").alias("group_id"), "group_size")
+    noted = clean.where(F.isnotnull(EVENT_ID) & (F.length("note") >= min_note_length))
+    story = F.struct(F.unhex(F.sha2("note", 256)).alias("note"), *compared)
+    events = materialize(noted.select(EVENT_ID, story.alias("story")), "noted-events")
+
+    shared_notes = events.groupBy("story.note").count().where("count > 1")
+    retold = join_summary(events.withColumn("note", F.col("story.note")), shared_notes, ["note"], "left_semi")
+    variants = retold.groupBy("story").agg(F.min(EVENT_ID).alias("node"), F.count("*").alias("events"))
+    variants = materialize(variants, "variants")
+
+    grouped = variants.join(connected_components(_links(variants, compared)), "node", "left").select(
+        "story", "events", F.coalesce("root", "node").alias("group_id")
+    )
+    sizes = grouped.groupBy("group_id").agg(F.sum("events").alias("group_size")).where("group_size > 1")
+    linked = join_summary(grouped, sizes, ["group_id"])
+    return join_summary(events, linked, ["story"]).select(EVENT_ID, "group_id", "group_size")
+
+
+def _links(variants: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Enough links to connect the variants that differ in one column.
+
+    Variants that agree in all but a given column form a block, with at most one member per value of
+    that column. All of a block are linked with each other, so a link from each to the lowest will do.
+    """
+
+    def block(ignored: str) -> Column:
+        fields = [F.expr(f"IF({name == ignored}, NULL, story.{name})").alias(name) for name in compared]
+        return F.struct(F.lit(ignored).alias("ignored"), "story.note", *fields)
+
+    members = variants.select("node", F.explode(F.array(*map(block, compared))).alias("block"))
+    return members.select("node", F.min("node").over(Window.partitionBy("block")).alias("lowest"))

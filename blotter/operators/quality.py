@@ -16,8 +16,8 @@ from blotter.operators.cleaning import (
     standardize,
     with_failed_rule,
 )
-from blotter.operators.dedup import EVENT_ID, deduplicate, mark_duplicates
-from blotter.operators.frames import side_by_side, top_rows, union_parts
+from blotter.operators.dedup import EVENT_ID, EVENT_KEY, deduplicate, mark_duplicates, with_event_key
+from blotter.operators.frames import join_summary, side_by_side, top_rows, union_parts
 from blotter.spec import CleaningSpec
 from blotter.vocabulary import MISSING_MARKERS, NO_FLAGS
 
@@ -131,19 +131,18 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """Ids that several rows have, with their number of distinct versions and the columns in dispute."""
     others = [name for name in raw.columns if name != EVENT_ID]
     keys = {name: f"key_{no}" for no, name in enumerate(others)}
-    versions = raw.groupBy(EVENT_ID, *[compact_key(name).alias(key) for name, key in keys.items()]).count()
+    rows = with_event_key(raw).select(EVENT_KEY, EVENT_ID, *[compact_key(name).alias(key) for name, key in keys.items()])
+    # Most ids come once. Finding the others first keeps those out of the two wide aggregations.
+    repeated = join_summary(rows, rows.groupBy(EVENT_KEY).count().where("count > 1"), [EVENT_KEY], "left_semi")
+    versions = repeated.groupBy(EVENT_ID, *keys.values()).count()
     disputed = [
         F.when(F.expr(f"count({key}) > 0 AND (count({key}) < count(*) OR min({key}) < max({key}))"), name)
         for name, key in keys.items()
     ]
-    return (
-        versions.groupBy(EVENT_ID)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.concat_ws(",", *disputed).alias("differing_columns"),
-        )
-        .where("row_count > 1")
+    return versions.groupBy(EVENT_ID).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.concat_ws(",", *disputed).alias("differing_columns"),
     )
 
 

@@ -10,16 +10,8 @@ from pyspark.sql.types import StructType
 from blotter.functions.dates import month_label, utc_date
 from blotter.functions.text import lookup
 from blotter.operators.cleaning import VALIDATED_COLUMNS, to_clean_form, with_failed_rule
-from blotter.operators.corrections import (
-    EVENT_KEY,
-    REPORT_ORDER,
-    latest_per_event,
-    overlay,
-    stored_events,
-    supersedes,
-    with_event_key,
-)
-from blotter.operators.dedup import deciding_columns
+from blotter.operators.corrections import REPORT_ORDER, latest_per_event, overlay, stored_events, supersedes
+from blotter.operators.dedup import EVENT_KEY, deciding_columns, with_event_key
 from blotter.operators.facts import INCIDENTS, count_incidents
 from blotter.operators.frames import union_parts
 from blotter.sources.files import Files, literal_path

@@ -1,20 +1,22 @@
 """A clean table whose window of years can move without rewriting the years that stay."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.text import quoted
 from blotter.operators.cleaning import clean_incidents
+from blotter.scratch import materialize
 from blotter.sources.files import Files
 from blotter.sources.parquet import empty_table, parquet_sink
 from blotter.spec import CleaningSpec
 
 log = logging.getLogger(__name__)
 
-_NOTE = "_years.json"
+# The two notes are written in turn, so one that is cut short leaves the other in force.
+_NOTES = ("_years-0.json", "_years-1.json")
 
 
 class YearlyCleanTable:
@@ -30,13 +32,13 @@ class YearlyCleanTable:
         self._files = Files(spark)
 
     def is_stored(self) -> bool:
-        return self._files.read_note(f"{self.path}/{_NOTE}") is not None
+        return self._newest_note() is not None
 
     def store(self, raw: DataFrame, spec: CleaningSpec) -> None:
         """Replace the table with a full cleaning of ``raw``."""
         clean = clean_incidents(raw, spec)
         parquet_sink(clean, self.path, partition_by=["event_year"])
-        self._record(spec, clean.schema)
+        self._record({"version": 0, "years": list(spec.years), "schema": clean.schema.jsonValue()})
 
     def roll(self, raw: DataFrame, spec: CleaningSpec) -> None:
         """Move to the years of ``spec``: write the admitted ones from ``raw`` and drop the expired ones.
@@ -45,15 +47,16 @@ class YearlyCleanTable:
         present window does nothing, and a roll that stops midway leaves the present window in force.
         """
         note = self._note()
-        admitted = sorted(set(spec.years) - set(note["years"]))
-        if admitted:
-            years = replace(spec, as_of_year=admitted[-1], lookback_years=admitted[-1] - admitted[0])
-            rows = clean_incidents(raw, years).where(F.col("event_year").isin(admitted)).hint("rebalance", "event_year")
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("event_year").parquet(self.path)
-        if list(spec.years) != note["years"]:
-            self._record(spec, StructType.fromJson(note["schema"]))
-            log.info("Admitted %s and expired %s in %s", admitted, sorted(set(note["years"]) - set(spec.years)), self.path)
+        admitted, expired = sorted(set(spec.years) - set(note["years"])), sorted(set(note["years"]) - set(spec.years))
+        rows = clean_incidents(raw, spec).where(F.col("event_year").isin(admitted))
+        if len(admitted) > 1:
+            rows = materialize(rows, "admitted")
+        for year in admitted:
+            of_year = rows.where(F.col("event_year") == year).drop("event_year")
+            parquet_sink(of_year.hint("rebalance"), f"{self.path}/event_year={year}")
+        if admitted or expired:
+            self._record({**note, "version": note["version"] + 1, "years": list(spec.years)})
+            log.info("Admitted %s and expired %s in %s", admitted, expired, self.path)
 
     def read(self) -> DataFrame:
         """The rows of the years that now belong to the table."""
@@ -63,16 +66,20 @@ class YearlyCleanTable:
         partitions = [entry.path for entry in self._files.entries(self.path) if entry.name in listed]
         if not partitions:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitions).to(schema.toNullable())
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitions)
+        return rows.select(*map(quoted, schema.names))
+
+    def _newest_note(self) -> dict | None:
+        return self._files.newest_note(f"{self.path}/{name}" for name in _NOTES)
 
     def _note(self) -> dict:
-        note = self._files.read_note(f"{self.path}/{_NOTE}")
+        note = self._newest_note()
         if note is None:
             raise FileNotFoundError(f"No clean table has been stored at {self.path}")
         return note
 
-    def _record(self, spec: CleaningSpec, schema: StructType) -> None:
-        self._files.write_note(f"{self.path}/{_NOTE}", {"years": list(spec.years), "schema": schema.jsonValue()})
+    def _record(self, note: dict) -> None:
+        self._files.write_note(f"{self.path}/{_NOTES[note['version'] % len(_NOTES)]}", note)
 
 
 def roll_and_compare(table: YearlyCleanTable, raw: DataFrame, spec: CleaningSpec) -> DataFrame:

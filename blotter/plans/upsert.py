@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.corrections import EVENT_KEY, merge_corrections, stored_events
+from blotter.operators.corrections import merge_corrections, stored_events
+from blotter.operators.dedup import EVENT_KEY
 from blotter.sources.snapshots import SnapshotTable
 
 

@@ -5,6 +5,7 @@ Table contents never pass through here, and nothing here removes a file.
 
 import json
 import re
+from collections.abc import Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -97,3 +98,7 @@ class Files:
             return None
         finally:
             stream.close()
+
+    def newest_note(self, paths: Iterable[str]) -> dict | None:
+        """Of the notes that can be read at these paths, the one with the highest ``version``."""
+        return max(filter(None, map(self.read_note, paths)), key=lambda note: note["version"], default=None)

@@ -41,8 +41,7 @@ class SnapshotTable:
 
     def current(self) -> Snapshot | None:
         """The newest committed state; None before the first commit."""
-        notes = [self._files.read_note(f"{self._slot(slot)}/{_NOTE}") for slot in range(_SLOTS)]
-        note = max(filter(None, notes), key=lambda found: found["version"], default=None)
+        note = self._files.newest_note(f"{self._slot(slot)}/{_NOTE}" for slot in range(_SLOTS))
         if note is None:
             return None
         schema = StructType.fromJson(note["schema"])

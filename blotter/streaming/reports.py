@@ -1,6 +1,7 @@
 """Cleaning feed reports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import to_clean_form, with_failed_rule
 from blotter.sources.parquet import empty_table
@@ -8,10 +9,18 @@ from blotter.spec import CleaningSpec
 from blotter.streaming.job import StreamJob
 from blotter.streaming.sources import FEED_SCHEMA
 
+_LANES = 64
+
 
 def first_deliveries(reports: DataFrame) -> DataFrame:
-    """Each report once, however late it is delivered again. The state holds one id per report."""
-    return reports.dropDuplicates(["report_id"])
+    """Each report once, however late it is delivered again. The state keeps every id.
+
+    A stream cannot combine copies before the shuffle, so a sender that repeats one report without end
+    would swamp one task. Copies are therefore first dropped within lanes, and only what is left meets.
+    The lane is seeded per batch and input partition, so a retried task draws the same ones.
+    """
+    in_lanes = reports.withColumn("_lane", (F.rand() * _LANES).cast("int")).dropDuplicates(["report_id", "_lane"])
+    return in_lanes.drop("_lane").dropDuplicates(["report_id"])
 
 
 class CleanReports(StreamJob):

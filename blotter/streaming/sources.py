@@ -9,7 +9,7 @@ from blotter.vocabulary import INCIDENT_COLUMNS
 FEED_SCHEMA = "report_id bigint, received_at timestamp, " + ", ".join(f"{name} string" for name in INCIDENT_COLUMNS)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A backlog is worked off in batches of this size, which also limits what one key can send to one task.
+# A backlog is worked off in batches of this size, so that a stop loses only so much work.
 BYTES_PER_BATCH = 64 * 2**30
 
 
