@@ -15,7 +15,7 @@ PREDICTORS = ("offense", "robbery_victim", "theft_victim", "time_band", "neighbo
 
 # Precision of the normal prior on each coefficient: rare categories stay near the overall rate.
 _PRIOR_PRECISION = 3.0
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 20
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -40,5 +40,7 @@ def attempt_probabilities(training: DataFrame, scored: DataFrame, predictors: Se
     # cannot be serialized once that session has observed metrics.
     weighing = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
     log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
-    probability = F.greatest(F.least(1 / (1 + F.exp(-log_odds)), F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
-    return weighing.transform(with_features(scored, predictors)).select(*scored.columns, probability.alias("attempt_probability"))
+    chance = 1 / (1 + F.exp(-log_odds))
+    bounded = F.greatest(F.least(chance, F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
+    weighed = weighing.transform(with_features(scored, predictors))
+    return weighed.select(*scored.columns, bounded.alias("attempt_probability"))

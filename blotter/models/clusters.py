@@ -39,7 +39,7 @@ def neighborhood_profiles(fact: DataFrame, min_share: float = 0.002) -> DataFram
     return counts.select("neighborhood", INCIDENTS, profile.alias("profile"))
 
 
-def cluster_neighborhoods(fact: DataFrame, k: int = 5, min_share: float = 0.002, starts: int = 8) -> DataFrame:
+def cluster_neighborhoods(fact: DataFrame, k: int = 5, min_share: float = 0.002, starts: int = 4) -> DataFrame:
     """Divide the ``neighborhood_profiles`` into ``k`` clusters by k-means, the best of several ``starts``.
 
     Clusters are numbered from 1 in the order of their first names. There are fewer than ``k`` only if

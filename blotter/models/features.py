@@ -15,7 +15,10 @@ FEATURE_COUNT = 2**13
 
 def with_features(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Add a ``features`` vector with an indicator for each category's value, null being a value."""
-    texts = {f"_category_{no}": F.expr(f"coalesce(CAST({quoted(name)} AS STRING), '')") for no, name in enumerate(categories)}
+    texts = {
+        f"_category_{no}": F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
+        for no, name in enumerate(categories)
+    }
     hasher = FeatureHasher(numFeatures=FEATURE_COUNT, inputCols=list(texts), outputCol="features")
     return hasher.transform(df.withColumns(texts)).drop(*texts)
 

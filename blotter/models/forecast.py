@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import month_index, month_start
 from blotter.operators.facts import INCIDENTS, sums
 from blotter.operators.frames import fill_gaps
-from blotter.operators.panels import YEAR, monthly_panel
+from blotter.operators.panels import YEAR, monthly_panel, with_year_and_month
 
 # A year weighs this much of the one after it.
 _YEARLY_DECAY = 0.88
@@ -25,7 +25,7 @@ def forecast_year(fact: DataFrame, year: int, first_year: int, key: str = "neigh
     holds for the month, so that a past year can serve as a test.
     """
     cells, calendar = monthly_panel(fact, [key], range(first_year, year + 1))
-    cells = cells.withColumns({"year": F.floor(F.col("month") / YEAR).cast("int"), "month_no": F.col("month") % YEAR + 1})
+    cells = with_year_and_month(cells)
     history = cells.where(F.col("year") < year)
     actual = cells.where(F.col("year") == year).select(key, "month_no", F.col(INCIDENTS).alias("actual_count"))
     levels = _yearly_levels(history, key, calendar[0] // YEAR, year)

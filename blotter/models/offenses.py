@@ -28,7 +28,8 @@ def suggest_offenses(
         return unknown.withColumn("predicted_offense", F.lit(None).cast("string"))
 
     names = F.lit(offenses)
-    labeled = examples.withColumn("label", (F.array_position(names, F.col("offense")) - 1).cast("double")).where("label >= 0")
+    label = (F.array_position(names, F.col("offense")) - 1).cast("double")
+    labeled = examples.withColumn("label", label).where("label >= 0")
     model = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING).fit(with_features(labeled, predictors))
     predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_offense")
     return model.transform(with_features(unknown, predictors)).select(*unknown.columns, predicted)

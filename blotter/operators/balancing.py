@@ -49,7 +49,9 @@ def expected_counts(
     pairs = [[first, second], [first, third], [second, third]]
     observed = totals(fact.where(F.col(INCIDENTS) > 0), dimensions).withColumnRenamed(INCIDENTS, "observed_count")
     observed = materialize(observed, "observed")
-    margins = [observed.groupBy(*pair).agg(F.sum("observed_count").alias(f"total_{no}")) for no, pair in enumerate(pairs)]
+    margins = [
+        observed.groupBy(*pair).agg(F.sum("observed_count").alias(f"total_{no}")) for no, pair in enumerate(pairs)
+    ]
 
     cells = (
         margins[0]
@@ -60,7 +62,9 @@ def expected_counts(
         .withColumn("expected_count", F.lit(1.0))
     )
     fitted = F.col("expected_count")
-    steps = [fitted * F.col(f"total_{no}") / F.sum(fitted).over(Window.partitionBy(*pair)) for no, pair in enumerate(pairs)]
+    steps = [
+        fitted * F.col(f"total_{no}") / F.sum(fitted).over(Window.partitionBy(*pair)) for no, pair in enumerate(pairs)
+    ]
     for _ in range(iterations):
         # One shuffle on the first dimension serves both of the pairs that it is in.
         cells = cells.repartition(first)

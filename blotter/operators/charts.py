@@ -44,7 +44,8 @@ def heatmap(fact: DataFrame) -> DataFrame:
     """Every observed month name with every observed year, and 0 where the pair has no rows."""
     cells = calendar_order(monthly_totals(fact))
     # Each year holds at most thirteen names, and so does the list of all observed names.
-    years = cells.groupBy("event_year").agg(F.map_from_entries(F.collect_list(F.struct("month_name", INCIDENTS))).alias("amounts"))
+    amounts = F.map_from_entries(F.collect_list(F.struct("month_name", INCIDENTS)))
+    years = cells.groupBy("event_year").agg(amounts.alias("amounts"))
     names = cells.agg(F.collect_set("month_name")).scalar()
     return years.select("event_year", "amounts", F.explode(names).alias("label")).select(
         "label",

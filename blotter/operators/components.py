@@ -14,13 +14,14 @@ from blotter.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From a two-column table of linked nodes, ``(node, root)`` with the lowest node of its component.
 
-    Roots themselves get no row. Each pass is stored, so a lost executor costs at most that pass.
+    Roots themselves get no row. Each step is stored, so a lost executor costs at most that step.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = materialize(edges.distinct(), "edges")
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges), "edges")
     return edges.toDF("node", "root")
 
 

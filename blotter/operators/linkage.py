@@ -27,8 +27,8 @@ def link_reentries(
     story = F.struct(F.unhex(F.sha2("note", 256)).alias("note"), *compared)
     events = materialize(noted.select(EVENT_ID, story.alias("story")), "noted-events")
 
-    shared_notes = events.groupBy("story.note").count().where("count > 1")
-    retold = join_summary(events.withColumn("note", F.col("story.note")), shared_notes, ["note"], "left_semi")
+    shared_notes = materialize(events.groupBy("story.note").count().where("count > 1").drop("count"), "shared-notes")
+    retold = events.join(shared_notes, F.col("story.note") == F.col("note"), "left_semi")
     variants = retold.groupBy("story").agg(F.min(EVENT_ID).alias("node"), F.count("*").alias("events"))
     variants = materialize(variants, "variants")
 
@@ -36,8 +36,8 @@ def link_reentries(
         "story", "events", F.coalesce("root", "node").alias("group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("events").alias("group_size")).where("group_size > 1")
-    linked = join_summary(grouped, sizes, ["group_id"])
-    return join_summary(events, linked, ["story"]).select(EVENT_ID, "group_id", "group_size")
+    linked = materialize(join_summary(grouped, sizes, ["group_id"]), "linked-variants")
+    return events.join(linked, "story").select(EVENT_ID, "group_id", "group_size")
 
 
 def _links(variants: DataFrame, compared: Sequence[str]) -> DataFrame:

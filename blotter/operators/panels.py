@@ -33,14 +33,20 @@ class Panel(NamedTuple):
 def monthly_panel(fact: DataFrame, by: Sequence[str], years: range) -> Panel:
     """Sum the fact table per series and month in one pass, noting the calendar on the way."""
     span = Observation()
-    cells = monthly_cells(fact, by, years=years).observe(span, F.min("month").alias("first"), F.max("month").alias("last"))
-    cells = materialize(cells, "panel")
+    cells = monthly_cells(fact, by, years=years)
+    cells = materialize(cells.observe(span, F.min("month").alias("first"), F.max("month").alias("last")), "panel")
     first, last = span.get.get("first"), span.get.get("last")
     if first is None:
         first = last = years[0] * YEAR
     return Panel(cells, range(first, last + 1))
 
 
+def with_year_and_month(cells: DataFrame) -> DataFrame:
+    """Add the ``year`` and the ``month_no`` from 1 to 12 that the running ``month`` stands for."""
+    month = F.col("month")
+    return cells.withColumns({"year": F.floor(month / YEAR).cast("int"), "month_no": month % YEAR + 1})
+
+
 def rolling_totals(fact: DataFrame, years: range, by: Sequence[str] = ("neighborhood",)) -> DataFrame:
     """Gap-free monthly series with twelve-month totals and the change on the same month a year before."""
     cells, calendar = monthly_panel(fact, by, years)
@@ -109,9 +115,7 @@ def seasonal_index(fact: DataFrame, years: range, by: Sequence[str] = ("offense"
 
     Only years count in which the fact table covers all twelve months and the series has incidents.
     """
-    cells = monthly_cells(fact, by, years=years).withColumns(
-        {"year": F.floor(F.col("month") / YEAR), "month_no": F.col("month") % YEAR + 1}
-    )
+    cells = with_year_and_month(monthly_cells(fact, by, years=years))
     levels = cells.withColumns(
         {
             "months_covered": F.bit_count(F.bit_or(F.expr("shiftleft(1, month_no)")).over(Window.partitionBy("year"))),
@@ -125,7 +129,7 @@ def seasonal_index(fact: DataFrame, years: range, by: Sequence[str] = ("offense"
         levels.groupBy(*by)
         .agg(F.size(F.collect_set("year")).cast("bigint").alias("year_count"), per_month.alias("levels"))
         .select(*by, "year_count", F.posexplode("levels"))
-        .select(*by, (F.col("pos") + 1).alias("month_no"), "year_count", (F.col("col") / F.col("year_count")).alias("seasonal_index"))
+        .selectExpr(*by, "pos + 1 AS month_no", "year_count", "col / year_count AS seasonal_index")
     )
 
 

@@ -103,7 +103,11 @@ def jurisdiction_quality_scorecard(raw: DataFrame, spec: CleaningSpec) -> DataFr
     counts = (
         standardize(_judged(raw, spec).select("jurisdiction", "rule_name"), spec)
         .groupBy("jurisdiction")
-        .agg(F.count("*").alias("row_count"), F.count("rule_name").alias("rejected_count"), rule_counts().alias("per_rule"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("rule_name").alias("rejected_count"),
+            rule_counts().alias("per_rule"),
+        )
     )
     worst = F.array_position("per_rule", F.array_max("per_rule")).cast("int")
     return counts.select(
@@ -131,7 +135,8 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """Ids that several rows have, with their number of distinct versions and the columns in dispute."""
     others = [name for name in raw.columns if name != EVENT_ID]
     keys = {name: f"key_{no}" for no, name in enumerate(others)}
-    rows = with_event_key(raw).select(EVENT_KEY, EVENT_ID, *[compact_key(name).alias(key) for name, key in keys.items()])
+    compact = [compact_key(name).alias(key) for name, key in keys.items()]
+    rows = with_event_key(raw).select(EVENT_KEY, EVENT_ID, *compact)
     # Most ids come once. Finding the others first keeps those out of the two wide aggregations.
     repeated = join_summary(rows, rows.groupBy(EVENT_KEY).count().where("count > 1"), [EVENT_KEY], "left_semi")
     versions = repeated.groupBy(EVENT_ID, *keys.values()).count()

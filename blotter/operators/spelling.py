@@ -27,7 +27,9 @@ def spelling_fixes(raw: DataFrame, column: str = "neighborhood", dominance: int
     names = materialize(names, "names")
 
     usual = names.where(F.col("rows") >= dominance).select(
-        F.col("name").alias("suggested_name"), F.col("rows").alias("suggested_count"), F.explode(_own_keys()).alias("key")
+        F.col("name").alias("suggested_name"),
+        F.col("rows").alias("suggested_count"),
+        F.explode(_own_keys()).alias("key"),
     )
     rare = names.where(F.col("rows") * dominance <= names.agg(F.max("rows")).scalar()).select(
         F.col("name").alias(column), F.col("rows").alias("row_count"), F.explode(_search_keys()).alias("key")
@@ -35,7 +37,8 @@ def spelling_fixes(raw: DataFrame, column: str = "neighborhood", dominance: int
     candidates = (
         rare.join(usual, "key")
         .drop("key")
-        .where((F.col("suggested_count") >= F.col("row_count") * dominance) & (F.col("suggested_name") != F.col(column)))
+        .where(F.col("suggested_count") >= F.col("row_count") * dominance)
+        .where(F.col("suggested_name") != F.col(column))
         .withColumn("edit_distance", F.levenshtein(column, "suggested_name", MAX_EDITS))
         .where("edit_distance >= 0")
     )
@@ -75,7 +78,8 @@ def _deletions(name: Column) -> Column:
     past_end = F.length(name) + 1
 
     def with_first_deleted(first: Column) -> Column:
-        return F.transform(F.sequence(first, past_end), lambda second: F.xxhash64(without(without(name, first), second)))
+        shortened = without(name, first)
+        return F.transform(F.sequence(first, past_end), lambda second: F.xxhash64(without(shortened, second)))
 
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), past_end), with_first_deleted)))
 

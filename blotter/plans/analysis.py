@@ -83,7 +83,8 @@ def load_export(
     if dimensions is not None:
         keys = [name for name in dimensions if name in columns]
         measures = [name for name in MEASURES if name in columns]
-        rows, weight = rows.groupBy("_kept", *keys).agg(F.count("*").alias(FACT_ROWS), *sums(measures)), F.col(FACT_ROWS)
+        rows = rows.groupBy("_kept", *keys).agg(F.count("*").alias(FACT_ROWS), *sums(measures))
+        weight = F.col(FACT_ROWS)
     seen = Observation()
     rows = rows.observe(seen, total(weight).alias("before"), total(F.when(F.col("_kept"), weight)).alias("after"))
     fact = materialize(rows.where("_kept").drop("_kept"), "export")

@@ -109,21 +109,23 @@ class LiveFact:
 
     def _known(self, ledger: Snapshot, layers: Sequence[tuple[int, str]]) -> list[DataFrame]:
         """The ledger, and the entries that later loads put in, if there are any."""
-        stored = self._ledger.read(ledger)
-        return [stored, self._read_layers(layers, ledger.schema).where("weight = 1").drop("weight")] if layers else [stored]
+        known = [self._ledger.read(ledger)]
+        if layers:
+            known.append(self._read_layers(layers, ledger.schema).where("weight = 1").drop("weight"))
+        return known
 
     def _changes(self, reports: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
         """For each load and event with news in it, the new entry and the one that it replaces."""
         entry = F.struct(*known[0].columns).alias("entry")
         touched = reports.select(EVENT_KEY).distinct()
-        candidates = union_parts(
-            self._entries(reports, "load").select(EVENT_KEY, "load", entry),
-            *[part.join(touched, EVENT_KEY, "left_semi").select(EVENT_KEY, F.lit(0).alias("load"), entry) for part in known],
-        )
+        stored = union_parts(*[part.join(touched, EVENT_KEY, "left_semi") for part in known])
+        incoming = self._entries(reports, "load")
+        candidates = incoming.unionByName(stored.withColumn("load", F.lit(0))).select(EVENT_KEY, "load", entry)
         # However often an event is reported, the window sees one row of it per load.
         latest = candidates.groupBy(EVENT_KEY, "load").agg(F.max("entry").alias("entry"))
         earlier = Window.partitionBy(EVENT_KEY).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
-        news = latest.withColumn("old", F.max("entry").over(earlier)).where((F.col("load") > 0) & supersedes("entry", "old"))
+        paired = latest.withColumn("old", F.max("entry").over(earlier))
+        news = paired.where((F.col("load") > 0) & supersedes("entry", "old"))
         weighted = news.selectExpr("load", "explode(map(1, entry, -1, old)) AS (weight, change)")
         return weighted.where("change IS NOT NULL").select("change.*", "weight", "load")
 

@@ -67,7 +67,9 @@ def store_clean(raw: DataFrame, clean_path: str, spec: CleaningSpec) -> Cleaning
     return report
 
 
-def store_clean_and_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str, spec: CleaningSpec) -> tuple[int, int]:
+def store_clean_and_quarantine(
+    raw: DataFrame, clean_path: str, quarantine_path: str, spec: CleaningSpec
+) -> tuple[int, int]:
     """Replace the clean table, and a quarantine table of all other raw rows with their ``rule_name``.
 
     Both come from one labeling, so each raw row ends in exactly one. Returns their numbers of rows.

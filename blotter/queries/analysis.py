@@ -89,7 +89,8 @@ def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per month name over all years, in calendar order."""
-    return series.calendar_order(facts.totals(capital_counts(spark, data_dir), ["month_name"])).orderBy("month_position")
+    months = facts.totals(capital_counts(spark, data_dir), ["month_name"])
+    return series.calendar_order(months).orderBy("month_position")
 
 
 def month_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ def _refined(spark: SparkSession, lake: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning removes, untouched and with the reason, stored beside the clean table."""
-    lake = scratch_path(spark, "lake")
-    stages.store_clean_and_quarantine(tables.incidents(spark, data_dir), f"{lake}/clean", f"{lake}/quarantine", tables.SPEC)
+    raw, lake = tables.incidents(spark, data_dir), scratch_path(spark, "lake")
+    stages.store_clean_and_quarantine(raw, f"{lake}/clean", f"{lake}/quarantine", tables.SPEC)
     return parquet.parquet_scan(spark, f"{lake}/quarantine")
 
 

@@ -26,8 +26,9 @@ def impute_missing_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested offense for each event without one, and for the test year's events to check it by."""
     events = dedup.deduplicate(tables.incidents(spark, data_dir), needed=["offense", *offenses.PREDICTORS])
     in_test_year = F.trim("event_year").eqNullSafe(str(TEST_YEAR))
-    events = cleaning.to_clean_form(events.withColumn("in_test_year", in_test_year), tables.SPEC).dropna(subset="event_id")
-    events = materialize(events.select("event_id", "offense", "in_test_year", *offenses.PREDICTORS), "offenses")
+    events = cleaning.to_clean_form(events.withColumn("in_test_year", in_test_year), tables.SPEC)
+    events = events.select("event_id", "offense", "in_test_year", *offenses.PREDICTORS).dropna(subset="event_id")
+    events = materialize(events, "offenses")
     asked = F.col("in_test_year") | F.isnull("offense")
     suggested = offenses.suggest_offenses(events.where(~asked), events.where(asked))
     return suggested.select("event_id", F.col("offense").alias("stated_offense"), "predicted_offense")

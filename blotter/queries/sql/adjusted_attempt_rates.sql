@@ -1,6 +1,7 @@
 WITH rated AS (
     SELECT neighborhood, attempted_count AS attempts, attempted_count + completed_count AS cases,
-        coalesce(sum(attempts) OVER (PARTITION BY offense) / nullif(sum(cases) OVER (PARTITION BY offense), 0), 0) AS offense_rate,
+        coalesce(sum(attempts) OVER (PARTITION BY offense) / nullif(sum(cases) OVER (PARTITION BY offense), 0), 0)
+            AS offense_rate,
         sum(attempts) OVER () / nullif(sum(cases) OVER (), 0) AS overall_rate
     FROM {{ filter_department }}
 )

@@ -1,4 +1,5 @@
-SELECT neighborhood, offense, event_hour, count(*) AS count_estimate, CAST(sum(count(*)) OVER () AS BIGINT) AS total_count
+SELECT neighborhood, offense, event_hour, count(*) AS count_estimate,
+    CAST(sum(count(*)) OVER () AS BIGINT) AS total_count
 FROM {{ clean_incidents }}
 WHERE department = 'MONTEVIDEO'
 GROUP BY neighborhood, offense, event_hour

@@ -8,7 +8,8 @@ WITH places AS (
     SELECT department, first(event_year ORDER BY n DESC, event_year) AS busiest_year
     FROM (SELECT department, event_year, sum(incident_count) AS n FROM incident_counts GROUP BY ALL) GROUP BY ALL
 ), whole AS (
-    SELECT department, sum(incident_count) AS n, sum(attempted_count) AS attempts, sum(attempted_count + completed_count) AS cases
+    SELECT department, sum(incident_count) AS n, sum(attempted_count) AS attempts,
+        sum(attempted_count + completed_count) AS cases
     FROM incident_counts GROUP BY ALL
 )
 SELECT whole.department, CAST(n AS BIGINT) AS incident_count, 100 * n / nullif(sum(n) OVER (), 0) AS share_pct,

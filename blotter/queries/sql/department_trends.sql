@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT department AS series, make_date(event_year, month_no, 1) AS month_start, sum(incident_count) AS incident_count
+    SELECT department AS series, make_date(event_year, month_no, 1) AS month_start,
+        sum(incident_count) AS incident_count
     FROM incident_counts JOIN {{ months }} USING (month_name)
     WHERE event_year BETWEEN 2005 AND 2025
     GROUP BY ALL

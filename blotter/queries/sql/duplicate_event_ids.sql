@@ -9,5 +9,6 @@ WITH ids AS (
 SELECT ids.event_id, row_count, version_count,
     coalesce(string_agg(column_name, ',' ORDER BY place), '') AS differing_columns
 FROM ids
-LEFT JOIN (disputes JOIN {{ landing_headers }} USING (column_name)) ON ids.event_id IS NOT DISTINCT FROM disputes.event_id
+LEFT JOIN (disputes JOIN {{ landing_headers }} USING (column_name))
+    ON ids.event_id IS NOT DISTINCT FROM disputes.event_id
 GROUP BY ALL

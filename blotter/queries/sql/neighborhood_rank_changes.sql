@@ -3,7 +3,8 @@ WITH ranked AS (
         CAST(row_number() OVER (PARTITION BY event_year ORDER BY sum(incident_count) DESC, neighborhood) AS INT) AS rank
     FROM {{ filter_department }} GROUP BY neighborhood, event_year
 ), runs AS (
-    SELECT neighborhood, event_year, event_year - row_number() OVER (PARTITION BY neighborhood ORDER BY event_year) AS run
+    SELECT neighborhood, event_year, event_year - row_number() OVER (PARTITION BY neighborhood ORDER BY event_year)
+        AS run
     FROM ranked WHERE rank <= 10
 ), streaks AS (
     SELECT *, row_number() OVER (PARTITION BY neighborhood, run ORDER BY event_year) AS streak FROM runs

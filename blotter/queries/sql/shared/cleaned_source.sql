@@ -11,7 +11,8 @@ SELECT * EXCLUDE (markers, failed, rule_name) REPLACE (
     upper(trim(jurisdiction, ' ')) AS jurisdiction,
     upper(trim(neighborhood, ' ')) AS neighborhood,
     CASE WHEN upper(trim(attempted, ' ')) IN ('SI', 'S', 'SÍ', '1', 'TRUE') THEN 'SI' ELSE 'NO' END AS attempted,
-    CASE WHEN upper(trim(robbery_victim, ' ')) NOT IN markers THEN upper(trim(robbery_victim, ' ')) END AS robbery_victim,
+    CASE WHEN upper(trim(robbery_victim, ' ')) NOT IN markers THEN upper(trim(robbery_victim, ' ')) END
+        AS robbery_victim,
     CASE WHEN upper(trim(theft_victim, ' ')) NOT IN markers THEN upper(trim(theft_victim, ' ')) END AS theft_victim,
     CASE WHEN upper(trim(note, ' ')) NOT IN markers THEN note END AS note
 ), ['MADRUGADA', 'MAÑANA', 'TARDE', 'NOCHE'][try_cast(event_hour AS INT) // 6 + 1] AS time_band

@@ -1,5 +1,6 @@
 WITH datasets AS (
-    SELECT 'raw' AS dataset, column_name, row_number() OVER () AS column_no, (SELECT count(*) FROM incidents) AS row_count
+    SELECT 'raw' AS dataset, column_name, row_number() OVER () AS column_no,
+        (SELECT count(*) FROM incidents) AS row_count
     FROM (DESCRIBE incidents)
     UNION ALL
     SELECT 'fact', column_name, row_number() OVER (), (SELECT count(*) FROM incident_counts)

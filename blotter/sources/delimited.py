@@ -155,12 +155,12 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame
     scans = [spark.range(0).selectExpr("'' AS file_name", "struct(0L AS block, 0L AS row) AS line_no", "'' AS line")]
     for in_parts in {delivery.in_parts for delivery in deliveries}:
         paths = [literal_path(delivery.path) for delivery in deliveries if delivery.in_parts == in_parts]
-        position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-        scans.append(
-            spark.read.text(paths).select(
-                _path_end(2 if in_parts else 1).alias("file_name"), position.alias("line_no"), F.col("value").alias("line")
-            )
+        lines = spark.read.text(paths).select(
+            _path_end(2 if in_parts else 1).alias("file_name"),
+            F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no"),
+            F.col("value").alias("line"),
         )
+        scans.append(lines)
     return union_parts(*scans)
 
 

@@ -63,8 +63,9 @@ class DailyReportCounts(StreamJob):
         """The stored table, from ``report_count`` per ``received_date`` and ``category``."""
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        reports = self.categorize(source).select("report_id", utc_date("received_at").alias("received_date"), "category")
-        return first_deliveries(reports).groupBy("received_date", "category").agg(F.count("*").alias("report_count"))
+        dated = self.categorize(source).withColumn("received_date", utc_date("received_at"))
+        reports = first_deliveries(dated.select("report_id", "received_date", "category"))
+        return reports.groupBy("received_date", "category").agg(F.count("*").alias("report_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._table.commit(self.present(batch))
@@ -72,7 +73,9 @@ class DailyReportCounts(StreamJob):
     def read(self) -> DataFrame:
         """The table as of the last batch; empty before the first."""
         snapshot = self._table.current()
-        return self._table.read(snapshot) if snapshot else self.present(self.prepare(empty_table(self.spark, FEED_SCHEMA)))
+        if snapshot is None:
+            return self.present(self.prepare(empty_table(self.spark, FEED_SCHEMA)))
+        return self._table.read(snapshot)
 
 
 class RejectionMonitor(DailyReportCounts):
@@ -83,7 +86,8 @@ class RejectionMonitor(DailyReportCounts):
 
     def present(self, daily: DataFrame) -> DataFrame:
         of_day = F.sum("report_count").over(Window.partitionBy("received_date"))
-        return daily.withColumnRenamed("category", "outcome").withColumn("share_pct", percent(F.col("report_count"), of_day))
+        share = percent(F.col("report_count"), of_day)
+        return daily.withColumnRenamed("category", "outcome").withColumn("share_pct", share)
 
 
 class SurgeWatch(DailyReportCounts):

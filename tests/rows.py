@@ -108,7 +108,10 @@ _MISSING = [None, "", " ", "SIN DATO", " sin datos ", "n/a", "NA", "null", "None
 _STOCK_NOTE = "se recibe la denuncia en el mostrador y queda pendiente"
 _VALUES = {
     "offense": (["HURTO", "RAPIÑA", "DAÑOS"], [" hurto ", "rapiña", "HURTO\t", 'A "B", C; D', "\U0001f6a8", "\uffee"]),
-    "event_year": (["2005", "2024", "2025"], ["2004", "2026", " 2024 ", "02024", "+2024", "2.024", "2024\n", "\uff12\uff10\uff12\uff14"]),
+    "event_year": (
+        ["2005", "2024", "2025"],
+        ["2004", "2026", " 2024 ", "02024", "+2024", "2.024", "2024\n", "\uff12\uff10\uff12\uff14"],
+    ),
     "month_name": (["ENERO", "SETIEMBRE", "SEPTIEMBRE"], [" mayo", "ENE", "13", "ENERO\u00a0"]),
     "weekday_name": (["LUNES", "MARTES"], ["miércoles", "LUNES\t"]),
     "event_hour": (["0", "11", "23"], ["5", "06", " 18 ", "24", "-1", "-0", "7.5", "99999999999", "000000000012"]),
@@ -147,7 +150,10 @@ def odd_reports(count: int, ids: int, days: int = 70, seed: int = 2) -> list[dic
     """Reports in no order, with many ties in time, some at midnight, and repeated deliveries."""
     rng = random.Random(seed)
     report_ids = rng.sample(range(-count, count * 10), count)
-    rows = [{"report_id": no, "received_at": moment(rng.randrange(days * 2) / 2), **odd_incident(rng, ids)} for no in report_ids]
+    rows = [
+        {"report_id": no, "received_at": moment(rng.randrange(days * 2) / 2), **odd_incident(rng, ids)}
+        for no in report_ids
+    ]
     return with_repeats(rng, rows)
 
 
@@ -177,9 +183,9 @@ def odd_facts(count: int, seed: int = 3) -> list[dict]:
 
 def odd_archive(count: int, seed: int = 4) -> list[dict]:
     rng = random.Random(seed)
+    years, flags = [2005, 2010, 2010, 2004, -2010, None], [0, 1, -1, 2, None]
     return [
-        {**row, "event_year": rng.choice([2005, 2010, 2010, 2004, -2010, None]), "attempted": rng.choice([0, 1, -1, 2, None])}
-        for row in odd_incidents(count, seed)
+        {**row, "event_year": rng.choice(years), "attempted": rng.choice(flags)} for row in odd_incidents(count, seed)
     ]
 
 

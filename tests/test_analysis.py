@@ -76,7 +76,11 @@ def test_a_single_month_has_no_trend_and_no_change(spark):
 
 
 def test_the_pivot_finds_its_years_and_keeps_calendar_order(spark):
-    rows = [fact_row(1, month_name="OCTUBRE"), fact_row(2, month_name="SETIEMBRE", event_year=2020), fact_row(month_name="X")]
+    rows = [
+        fact_row(1, month_name="OCTUBRE"),
+        fact_row(2, month_name="SETIEMBRE", event_year=2020),
+        fact_row(month_name="X"),
+    ]
     assert dicts(series.month_year_pivot(frame(spark, rows, FACT))) == [
         {"month_name": "SETIEMBRE", "month_position": 9, "y2020": 2, "y2024": 0},
         {"month_name": "OCTUBRE", "month_position": 11, "y2020": 0, "y2024": 1},

@@ -87,7 +87,8 @@ def test_the_stored_report_accounts_for_every_raw_row(spark, tmp_path):
 
     rejected = Counter(filter(None, map(plain_python.failed_rule, kept)))
     assert report.removed_by_rule == {"duplicate": len(ODD) - len(kept), **rejected}
-    assert report.null_counts == {name: sum(not plain_python.standard(row[name]) for row in kept) for name in INCIDENT_COLUMNS}
+    for name in INCIDENT_COLUMNS:
+        assert report.null_counts[name] == sum(plain_python.standard(row[name]) is None for row in kept)
     assert (report.rows_in, report.rows_out) == (len(ODD), len(EXPECTED))
     assert report.removed_pct == pytest.approx(100 * sum(report.removed_by_rule.values()) / len(ODD))
 

@@ -109,7 +109,8 @@ def expected_versions(reports: list[dict]) -> Counter:
         if not earlier or any(row[name] != earlier[-1][name] for name in INCIDENT_COLUMNS):
             earlier.append(row)
     return Counter(
-        (event_id, no, row["report_id"], row["received_at"], after and after["received_at"], *(row[name] for name in INCIDENT_COLUMNS[1:]))
+        (event_id, no, row["report_id"], row["received_at"], after and after["received_at"])
+        + tuple(row[name] for name in INCIDENT_COLUMNS[1:])
         for event_id, rows in versions.items()
         if plain_python.standard(event_id)
         for no, (row, after) in enumerate(zip(rows, [*rows[1:], None]), start=1)
@@ -127,7 +128,8 @@ def test_history_is_the_same_wherever_a_hot_event_is_cut(spark, segments):
 
 def test_rolling_equals_a_full_cleaning_and_leaves_other_years_untouched(spark, tmp_path):
     rows = odd_incidents(800)
-    raw, table, next_year = frame(spark, rows, RAW), YearlyCleanTable(spark, str(tmp_path)), replace(SPEC, as_of_year=2026)
+    raw, table = frame(spark, rows, RAW), YearlyCleanTable(spark, str(tmp_path))
+    next_year = replace(SPEC, as_of_year=2026)
     table.store(raw, SPEC)
     before = set(tmp_path.glob("event_year=*/*.parquet"))
 

@@ -51,7 +51,8 @@ def test_delay_quantiles_are_observed_delays_within_one_percent_of_rank(spark, f
         happened = date(row["event_year"], MONTH_NUMBERS[row["month_name"]], 1)
         delays[row["jurisdiction"]].append((row["received_at"].date() - happened).days)
     found = dicts(quality.approx_reporting_delay(spark, folder))
-    assert {row["jurisdiction"]: row["report_count"] for row in found} == {key: len(days) for key, days in delays.items()}
+    counted = {row["jurisdiction"]: row["report_count"] for row in found}
+    assert counted == {jurisdiction: len(days) for jurisdiction, days in delays.items()}
     for row in found:
         days = delays[row["jurisdiction"]]
         for name, quantile in DELAY_QUANTILES.items():
@@ -77,8 +78,9 @@ def test_the_sample_has_exact_sizes_real_rows_and_no_bias(spark, folder):
 
 
 def test_the_sample_is_the_lowest_hashes_in_any_row_order(spark):
-    rows = spark.range(60_001).selectExpr("CAST(id AS STRING) AS event_id", "IF(id < 60000, 'HOT', 'LONE') AS jurisdiction")
-    lowest = rows.where("jurisdiction = 'HOT'").selectExpr("event_id", "xxhash64(0, event_id) AS draw").orderBy("draw").take(600)
+    rows = spark.range(60_001).selectExpr("string(id) AS event_id", "IF(id < 60000, 'HOT', 'LONE') AS jurisdiction")
+    draws = rows.where("jurisdiction = 'HOT'").selectExpr("event_id", "xxhash64(0, event_id) AS draw")
+    lowest = draws.orderBy("draw").take(600)
     expected = sorted([*((row.event_id, "HOT", 60_000) for row in lowest), ("60000", "LONE", 1)])
     assert rows_of(stratified_sample(rows)) == rows_of(stratified_sample(rows.repartition(5))) == expected
     assert rows_of(stratified_sample(rows, seed=1)) != expected

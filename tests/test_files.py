@@ -43,7 +43,8 @@ def test_blank_lines_are_skipped_and_a_repeated_header_is_data(spark, tmp_path):
 
 def test_a_large_file_is_split_over_tasks_without_losing_lines(spark, tmp_path, settings):
     settings(files_maxPartitionBytes="4096")
-    rows = landed(spark, tmp_path, {"big.csv": "\ufeffHORA;ID_EVENTO\r\n" + "".join(f"7;E{no}\r\n" for no in range(5000))})
+    text = "\ufeffHORA;ID_EVENTO\r\n" + "".join(f"7;E{no}\r\n" for no in range(5000))
+    rows = landed(spark, tmp_path, {"big.csv": text})
     assert rows.rdd.getNumPartitions() > 5
     assert multiset(dicts(rows), ["event_id", "event_hour"]) == {(f"E{no}", "7"): 1 for no in range(5000)}
 
@@ -100,7 +101,9 @@ awkward_text = st.none() | st.text(st.sampled_from(list('aÑ,;"\\# \t\n\r \ufeff
 
 
 @given(st.lists(st.tuples(awkward_text, awkward_text, awkward_text), min_size=20, max_size=60))
-@hypothesis_settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 def test_any_text_survives_the_export_and_only_the_last_export_stays(spark, tmp_path, texts):
     names = ("neighborhood", "offense", "theft_victim")
     fact = frame(spark, [fact_row(**dict(zip(names, values))) for values in texts], FACT)
@@ -119,7 +122,9 @@ def test_other_csv_readers_understand_every_exported_file(spark, tmp_path):
 
 def test_export_parts_align_by_name_and_ignore_leftovers(spark, tmp_path):
     files = {
-        "a.csv": "DEPTO,DELITO,Cantidad_Crimenes\nMONTEVIDEO, A ,2,surplus\n\nMONTEVIDEO,B,1.5\nMONTEVIDEO\nSALTO,C,1\n",
+        "a.csv": (
+            "DEPTO,DELITO,Cantidad_Crimenes\nMONTEVIDEO, A ,2,surplus\n\nMONTEVIDEO,B,1.5\nMONTEVIDEO\nSALTO,C,1\n"
+        ),
         "b.csv": "Cantidad_Crimenes,DELITO\n5,NO DEPARTMENT\n",
         "c.csv.tmp": "DEPTO,DELITO,Cantidad_Crimenes\nMONTEVIDEO,LEFTOVER,9\n",
     }
@@ -146,4 +151,5 @@ def test_analysis_skips_what_needs_absent_columns(spark, tmp_path):
     assert found["executive_summary"] == {"incident_count": 6, "fact_rows": 3}
     assert set(found) == {"executive_summary", "leading_offense", "offense_concentration"}
     assert [path.name for path in (tmp_path / "output/reports").iterdir()] == ["offenses"]
-    assert rows_of(analysis.read_charts(spark, str(tmp_path / "output/charts"))) == [("offenses", "HURTO", "incidents", 2)]
+    charts = analysis.read_charts(spark, str(tmp_path / "output/charts"))
+    assert rows_of(charts) == [("offenses", "HURTO", "incidents", 2)]

@@ -19,7 +19,8 @@ def test_standard_form_removes_only_spaces(spark):
 
 
 def test_markers_are_missing_in_any_case_and_padding(spark):
-    missing, present = [None, "", "   ", " sin Dato", "n/a", "None", "\u017fin dato\u017f"], ["\t", "NA\t", "SIN  DATO", "0", "NADA"]
+    missing = [None, "", "   ", " sin Dato", "n/a", "None", "\u017fin dato\u017f"]
+    present = ["\t", "NA\t", "SIN  DATO", "0", "NADA"]
     assert evaluate(spark, text.is_missing("value"), missing + present) == [True] * 7 + [False] * 5
 
 

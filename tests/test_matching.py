@@ -34,7 +34,8 @@ def all_pairs_fixes(values: list[str | None]) -> list[tuple]:
     fixes = []
     for name, rows in counts.items():
         rivals = [other for other in counts if counts[other] >= 10 * rows and abs(len(other) - len(name)) <= 2]
-        distance, _, best = min(((edit_distance(name, other), -counts[other], other) for other in rivals), default=(3, 0, ""))
+        ranked = sorted((edit_distance(name, other), -counts[other], other) for other in rivals)
+        distance, _, best = ranked[0] if ranked else (3, 0, "")
         if distance <= 2:
             fixes.append((name, rows, best, counts[best], distance))
     return sorted(fixes)
@@ -49,7 +50,7 @@ def misspelled(rng: random.Random, name: str, alphabet: str) -> str:
 
 @pytest.mark.parametrize("lengths", [range(1, 9), range(37, 45), [90, 91]], ids=["short", "at-the-switch", "long"])
 def test_spelling_fixes_miss_no_pair(spark, lengths):
-    rng, alphabet = random.Random(5), "ABÑ\U0001f6a8́"
+    rng, alphabet = random.Random(5), "ABÑ\U0001f6a8\u0301"
     usual = ["".join(rng.choices(alphabet, k=length)) for length in lengths for _ in range(3)]
     values = [name for name in usual for _ in range(rng.choice([9, 10, 10, 20, 100]))]
     values += [misspelled(rng, name, alphabet).lower() for name in usual for _ in range(12)] + [None, " na "] * 10
@@ -84,12 +85,14 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     links = [*zip(chain, chain[1:]), *((2999, leaf) for leaf in range(2000, 2200)), (5000, 5000)]
     links += [(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
     found = connected_components(frame(spark, [{"one": one, "other": other} for one, other in links], LINKS))
-    assert rows_of(found) == sorted((node, min(group)) for node, group in groups_of(links).items() if node != min(group))
+    roots = {node: min(group) for node, group in groups_of(links).items()}
+    assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_reentries_agree_with_comparing_all_pairs(spark):
     # The shortest note that counts, and one character less. Both are made up.
-    rows = odd_incidents(500) + [incident(f"N{length}{no}", note="ñ" * length) for length in (39, 40) for no in range(3)]
+    at_the_limit = [incident(f"N{length}{no}", note="ñ" * length) for length in (39, 40) for no in range(3)]
+    rows = odd_incidents(500) + at_the_limit
     clean = plain_python.cleaned(plain_python.kept_rows(rows).values())
     noted = [row for row in clean if row["event_id"] and len(row["note"] or "") >= 40]
     links = [

@@ -31,25 +31,31 @@ def test_attempt_probabilities_beat_the_overall_rate(spark, data_dir):
     later = [(row["event_id"], row["attempted"]) for row in clean if row["event_year"] > 2021 and row["event_id"]]
     assert sorted((row["event_id"], row["attempted"]) for row in scored) == sorted(later)
     outcomes = [row["attempted"] == "SI" for row in scored]
-    assert log_loss(outcomes, [row["attempt_probability"] for row in scored]) <= 0.92 * log_loss(outcomes, [rate] * len(scored))
+    loss = log_loss(outcomes, [row["attempt_probability"] for row in scored])
+    assert loss <= 0.92 * log_loss(outcomes, [rate] * len(scored))
 
 
 @pytest.mark.parametrize(("flags", "probability"), [([], 0.5), (["NO", "NO"], 0.25), (["SI"] * 3, 0.8)])
 def test_training_without_both_outcomes_gives_one_probability(spark, flags, probability):
-    training = clean_incidents(frame(spark, [incident(f"E{no}", attempted=flag) for no, flag in enumerate(flags)], RAW), SPEC)
+    rows = [incident(f"E{no}", attempted=flag) for no, flag in enumerate(flags)]
+    training = clean_incidents(frame(spark, rows, RAW), SPEC)
     scored = clean_incidents(frame(spark, [incident(offense="NUEVO")], RAW), SPEC)
     assert [row["attempt_probability"] for row in dicts(attempt_probabilities(training, scored))] == [probability]
 
 
 def stored_events(folder, change=lambda row: {}) -> str:
     """Odd rows with one row per id, so that changing a column cannot change which rows are kept."""
-    store(folder / "incidents.parquet", [{**row, **change(row)} for row in plain_python.kept_rows(odd_incidents(700)).values()], RAW)
+    events = plain_python.kept_rows(odd_incidents(700)).values()
+    store(folder / "incidents.parquet", [{**row, **change(row)} for row in events], RAW)
     return str(folder)
 
 
 def test_probabilities_ignore_the_scored_rows_outcomes(spark, tmp_path):
-    flipped = stored_events(tmp_path / "flipped", lambda row: {"attempted": "SI"} if plain_python.number(row["event_year"]) > 2021 else {})
-    plain, changed = (rows_of(predictions.predict_attempts(spark, folder).drop("attempted")) for folder in (stored_events(tmp_path), flipped))
+    def flip(row: dict) -> dict:
+        return {"attempted": "SI"} if plain_python.number(row["event_year"]) > 2021 else {}
+
+    folders = stored_events(tmp_path), stored_events(tmp_path / "flipped", flip)
+    plain, changed = (rows_of(predictions.predict_attempts(spark, folder).drop("attempted")) for folder in folders)
     assert_same_rows(plain, changed)
     assert all(0 < probability < 1 for _, probability in plain)
 
@@ -59,37 +65,44 @@ def is_held_out(row: dict) -> bool:
 
 
 def test_suggested_offenses_beat_the_commonest_one(spark, data_dir):
-    events = [row for row in plain_python.kept_rows(dicts(tables.incidents(spark, data_dir))).values() if standard(row["event_id"])]
-    trained = Counter(standard(row["offense"]) for row in events if standard(row["offense"]) and not is_held_out(row))
-    asked = [(row["event_id"], standard(row["offense"])) for row in events if is_held_out(row) or not standard(row["offense"])]
+    kept = plain_python.kept_rows(dicts(tables.incidents(spark, data_dir))).values()
+    identified = [row for row in kept if standard(row["event_id"])]
+    events = [(row["event_id"], standard(row["offense"]), is_held_out(row)) for row in identified]
+    trained = Counter(offense for _, offense, held_out in events if offense and not held_out)
+    asked = [(event_id, offense) for event_id, offense, held_out in events if held_out or not offense]
     suggested = rows_of(predictions.impute_missing_offense(spark, data_dir))
     assert Counter(row[:2] for row in suggested) == Counter(asked)
     assert {predicted for *_, predicted in suggested} <= set(trained)
-    checked = [(stated == predicted, stated == trained.most_common(1)[0][0]) for _, stated, predicted in suggested if stated]
+    ((commonest, _),) = trained.most_common(1)
+    checked = [(stated == predicted, stated == commonest) for _, stated, predicted in suggested if stated]
     accuracy, baseline = np.mean(checked, axis=0)
     assert accuracy >= baseline + 0.12
 
 
 def test_suggestions_ignore_held_out_offenses(spark, tmp_path):
     hidden = stored_events(tmp_path / "hidden", lambda row: {"offense": "OTRO"} if is_held_out(row) else {})
-    plain, changed = (predictions.impute_missing_offense(spark, folder).drop("stated_offense") for folder in (stored_events(tmp_path), hidden))
+    folders = stored_events(tmp_path), hidden
+    plain, changed = (predictions.impute_missing_offense(spark, folder).drop("stated_offense") for folder in folders)
     assert rows_of(plain) == rows_of(changed)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "large_data_dir"])
 def test_the_forecast_beats_repeating_last_year(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    months = {(name, start): count for name, start, count in rows_of(monthly_series(tables.capital_counts(spark, folder), ["neighborhood"]))}
+    series = monthly_series(tables.capital_counts(spark, folder), ["neighborhood"])
+    months = {(name, start): count for name, start, count in rows_of(series)}
     forecast = rows_of(predictions.forecast_neighborhood_months(spark, folder))
     assert Counter(name for name, *_ in forecast) == {name: 12 for name, start in months if start.year < 2024}
     assert all(actual == months.get((name, start), 0) for name, start, actual, _ in forecast)
     error = sum((actual - expected) ** 2 for *_, actual, expected in forecast)
-    assert error <= 0.8 * sum((actual - months.get((name, start.replace(year=2023)), 0)) ** 2 for name, start, actual, _ in forecast)
+    changes = [actual - months.get((name, start.replace(year=2023)), 0) for name, start, actual, _ in forecast]
+    assert error <= 0.8 * sum(change**2 for change in changes)
 
 
 def test_the_forecast_is_never_negative_and_never_looks_ahead(spark):
     fact = filter_department(frame(spark, odd_facts(600), FACT))
-    whole, past = (rows_of(forecast_year(rows, 2024, 2005).drop("actual_count")) for rows in (fact, fact.where("event_year < 2024")))
+    inputs = fact, fact.where("event_year < 2024")
+    whole, past = (rows_of(forecast_year(rows, 2024, 2005).drop("actual_count")) for rows in inputs)
     assert_same_rows(whole, past)
     assert all(math.isfinite(count) and count >= 0 for *_, count in whole)
 
@@ -106,13 +119,15 @@ def check_clusters(fact) -> float:
         counts[row["neighborhood"]][row["offense"], row["time_band"]] += row["incident_count"]
     everything = sum(mix.total() for mix in counts.values())
     found = rows_of(cluster_neighborhoods(fact))
-    assert [row[:2] for row in found] == sorted((name, mix.total()) for name, mix in counts.items() if mix.total() * 500 >= everything)
+    large = [(name, mix.total()) for name, mix in counts.items() if mix.total() * 500 >= everything]
+    assert [row[:2] for row in found] == sorted(large)
 
     traits = list({trait for mix in counts.values() for trait in mix})
     profiles = np.array([[counts[name][trait] / incidents for trait in traits] for name, incidents, *_ in found])
     labels, distances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
     assert set(labels) == set(range(1, min(5, len(np.unique(profiles, axis=0))) + 1))
-    to_centers = np.array([((profiles - profiles[labels == no].mean(axis=0)) ** 2).sum(axis=1) for no in sorted(set(labels))])
+    centers = [profiles[labels == no].mean(axis=0) for no in sorted(set(labels))]
+    to_centers = np.array([((profiles - center) ** 2).sum(axis=1) for center in centers])
     assert distances == pytest.approx(to_centers[labels - 1, range(len(found))], abs=1e-12)
     assert (distances <= to_centers.min(axis=0) + 1e-6).all()
     return distances.sum() / ((profiles - profiles.mean(axis=0)) ** 2).sum()

@@ -23,7 +23,7 @@ def final_plan(df, capsys) -> str:
     return re.sub(r"(?ms)^\+- == Initial Plan ==.*", "", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", sorted(name for name, query in all_queries().items() if query.__module__ in LAZY_MODULES))
+@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if query.__module__ in LAZY_MODULES])
 def test_no_query_runs_python_or_pairs_all_rows(spark, data_dir, capsys, name):
     all_queries()[name](spark, data_dir).explain()
     assert not re.search("Python|Pandas|CartesianProduct|BroadcastNestedLoopJoin", capsys.readouterr().out)
@@ -47,7 +47,9 @@ def test_audits_leave_the_note_unread(spark, data_dir, capsys):
     assert not any("note" in columns for columns in re.findall("ReadSchema: (.*)", capsys.readouterr().out))
 
 
-@pytest.mark.parametrize("query", [analysis.neighborhood_concentration, analysis.trend_line, quality.landing_file_audit])
+@pytest.mark.parametrize(
+    "query", [analysis.neighborhood_concentration, analysis.trend_line, quality.landing_file_audit]
+)
 def test_the_input_is_scanned_once(spark, data_dir, capsys, query):
     assert final_plan(query(spark, data_dir), capsys).count("FileScan") == 1
 

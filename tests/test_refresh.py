@@ -63,11 +63,18 @@ def test_from_landing_file_to_reports_and_findings(spark, landing, tmp_path):
         ["PRADO", "2", "0", "2", "0.0"],
     ]
     assert report_lines(output, "offenses")[1:] == [["HURTO", "4"], ["RAPIÑA", "2"], ["LESIONES; LEVES", "1"]]
-    assert [line[1] for line in report_lines(output, "months")[1:]] == ["MARZO", "ENERO", "FEBRERO", "SEPTIEMBRE", "SETIEMBRE", "ENERO"]
+    months = [month for _, month, _ in report_lines(output, "months")[1:]]
+    assert months == ["MARZO", "ENERO", "FEBRERO", "SEPTIEMBRE", "SETIEMBRE", "ENERO"]
     assert (found["executive_summary"]["incident_count"], found["executive_summary"]["fact_rows"]) == (7, 6)
     assert found["peak_month_year"] == {"month_name": "ENERO", "event_year": 2023, "incident_count": 2}
     charts = analysis.read_charts(spark, str(output / "charts")).groupBy("chart").agg(F.count("*"), F.sum("amount"))
-    assert rows_of(charts) == [("attempts", 6, 7), ("heatmap", 15, 7), ("neighborhoods", 3, 7), ("offenses", 3, 7), ("timeline", 5, 6)]
+    assert rows_of(charts) == [
+        ("attempts", 6, 7),
+        ("heatmap", 15, 7),
+        ("neighborhoods", 3, 7),
+        ("offenses", 3, 7),
+        ("timeline", 5, 6),
+    ]
 
 
 def test_a_second_run_and_another_division_into_files_give_the_same_export(spark, landing, tmp_path):
@@ -92,7 +99,8 @@ def test_input_without_rows_gives_empty_zones(spark, tmp_path, files):
 
 def test_rules_of_columns_that_no_file_has_can_be_skipped(spark, tmp_path):
     lines = "BARRIO_MONTEVIDEO;MES;AÑO;DELITO;JURISDICCION;TENTATIVA\nA;MAYO;2024;X;J;1\nA;MAYO;2024;X;J;0\n"
-    refresh = LakeRefresh(spark, write_files(tmp_path / "landing", {"a.csv": lines}), str(tmp_path / "lake"), SPEC, pad_columns=False)
+    landing = write_files(tmp_path / "landing", {"a.csv": lines})
+    refresh = LakeRefresh(spark, landing, str(tmp_path / "lake"), SPEC, pad_columns=False)
     refresh.run()
     assert rows_of(refresh.read("export")) == [("A", "MAYO", 2024, "X", "J", 1, 1, 2)]
 

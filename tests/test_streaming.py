@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,8 +90,13 @@ def test_a_day_is_published_once_and_later_reports_are_set_aside(spark, tmp_path
     too_late = [report(7, day=0.5), report(8, day=1), report(9, day=9)]
     job = follow(spark, tmp_path, DailyClose, (first, within_grace, too_late))
 
-    published = [(day, *counts) for day, _, _, *counts in rows_of(job.read())]
-    assert published == [(date(2025, 1, day), *counts) for day, *counts in [(1, 1, 1, 2), (2, 0, 2, 2), (4, 0, 1, 1), (5, 0, 1, 1)]]
+    published = [(day.isoformat(), *counts) for day, _, _, *counts in rows_of(job.read())]
+    assert published == [
+        ("2025-01-01", 1, 1, 2),
+        ("2025-01-02", 0, 2, 2),
+        ("2025-01-04", 0, 1, 1),
+        ("2025-01-05", 0, 1, 1),
+    ]
     assert dicts(job.read_late()) == [report(7, day=0.5)]
     assert [row["report_id"] for row in dicts(job.read_open())] == [9]
 
