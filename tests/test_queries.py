@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on the usual tables, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blotter.queries.catalog import all_queries
@@ -25,9 +27,18 @@ WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module", params=["usual", "odd", "empty"])
-def tables(request, data_dir, tmp_path_factory) -> str:
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The running comparison of each selected query. Small jobs mostly wait, so several run at once."""
     builders = {"usual": lambda folder: data_dir, "odd": store_odd_tables, "empty": store_empty_tables}
-    return builders[request.param](tmp_path_factory.mktemp(request.param))
+    tables = builders[request.param](tmp_path_factory.mktemp(request.param))
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+
+    pool = ThreadPoolExecutor(6)
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_only_the_listed_queries_lack_sql():
@@ -35,8 +46,8 @@ def test_only_the_listed_queries_lack_sql():
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

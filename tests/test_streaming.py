@@ -26,6 +26,11 @@ VALID = plain_python.cleaned(DISTINCT)
 DAY_KEYS = ("received_date", "department", "neighborhood")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    settings(shuffle_partitions="2")
+
+
 def stopping_once(job_class):
     """The job, but stopping when its second batch has been stored and not yet checked off."""
 
