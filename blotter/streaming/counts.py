@@ -2,22 +2,23 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import utc_date
 from blotter.functions.ratios import percent
 from blotter.operators.cleaning import clean_rows, with_failed_rule
-from blotter.operators.facts import filter_department
+from blotter.operators.facts import filter_department, sums
 from blotter.plans.incremental import LiveFact
 from blotter.sources.parquet import empty_table
-from blotter.sources.snapshots import SnapshotTable
+from blotter.sources.snapshots import Snapshot, SnapshotTable
 from blotter.spec import CleaningSpec
 from blotter.streaming.job import StreamJob
-from blotter.streaming.reports import first_deliveries
+from blotter.streaming.reports import track_deliveries
 from blotter.streaming.sources import FEED_SCHEMA
 from blotter.vocabulary import BASE_DIMENSIONS, CAPITAL
 
+REPORTS = "report_count"
 WEEK = 7
 
 
@@ -41,13 +42,13 @@ class LiveCounts(StreamJob):
         return self._fact.read()
 
 
-class DailyReportCounts(StreamJob):
-    """Counts distinct reports per UTC day and category in the stream's state, and stores a table made of them.
+class ReportCounts(StreamJob):
+    """Keeps a table of ``report_count`` per key current, counting each report once.
 
-    The totals are few and every batch brings all of them, so a replay stores the same table again.
+    Each batch's new reports are added to the stored counts, which record the batch in the same commit.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, spec: CleaningSpec):
         super().__init__(spark, folder)
@@ -56,41 +57,54 @@ class DailyReportCounts(StreamJob):
 
     @abstractmethod
     def categorize(self, reports: DataFrame) -> DataFrame:
-        """The reports that count, with a ``category``."""
+        """The ``report_id``, UTC ``received_date`` and category of the reports that count."""
+
+    def spread(self, daily: DataFrame) -> DataFrame:
+        """From ``report_count`` per day and category, what to add to each key of the table."""
+        return daily
 
     @abstractmethod
-    def present(self, daily: DataFrame) -> DataFrame:
-        """The stored table, from ``report_count`` per ``received_date`` and ``category``."""
+    def present(self, counts: DataFrame) -> DataFrame:
+        """The table to store: the counts per key, and what follows from them."""
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        dated = self.categorize(source).withColumn("received_date", utc_date("received_at"))
-        reports = first_deliveries(dated.select("report_id", "received_date", "category"))
-        return reports.groupBy("received_date", "category").agg(F.count("*").alias("report_count"))
+        return track_deliveries(self.categorize(source)).where("NOT is_repeat").drop("report_id", "is_repeat")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.commit(self.present(batch))
+        stored = self._table.current()
+        if stored and stored.progress["batch_id"] >= batch_id:
+            # Counted before the stop. The batch must still run, for the stream to remember its ids.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            self._table.commit(self._updated(stored, batch), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last batch; empty before the first."""
-        snapshot = self._table.current()
-        if snapshot is None:
-            return self.present(self.prepare(empty_table(self.spark, FEED_SCHEMA)))
-        return self._table.read(snapshot)
+        stored = self._table.current()
+        if stored is None:
+            return self._updated(None, self.prepare(empty_table(self.spark, FEED_SCHEMA)))
+        return self._table.read(stored)
+
+    def _updated(self, stored: Snapshot | None, new_reports: DataFrame) -> DataFrame:
+        counts = self.spread(new_reports.groupBy(*new_reports.columns).agg(F.count("*").alias(REPORTS)))
+        if stored:
+            counts = counts.unionByName(self._table.read(stored).select(*counts.columns))
+        return self.present(counts.groupBy(*counts.drop(REPORTS).columns).agg(*sums([REPORTS])))
 
 
-class RejectionMonitor(DailyReportCounts):
+class RejectionMonitor(ReportCounts):
     """Per day, how many reports were valid and how many failed each rule first."""
 
     def categorize(self, reports: DataFrame) -> DataFrame:
-        return with_failed_rule(reports, self.spec).withColumn("category", F.coalesce("rule_name", F.lit("valid")))
+        outcome = F.coalesce("rule_name", F.lit("valid")).alias("outcome")
+        return with_failed_rule(reports, self.spec).select("report_id", _received_date(), outcome)
 
-    def present(self, daily: DataFrame) -> DataFrame:
-        of_day = F.sum("report_count").over(Window.partitionBy("received_date"))
-        share = percent(F.col("report_count"), of_day)
-        return daily.withColumnRenamed("category", "outcome").withColumn("share_pct", share)
+    def present(self, counts: DataFrame) -> DataFrame:
+        of_day = F.sum(REPORTS).over(Window.partitionBy("received_date"))
+        return counts.withColumn("share_pct", percent(F.col(REPORTS), of_day))
 
 
-class SurgeWatch(DailyReportCounts):
+class SurgeWatch(ReportCounts):
     """Each neighborhood's valid reports in the week that starts on every day, beside the week before.
 
     A surge has at least ``min_reports`` reports, and at least ``factor`` times those of the week before.
@@ -112,18 +126,20 @@ class SurgeWatch(DailyReportCounts):
 
     def categorize(self, reports: DataFrame) -> DataFrame:
         counted = filter_department(clean_rows(reports, self.spec), self.department)
-        return counted.withColumnRenamed("neighborhood", "category")
+        return counted.select("report_id", _received_date(), "neighborhood")
 
-    def present(self, daily: DataFrame) -> DataFrame:
+    def spread(self, daily: DataFrame) -> DataFrame:
         # Sliding the week over daily totals spares copying every report into seven windows.
         starts = F.explode(F.sequence(F.date_sub("received_date", WEEK - 1), F.col("received_date")))
-        weekly = (
-            daily.select(F.col("category").alias("neighborhood"), starts.alias("week_start"), "report_count")
-            .groupBy("neighborhood", "week_start")
-            .agg(F.sum("report_count").alias("report_count"))
-        )
+        return daily.select("neighborhood", starts.alias("week_start"), REPORTS)
+
+    def present(self, counts: DataFrame) -> DataFrame:
         week_before = Window.partitionBy("neighborhood").orderBy(F.unix_date("week_start")).rangeBetween(-WEEK, -WEEK)
-        count = F.col("report_count")
-        return weekly.withColumn("previous_count", F.coalesce(F.sum(count).over(week_before), F.lit(0))).withColumn(
+        count = F.col(REPORTS)
+        return counts.withColumn("previous_count", F.coalesce(F.sum(count).over(week_before), F.lit(0))).withColumn(
             "is_surge", (count >= self.min_reports) & (count >= F.col("previous_count") * self.factor)
         )
+
+
+def _received_date() -> Column:
+    return utc_date("received_at").alias("received_date")

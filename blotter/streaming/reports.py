@@ -1,46 +1,53 @@
-"""Cleaning feed reports as they arrive."""
+"""Telling new feed reports from repeated deliveries, and cleaning them as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import to_clean_form, with_failed_rule
+from blotter.operators.frames import first_per_key, union_parts
 from blotter.sources.parquet import empty_table
 from blotter.spec import CleaningSpec
 from blotter.streaming.job import StreamJob
 from blotter.streaming.sources import FEED_SCHEMA
 
-_LANES = 64
 
+def track_deliveries(reports: DataFrame) -> DataFrame:
+    """For update mode: each distinct row of a batch once, with ``is_repeat`` if an earlier batch had it too.
 
-def first_deliveries(reports: DataFrame) -> DataFrame:
-    """Each report once, however late it is delivered again. The state keeps every id.
-
-    A stream cannot combine copies before the shuffle, so a sender that repeats one report without end
-    would swamp one task. Copies are therefore first dropped within lanes, and only what is left meets.
-    The lane is seeded per batch and input partition, so a retried task draws the same ones.
+    Rows are remembered for good, so pass the id and only a few narrow columns. This is an aggregation
+    because that combines copies before the shuffle; ``dropDuplicates`` would send them all to one task.
     """
-    in_lanes = reports.withColumn("_lane", (F.rand() * _LANES).cast("int")).dropDuplicates(["report_id", "_lane"])
-    return in_lanes.drop("_lane").dropDuplicates(["report_id"])
+    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+    stamped = reports.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*reports.columns).agg((F.min("batch_time") < F.max("batch_time")).alias("is_repeat"))
 
 
 class CleanReports(StreamJob):
-    """Appends each report to the ``clean`` table, or untouched and with its ``rule_name`` to ``quarantine``."""
+    """Appends each report to the ``clean`` table, or untouched and with its ``rule_name`` to ``quarantine``.
+
+    A report is stored once, however late it is delivered again. The state holds only ids.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, spec: CleaningSpec):
         super().__init__(spark, folder)
         self.spec = spec
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return with_failed_rule(first_deliveries(source), self.spec)
+        """A marker row for each of the batch's ids that an earlier batch had, and the batch's reports."""
+        return union_parts(track_deliveries(source.select("report_id")).where("is_repeat"), source)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # A marker comes first among the rows of its id, so keeping one row per id drops both kinds of repeat.
+        once = first_per_key(batch, ["report_id"], [F.desc_nulls_last("is_repeat")])
+        new = with_failed_rule(once.where("is_repeat IS NULL").drop("is_repeat"), self.spec).persist()
         try:
-            valid = batch.where("rule_name IS NULL").drop("rule_name")
+            valid = new.where("rule_name IS NULL").drop("rule_name")
             self.append("clean", to_clean_form(valid, self.spec), batch_id)
-            self.append("quarantine", batch.where("rule_name IS NOT NULL"), batch_id)
+            self.append("quarantine", new.where("rule_name IS NOT NULL"), batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
     def read(self) -> DataFrame:
         """The valid reports in clean form."""

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from blotter.models.attempts import attempt_probabilities
 from blotter.models.clusters import cluster_neighborhoods
 from blotter.models.forecast import forecast_year
-from blotter.operators.cleaning import clean_incidents
+from blotter.models.offenses import suggest_offenses
+from blotter.operators.cleaning import clean_incidents, to_clean_form
 from blotter.operators.facts import filter_department
 from blotter.operators.series import monthly_series
 from blotter.queries import predictions, tables
 from tests import plain_python
 from tests.comparison import assert_same_rows, rows_of
 from tests.plain_python import standard
-from tests.rows import FACT, RAW, SPEC, dicts, fact_row, frame, incident, odd_facts, odd_incidents, store
+from tests.rows import FACT, RAW, SPEC, dicts, fact_row, frame, incident, odd_facts, odd_incidents, only, store
 
 
 def log_loss(outcomes: list[bool], probabilities: list[float]) -> float:
@@ -86,6 +87,13 @@ def test_suggestions_ignore_held_out_offenses(spark, tmp_path):
     assert rows_of(plain) == rows_of(changed)
 
 
+@pytest.mark.parametrize(("known", "suggested"), [(["HURTO"], "HURTO"), ([None], None)])
+def test_suggestions_from_one_offense_or_none(spark, known, suggested):
+    training = to_clean_form(frame(spark, [incident(offense=offense) for offense in known], RAW), SPEC)
+    unknown = to_clean_form(frame(spark, [dict.fromkeys(RAW.names)], RAW), SPEC)
+    assert only(suggest_offenses(training, unknown))["predicted_offense"] == suggested
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "large_data_dir"])
 def test_the_forecast_beats_repeating_last_year(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -44,16 +44,17 @@ def stopping_once(job_class):
 
 
 def follow(spark, tmp_path, job_class, loads=(REPORTS[:150], REPORTS[150:400], REPORTS[350:])):
-    """Deliver three loads with a crash after the second and a restart before the third."""
+    """Deliver three loads with a crash after the second, and a restart before the third comes in three files."""
     feed, folder = tmp_path / "feed", str(tmp_path / "job")
     for no, load in enumerate(loads[:2]):
         store(feed / f"{no}.parquet", load, FEED)
         os.utime(feed / f"{no}.parquet", (1_000_000 + no, 1_000_000 + no))
     with pytest.raises(StreamingQueryException, match="stopped"):
         stopping_once(job_class)(spark, folder, SPEC).catch_up(feed_stream(spark, str(feed), files_per_batch=1))
-    store(feed / "2.parquet", loads[2], FEED)
+    for part in range(3):
+        store(feed / f"2-{part}.parquet", loads[2][part::3], FEED)
     job = job_class(spark, folder, SPEC)
-    job.catch_up(feed_stream(spark, str(feed), files_per_batch=1))
+    job.catch_up(feed_stream(spark, str(feed)))
     return job
 
 
@@ -89,6 +90,13 @@ def test_surges_compare_each_sliding_week_with_the_one_before(spark, tmp_path):
     assert {row[-1] for row in expected} == {True, False}
 
 
+@pytest.mark.parametrize("job_class", [CleanReports, RejectionMonitor])
+def test_a_report_that_comes_in_every_batch_counts_once(spark, tmp_path, job_class):
+    loads = [[report(1, day=0)] * 3, [report(1, day=0), report(2, day=400)], [report(1, day=0), report(2, day=400)] * 2]
+    stored = dicts(follow(spark, tmp_path, job_class, loads).read())
+    assert [row.get("report_count", 1) for row in stored] == [1, 1]
+
+
 def test_a_day_is_published_once_and_later_reports_are_set_aside(spark, tmp_path):
     first = [report(1, day=0), report(2, day=1.5), report(3, day=3.9), report(4, day=0, event_hour="x")]
     within_grace = [report(5, day=0.9, attempted="SI"), report(1, day=0), report(6, day=4)]
