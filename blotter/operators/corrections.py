@@ -46,11 +46,8 @@ def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
     pairs = stored.select(EVENT_KEY, record.alias("old")).join(
         newer.select(EVENT_KEY, record.alias("new")), EVENT_KEY, "full"
     )
-    replaced = supersedes("new", "old")
-    return pairs.select(
-        F.when(replaced, F.col("new")).otherwise(F.col("old")).alias("record"),
-        F.col("old").alias("previous"),
-    )
+    later = F.when(supersedes("new", "old"), F.col("new")).otherwise(F.col("old"))
+    return pairs.select(later.alias("record"), F.col("old").alias("previous"))
 
 
 def merge_corrections(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -60,10 +57,9 @@ def merge_corrections(stored: DataFrame, feed: DataFrame) -> DataFrame:
     ``updated`` or ``inserted``.
     """
     merged = overlay(stored, latest_reports(feed).withColumn("change_kind", F.lit("updated")))
-    came_by_feed = F.coalesce(F.col("previous.change_kind"), F.lit("inserted")) == "inserted"
-    return merged.select("record.*", came_by_feed.alias("_inserted")).withColumn(
-        "change_kind", F.when(F.col("_inserted"), "inserted").otherwise(F.col("change_kind"))
-    ).drop("_inserted")
+    came_by_feed = F.coalesce("previous.change_kind", F.lit("inserted")) == "inserted"
+    kind = F.when(came_by_feed, "inserted").otherwise(F.col("record.change_kind"))
+    return merged.withColumn("record", F.col("record").withField("change_kind", kind)).select("record.*")
 
 
 def restated_totals(raw: DataFrame, feed: DataFrame, spec: CleaningSpec, department: str = CAPITAL) -> DataFrame:
@@ -71,7 +67,7 @@ def restated_totals(raw: DataFrame, feed: DataFrame, spec: CleaningSpec, departm
     cell = ["neighborhood", "event_year", "month_name"]
     needed = [*VALIDATED_COLUMNS, "department"]
     reports = latest_reports(feed)
-    corrected = with_event_key(feed).select(EVENT_KEY, F.lit(True).alias("corrected")).distinct()
+    corrected = with_event_key(feed).select(EVENT_KEY).distinct().withColumn("corrected", F.lit(True))
     before = stored_events(deciding_columns(raw, needed)).join(corrected, EVENT_KEY, "left")
     both = before.selectExpr(*needed, "1 AS count_before", "IF(corrected, 0, 1) AS count_after").unionByName(
         reports.selectExpr(*needed, "0 AS count_before", "1 AS count_after")

@@ -61,7 +61,7 @@ class LiveFact:
         events = stored_events(deciding_columns(raw, [*VALIDATED_COLUMNS, *self.dimensions, "attempted"]))
         ledger = self._ledger.commit(self._entries(events), loads=0)
         fact = count_incidents(self._ledger.read(ledger).where("is_valid"), self.dimensions)
-        self._counts.commit(fact, loads=0, layers=[], done={})
+        self._counts.commit(fact, settings=self._settings(), loads=0, layers=[], done={})
 
     def read(self) -> DataFrame:
         """The fact table as of the last applied load."""
@@ -81,7 +81,9 @@ class LiveFact:
         The changes of all loads are worked out together, so a backlog reads the ledger only once.
         """
         counts, ledger = self._counts.require(), self._ledger.require()
-        loads, done = counts.progress["loads"], counts.progress["done"]
+        settings, loads, done = (counts.progress[name] for name in ("settings", "loads", "done"))
+        if settings != self._settings():
+            raise ValueError(f"{self.path} was started with {settings}, which later loads must keep")
         layers = [(load, layer) for load, layer in counts.progress["layers"] if load > ledger.progress["loads"]]
         folder = f"{self.path}/changes/after-{loads:08d}"
         changes = self._changes(with_event_key(reports), self._known(ledger, layers))
@@ -94,13 +96,16 @@ class LiveFact:
                 layers.append((loads + no, f"after-{loads:08d}/load={no}"))
                 fact = self._updated(fact, self._read_layers(layers[-1:], ledger.schema))
             done = {**done, **note}
-            counts = self._counts.commit(fact, loads=loads + no, layers=layers, done=done)
+            counts = self._counts.commit(fact, settings=settings, loads=loads + no, layers=layers, done=done)
 
         if len(layers) >= self.max_layers:
             stored, newer = self._known(ledger, layers)
             folded = overlay(stored, latest_per_event(newer)).select("record.*")
             self._ledger.commit(folded, loads=counts.progress["loads"])
 
+    def _settings(self) -> str:
+        return f"{self.spec} and the dimensions {self.dimensions}"
+
     def _entries(self, records: DataFrame, *passed_on: str) -> DataFrame:
         """Ledger entries. They start with the report order, so an event's greatest entry is its latest."""
         judged = with_failed_rule(records, self.spec).withColumn("is_valid", F.isnull("rule_name"))

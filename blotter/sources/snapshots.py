@@ -29,8 +29,9 @@ class SnapshotTable:
     A job that stops midway therefore leaves the last state and its recorded progress intact, and
     storage does not grow with the number of commits. One writer at a time is assumed.
 
-    With ``bucket_key`` the table is stored in buckets, as many as the session had shuffle partitions
-    at the first commit, and joins on that key leave it where it is.
+    With ``bucket_key`` the table is stored in as many buckets as the session has shuffle partitions,
+    and joins on that key leave it where it is. Rows should come from a shuffle or a join on that key,
+    so that each bucket is written by one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None):
@@ -67,7 +68,9 @@ class SnapshotTable:
         version = previous.version + 1 if previous else 0
         path, buckets = self._slot(version), None
         if self.bucket_key:
-            buckets = previous.buckets if previous else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            if previous and previous.buckets != buckets:
+                df = df.repartition(buckets, self.bucket_key)
             bucketed_sink(df, path, self.bucket_key, buckets)
         else:
             df.write.mode("overwrite").parquet(path)

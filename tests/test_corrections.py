@@ -63,6 +63,21 @@ def test_merging_in_any_order_and_again_gives_the_latest_reports(spark, tmp_path
     assert multiset(dicts(table.read())) == multiset(expected, [*INCIDENT_COLUMNS, "report_id", "change_kind"])
 
 
+def test_a_merge_moves_the_table_to_the_sessions_number_of_buckets(spark, tmp_path, settings):
+    table = CorrectedTable(spark, str(tmp_path))
+    table.start(frame(spark, STORED, RAW))
+    settings(shuffle_partitions="3")
+    table.merge(frame(spark, REPORTS, FEED))
+    assert [len(list(slot.glob("*.parquet"))) for slot in sorted(tmp_path.iterdir())] == [8, 3]
+    assert table.read().count() == len({row["event_id"] for row in STORED + REPORTS})
+
+
+def test_a_live_fact_refuses_loads_judged_by_another_year(spark, tmp_path):
+    started_fact(spark, tmp_path)
+    with pytest.raises(ValueError, match="as_of_year=2025"):
+        LiveFact(spark, str(tmp_path), replace(SPEC, as_of_year=2026)).apply(frame(spark, REPORTS, FEED))
+
+
 def test_the_fact_is_right_after_every_load_however_the_feed_is_cut(spark, tmp_path):
     fact, seen = started_fact(spark, tmp_path, max_layers=2), []
     for load in (REPORTS[300:], REPORTS[:100], REPORTS[:100], [], REPORTS[100:200], REPORTS[150:320]):

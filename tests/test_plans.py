@@ -5,12 +5,14 @@ import re
 import pytest
 
 from blotter.operators.corrections import merge_corrections
+from blotter.operators.dedup import with_event_key
 from blotter.operators.frames import join_summary
+from blotter.plans.incremental import LiveFact
 from blotter.plans.upsert import CorrectedTable
 from blotter.queries import analysis, comparisons, quality, steps, tables
 from blotter.queries.catalog import all_queries
 from blotter.sources.snapshots import SnapshotTable
-from tests.rows import FEED, RAW, frame, odd_incidents, odd_reports
+from tests.rows import FEED, RAW, SPEC, frame, odd_incidents, odd_reports
 
 LAZY_MODULES = {module.__name__ for module in (analysis, comparisons, quality, steps)}
 
@@ -62,6 +64,15 @@ def test_a_merge_shuffles_only_the_feed(spark, tmp_path, capsys):
     assert spark.catalog.listTables() == []
 
 
+def test_a_load_looks_events_up_without_shuffling_the_ledger(spark, tmp_path, capsys, settings):
+    settings(autoBroadcastJoinThreshold="-1")
+    LiveFact(spark, str(tmp_path), SPEC).start(frame(spark, odd_incidents(50), RAW))
+    ledger = SnapshotTable(spark, f"{tmp_path}/ledger", bucket_key="event_key").read()
+    touched = with_event_key(frame(spark, odd_reports(50, ids=50), FEED)).select("event_key").distinct()
+    plan = final_plan(ledger.join(touched, "event_key", "left_semi"), capsys)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, capsys, settings):
     settings(
         autoBroadcastJoinThreshold="-1",
