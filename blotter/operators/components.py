@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.frames import join_summary
-from blotter.scratch import materialize
+from blotter.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a two-column table of linked nodes, ``(node, root)`` with the lowest node of its component.
 
-    Roots themselves get no row. Each step is stored, so a lost executor costs at most that step.
+    Roots themselves get no row. Each step is stored, so a lost executor costs at most that step,
+    and is removed as soon as the next one is complete.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = materialize(edges.distinct(), "edges")
-    while not _all_stars(edges):
-        for step in (_large_star, _small_star):
-            edges = materialize(step(edges), "edges")
-    return edges.toDF("node", "root")
+    with Workspace(links.sparkSession, "edges") as workspace:
+        edges = workspace.store(edges.distinct())
+        while not _all_stars(edges):
+            for step in (_large_star, _small_star):
+                edges, before = workspace.store(step(edges)), edges
+                workspace.release(before)
+        return materialize(edges.toDF("node", "root"), "components")
 
 
 def _lowest_neighbors(edges: DataFrame) -> DataFrame:

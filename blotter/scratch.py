@@ -2,12 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.session import overriding
+from blotter.sources.files import Files
+from blotter.sources.parquet import bucketed_scan, bucketed_sink
+
+# Once a result is stored, the shuffle files that led to it are of no more use.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``. Only a session on one machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -27,8 +36,51 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, spares later steps another pass over the input, and gives Spark the
-    measured size from which it decides whether a join may broadcast the result.
+    measured size from which it decides whether a join may broadcast the result. The table stays;
+    for steps that only lead up to a result, use a ``Workspace``.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Workspace(df.sparkSession, label).store(df)
+
+
+class Workspace:
+    """Scratch tables for the inner steps of a job, removed when its ``with`` block ends.
+
+    Only tables that this object has written can be removed through it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._paths)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table and return that table."""
+        path = self._write(df.write.parquet)
+        return self._own(self._spark.read.schema(df.schema).parquet(path), path)
+
+    def store_bucketed(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``store``, but later joins and groupings on ``key`` need not shuffle the table."""
+        path = self._write(lambda target: bucketed_sink(df, target, key, buckets))
+        return self._own(bucketed_scan(self._spark, path, df.schema, key, buckets), path)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that no later step reads."""
+        files = Files(self._spark)
+        for table in tables:
+            system, location = files.locate(self._paths.pop(table))
+            system.delete(location, True)
+
+    def _write(self, writer: Callable[[str], None]) -> str:
+        path = scratch_path(self._spark, self._label)
+        with overriding(self._spark, _WHILE_STORING):
+            writer(path)
+        return path
+
+    def _own(self, table: DataFrame, path: str) -> DataFrame:
+        self._paths[table] = path
+        return table
