@@ -1,0 +1,182 @@
+"""Quality rules, line templates and license scans."""
+
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from blotter.llm import queries
+from blotter.llm.license_templates import TEMPLATES
+from blotter.llm.licenses import bands_needed, scan_licenses
+from blotter.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
+from blotter.llm.quality import RULES, Rule, cascade_order, judge_quality
+from tests.llm.samples import ODD_TEXTS, by_id, frame, mixed_texts, prose, split_words, stored_texts
+
+
+def base_measures(text: str) -> dict[str, int]:
+    words, lines = split_words(text), [line for line in text.split("\n") if split_words(line)]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    counts = Counter(windows)
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({at + step for at, own in enumerate(windows) if counts[own] > 1 for step in range(8)}),
+    }
+
+
+def has_python(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_base_measures_of_odd_texts(spark):
+    texts = mixed_texts()
+    rows = by_id(judge_quality(frame(spark, texts), report=queries.BASE_MEASURES))
+    found = {doc_id: {name: row[name] for name in queries.BASE_MEASURES} for doc_id, row in rows.items()}
+    assert found == {doc_id: base_measures(text or "") for doc_id, text in texts.items()}
+
+
+def test_quality_query_on_the_stored_documents(spark, data_dir):
+    verdicts = queries.quality_verdicts(spark, data_dir)
+    rows = by_id(verdicts)
+    for doc_id, text in stored_texts(data_dir).items():
+        wanted = base_measures(text or "")
+        failed = wanted["n_words"] < 20 or 100 * wanted["n_repeat_words"] > 30 * wanted["n_words"]
+        assert rows[doc_id] == {"doc_id": doc_id, **wanted, "base_failed": failed, "kept": rows[doc_id]["kept"] > failed}
+    assert sum(row["kept"] for row in rows.values()) > 0.8 * len(rows)
+    assert not has_python(verdicts)
+
+
+def test_each_rule_rejects_its_own_kind_of_junk(spark):
+    chance = random.Random(0)
+    # Made-up junk, each kind failing one rule only.
+    texts = {
+        None: prose(chance, 200),
+        "too_short": prose(chance, 19),
+        "repeated_windows": f"{prose(chance, 30)} " * 2,
+        "odd_word_length": " ".join(prose(chance, 9).replace(" ", "") for _ in range(30)),
+        "many_symbols": prose(chance, 50).replace(" ", "## "),
+        "duplicate_lines": "\n".join([prose(chance, 60), *["again"] * 5]),
+        "echoed_words": " ".join(f"{prose(chance, 1)} " * 3 for _ in range(20)),
+        "few_words_with_letters": " ".join(str(chance.random())[:6] for _ in range(50)),
+        "trailing_ellipses": "\n".join(f"{prose(chance, 9)}..." for _ in range(5)),
+    }
+    rows = by_id(judge_quality(frame(spark, dict(enumerate(texts.values())))))
+    assert [(rows[at]["rejected_by"], rows[at]["kept"]) for at in sorted(rows)] == [(name, not name) for name in texts]
+    assert set(texts) - {None} == {rule.name for rule in RULES}
+
+
+def test_rules_are_ordered_by_new_rejections_per_cost():
+    rules = [Rule(name, None) for name in ("dear", "shadowed", "idle", "cheap", "lazy")]
+    costs = {"dear": 10, "shadowed": 2, "idle": 1.5, "cheap": 1, "lazy": 3}
+    failures = Counter({frozenset({"cheap", "shadowed"}): 30, frozenset({"dear"}): 100})
+    assert [rule.name for rule in cascade_order(rules, costs, failures)] == ["cheap", "dear", "idle", "shadowed", "lazy"]
+
+
+def test_a_rejected_document_meets_no_further_rule(spark, monkeypatch):
+    monkeypatch.setattr("blotter.llm.quality.estimate_rules", lambda *_: ({"first": 1, "trap": 2}, Counter()))
+    trap = Rule("trap", lambda m: F.raise_error(m.text).cast("boolean"))
+    judged = judge_quality(frame(spark, {1: "a"}), [trap, Rule("first", lambda m: m["n_words"] < 5)])
+    assert judged.first().rejected_by == "first"
+
+
+def boilerplate_corpus() -> dict[int, str | None]:
+    chance = random.Random(2)
+    texts = {
+        doc_id: "\n".join(
+            [
+                f"Posted by {prose(chance, 1)}{'x' * doc_id} on {doc_id}/3/2020",
+                prose(chance, 12),
+                "",
+                " Share  this page" if doc_id < 5 else "Share this page",
+                "Seen by nine only" if doc_id < 9 else prose(chance, 6),
+                f"The start {prose(chance, 4)}",
+            ]
+        )
+        for doc_id in range(10)
+    }
+    return texts | dict.fromkeys(range(20, 40), prose(chance, 30)) | {50: "Share this page\nShare this page"}
+
+
+def test_recurring_templates_are_dropped_and_nothing_else(spark):
+    texts = boilerplate_corpus() | dict(enumerate(ODD_TEXTS, start=100))
+    cut = drop_template_lines(frame(spark, texts))
+    for doc_id, row in by_id(cut).items():
+        gone = [0, 3] if doc_id < 10 else [0, 1] if doc_id == 50 else []
+        lines = [line for at, line in enumerate((texts[doc_id] or "").split("\n")) if at not in gone]
+        assert (row["removed_lines"], row["text"]) == (gone, "\n".join(lines))
+    assert not has_python(cut)
+
+
+def test_variable_fields_are_generalised(spark):
+    found = recurring_templates(frame(spark, boilerplate_corpus()), TemplateTree(min_documents=9))
+    assert dict(found.collect()) == {"Posted by <*> on <*>": 10, "Share this page": 11, "Seen by nine only": 9}
+
+
+def test_line_query_on_the_stored_documents(spark, data_dir):
+    def masked(line: str) -> list[str]:
+        return ["<*>" if "://" in word or set(word) & set("0123456789@") else word for word in split_words(line)]
+
+    def slots(tokens: list[str]) -> list[tuple]:
+        return [(len(tokens), *tokens[:2], at, token) for at, token in enumerate(tokens)]
+
+    texts = stored_texts(data_dir)
+    parsed = {text: [slots(masked(line)) for line in (text or "").split("\n")] for text in set(texts.values())}
+    support = Counter(slot for lines in parsed.values() for line in lines for slot in line)
+
+    def template(line: list[tuple]) -> tuple:
+        constants = tuple(slot for slot in line if support[slot] >= 10)
+        return constants if line and len(constants) / len(line) >= 0.7 else ()
+
+    spread = Counter(own for lines in parsed.values() for own in set(map(template, lines)) if own)
+    expected = {
+        doc_id: [at for at, line in enumerate(parsed[text]) if spread[template(line)] >= 10]
+        for doc_id, text in texts.items()
+    }
+    assert {doc_id: row["removed_lines"] for doc_id, row in by_id(queries.line_dedup(spark, data_dir)).items()} == expected
+    assert any(expected.values())
+
+
+def test_every_template_is_found_at_any_offset(spark):
+    chance, texts, wanted = random.Random(4), {}, {}
+    for license_name, template in TEMPLATES:
+        for n_before in (0, 1, 2, 3, 7, 29, 64, 131):
+            before = f"{prose(chance, n_before)} "
+            wanted[len(texts)] = {"license": license_name, "containment": 1.0, "start": len(before.encode())}
+            texts[len(texts)] = before + template.upper().replace(" ", "\n * ") + f" {prose(chance, n_before % 5)}"
+    found = by_id(scan_licenses(frame(spark, texts)))
+    assert all(match in found[doc_id]["matches"] for doc_id, match in wanted.items())
+
+
+def test_containment_decides_and_texts_without_a_license_have_none(spark):
+    words = prose(random.Random(5), 54).split()
+    texts = {1: " ".join(words[:44]), 2: " ".join(words[:43]), 3: " ".join(words[::-1]), 4: "all rights", 5: "reserved"}
+    texts |= dict(enumerate(ODD_TEXTS, start=10))
+    rows = by_id(scan_licenses(frame(spark, texts).coalesce(1), [("Own", " ".join(words)), *TEMPLATES]))
+    assert {doc_id: row["licenses"] for doc_id, row in rows.items()} == {at: ["Own"] * (at == 1) for at in texts}
+    assert rows[1]["matches"] == [{"license": "Own", "containment": 0.8, "start": 0}]
+
+
+@pytest.mark.parametrize("n_shingles, window, similarity", [(1, 2, 1 / 2), (50, 128, 40 / 138)])
+def test_bands_are_just_enough_for_the_least_similarity(n_shingles, window, similarity):
+    bands = bands_needed(n_shingles, window, 0.8, 1e-4)
+    assert (1 - similarity) ** bands <= 1e-4 < (1 - similarity) ** (bands - 1)
+
+
+def test_license_query_on_the_stored_documents(spark, data_dir):
+    notices = {
+        "All-Rights-Reserved": "All rights reserved",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+        "GPL-3.0": "under the GNU General Public License, version 3",
+        "MIT": "Released under the MIT License",
+    }
+    expected = {
+        doc_id: [name for name, notice in notices.items() if notice in " ".join(split_words(text or ""))]
+        for doc_id, text in stored_texts(data_dir).items()
+    }
+    assert {doc_id: row["licenses"] for doc_id, row in by_id(queries.license_scan(spark, data_dir)).items()} == expected
+    assert any(expected.values())
