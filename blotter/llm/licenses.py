@@ -22,7 +22,7 @@ from blotter.llm.license_templates import TEMPLATES
 # Words are runs of ASCII letters and digits and of any other script. Only A to Z are lower-cased.
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FILTER_BITS = 16
-_RESULT = "doc_id long, licenses array<string>, matches array<struct<license: string, containment: double, start: long>>"
+_RESULT = "doc_id long, licenses array<string>, matches array<struct<license string, containment double, start long>>"
 _MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64()})
 
 

@@ -93,7 +93,7 @@ def _candidates(corpus: Corpus, tree: TemplateTree, workspace: Workspace) -> Dat
     leaves = F.transform(F.split("text", "\n"), lambda line: let(words(line), leaf))
     parsed = workspace.store(corpus.texts.select("doc_id", _text_key().alias("text_key"), leaves.alias("leaves")))
     texts = parsed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("leaves").alias("leaves"))
-    lines = texts.select("doc_id", "text_key", F.posexplode("leaves").alias("line_no", "leaf")).where("leaf IS NOT NULL")
+    lines = texts.select("doc_id", "text_key", F.posexplode("leaves").alias("line_no", "leaf")).dropna()
     populous = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
     wanted = join_summary(lines, populous, ["leaf"]).groupBy("doc_id")
     wanted = wanted.agg(F.first("text_key").alias("text_key"), F.collect_list(F.struct("line_no", "leaf")).alias("own"))

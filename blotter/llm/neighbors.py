@@ -65,7 +65,7 @@ def nearest_neighbors(
 
         at_home = _in_buckets(queries, hashes).withColumn("bound", F.lit(math.inf))
         first = workspace.store(_ranked(_candidates(at_home, index, k), k))
-        bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+        bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
         queries = workspace.store(queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound"))
         probes = workspace.store(_probes(queries, hashes, settings))
 
@@ -156,7 +156,8 @@ def _within_bounds(asking: dict, members: dict, k: int) -> tuple[np.ndarray, ...
     if len(other) > k:
         limits = np.minimum(limits, np.partition(np.where(itself, np.inf, rough + slack), k - 1)[:, k - 1])
     rows, columns = np.nonzero(~(rough - slack > limits[:, None]) & ~itself)
-    return asking["vec_id"][rows], members["vec_id"][columns], np.sqrt(np.square(own[rows] - other[columns]).sum(axis=1))
+    scores = np.sqrt(np.square(own[rows] - other[columns]).sum(axis=1))
+    return asking["vec_id"][rows], members["vec_id"][columns], scores
 
 
 def _nearest(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:

@@ -68,8 +68,11 @@ class HashTables:
                 break
         return None
 
-    def _by_chance(self, table: int, places: np.ndarray, home: int, deviation: float) -> Iterator[tuple[float, int, int]]:
-        """One table's perturbed buckets by falling chance. Each hash ranks its steps, and a bucket picks a rank of each."""
+    def _by_chance(self, table: int, places: np.ndarray, home: int, deviation: float) -> Iterator[tuple]:
+        """``(chance, table, key)`` of one table's perturbed buckets, best first.
+
+        Each hash ranks its steps by their chance, and a bucket is a choice of one rank per hash.
+        """
         borders = (np.append(_STEPS, _STEPS[-1] + 1) - (places % 1)[:, None]) / (deviation * math.sqrt(2))
         chances = np.diff([[math.erf(border) for border in row] for row in borders.tolist()]) / 2
         order = np.argsort(-chances, axis=1, kind="stable")

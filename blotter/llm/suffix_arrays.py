@@ -168,8 +168,8 @@ def shared_windows(entries: Entries, ages: np.ndarray, layout: Layout) -> np.nda
         nearest[later], farthest[later] = np.minimum(nearest[later], distance), distance
 
     # An entry's windows all hold its seed, so those that repeat form one span.
-    spans = np.column_stack([entries.doc_ids, entries.positions - farthest, entries.positions + layout.length - nearest])
-    return spans[(farthest >= 0) & (ages >= 0)]
+    starts, ends = entries.positions - farthest, entries.positions + layout.length - nearest
+    return np.column_stack([entries.doc_ids, starts, ends])[(farthest >= 0) & (ages >= 0)]
 
 
 def _common_prefixes(rows: np.ndarray) -> np.ndarray:

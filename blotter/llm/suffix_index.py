@@ -157,7 +157,8 @@ def _parcels(block: Block, layout: Layout, shards: int, hot: np.ndarray) -> Iter
         homes = row_hashes(entries.records[:, : layout.seed])
         homes[is_hot] = row_hashes(entries.records[is_hot])
         parts = by_destination(homes % np.uint64(shards))
-        yield pa.RecordBatch.from_pylist([{"shard": s, "entries": entries.take(own).packed()} for s, own in parts], _SCHEMA)
+        parcels = [{"shard": shard, "entries": entries.take(own).packed()} for shard, own in parts]
+        yield pa.RecordBatch.from_pylist(parcels, _SCHEMA)
 
 
 def _merge_scan(rows: pa.Table, layout: Layout, merge_from: int | None) -> pa.Table:

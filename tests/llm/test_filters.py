@@ -45,7 +45,8 @@ def test_quality_query_on_the_stored_documents(spark, data_dir):
     for doc_id, text in stored_texts(data_dir).items():
         wanted = base_measures(text or "")
         failed = wanted["n_words"] < 20 or 100 * wanted["n_repeat_words"] > 30 * wanted["n_words"]
-        assert rows[doc_id] == {"doc_id": doc_id, **wanted, "base_failed": failed, "kept": rows[doc_id]["kept"] > failed}
+        kept = rows[doc_id]["kept"] and not failed
+        assert rows[doc_id] == {"doc_id": doc_id, **wanted, "base_failed": failed, "kept": kept}
     assert sum(row["kept"] for row in rows.values()) > 0.8 * len(rows)
     assert not has_python(verdicts)
 
@@ -73,7 +74,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     rules = [Rule(name, None) for name in ("dear", "shadowed", "idle", "cheap", "lazy")]
     costs = {"dear": 10, "shadowed": 2, "idle": 1.5, "cheap": 1, "lazy": 3}
     failures = Counter({frozenset({"cheap", "shadowed"}): 30, frozenset({"dear"}): 100})
-    assert [rule.name for rule in cascade_order(rules, costs, failures)] == ["cheap", "dear", "idle", "shadowed", "lazy"]
+    order = cascade_order(rules, costs, failures)
+    assert [rule.name for rule in order] == ["cheap", "dear", "idle", "shadowed", "lazy"]
 
 
 def test_a_rejected_document_meets_no_further_rule(spark, monkeypatch):
@@ -136,7 +138,8 @@ def test_line_query_on_the_stored_documents(spark, data_dir):
         doc_id: [at for at, line in enumerate(parsed[text]) if spread[template(line)] >= 10]
         for doc_id, text in texts.items()
     }
-    assert {doc_id: row["removed_lines"] for doc_id, row in by_id(queries.line_dedup(spark, data_dir)).items()} == expected
+    rows = by_id(queries.line_dedup(spark, data_dir))
+    assert {doc_id: row["removed_lines"] for doc_id, row in rows.items()} == expected
     assert any(expected.values())
 
 

@@ -19,7 +19,7 @@ from blotter.llm.suffix_index import remove_repeated_bytes
 from tests.llm.samples import ODD_TEXTS, SCHEMA, by_id, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ("TEXT", "_0", "removed", "kept", "rule", "text_key", "fingerprint", "shard", "start", "a.b", "twice", "twice")
+CLASHING = "TEXT _0 removed kept rule text_key fingerprint shard start a.b twice twice".split()
 
 OPERATORS = {
     "sentence_pieces": lambda docs: encode(docs, tokenizer_file(queries.PIECE_MODEL)),

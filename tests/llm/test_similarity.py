@@ -62,7 +62,8 @@ def test_every_division_finds_all_links_of_dense_clusters(spark, monkeypatch, co
     for center in (0, 2**64 - 1, chance.getrandbits(64)):
         found |= {center ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(200)}
     prints, segments = dict(enumerate(found)), simhash.segments_for(count, 4)
-    nodes = spark.createDataFrame([(at, v - (v >> 63 << 64)) for at, v in prints.items()], "node long, fingerprint long")
+    signed = [(at, value - (value >> 63 << 64)) for at, value in prints.items()]
+    nodes = spark.createDataFrame(signed, "node long, fingerprint long")
     with Workspace(spark, "links") as workspace:
         links = simhash.spanning_links(nodes, segments, 4, workspace).collect()
     assert len(segments) == n_segments
@@ -105,7 +106,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     table = spark.createDataFrame([*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)], VECTORS)
     table = table.selectExpr("*", "1 AS vector", "2 AS bucket", "3 AS VEC_ID")
-    rows = nearest_neighbors(table, table.toDF("vec_id", "embedding", *"abc").where("vec_id = 0 OR vec_id > 9")).collect()
+    asking = table.toDF("vec_id", "embedding", *"abc").where("vec_id = 0 OR vec_id > 9")
+    rows = nearest_neighbors(table, asking).collect()
     assert sorted(map(tuple, rows)) == [(0, 1, 9, 0.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0)]
     assert nearest_neighbors(table.limit(0), table).count() == nearest_neighbors(table, table.limit(0)).count() == 0
 

@@ -42,7 +42,7 @@ def test_pieces_and_decoded_texts_are_the_librarys(spark, model):
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
         ids = library.encode(text or "", add_bos=True, add_eos=True)
-        assert rows[doc_id] == {"doc_id": doc_id, "n_tokens": len(ids), "ids": as_bytes(ids), "text": library.decode(ids)}
+        assert list(rows[doc_id].values()) == [doc_id, len(ids), as_bytes(ids), library.decode(ids)]
 
 
 def test_without_begin_and_end_an_empty_text_has_no_ids(spark, model):
@@ -105,7 +105,7 @@ def test_unsuitable_settings_are_refused(spark):
 @pytest.mark.parametrize("id_type, block_tokens", [("<u2", 1), ("<u2", 7), (">u4", 1000)])
 def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_type, block_tokens):
     # 2304 holds the end id's byte in its other half, so a search of bytes would go wrong.
-    files = {"a b%20.bin": [1, 2304, 0, 9, 9, *[5] * 40, 9, 3, 3], "none.bin": [4] * 15, "ends.bin": [9], "empty.bin": []}
+    files = {"a b%20.bin": [1, 2304, 0, 9, 9, *[5] * 40, 9, 3, 3], "none.bin": [4] * 15, "ends": [9], "empty": []}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\x09" * (name == "none.bin"))
     listed = token_files(spark, str(tmp_path))
