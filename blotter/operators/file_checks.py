@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.fields import BYTE_ORDER_MARK, field_value, header_names, is_blank, split_fields
 from blotter.functions.ratios import total
+from blotter.operators.column_types import narrowest_type, type_counts
 from blotter.scratch import materialize
 from blotter.vocabulary import INCIDENT_HEADERS
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_BOOLEAN = r"(?i)^(?:true|false)\z"
-
 
 def _first_line() -> Column:
     return F.min(F.struct("line_no", "line"))
@@ -89,21 +86,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode(split_fields(line)))
         .select("file_name", (F.col("pos") + 1).alias("column_no"), field_value(F.col("col")).alias("value"))
     )
-    number = F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
-    counts = (
-        values.withColumn("number", number)
-        .groupBy("file_name", "column_no")
-        .agg(
-            F.count(value).alias("values"),
-            F.count_if(F.col("number").between(-(2**31), 2**31 - 1)).alias("int"),
-            F.count("number").alias("bigint"),
-            F.count_if(value.rlike(_DECIMAL)).alias("double"),
-            F.count_if(value.rlike(_BOOLEAN)).alias("boolean"),
-        )
-    )
-    inferred = F.when(F.col("values") == 0, "string")
-    for kind in ("int", "bigint", "double", "boolean"):
-        inferred = inferred.when(F.col(kind) == F.col("values"), kind)
+    counts = values.groupBy("file_name", "column_no").agg(*type_counts(value))
     return (
         header_columns(headers)
         .join(counts, ["file_name", "column_no"], "left")
@@ -114,6 +97,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "header_name",
             F.col("values").alias("value_count"),
             F.col("bigint").alias("integer_count"),
-            inferred.otherwise("string").alias("inferred_type"),
+            narrowest_type().alias("inferred_type"),
         )
     )

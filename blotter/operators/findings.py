@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from blotter.operators import rankings, series, summaries
 from blotter.operators.facts import INCIDENTS, OUTCOMES
-from blotter.operators.frames import has_columns
+from blotter.operators.frames import has_columns, side_by_side
 from blotter.vocabulary import STANDARD_MONTH_NUMBERS
 
 _DATED = ("event_year", "month_name", INCIDENTS)
@@ -29,7 +29,24 @@ _FINDINGS = {
     "peak_month_year": (series.peak_month_year, _DATED),
 }
 
+# What each finding adds to the executive summary in the one-row form, and under which name.
+_HEADLINES = {
+    "leader_gap": ("gap",),
+    "series_summary": ("first_month", "last_month", "mean_count"),
+    "month_extremes": ("busiest_month", "busiest_count", "quietest_month", "quietest_count"),
+    "linear_trend": ("slope", "r_squared", "direction AS trend_direction"),
+    "leading_offense": ("offense AS top_offense", "share_pct AS top_offense_share_pct"),
+    "offense_concentration": ("share_pct AS top3_offense_share_pct",),
+    "attempt_rate_extremes": ("best_neighborhood", "best_rate_pct", "worst_neighborhood", "worst_rate_pct"),
+    "peak_month_year": ("month_name AS peak_month_name", "event_year AS peak_year", f"{INCIDENTS} AS peak_count"),
+}
+
 
 def findings(fact: DataFrame) -> dict[str, DataFrame]:
     """Every finding whose columns ``fact`` has, as a table of at most one row."""
     return {name: finding(fact) for name, (finding, columns) in _FINDINGS.items() if has_columns(fact, columns)}
+
+
+def all_findings(fact: DataFrame) -> DataFrame:
+    """The ``findings`` side by side in one row. The columns of a finding that has no row are null."""
+    return side_by_side(*[found.selectExpr(*_HEADLINES.get(name, "*")) for name, found in findings(fact).items()])

@@ -5,18 +5,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.ratios import total
 from blotter.operators.charts import CHARTS
-from blotter.operators.facts import FACT_ROWS, in_department, monthly_totals, neighborhood_report, offense_report, sums
-from blotter.operators.findings import findings
-from blotter.operators.frames import has_columns, union_parts, with_all_columns
+from blotter.operators.facts import (
+    FACT_ROWS,
+    INCIDENTS,
+    in_department,
+    monthly_totals,
+    neighborhood_report,
+    offense_report,
+    sums,
+)
+from blotter.operators.findings import all_findings, findings
+from blotter.operators.frames import has_columns, union_parts
 from blotter.operators.rankings import largest_first
+from blotter.plans.refresh import LakeRefresh
 from blotter.scratch import materialize
 from blotter.sources.exports import csv_parts_scan, export_deliveries, read_report, write_report
+from blotter.sources.files import Files
 from blotter.sources.parquet import empty_table, parquet_scan
 from blotter.vocabulary import CAPITAL, FACT_TYPES, MEASURES
 
@@ -45,17 +55,18 @@ class LoadedExport:
 
 
 class Report(NamedTuple):
-    """A report's totals, the columns that it is grouped by, and the order of its lines."""
+    """A report's totals, the columns that it groups by and sums, and the order of its lines."""
 
     totals: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    measures: tuple[str, ...]
     order: Callable[..., Sequence[Column | str]]
 
 
 REPORTS = {
-    "neighborhoods": Report(neighborhood_report, ("neighborhood",), largest_first),
-    "months": Report(monthly_totals, ("event_year", "month_name"), lambda *keys: keys),
-    "offenses": Report(offense_report, ("offense",), largest_first),
+    "neighborhoods": Report(neighborhood_report, ("neighborhood",), MEASURES, largest_first),
+    "months": Report(monthly_totals, ("event_year", "month_name"), (INCIDENTS,), lambda *keys: keys),
+    "offenses": Report(offense_report, ("offense",), (INCIDENTS,), largest_first),
 }
 
 
@@ -66,48 +77,49 @@ def load_export(
     dimensions: Sequence[str] | None = None,
     multiline: bool = False,
 ) -> LoadedExport:
-    """Parse the folder's CSV files once and keep the department's rows as a scratch table.
+    """The department's rows of the folder's CSV files, counted before and after the filter.
 
     If no file has a department column, all rows are kept. With ``dimensions``, rows are summed up to
-    those in the same pass, and ``fact_rows`` says how many each stands for. A missing or empty folder
-    gives an empty table.
+    those and stored, so that the files are parsed only once, and ``fact_rows`` says how many each
+    stands for. A missing or empty folder gives an empty table.
     """
     deliveries = export_deliveries(spark, folder)
-    rows = csv_parts_scan(spark, deliveries, multiline)
+    return _loaded(csv_parts_scan(deliveries, multiline), deliveries.count, department, dimensions)
+
+
+def _loaded(rows: DataFrame, file_count: int, department: str, dimensions: Sequence[str] | None) -> LoadedExport:
     columns = rows.columns
     if not columns:
-        log.warning("No fact files in %s", folder)
-        return LoadedExport(empty_table(spark, _FACT_SCHEMA), len(deliveries), 0, 0, 0)
+        log.warning("Found no fact files")
+        return LoadedExport(empty_table(rows.sparkSession, _FACT_SCHEMA), file_count, 0, 0, 0)
 
     rows, weight = rows.withColumn("_kept", in_department(rows, department)), F.lit(1)
     if dimensions is not None:
         keys = [name for name in dimensions if name in columns]
         measures = [name for name in MEASURES if name in columns]
         rows = rows.groupBy("_kept", *keys).agg(F.count("*").alias(FACT_ROWS), *sums(measures))
-        weight = F.col(FACT_ROWS)
-    seen = Observation()
-    rows = rows.observe(seen, total(weight).alias("before"), total(F.when(F.col("_kept"), weight)).alias("after"))
-    fact = materialize(rows.where("_kept").drop("_kept"), "export")
-    loaded = LoadedExport(fact, len(deliveries), len(columns), seen.get["before"], seen.get["after"])
-    log.info("Loaded %d files with %d columns from %s", loaded.file_count, loaded.column_count, folder)
-    log.info("Kept %d of %d rows for %s", loaded.rows_after, loaded.rows_before, department)
-    return loaded
+        rows, weight = materialize(rows, "export-totals"), F.col(FACT_ROWS)
+    before, after = rows.agg(total(weight), total(F.when(F.col("_kept"), weight))).first()
+    log.info("Loaded %d files with %d columns", file_count, len(columns))
+    log.info("Kept %d of %d rows for %s", after, before, department)
+    return LoadedExport(rows.where("_kept").drop("_kept"), file_count, len(columns), before, after)
 
 
 def export_reports(fact: DataFrame, folder: str) -> dict[str, StructType]:
     """Replace each report with one sorted CSV file under ``folder/<report>``; returns their schemas.
 
-    Nothing is written for an empty ``fact``, nor a report whose grouping columns are absent.
+    Nothing is written for an empty ``fact``. A report is skipped if a column that it groups by or sums
+    is absent. Its last version then stays, so ``_reports.json`` lists those that this run wrote.
     """
     if fact.isEmpty():
         return {}
-    fact = with_all_columns(fact, dict.fromkeys(MEASURES, "bigint"))
     written = {}
     for name, report in REPORTS.items():
-        if has_columns(fact, report.keys):
+        if has_columns(fact, [*report.keys, *report.measures]):
             lines = report.totals(fact)
             write_report(lines, f"{folder}/{name}", report.order(*report.keys))
             written[name] = lines.schema
+    Files(fact.sparkSession).write_note(f"{folder}/_reports.json", {"current": list(written)})
     log.info("Wrote the reports %s to %s", list(written), folder)
     return written
 
@@ -150,9 +162,23 @@ def analyze(
     The export is parsed once. An export without rows of the department writes and finds nothing.
     """
     loaded = load_export(spark, export, department, ANALYZED_DIMENSIONS, multiline)
-    if not loaded.rows_after:
+    if not _publish(loaded, output):
         return {}
-    export_reports(loaded.fact, f"{output}/reports")
-    export_charts(loaded.fact, f"{output}/charts")
     found = {name: finding.first() for name, finding in findings(loaded.fact).items()}
     return {name: row.asDict() for name, row in found.items() if row is not None}
+
+
+def refresh_and_analyze(refresh: LakeRefresh, output: str, department: str = CAPITAL) -> DataFrame:
+    """The whole chain: rebuild the lake, analyze the export files that it wrote, and give all findings as one row."""
+    refresh.run()
+    exported = refresh.read("export")
+    loaded = _loaded(exported, len(exported.inputFiles()), department, ANALYZED_DIMENSIONS)
+    _publish(loaded, output)
+    return all_findings(loaded.fact)
+
+
+def _publish(loaded: LoadedExport, output: str) -> bool:
+    if loaded.rows_after:
+        export_reports(loaded.fact, f"{output}/reports")
+        export_charts(loaded.fact, f"{output}/charts")
+    return loaded.rows_after > 0

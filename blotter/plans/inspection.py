@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import BYTE_ORDER_MARK
 from blotter.operators.file_checks import audit_files, infer_column_types
-from blotter.sources.delimited import read_lines
+from blotter.sources.delimited import marked_files, read_lines
 from blotter.sources.landing import landing_deliveries
 
 
 def audit_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Header drift and malformed lines of every file in the folder."""
     deliveries = landing_deliveries(spark, folder)
-    # The lines come without their byte order mark, but the deliveries' headers still have it.
-    marked = [delivery.name for delivery in deliveries if delivery.header_line.startswith(BYTE_ORDER_MARK)]
-    has_bom = F.substring_index("file_name", "/", 1).isin(marked)
-    return audit_files(read_lines(spark, deliveries)).withColumn("has_bom", has_bom)
+    audit = audit_files(read_lines(deliveries))
+    marked = marked_files(deliveries).withColumn("is_marked", F.lit(True))
+    return audit.join(marked, "file_name", "left").withColumn("has_bom", F.isnotnull("is_marked")).drop("is_marked")
 
 
 def landing_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that fits each column of every file in the folder."""
-    return infer_column_types(read_lines(spark, landing_deliveries(spark, folder)))
+    return infer_column_types(read_lines(landing_deliveries(spark, folder)))

@@ -1,6 +1,7 @@
 """The steps from landing files to the export. Each replaces one table and logs what it wrote.
 
-Every figure is measured while the table is written, so reporting costs no extra pass over the data.
+Figures are measured while a table is written. The one exception is the number of raw rows before
+deduplication, which a Parquet table answers from its footers.
 """
 
 import logging
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import DUPLICATE, RULE_NAMES, to_clean_form, with_failed_rule
+from blotter.operators.column_types import describe_columns, with_inferred_types
 from blotter.operators.dedup import deduplicate
 from blotter.operators.facts import incident_fact
 from blotter.operators.quality import label_removed_rows, null_counts, rule_counts
+from blotter.sources.delimited import SEMICOLON_SEPARATED, read_deliveries
 from blotter.sources.exports import csv_export
 from blotter.sources.landing import landing_deliveries, landing_rows
-from blotter.sources.parquet import parquet_sink
+from blotter.sources.parquet import parquet_scan, parquet_sink
 from blotter.spec import CleaningSpec
 
 log = logging.getLogger(__name__)
@@ -39,11 +42,25 @@ class CleaningReport:
 def ingest(spark: SparkSession, landing: str, raw_path: str, pad_columns: bool = True) -> int:
     """Replace the raw table with the rows of all landing files, unchanged; returns their number."""
     deliveries = landing_deliveries(spark, landing)
-    rows = parquet_sink(landing_rows(spark, deliveries, pad_columns), raw_path)
-    log.info("Ingested %d rows from %d files into %s", rows, len(deliveries), raw_path)
+    rows = parquet_sink(landing_rows(deliveries, pad_columns), raw_path)
+    log.info("Ingested %d rows from %d files into %s", rows, deliveries.count, raw_path)
     return rows
 
 
+def ingest_typed(spark: SparkSession, landing: str, raw_path: str) -> DataFrame:
+    """Replace a raw table whose columns have the types that fit all their values, and describe what it holds.
+
+    The columns keep their cleaned header names. Without any header there is no table to write.
+    """
+    deliveries = landing_deliveries(spark, landing)
+    typed = with_inferred_types(read_deliveries(deliveries, SEMICOLON_SEPARATED, {}).drop("file_name"))
+    if typed.columns:
+        rows = parquet_sink(typed, raw_path)
+        log.info("Ingested %d typed rows from %d files into %s", rows, deliveries.count, raw_path)
+        typed = parquet_scan(spark, raw_path)
+    return describe_columns(typed, dict(zip(typed.columns, deliveries.columns(SEMICOLON_SEPARATED))))
+
+
 def store_clean(raw: DataFrame, clean_path: str, spec: CleaningSpec) -> CleaningReport:
     """Replace the clean table with the cleaned ``raw`` rows, and report what was removed and missing."""
     audit = Observation()

@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT file_name, column_no, header_name, CASE WHEN is_data THEN fields[column_no] END AS value
-    FROM {{ normalize_headers }} JOIN {{ landing_fields }} USING (file_name)
+    FROM {{ landing_header_map }} JOIN {{ landing_fields }} USING (file_name)
 ), typed AS (
     SELECT *, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN try_cast(value AS BIGINT) END AS number FROM cells
 )

@@ -11,7 +11,7 @@ from blotter.sources import parquet
 from blotter.vocabulary import INCIDENT_HEADERS
 
 
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing file's cleaned header names and the column that each is loaded as; null if unknown."""
     headers = file_checks.header_columns(file_checks.file_headers(tables.table(spark, data_dir, "landing_lines")))
     return headers.withColumn("column_name", lookup("header_name", INCIDENT_HEADERS))

@@ -1,25 +1,29 @@
 """Delimited files whose headers differ from one delivery to the next.
 
-A delivery is an entry of a folder: one file, or a folder of part files that all start with the same
-header. Only its header line is read up front. Deliveries with the same header then share one scan by
-Spark's CSV reader, which splits large files over many tasks.
+A delivery is an entry of a folder: one file, or a folder of part files. A first Spark job passes over
+the unparsed lines and notes each file's header. The folder is then parsed in one scan, by position,
+and a join with those notes tells each row which field belongs to which column. Only the distinct
+headers, which make up the schema, are collected.
 """
 
 import csv
-from collections import Counter, defaultdict
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.functions.fields import BYTE_ORDER_MARK
-from blotter.operators.frames import union_parts
-from blotter.sources.files import Entry, Files, literal_path
+from blotter.functions.fields import BYTE_ORDER_MARK, is_blank
+from blotter.functions.text import quoted
+from blotter.operators.column_types import with_inferred_types
+from blotter.scratch import materialize
+from blotter.sources.files import Files, literal_path
 
-_HEADER_READERS = 16
+# The notes of this many files take some 100 MB. Those of more are joined by a shuffle.
+_MOST_FILES_TO_BROADCAST = 500_000
+_PATH = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
@@ -46,11 +50,11 @@ class Dialect:
         }
         return {**options, "multiLine": True, "lineSep": "\n"} if self.multiline else options
 
-    def split(self, header_line: str) -> tuple[str, ...]:
-        """The fields of a header line. An unnamed one is called after its position, as Spark does."""
+    def names(self, header_line: str) -> list[str]:
+        """The cleaned names in a header line; empty for an unnamed field."""
         escape = None if self.escape == '"' else self.escape
         reader = csv.reader([header_line.replace(BYTE_ORDER_MARK, "")], delimiter=self.sep, escapechar=escape)
-        return tuple(field if clean_header(field) else f"_c{no}" for no, field in enumerate(next(reader)))
+        return [clean_header(field) for field in next(reader)]
 
 
 SEMICOLON_SEPARATED = Dialect(sep=";", escape="\\")
@@ -58,13 +62,29 @@ COMMA_SEPARATED = Dialect(sep=",", escape='"')
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """Where a delivery's rows are. ``in_parts`` says that its files lie in a folder of that name."""
+class Deliveries:
+    """What a pass over the lines of a folder found.
 
-    name: str
-    path: str
-    in_parts: bool
-    header_line: str
+    ``notes`` has a row per file with its ``path``, its delivery's ``file_name`` and its ``header``.
+    Further rows count, as ``lines``, each ``stray_line`` of only tabs or other control characters.
+    Those are data, but Spark's CSV reader takes them for blank.
+    """
+
+    folder: str
+    suffix: str
+    sources: list[str]
+    notes: DataFrame
+    headers: list[str]
+    count: int
+    file_count: int
+
+    def files(self) -> DataFrame:
+        """``(path, file_name, header)`` of every file that has a line; the header is null if all are blank."""
+        return self.notes.where("stray_line IS NULL").select("path", "file_name", "header")
+
+    def columns(self, dialect: Dialect) -> list[str]:
+        """Every name that some header has, once."""
+        return list(dict.fromkeys(name for header in self.headers for name in dialect.names(header) if name))
 
 
 def clean_header(name: str) -> str:
@@ -73,21 +93,22 @@ def clean_header(name: str) -> str:
 
 
 def column_names(header: Sequence[str], rename: Mapping[str, str], reserved: Iterable[str] = ()) -> list[str]:
-    """The column name for each header field; raises ``ValueError`` if two would be the same.
+    """The column name for each header field; raises ``ValueError`` if two are the same after cleaning.
 
     A field that ``rename`` does not know keeps its cleaned name. It gets the prefix ``source_`` if that
-    name is taken by a renamed or ``reserved`` column.
+    name is taken by a renamed or ``reserved`` column. Spark cannot tell names apart by case, so of
+    those that differ in nothing else, all but the first in code point order get a number.
     """
-    taken = {name.lower() for name in (*rename.values(), *reserved)}
-    names = [
-        rename.get(name) or (f"source_{name}" if name.lower() in taken else name)
-        for name in map(clean_header, header)
-    ]
-    uses = Counter(name.lower() for name in names)
-    clashing = [field for field, name in zip(header, names) if uses[name.lower()] > 1]
-    if clashing:
-        raise ValueError(f"Header names collide after cleaning: {clashing}")
-    return names
+    cleaned = [clean_header(field) for field in header]
+    _require_distinct(cleaned)
+    ours = {name.lower() for name in (*rename.values(), *reserved)}
+    taken, names = set(ours), dict(rename)
+    for name in sorted(set(cleaned) - set(rename)):
+        stem = f"source_{name}" if name.lower() in ours else name
+        candidates = (stem if no == 1 else f"{stem}_{no}" for no in range(1, len(taken) + 2))
+        names[name] = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken.add(names[name].lower())
+    return [names[name] for name in cleaned]
 
 
 def normalize_headers(
@@ -98,76 +119,136 @@ def normalize_headers(
 
 
 def csv_scan(
-    spark: SparkSession,
-    paths: str | list[str],
-    dialect: Dialect = SEMICOLON_SEPARATED,
-    schema: StructType | None = None,
+    spark: SparkSession, folder: str, dialect: Dialect = SEMICOLON_SEPARATED, infer_types: bool = True
 ) -> DataFrame:
-    """Read files that share one header. Without ``schema``, an extra pass infers the column types."""
-    reader = spark.read.options(**dialect.options())
-    return reader.csv(paths, inferSchema=True) if schema is None else reader.schema(schema).csv(paths)
+    """All rows of a folder's files under their cleaned header names. Inferring the types takes one more pass."""
+    rows = read_deliveries(find_deliveries(spark, folder), dialect, {}).drop("file_name")
+    return with_inferred_types(rows) if infer_types else rows
 
 
-def inspect_deliveries(spark: SparkSession, places: Iterable[Entry]) -> list[Delivery]:
-    """Read the header line at each place. Places without any line are left out."""
-    files = Files(spark)
-
-    def inspect(place: Entry) -> Delivery | None:
-        name, path, in_parts = place
-        parts = [part.path for part in files.entries(path) if not part.is_folder] if in_parts else [path]
-        header_line = next(filter(None, map(files.first_line, parts)), None)
-        return Delivery(name, path, in_parts, header_line) if header_line else None
+def find_deliveries(
+    spark: SparkSession, folder: str, suffix: str = "", paths: Sequence[str] | None = None
+) -> Deliveries:
+    """The deliveries in ``folder`` whose names end in ``suffix``; none if the folder is absent.
 
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return list(filter(None, pool.map(inspect, places)))
-
-
-def find_deliveries(spark: SparkSession, folder: str, suffix: str = "") -> list[Delivery]:
-    """The deliveries in ``folder`` whose names end in ``suffix``; none if the folder is absent."""
-    entries = Files(spark).entries(folder)
-    return inspect_deliveries(spark, [entry for entry in entries if entry.name.endswith(suffix)])
+    Given ``paths``, only those files of the folder are read.
+    """
+    files = Files(spark)
+    folder = files.qualified(folder)
+    sources = [literal_path(path) for path in ([folder] * files.exists(folder) if paths is None else paths)]
+    lines = _within(_reader(spark).text(sources), folder, suffix).select(*_line_columns()) if sources else _none(spark)
+
+    line = F.col("line")
+    looks_blank = line.rlike(r"\A[\x00-\x20]*+\z")
+    may_be_header = F.when((F.col("line_no.block") == 0) & ~looks_blank, F.col("line_no.row"))
+    notes = lines.groupBy("path", F.when(looks_blank & ~is_blank(line), line).alias("stray_line")).agg(
+        # A collecting aggregate makes Spark group by hash, where it would otherwise sort every line.
+        F.collect_set("path")[0].alias("file_name"),
+        F.min_by(line, may_be_header).alias("header"),
+        F.count("*").alias("lines"),
+    )
+    notes = materialize(notes.withColumn("file_name", F.get(_segments(F.col("file_name"), folder), 0)), "headers")
+    summary = notes.agg(F.collect_set("header"), F.count_distinct("file_name"), F.count("*"))
+    headers, count, file_count = summary.first()
+    return Deliveries(folder, suffix, sources, notes, sorted(headers), count, file_count)
 
 
 def read_deliveries(
-    spark: SparkSession, deliveries: Sequence[Delivery], dialect: Dialect, rename: Mapping[str, str]
+    deliveries: Deliveries, dialect: Dialect, rename: Mapping[str, str], keep_unknown: bool = True
 ) -> DataFrame:
-    """All rows as text, aligned by column name, with the delivery's name in ``file_name``.
+    """All rows as text, aligned by header name, after their delivery's ``file_name``.
 
-    Blank lines and surplus fields are ignored; empty, missing and absent fields are null.
+    Blank lines, unnamed and surplus fields are ignored; empty, missing and absent fields are null.
+    A header that has a kept name twice raises a ``ValueError``.
     """
-    layouts = defaultdict(list)
-    for delivery in deliveries:
-        layouts[dialect.split(delivery.header_line), delivery.in_parts].append(literal_path(delivery.path))
-    scans = [spark.range(0).select(F.lit(None).cast("string").alias("file_name"))]
-    for (header, in_parts), paths in layouts.items():
-        names = column_names(header, rename, reserved=["file_name"])
-        scan = csv_scan(spark, paths, dialect, StructType([StructField(field, StringType()) for field in header]))
-        scans.append(scan.select(_delivery_name(in_parts), "*").toDF("file_name", *names))
-    return union_parts(*scans)
-
-
-def read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    spark = deliveries.notes.sparkSession
+    kept = [name for name in deliveries.columns(dialect) if keep_unknown or name in rename]
+    layouts = [dialect.names(header) for header in deliveries.headers]
+    for names in layouts:
+        _require_distinct([name for name in names if name in kept])
+    if not layouts:
+        return deliveries.notes.limit(0).select("file_name")
+
+    width = max(map(len, layouts))
+    # With a column to spare Spark picks fields by index, and short lines cost it no error handling.
+    schema = ", ".join(f"_c{no} string" for no in range(width + 1))
+    scan = _reader(spark).options(**dialect.options()).csv(deliveries.sources, schema=schema)
+    fields = f"array({', '.join(f'_c{no}' for no in range(width))}) AS fields"
+    rows = _within(scan, deliveries.folder, deliveries.suffix).selectExpr(f"{_PATH} AS path", fields)
+    if not dialect.multiline:
+        strays = deliveries.notes.where("stray_line IS NOT NULL")
+        rows = rows.union(strays.selectExpr("path", "explode(array_repeat(array(stray_line), int(lines)))"))
+
+    places = [[names.index(name) if name in names else width for name in kept] for names in layouts]
+    layout = (F.array_position(F.lit(deliveries.headers), F.col("header")) - 1).cast("int")
+    files = deliveries.files().dropna().select("path", "file_name", layout.alias("layout"))
+    rows = rows.join(F.broadcast(files) if deliveries.file_count <= _MOST_FILES_TO_BROADCAST else files, "path")
+    values = [
+        f"get(fields, array({', '.join(map(str, own))})[layout]) AS {quoted(column)}"
+        for column, own in zip(column_names(kept, rename, reserved=["file_name"]), zip(*places))
+    ]
+    return rows.selectExpr("file_name", *values)
+
+
+def read_lines(deliveries: Deliveries) -> DataFrame:
     """Every line of every file as ``(file_name, line_no, line)``, blank lines and headers included.
 
     ``line_no`` orders a file's lines without counting them. A part file is named ``delivery/part``.
-    Spark's text reader drops a leading byte order mark.
+    Spark's text reader drops a leading byte order mark; ``marked_files`` tells where there was one.
     """
-    scans = [spark.range(0).selectExpr("'' AS file_name", "struct(0L AS block, 0L AS row) AS line_no", "'' AS line")]
-    for in_parts in {delivery.in_parts for delivery in deliveries}:
-        paths = [literal_path(delivery.path) for delivery in deliveries if delivery.in_parts == in_parts]
-        lines = spark.read.text(paths).select(
-            _path_end(2 if in_parts else 1).alias("file_name"),
-            F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no"),
-            F.col("value").alias("line"),
-        )
-        scans.append(lines)
-    return union_parts(*scans)
-
-
-def _path_end(segments: int) -> Column:
+    spark = deliveries.notes.sparkSession
+    lines = _reader(spark).text(deliveries.sources).select(*_line_columns()) if deliveries.sources else _none(spark)
+    return _by_file_name(lines, deliveries)
+
+
+def marked_files(deliveries: Deliveries) -> DataFrame:
+    """The ``file_name``, as in ``read_lines``, of the files whose header follows a byte order mark."""
+    # Read whole and as Latin-1, the mark is three ordinary characters.
+    as_bytes = {"multiLine": True, "encoding": "ISO-8859-1", "sep": "\x00", "quote": ""}
+    lines = _reader(deliveries.notes.sparkSession).options(**as_bytes).csv(deliveries.sources, schema="line string")
+    marked = lines.where(F.col("line").startswith(BYTE_ORDER_MARK.encode().decode("latin-1")))
+    marked = marked.selectExpr(f"{_PATH} AS path", "encode(substring(line, 4), 'ISO-8859-1') AS rest")
+    headers = marked.join(deliveries.files(), "path").where("rest = CAST(header AS BINARY)")
+    return _by_file_name(headers.select("path").distinct(), deliveries)
+
+
+def _require_distinct(names: Sequence[str]) -> None:
+    clashing = [name for name, uses in Counter(names).items() if uses > 1]
+    if clashing:
+        raise ValueError(f"Header names collide after cleaning: {clashing}")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _line_columns() -> list[Column]:
+    place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row)")
+    return [F.col(_PATH).alias("path"), place.alias("line_no"), F.col("value").alias("line")]
+
+
+def _none(spark: SparkSession) -> DataFrame:
+    return spark.range(0).selectExpr("'' AS path", "struct(0L AS block, 0L AS row) AS line_no", "'' AS line")
+
+
+def _above(folder: str) -> str:
+    """A pattern for the part of a file's path that leads to the folder."""
+    return rf"\A(?:[^/]++/++){{{len(re.findall('[^/]+', folder))}}}"
+
+
+def _within(scan: DataFrame, folder: str, suffix: str) -> DataFrame:
+    """Only the deliveries with this suffix. Spark applies the condition to its list of files."""
+    return scan.where(F.col(_PATH).rlike(rf"{_above(folder)}[^/]*\Q{suffix}\E(?:/|\z)")) if suffix else scan
+
+
+def _segments(path: Column, folder: str) -> Column:
+    """The names that lead from the folder to the file; just its own if the folder is that file."""
+    below = F.nullif(F.regexp_extract(path, f"{_above(folder)}(.+)", 1), F.lit(""))
     # The path is a URI, in which a plus sign is not a space.
-    return F.expr(f"url_decode(replace(substring_index(_metadata.file_path, '/', -{segments}), '+', '%2B'))")
+    escaped = F.replace(F.coalesce(below, F.substring_index(path, "/", -1)), F.lit("+"), F.lit("%2B"))
+    return F.split(F.url_decode(escaped), "/")
 
 
-def _delivery_name(in_parts: bool) -> Column:
-    return F.substring_index(_path_end(2), "/", 1) if in_parts else _path_end(1)
+def _by_file_name(rows: DataFrame, deliveries: Deliveries) -> DataFrame:
+    name = F.array_join(_segments(F.col("path"), deliveries.folder), "/")
+    return rows.select(name.alias("file_name"), *rows.columns[1:])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blotter.functions.text import quoted
-from blotter.sources.delimited import COMMA_SEPARATED, Delivery, csv_scan, find_deliveries, read_deliveries
+from blotter.sources.delimited import COMMA_SEPARATED, Deliveries, find_deliveries, read_deliveries
 from blotter.sources.parquet import count_while_writing
 from blotter.vocabulary import FACT_HEADERS, FACT_TYPES, REPORT_HEADERS
 
@@ -34,7 +34,7 @@ def read_export(
     """Read back what ``csv_export`` wrote from a table with this schema."""
     header = _header_of(schema.names, headers)
     written = StructType([StructField(name, field.dataType) for name, field in zip(header, schema)])
-    return csv_scan(spark, folder, _LOSSLESS, written).toDF(*schema.names)
+    return spark.read.options(**_LOSSLESS.options()).csv(folder, schema=written).toDF(*schema.names)
 
 
 def write_report(report: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
@@ -51,18 +51,18 @@ def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return lines.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def export_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+def export_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     """The ``*.csv`` entries of an export folder; none if the folder is absent."""
     return find_deliveries(spark, folder, suffix=".csv")
 
 
-def csv_parts_scan(spark: SparkSession, deliveries: Sequence[Delivery], multiline: bool = False) -> DataFrame:
-    """Exported fact files as one table, with the fact columns that at least one of them has.
+def csv_parts_scan(deliveries: Deliveries, multiline: bool = False) -> DataFrame:
+    """Exported fact files as one table, with the fact columns that at least one of them has and no others.
 
     Numbers that are not integers of their type become null. Pass ``multiline`` if values may hold
     line breaks; otherwise large files are split over many tasks.
     """
-    rows = read_deliveries(spark, deliveries, _LOSSLESS if multiline else COMMA_SEPARATED, FACT_HEADERS)
+    rows = read_deliveries(deliveries, _LOSSLESS if multiline else COMMA_SEPARATED, FACT_HEADERS, keep_unknown=False)
     present = [name for name in FACT_TYPES if name in rows.columns]
     return rows.selectExpr(*[f"try_cast({quoted(name)} AS {FACT_TYPES[name]}) AS {name}" for name in present])
 

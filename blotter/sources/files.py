@@ -1,4 +1,4 @@
-"""Folder listings, header lines and small JSON notes, on any file system that Spark can reach.
+"""Folder listings and small JSON notes, on any file system that Spark can reach.
 
 Table contents never pass through here, and nothing here removes a file.
 """
@@ -31,7 +31,6 @@ class Files:
         jvm = spark.sparkContext._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
-        self._jvm = jvm
 
     def locate(self, path: str) -> tuple[Any, Any]:
         """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -64,19 +63,6 @@ class Files:
                 found.append(Entry(name, path, status.isDirectory()))
         return sorted(found)
 
-    def first_line(self, path: str) -> str | None:
-        """A UTF-8 file's first line that is not blank, with its byte order mark; None if there is none."""
-        system, location = self.locate(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-        codec = codecs.getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-        decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        reader = getattr(self._jvm, "java.io.BufferedReader")(decoder)
-        try:
-            return next((line for line in iter(reader.readLine, None) if line.strip("\ufeff \t")), None)
-        finally:
-            reader.close()
-
     def write_note(self, path: str, note: dict) -> None:
         """Write a small JSON file, replacing any earlier one."""
         system, location = self.locate(path)

@@ -1,12 +1,10 @@
 """The semicolon-separated incident files of the landing folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.text import quoted
 from blotter.operators.frames import with_all_columns
-from blotter.sources.delimited import SEMICOLON_SEPARATED, Delivery, find_deliveries, read_deliveries
+from blotter.sources.delimited import SEMICOLON_SEPARATED, Deliveries, find_deliveries, read_deliveries
 from blotter.sources.files import Files
 from blotter.vocabulary import INCIDENT_COLUMNS, INCIDENT_HEADERS
 
@@ -14,20 +12,20 @@ RAW_COLUMNS = ("file_name", *INCIDENT_COLUMNS)
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 
-def landing_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+def landing_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     """The deliveries in the landing folder, which must exist: a typo must not empty the lake."""
     if not Files(spark).exists(folder):
         raise FileNotFoundError(f"The landing folder {folder} does not exist")
     return find_deliveries(spark, folder)
 
 
-def landing_rows(spark: SparkSession, deliveries: Sequence[Delivery], pad_columns: bool = True) -> DataFrame:
+def landing_rows(deliveries: Deliveries, pad_columns: bool = True) -> DataFrame:
     """The deliveries' rows, unchanged: ``file_name``, the incident columns, then any further ones.
 
     With ``pad_columns`` an incident column that no delivery has is null. Without, it is left out,
     and cleaning skips the rules that need it.
     """
-    rows = read_deliveries(spark, deliveries, SEMICOLON_SEPARATED, INCIDENT_HEADERS)
+    rows = read_deliveries(deliveries, SEMICOLON_SEPARATED, INCIDENT_HEADERS)
     if pad_columns:
         rows = with_all_columns(rows, dict.fromkeys(INCIDENT_COLUMNS, "string"))
     known = [name for name in RAW_COLUMNS if name in rows.columns]

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.delimited import inspect_deliveries
-from blotter.sources.files import Entry, Files
+from blotter.sources.delimited import find_deliveries
 from blotter.sources.landing import RAW_SCHEMA, landing_rows
 from blotter.streaming.job import StreamJob
 
@@ -18,14 +17,12 @@ class LandingIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, landing: str):
         super().__init__(spark, folder)
-        self._landing = Files(spark).qualified(landing)
+        self._landing = landing
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        places = []
-        for (path,) in batch.collect():
-            name, slash, _ = path.removeprefix(f"{self._landing}/").partition("/")
-            places.append(Entry(name, path, is_folder=bool(slash)))
-        self.append("raw", landing_rows(self.spark, inspect_deliveries(self.spark, places)), batch_id)
+        # A batch has a bounded number of files, whose paths the stream has already listed here.
+        paths = [path for (path,) in batch.collect()]
+        self.append("raw", landing_rows(find_deliveries(self.spark, self._landing, paths=paths)), batch_id)
 
     def read(self) -> DataFrame:
         """The raw table's ``file_name`` and incident columns. Further columns are stored but not read."""

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 from pathlib import Path
 
 import pytest
@@ -11,18 +12,33 @@ from hypothesis import strategies as st
 
 from blotter.operators.file_checks import audit_files, infer_column_types
 from blotter.plans import analysis, inspection, stages
+from blotter.plans.gate import GatedRawTable
 from blotter.sources import delimited, exports
 from blotter.sources.landing import landing_deliveries, landing_rows
 from blotter.vocabulary import FACT_HEADERS, INCIDENT_HEADERS
 from tests.comparison import rows_of
 from tests.plain_python import multiset
-from tests.rows import FACT, LINES, ODD_LANDING_FILES, dicts, fact_row, frame, line_rows, only, write_files
+from tests.rows import (
+    FACT,
+    LANDING_HEADER,
+    LINES,
+    ODD_LANDING_FILES,
+    RAW,
+    SPEC,
+    dicts,
+    fact_row,
+    frame,
+    incident,
+    line_rows,
+    only,
+    write_files,
+)
 
 ODD_FILES = {name: "\n".join(lines) + "\n" for name, lines in ODD_LANDING_FILES.items()}
 
 
 def landed(spark, folder: Path, files: dict[str, str], **options):
-    return landing_rows(spark, landing_deliveries(spark, write_files(folder, files)), **options)
+    return landing_rows(landing_deliveries(spark, write_files(folder, files)), **options)
 
 
 def test_each_file_is_mapped_by_its_own_header(spark, tmp_path):
@@ -150,6 +166,77 @@ def test_analysis_skips_what_needs_absent_columns(spark, tmp_path):
     found = analysis.analyze(spark, export, str(tmp_path / "output"))
     assert found["executive_summary"] == {"incident_count": 6, "fact_rows": 3}
     assert set(found) == {"executive_summary", "leading_offense", "offense_concentration"}
-    assert [path.name for path in (tmp_path / "output/reports").iterdir()] == ["offenses"]
+    assert [path.name for path in (tmp_path / "output/reports").iterdir() if path.is_dir()] == ["offenses"]
+    assert json.loads((tmp_path / "output/reports/_reports.json").read_text()) == {"current": ["offenses"]}
     charts = analysis.read_charts(spark, str(tmp_path / "output/charts"))
     assert rows_of(charts) == [("offenses", "HURTO", "incidents", 2)]
+
+
+def test_no_report_is_written_without_the_counts_that_it_sums(spark, tmp_path):
+    export = write_files(tmp_path / "export", {"a.csv": "DELITO,BARRIO_MONTEVIDEO\nHURTO,CENTRO\n"})
+    assert analysis.export_reports(analysis.load_export(spark, export).fact, str(tmp_path / "reports")) == {}
+
+
+def test_every_data_line_of_the_audit_is_ingested(spark, tmp_path, settings):
+    settings(files_maxPartitionBytes="64")
+    files = {**ODD_FILES, "tabs.csv": "DELITO;MES\n\t\nHURTO\n  \n" + " \t\n" * 40}
+    rows = dicts(landed(spark, tmp_path, files))
+    audit = dicts(inspection.audit_landing(spark, str(tmp_path)))
+    data_lines = {(row["file_name"],): row["data_lines"] for row in audit if row["data_lines"]}
+    assert multiset(rows, ["file_name"]) == data_lines
+    tabs = [row for row in rows if row["file_name"] == "tabs.csv"]
+    assert multiset(tabs, ["offense", "month_name"]) == {("\t", None): 1, ("HURTO", None): 1, (" \t", None): 40}
+
+
+def test_headers_that_differ_only_in_case_are_different_columns(spark, tmp_path):
+    rows = landed(spark, tmp_path, {"a.csv": "ID_EVENTO;DELITO;delito;Lote\nE1;A;b;c\n", "b.csv": "LOTE\nd\n"})
+    expected = [("A", "b", None, "c"), (None, None, "d", None)]
+    assert rows_of(rows.select("offense", "delito", "LOTE", "Lote_2")) == expected
+
+
+def test_unknown_export_columns_never_fail_but_a_known_one_twice_does(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "Lote,LOTE,Lote,DELITO\n1,2,3,HURTO\n"})
+    assert rows_of(analysis.load_export(spark, folder).fact) == [("HURTO",)]
+    with pytest.raises(ValueError, match="collide"):
+        analysis.load_export(spark, write_files(tmp_path, {"b.csv": "MES,MES\n"}))
+
+
+def test_many_layouts_are_parsed_in_one_scan(spark, tmp_path, capsys):
+    files = {f"{no}.csv": f"X{no};MES\n{no};MAYO\n" for no in range(40)}
+    rows = landed(spark, tmp_path, files)
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert all(row[f"X{row['file_name'][:-4]}"] == row["file_name"][:-4] for row in dicts(rows))
+
+
+def test_types_are_inferred_over_all_files_together(spark, tmp_path):
+    files = {"a.csv": "N;T;D;B;E\n7;7;-0.0;true\n07;07;1e1;False\n", "b.csv": "T;N;D\n 7;;0\n"}
+    described = stages.ingest_typed(spark, write_files(tmp_path / "landing", files), str(tmp_path / "raw"))
+    assert rows_of(described) == [
+        ("B", "boolean", 2, 1, 2, None, None, None, None),
+        ("D", "double", 3, 0, 2, 0.0, 10.0, None, None),
+        ("E", "string", 0, 3, 0, None, None, None, None),
+        ("N", "int", 2, 1, 1, 7.0, 7.0, None, None),
+        ("T", "string", 3, 0, 3, None, None, " 7", "7"),
+    ]
+    assert dict(spark.read.parquet(str(tmp_path / "raw")).dtypes)["N"] == "int"
+
+
+def test_the_gate_holds_back_only_what_is_strictly_worse_and_loads_each_file_once(spark, tmp_path):
+    def landing_file(valid: int, invalid: int) -> str:
+        line = ";".join(value or "" for value in incident().values())
+        return "\n".join([LANDING_HEADER, *[line] * valid, *["no more than an id"] * invalid])
+
+    table = GatedRawTable(spark, str(tmp_path / "table"), SPEC)
+    table.start(frame(spark, [incident()] * 9 + [incident(offense=None)], RAW))
+    files = {"at-limit.csv": landing_file(89, 11), "worse.csv": landing_file(88, 12), "none.csv": landing_file(0, 0)}
+    for _ in range(2):
+        table.load(write_files(tmp_path / "landing", files))
+    table.load(write_files(tmp_path / "landing", {"later.csv": landing_file(88, 12)}))
+    assert rows_of(table.report()) == [
+        ("at-limit.csv", 100, 11, 11.0, 10.0, "loaded", 100, 0),
+        ("later.csv", 100, 12, 12.0, 1200 / 110, "loaded", 100, 0),
+        ("none.csv", 0, 0, None, 10.0, "empty", 0, 0),
+        ("worse.csv", 100, 12, 12.0, 10.0, "held", 0, 100),
+    ]
+    assert (table.read_raw().count(), table.read_held().count()) == (210, 100)
