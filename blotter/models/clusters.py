@@ -1,75 +1,74 @@
-"""Neighborhoods with a similar mix of offenses and times of day."""
+"""Neighborhoods with a similar mix of offenses and times of day.
 
-from concurrent.futures import ThreadPoolExecutor
+A profile has a share for every offense and time band, of which there may be any number. K-means
+needs only the distances between profiles, though. Spark reduces the fact table to those, a square
+whose side is bounded by the least share that a neighborhood must have.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.facts import INCIDENTS, sums, totals
-from blotter.operators.frames import fill_gaps
-from blotter.scratch import materialize
+from blotter.scratch import Workspace
 
 _MAX_ITERATIONS = 300
-_SEEDING_STEPS = 5
+_RESULT = f"neighborhood string, {INCIDENTS} bigint, cluster_no int, squared_distance double"
 
 
-def neighborhood_profiles(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """Each neighborhood's shares of incidents per offense and time band, as a ``profile`` array.
+def profile_distances(fact: DataFrame, min_share: float = 0.002) -> tuple[dict[str, int], np.ndarray]:
+    """The incidents of each neighborhood in name order, and the squared distances between their profiles.
 
-    Only neighborhoods with at least ``min_share`` of all incidents get one, so there are at most
-    ``1 / min_share`` rows. A null time band is a band of its own.
+    Only neighborhoods with at least ``min_share`` of all incidents count, so there are at most
+    ``1 / min_share``. A null time band is a band of its own. Equal profiles are exactly 0 apart.
     """
     counted = fact.where((F.col(INCIDENTS) > 0) & F.col("neighborhood").isNotNull())
-    cells = materialize(counted.groupBy("neighborhood", "offense", "time_band").agg(*sums([INCIDENTS])), "mix")
-    large = totals(cells, ["neighborhood"]).where(F.col(INCIDENTS) / cells.agg(F.sum(INCIDENTS)).scalar() >= min_share)
-    traits = cells.join(F.broadcast(large), "neighborhood", "left_semi").select(
-        "neighborhood", F.to_json(F.struct("offense", "time_band")).alias("trait"), INCIDENTS
-    )
-
-    indexer = StringIndexer(inputCol="trait", outputCol="position", stringOrderType="alphabetAsc").fit(traits)
-    placed = indexer.transform(traits).select("neighborhood", F.col("position").cast("int"), INCIDENTS)
-    dense = fill_gaps(placed, ["neighborhood"], "position", 0, len(indexer.labels) - 1)
-    counts = dense.groupBy("neighborhood").agg(
-        *sums([INCIDENTS]), F.sort_array(F.collect_list(F.struct("position", INCIDENTS)))[INCIDENTS].alias("counts")
-    )
-    profile = F.transform("counts", lambda count: count / F.col(INCIDENTS))
-    return counts.select("neighborhood", INCIDENTS, profile.alias("profile"))
-
-
-def cluster_neighborhoods(fact: DataFrame, k: int = 5, min_share: float = 0.002, starts: int = 4) -> DataFrame:
-    """Divide the ``neighborhood_profiles`` into ``k`` clusters by k-means, the best of several ``starts``.
+    with Workspace(fact.sparkSession, "mix") as workspace:
+        cells = workspace.store(counted.groupBy("neighborhood", "offense", "time_band").agg(*sums([INCIDENTS])))
+        share = F.col(INCIDENTS) / cells.agg(F.sum(INCIDENTS)).scalar()
+        sizes = dict(sorted(totals(cells, ["neighborhood"]).where(share >= min_share).collect()))
+        place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("neighborhood")) - 1
+        cell = F.struct(place.alias("place"), F.col(INCIDENTS).cast("decimal(18, 0)").alias("count"))
+        traits = cells.where(place >= 0).groupBy("offense", "time_band").agg(F.collect_list(cell).alias("cells"))
+        terms = traits.select("cells", F.explode("cells").alias("one")).select("one", F.explode("cells").alias("other"))
+        summed = terms.groupBy("one.place", "other.place").agg(F.expr("sum(one.count * other.count)")).collect()
+
+    products, counts = np.zeros((len(sizes), len(sizes))), list(sizes.values())
+    for one, other, product in summed:
+        products[one, other] = int(product) / (counts[one] * counts[other])
+    squares = products.diagonal()
+    return sizes, np.maximum(squares[:, None] + squares - 2 * products, 0)
+
+
+def cluster_neighborhoods(fact: DataFrame, k: int = 5, min_share: float = 0.002, starts: int = 20) -> DataFrame:
+    """Divide the larger neighborhoods into ``k`` clusters by k-means, the tightest of several ``starts``.
 
     Clusters are numbered from 1 in the order of their first names. There are fewer than ``k`` only if
     there are fewer distinct profiles. ``squared_distance`` is to the mean profile of the own cluster.
     """
-    # A fixed order of the few profiles makes the seeded starts repeatable.
-    profiles = neighborhood_profiles(fact, min_share).repartition(1).sortWithinPartitions("neighborhood")
-    points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        return points.selectExpr("neighborhood", INCIDENTS, "0 AS cluster_no", "0D AS squared_distance")
-
-    model = _best_model(points, k, starts)
-    center = F.get(F.lit([center.tolist() for center in model.clusterCenters()]), F.col("prediction"))
-    squares = F.zip_with("profile", center, lambda share, mean: (share - mean) * (share - mean))
-    first_name = F.min("neighborhood").over(Window.partitionBy("prediction"))
-    return model.transform(points).withColumn("first_name", first_name).select(
-        "neighborhood",
-        INCIDENTS,
-        F.dense_rank().over(Window.orderBy("first_name")).alias("cluster_no"),
-        F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square).alias("squared_distance"),
-    )
-
-
-def _best_model(points: DataFrame, k: int, starts: int) -> KMeansModel:
-    """Of the models with fewest empty clusters, the tightest. Each runs until no point moves."""
-
-    def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, initSteps=_SEEDING_STEPS).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        return (-filled, model.summary.trainingCost), model
-
-    with ThreadPoolExecutor(starts) as pool:
-        return min(pool.map(fit, range(starts)), key=lambda fitted: fitted[0])[1]
+    sizes, distances = profile_distances(fact, min_share)
+    rows = []
+    if sizes:
+        fits = [_k_means(distances, k, np.random.default_rng(seed)) for seed in range(starts)]
+        labels, squares = min(fits, key=lambda fit: (-len(set(fit[0])), sum(fit[1])))
+        numbers = {label: no for no, label in enumerate(dict.fromkeys(labels), start=1)}
+        rows = [(*size, numbers[label], square) for size, label, square in zip(sizes.items(), labels, squares)]
+    return fact.sparkSession.createDataFrame(rows, _RESULT)
+
+
+def _k_means(distances: np.ndarray, k: int, random: np.random.Generator) -> tuple[list[int], list[float]]:
+    """Each point's cluster and squared distance to its center, from a k-means++ start until no point moves."""
+    seeds = [random.integers(len(distances))]
+    while len(seeds) < k and (nearest := distances[seeds].min(axis=0)).any():
+        seeds.append(random.choice(len(distances), p=nearest / nearest.sum()))
+    labels = distances[seeds].argmin(axis=0)
+    for _ in range(_MAX_ITERATIONS):
+        members = np.unique(labels)[:, None] == labels
+        weights = members / members.sum(axis=1, keepdims=True)
+        # The distance to a mean is the mean distance to its points, less half that among them.
+        to_points = weights @ distances
+        to_centers = np.maximum(to_points - (to_points * weights).sum(axis=1, keepdims=True) / 2, 0)
+        labels, before = to_centers.argmin(axis=0), labels
+        if (labels == before).all():
+            break
+    return labels.tolist(), to_centers.min(axis=0).tolist()

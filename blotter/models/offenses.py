@@ -1,35 +1,61 @@
 """The likely offense of an incident whose record names none."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.models.features import weighted_examples, with_features
+from blotter.functions.text import quoted
+from blotter.models.features import weighted_examples
+from blotter.operators.frames import join_summary
+from blotter.scratch import materialize
 
 PREDICTORS = ("robbery_victim", "theft_victim", "time_band", "neighborhood", "attempted")
 
 _SMOOTHING = 0.5
 
 
-def suggest_offenses(
-    training: DataFrame, unknown: DataFrame, predictors: Sequence[str] = PREDICTORS, classes: int = 200
-) -> DataFrame:
+def suggest_offenses(training: DataFrame, unknown: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """``unknown`` with a ``predicted_offense``, by naive Bayes; null only without ``training`` rows.
 
-    The model has a class for each of the ``classes`` most frequent offenses, which fixes its size
-    however many misspelled ones there are.
+    The model is a table of counts, so every offense is a class however many there are. An offense
+    starts from a base score, as if it had never been seen with any of a row's values, and gains for
+    each value that it has been seen with. Each distinct combination of values is scored once, by a
+    join with those gains. Ties go to the first offense in code point order.
     """
     examples = weighted_examples(training.dropna(subset=["offense"]), predictors, "offense")
-    frequent = examples.groupBy("offense").agg(F.sum("weight").alias("rows")).orderBy(F.desc("rows"), "offense")
-    offenses = [row.offense for row in frequent.take(classes)]
-    if not offenses:
+    traits = examples.select("offense", "weight", F.posexplode(_values(predictors)).alias("predictor", "value"))
+    counts = traits.groupBy("predictor", "value", "offense").agg(F.sum("weight").alias("rows"))
+    counts = materialize(counts, "offense-counts")
+
+    varieties = counts.groupBy("predictor").agg(F.count_distinct("value").alias("values")).collect()
+    base = F.log("rows") + sum(math.log(_SMOOTHING) - F.log(F.col("rows") + _SMOOTHING * n) for _, n in varieties)
+    bases = examples.groupBy("offense").agg(F.sum("weight").alias("rows")).select("offense", base.alias("base"))
+    fallback = bases.orderBy(F.desc("base"), "offense").first()
+    if fallback is None:
         return unknown.withColumn("predicted_offense", F.lit(None).cast("string"))
 
-    names = F.lit(offenses)
-    label = (F.array_position(names, F.col("offense")) - 1).cast("double")
-    labeled = examples.withColumn("label", label).where("label >= 0")
-    model = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING).fit(with_features(labeled, predictors))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_offense")
-    return model.transform(with_features(unknown, predictors)).select(*unknown.columns, predicted)
+    asked = unknown.withColumn("_values", _values(predictors))
+    combinations = asked.select("_values").distinct()
+    gains = combinations.select("_values", F.posexplode("_values").alias("predictor", "value")).join(
+        counts.select("predictor", "value", "offense", _exact(F.log1p(F.col("rows") / _SMOOTHING)).alias("gain")),
+        ["predictor", "value"],
+    )
+    # Of the offenses that share no value with a combination, only the best by base score can win.
+    rivals = gains.select("_values", "offense", "gain").union(
+        combinations.select("_values", F.lit(fallback.offense), _exact(F.lit(0)))
+    )
+    scores = join_summary(rivals.groupBy("_values", "offense").agg(F.sum("gain").alias("gain")), bases, ["offense"])
+    best = F.min_by("offense", F.struct(-F.col("gain") - _exact(F.col("base")), "offense"))
+    winners = scores.groupBy("_values").agg(best.alias("predicted_offense"))
+    return join_summary(asked, winners, ["_values"]).drop("_values")
+
+
+def _values(predictors: Sequence[str]) -> Column:
+    return F.array(*[F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in predictors])
+
+
+def _exact(score: Column) -> Column:
+    """Scores are added as decimals, so that the order of the rows cannot decide a tie."""
+    return score.cast("decimal(18, 10)")

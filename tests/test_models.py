@@ -80,6 +80,13 @@ def test_suggested_offenses_beat_the_commonest_one(spark, data_dir):
     assert accuracy >= baseline + 0.12
 
 
+def test_every_offense_is_a_class_however_many_there_are(spark):
+    rows = [incident(offense=f"O{no}", neighborhood=f"N{no}") for no in range(250) for _ in range(2 + no % 2)]
+    known = to_clean_form(frame(spark, rows, RAW), SPEC)
+    suggested = suggest_offenses(known, known).select("offense", "predicted_offense").distinct()
+    assert rows_of(suggested) == sorted((f"O{no}", f"O{no}") for no in range(250))
+
+
 def test_suggestions_ignore_held_out_offenses(spark, tmp_path):
     hidden = stored_events(tmp_path / "hidden", lambda row: {"offense": "OTRO"} if is_held_out(row) else {})
     folders = stored_events(tmp_path), hidden
