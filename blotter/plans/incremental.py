@@ -15,12 +15,18 @@ from blotter.operators.dedup import EVENT_KEY, deciding_columns, with_event_key
 from blotter.operators.facts import INCIDENTS, count_incidents
 from blotter.operators.frames import union_parts
 from blotter.sources.files import Files, literal_path
-from blotter.sources.snapshots import Snapshot, SnapshotTable
+from blotter.sources.snapshots import Journal, Snapshot, SnapshotTable
 from blotter.spec import CleaningSpec
 from blotter.vocabulary import DIMENSIONS, MEASURES, NO, YES
 
 log = logging.getLogger(__name__)
 
+# The number of a load, and the folder of its changes.
+Layers = list[tuple[int, str]]
+
+_CELL_KEY = "cell_key"
+_MOST_KEYS_TO_PUSH = 200
+
 
 class LiveFact:
     """Incident counts in which each event counts as its latest record says.
@@ -30,9 +36,11 @@ class LiveFact:
 
     ``ledger``   the events as of some load, bucketed so that looking some up does not shuffle it
     ``changes``  a layer per later load: the entries that it put in (weight 1) and took back (weight -1)
-    ``counts``   the fact table; committing it is what makes a load count as applied
+    ``counts``   the fact table as of some load, bucketed so that adding the layers does not shuffle it
+    ``loads``    a note that lists the layers; writing it is what makes a load count as applied
 
-    Once there are ``max_layers`` layers, they are folded into the ledger.
+    So a load writes only what it changes, and one without news writes only the note. Once there are
+    ``max_layers`` layers, they are folded into the ledger and the counts.
     """
 
     def __init__(
@@ -42,17 +50,19 @@ class LiveFact:
         spec: CleaningSpec,
         dimensions: Sequence[str] = DIMENSIONS,
         max_layers: int = 32,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.spec = spec
         self.dimensions = list(dimensions)
         self.max_layers = max_layers
-        self._ledger = SnapshotTable(spark, f"{path}/ledger", bucket_key=EVENT_KEY)
-        self._counts = SnapshotTable(spark, f"{path}/counts")
+        self._ledger = SnapshotTable(spark, f"{path}/ledger", EVENT_KEY, buckets)
+        self._counts = SnapshotTable(spark, f"{path}/counts", _CELL_KEY, buckets)
+        self._journal = Journal(spark, f"{path}/loads")
 
     def is_started(self) -> bool:
-        return self._counts.current() is not None
+        return self._journal.latest() is not None
 
     def start(self, raw: DataFrame) -> None:
         """Store the ledger and the fact table of the ``raw`` rows, which may be none."""
@@ -60,16 +70,17 @@ class LiveFact:
             raise ValueError(f"{self.path} already holds a fact table")
         events = stored_events(deciding_columns(raw, [*VALIDATED_COLUMNS, *self.dimensions, "attempted"]))
         ledger = self._ledger.commit(self._entries(events), loads=0)
-        fact = count_incidents(self._ledger.read(ledger).where("is_valid"), self.dimensions)
-        self._counts.commit(fact, settings=self._settings(), loads=0, layers=[], done={})
+        fact = self._with_cell_key(count_incidents(self._ledger.read(ledger).where("is_valid"), self.dimensions))
+        self._counts.commit(fact.repartition(ledger.buckets, _CELL_KEY), loads=0)
+        self._journal.record(settings=self._settings(), loads=0, layers=[], done={})
 
     def read(self) -> DataFrame:
         """The fact table as of the last applied load."""
-        return self._counts.read()
+        return self._current_counts(self._progress()["layers"]).drop(_CELL_KEY)
 
     def done(self) -> dict:
         """Everything that the applied loads were given to note."""
-        return self._counts.require().progress["done"]
+        return self._progress()["done"]
 
     def apply(self, reports: DataFrame) -> None:
         """Apply reports as one load. Loads may come in any order and any number of times."""
@@ -80,28 +91,35 @@ class LiveFact:
 
         The changes of all loads are worked out together, so a backlog reads the ledger only once.
         """
-        counts, ledger = self._counts.require(), self._ledger.require()
-        settings, loads, done = (counts.progress[name] for name in ("settings", "loads", "done"))
+        settings, loads, layers, done = map(self._progress().get, ("settings", "loads", "layers", "done"))
         if settings != self._settings():
             raise ValueError(f"{self.path} was started with {settings}, which later loads must keep")
-        layers = [(load, layer) for load, layer in counts.progress["layers"] if load > ledger.progress["loads"]]
         folder = f"{self.path}/changes/after-{loads:08d}"
-        changes = self._changes(with_event_key(reports), self._known(ledger, layers))
+        changes = self._changes(with_event_key(reports), self._known(layers))
         changes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load").parquet(folder)
 
         written = {entry.name for entry in Files(self.spark).entries(folder)}
         for no, note in enumerate(notes, start=1):
-            fact = self._counts.read(counts)
             if f"load={no}" in written:
                 layers.append((loads + no, f"after-{loads:08d}/load={no}"))
-                fact = self._updated(fact, self._read_layers(layers[-1:], ledger.schema))
             done = {**done, **note}
-            counts = self._counts.commit(fact, settings=settings, loads=loads + no, layers=layers, done=done)
-
+            self._journal.record(settings=settings, loads=loads + no, layers=layers, done=done)
         if len(layers) >= self.max_layers:
-            stored, newer = self._known(ledger, layers)
-            folded = overlay(stored, latest_per_event(newer)).select("record.*")
-            self._ledger.commit(folded, loads=counts.progress["loads"])
+            self._fold(layers, loads + len(notes))
+            self._journal.record(settings=settings, loads=loads + len(notes), layers=[], done=done)
+
+    def _fold(self, layers: Layers, loads: int) -> None:
+        """Each table notes the loads that it holds, so a stop between the two commits counts no layer twice."""
+        stored, *newer = self._known(layers)
+        if newer:
+            self._ledger.commit(overlay(stored, latest_per_event(newer[0])).select("record.*"), loads=loads)
+        self._counts.commit(self._current_counts(layers), loads=loads)
+
+    def _progress(self) -> dict:
+        progress = self._journal.latest()
+        if progress is None:
+            raise FileNotFoundError(f"No fact table has been started at {self.path}")
+        return progress
 
     def _settings(self) -> str:
         return f"{self.spec} and the dimensions {self.dimensions}"
@@ -112,18 +130,23 @@ class LiveFact:
         columns = [*REPORT_ORDER, EVENT_KEY, "is_valid", "attempted", *self.dimensions, *passed_on]
         return to_clean_form(judged, self.spec).select(*columns)
 
-    def _known(self, ledger: Snapshot, layers: Sequence[tuple[int, str]]) -> list[DataFrame]:
+    def _known(self, layers: Layers) -> list[DataFrame]:
         """The ledger, and the entries that later loads put in, if there are any."""
-        known = [self._ledger.read(ledger)]
-        if layers:
-            known.append(self._read_layers(layers, ledger.schema).where("weight = 1").drop("weight"))
-        return known
+        ledger = self._ledger.require()
+        changes = self._changes_since(ledger, layers)
+        stored = self._ledger.read(ledger)
+        return [stored] if changes is None else [stored, changes.where("weight = 1").drop("weight")]
 
     def _changes(self, reports: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
         """For each load and event with news in it, the new entry and the one that it replaces."""
         entry = F.struct(*known[0].columns).alias("entry")
         touched = reports.select(EVENT_KEY).distinct()
-        stored = union_parts(*[part.join(touched, EVENT_KEY, "left_semi") for part in known])
+        few = [key for (key,) in touched.take(_MOST_KEYS_TO_PUSH + 1)]
+        if len(few) <= _MOST_KEYS_TO_PUSH:
+            # As a filter, the keys let Spark skip the ledger's other buckets and row groups.
+            stored = union_parts(*known).where(F.col(EVENT_KEY).isin(few))
+        else:
+            stored = union_parts(*[part.join(touched, EVENT_KEY, "left_semi") for part in known])
         incoming = self._entries(reports, "load")
         candidates = incoming.unionByName(stored.withColumn("load", F.lit(0))).select(EVENT_KEY, "load", entry)
         # However often an event is reported, the window sees one row of it per load.
@@ -134,19 +157,32 @@ class LiveFact:
         weighted = news.selectExpr("load", "explode(map(1, entry, -1, old)) AS (weight, change)")
         return weighted.where("change IS NOT NULL").select("change.*", "weight", "load")
 
-    def _updated(self, fact: DataFrame, changes: DataFrame) -> DataFrame:
-        deltas = changes.where("is_valid").selectExpr(
-            *self.dimensions,
-            f"IF(attempted = '{YES}', weight, 0) AS attempted_count",
-            f"IF(attempted = '{NO}', weight, 0) AS completed_count",
-            f"weight AS {INCIDENTS}",
-        )
-        summed = [F.sum(measure).alias(measure) for measure in MEASURES]
-        return fact.unionByName(deltas).groupBy(*self.dimensions).agg(*summed).where(f"{INCIDENTS} != 0")
-
-    def _read_layers(self, layers: Sequence[tuple[int, str]], entry: StructType) -> DataFrame:
-        paths = [literal_path(f"{self.path}/changes/{layer}") for _, layer in layers]
-        return self.spark.read.schema(StructType([*entry]).add("weight", "integer")).parquet(*paths)
+    def _current_counts(self, layers: Layers) -> DataFrame:
+        counts = self._counts.require()
+        fact, changes = self._counts.read(counts), self._changes_since(counts, layers)
+        if changes is None:
+            return fact
+        weights = [F.expr(f"IF(attempted = '{flag}', weight, 0)") for flag in (YES, NO)] + [F.col("weight")]
+        summed = [F.sum(weight).alias(measure) for measure, weight in zip(MEASURES, weights)]
+        deltas = self._with_cell_key(changes.where("is_valid").groupBy(*self.dimensions).agg(*summed))
+        both = fact.alias("old").join(deltas.alias("new"), _CELL_KEY, "full")
+        return both.selectExpr(
+            *[f"coalesce(old.{name}, new.{name}) AS {name}" for name in self.dimensions],
+            *[f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {name}" for name in MEASURES],
+            _CELL_KEY,
+        ).where(f"{INCIDENTS} != 0")
+
+    def _with_cell_key(self, fact: DataFrame) -> DataFrame:
+        """A key that is never null, since a null-safe join on the dimensions could not use buckets."""
+        return fact.withColumn(_CELL_KEY, F.unhex(F.sha2(F.to_json(F.struct(*self.dimensions)), 224)))
+
+    def _changes_since(self, snapshot: Snapshot, layers: Layers) -> DataFrame | None:
+        newer = [layer for load, layer in layers if load > snapshot.progress["loads"]]
+        if not newer:
+            return None
+        schema = StructType([*self._ledger.require().schema]).add("weight", "integer")
+        paths = [literal_path(f"{self.path}/changes/{layer}") for layer in newer]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def apply_monthly_loads(fact: LiveFact, feed: DataFrame) -> list[str]:

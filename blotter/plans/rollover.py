@@ -1,96 +1,122 @@
 """A clean table whose window of years can move without rewriting the years that stay."""
 
+import hashlib
 import logging
+from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.text import quoted
+from blotter.functions.text import quoted, sql_text, whole_number
 from blotter.operators.cleaning import clean_incidents
-from blotter.scratch import materialize
+from blotter.operators.dedup import EVENT_ID, deciding_columns, deduplicate
+from blotter.scratch import Workspace, materialize
 from blotter.sources.files import Files
-from blotter.sources.parquet import empty_table, parquet_sink
+from blotter.sources.parquet import parquet_sink
+from blotter.sources.snapshots import Journal
 from blotter.spec import CleaningSpec
 
 log = logging.getLogger(__name__)
 
-# The two notes are written in turn, so one that is cut short leaves the other in force.
-_NOTES = ("_years-0.json", "_years-1.json")
-
 
 class YearlyCleanTable:
-    """Clean incidents partitioned by year, with a note that lists the years belonging to the table.
+    """Clean incidents as the external catalog table ``name``, with a partition per year under ``path``.
 
-    A year leaves the table when the note stops listing it, as a dropped partition leaves an external
-    table. Its files are not deleted here; that is left to the storage's retention policy.
+    Any reader of that table sees the present window. An expired year's partition is dropped, which
+    leaves its files to the storage's retention policy. The window is also noted beside the data, so
+    that a session whose catalog does not last can declare the table again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self.path = path
         self._files = Files(spark)
+        self.path = self._files.qualified(path)
+        self.name = name or f"clean_incidents_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
+        self._journal = Journal(spark, f"{self.path}/_years")
 
     def is_stored(self) -> bool:
-        return self._newest_note() is not None
+        return self._journal.latest() is not None
 
     def store(self, raw: DataFrame, spec: CleaningSpec) -> None:
         """Replace the table with a full cleaning of ``raw``."""
         clean = clean_incidents(raw, spec)
         parquet_sink(clean, self.path, partition_by=["event_year"])
-        self._record({"version": 0, "years": list(spec.years), "schema": clean.schema.jsonValue()})
+        self._declare(self._journal.record(years=list(spec.years), schema=clean.schema.jsonValue()))
 
     def roll(self, raw: DataFrame, spec: CleaningSpec) -> None:
         """Move to the years of ``spec``: write the admitted ones from ``raw`` and drop the expired ones.
 
-        Admitted rows are deduplicated against all of ``raw``, just as in a full cleaning. Rolling to the
-        present window does nothing, and a roll that stops midway leaves the present window in force.
+        Admitted rows are those of a full cleaning. Rolling to the present window does nothing, and a
+        roll that stops while it writes leaves the present window in force.
         """
         note = self._note()
         admitted, expired = sorted(set(spec.years) - set(note["years"])), sorted(set(note["years"]) - set(spec.years))
-        rows = clean_incidents(raw, spec).where(F.col("event_year").isin(admitted))
-        if len(admitted) > 1:
-            rows = materialize(rows, "admitted")
-        for year in admitted:
-            of_year = rows.where(F.col("event_year") == year).drop("event_year")
-            parquet_sink(of_year.hint("rebalance"), f"{self.path}/event_year={year}")
+        with Workspace(self.spark, "admitted") as workspace:
+            rows = clean_incidents(candidates_of_years(raw, admitted), spec)
+            rows = workspace.store(rows) if len(admitted) > 1 else rows
+            for year in admitted:
+                of_year = rows.where(F.col("event_year") == year).drop("event_year")
+                parquet_sink(of_year.hint("rebalance"), f"{self.path}/event_year={year}")
         if admitted or expired:
-            self._record({**note, "version": note["version"] + 1, "years": list(spec.years)})
-            log.info("Admitted %s and expired %s in %s", admitted, expired, self.path)
+            note = self._journal.record(years=list(spec.years), schema=note["schema"])
+            log.info("Admitted %s and expired %s in %s", admitted, expired, self.name)
+        self._declare(note)
 
     def read(self) -> DataFrame:
-        """The rows of the years that now belong to the table."""
+        """The table's rows, with the year at its place among the clean columns."""
         note = self._note()
-        schema = StructType.fromJson(note["schema"])
-        listed = {f"event_year={year}" for year in note["years"]}
-        partitions = [entry.path for entry in self._files.entries(self.path) if entry.name in listed]
-        if not partitions:
-            return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitions)
-        return rows.select(*map(quoted, schema.names))
-
-    def _newest_note(self) -> dict | None:
-        return self._files.newest_note(f"{self.path}/{name}" for name in _NOTES)
+        if not self.spark.catalog.tableExists(self.name):
+            self._declare(note)
+        return self.spark.table(self.name).select(*map(quoted, StructType.fromJson(note["schema"]).names))
 
     def _note(self) -> dict:
-        note = self._newest_note()
+        note = self._journal.latest()
         if note is None:
             raise FileNotFoundError(f"No clean table has been stored at {self.path}")
         return note
 
-    def _record(self, note: dict) -> None:
-        self._files.write_note(f"{self.path}/{_NOTES[note['version'] % len(_NOTES)]}", note)
+    def _declare(self, note: dict) -> None:
+        """Give the catalog table exactly the noted years that have been written."""
+        columns = StructType.fromJson(note["schema"]).toNullable().toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY (event_year) LOCATION {sql_text(self.path)}"
+        )
+        written = {entry.name for entry in self._files.entries(self.path)}
+        wanted = {f"event_year={year}" for year in note["years"]} & written
+        present = {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for change, separator, partitions in (("ADD", " ", wanted - present), ("DROP", ", ", present - wanted)):
+            if partitions:
+                listed = separator.join(f"PARTITION ({partition})" for partition in sorted(partitions))
+                self.spark.sql(f"ALTER TABLE {self.name} {change} {listed}")
+        self.spark.catalog.refreshTable(self.name)
+
+
+def candidates_of_years(raw: DataFrame, years: Collection[int]) -> DataFrame:
+    """The raw rows of these years that deduplicating all of ``raw`` could keep.
+
+    The columns up to the year already decide which year an event's kept row has. Only those are
+    shuffled for the whole table, and whole rows only for the years that are asked for.
+    """
+    in_years = whole_number("event_year").isin(*years)
+    if EVENT_ID not in raw.columns:
+        return raw.where(in_years)
+    winners, rows = deduplicate(deciding_columns(raw, ["event_year"])).where(in_years), raw.where(in_years)
+    same = [F.col(f"row.{name}").eqNullSafe(F.col(f"winner.{name}")) for name in map(quoted, winners.columns)]
+    return rows.alias("row").join(winners.alias("winner").hint("rebalance"), reduce(and_, same), "left_semi")
 
 
 def roll_and_compare(table: YearlyCleanTable, raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Roll the table, and give each year's stored rows before and after with what happened to it."""
-    before = table.read()
+
+    def counted(name: str) -> DataFrame:
+        return materialize(table.read().groupBy("event_year").agg(F.count("*").alias(name)), "year-counts")
+
+    before = counted("rows_before")
     table.roll(raw, spec)
-    sides = before.selectExpr("event_year", "true AS before").unionByName(
-        table.read().selectExpr("event_year", "false AS before")
-    )
-    counts = sides.groupBy("event_year").agg(
-        F.count_if("before").alias("rows_before"), F.count_if(~F.col("before")).alias("rows_after")
-    )
+    counts = before.join(counted("rows_after"), "event_year", "full").fillna(0)
     kind = F.when(F.col("rows_after") == 0, "expired").when(F.col("rows_before") == 0, "admitted")
     return counts.withColumn("change_kind", kind.otherwise("unchanged"))

@@ -15,8 +15,8 @@ class CorrectedTable:
     snapshot, and a merge that stops midway leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, bucket_key=EVENT_KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = SnapshotTable(spark, path, EVENT_KEY, buckets)
 
     def is_started(self) -> bool:
         return self._table.current() is not None

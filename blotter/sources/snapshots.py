@@ -1,4 +1,4 @@
-"""A Parquet table whose next state is computed from its current one."""
+"""Tables and notes whose next state is computed from their current one."""
 
 from dataclasses import dataclass
 
@@ -12,6 +12,23 @@ _SLOTS = 3
 _NOTE = "_snapshot.json"
 
 
+class Journal:
+    """A job's progress as a small note. Two files take turns, so one that is cut short leaves the other in force."""
+
+    def __init__(self, spark: SparkSession, stem: str):
+        self._files = Files(spark)
+        self._paths = [f"{stem}-{turn}.json" for turn in range(2)]
+
+    def latest(self) -> dict | None:
+        return self._files.newest_note(self._paths)
+
+    def record(self, **progress) -> dict:
+        previous = self.latest()
+        note = {**progress, "version": previous["version"] + 1 if previous else 0}
+        self._files.write_note(self._paths[note["version"] % len(self._paths)], note)
+        return note
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One committed state of a table, with the progress that its writer recorded beside it."""
@@ -29,15 +46,16 @@ class SnapshotTable:
     A job that stops midway therefore leaves the last state and its recorded progress intact, and
     storage does not grow with the number of commits. One writer at a time is assumed.
 
-    With ``bucket_key`` the table is stored in as many buckets as the session has shuffle partitions,
-    and joins on that key leave it where it is. Rows should come from a shuffle or a join on that key,
-    so that each bucket is written by one task.
+    With ``bucket_key`` the table is stored in ``buckets``, by default as many as the session has shuffle
+    partitions, and joins on that key leave it where it is. Rows should come from a shuffle or a join on
+    that key, so that each bucket is written by one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.bucket_key = bucket_key
+        self.buckets = buckets
         self._files = Files(spark)
 
     def current(self) -> Snapshot | None:
@@ -68,8 +86,9 @@ class SnapshotTable:
         version = previous.version + 1 if previous else 0
         path, buckets = self._slot(version), None
         if self.bucket_key:
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            if previous and previous.buckets != buckets:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = self.buckets or partitions
+            if (previous.buckets if previous else partitions) != buckets:
                 df = df.repartition(buckets, self.bucket_key)
             bucketed_sink(df, path, self.bucket_key, buckets)
         else:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.history import version_history
 from blotter.plans.incremental import LiveFact, apply_monthly_loads
-from blotter.plans.rollover import YearlyCleanTable, roll_and_compare
+from blotter.plans.rollover import YearlyCleanTable, candidates_of_years, roll_and_compare
 from blotter.plans.upsert import CorrectedTable
-from blotter.sources.snapshots import SnapshotTable
+from blotter.sources.snapshots import Journal, SnapshotTable
 from blotter.vocabulary import DIMENSIONS, INCIDENT_COLUMNS
 from tests import plain_python
 from tests.comparison import rows_of
@@ -97,15 +97,15 @@ def test_an_invalid_correction_removes_an_event_and_a_valid_one_restores_it(spar
 
 def test_monthly_loads_resume_at_the_first_unfinished_month(spark, tmp_path, monkeypatch):
     feed, fact = frame(spark, REPORTS, FEED), started_fact(spark, tmp_path)
-    commit = SnapshotTable.commit
+    record = Journal.record
 
-    def stop_in_february(table, df, **progress):
-        if "2025-02" in progress.get("done", {}):
+    def stop_in_february(journal, **progress):
+        if "2025-02" in progress["done"]:
             raise OSError("stopped")
-        return commit(table, df, **progress)
+        return record(journal, **progress)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SnapshotTable, "commit", stop_in_february)
+        patch.setattr(Journal, "record", stop_in_february)
         apply_monthly_loads(fact, feed)
     assert multiset(dicts(fact.read())) == expected_fact([row for row in REPORTS if row["received_at"].month == 1])
 
@@ -143,7 +143,7 @@ def test_history_is_the_same_wherever_a_hot_event_is_cut(spark, segments):
 
 def test_rolling_equals_a_full_cleaning_and_leaves_other_years_untouched(spark, tmp_path):
     rows = odd_incidents(800)
-    raw, table = frame(spark, rows, RAW), YearlyCleanTable(spark, str(tmp_path))
+    raw, table = frame(spark, rows, RAW), YearlyCleanTable(spark, str(tmp_path), "rolled_incidents")
     next_year = replace(SPEC, as_of_year=2026)
     table.store(raw, SPEC)
     before = set(tmp_path.glob("event_year=*/*.parquet"))
@@ -152,8 +152,49 @@ def test_rolling_equals_a_full_cleaning_and_leaves_other_years_untouched(spark,
     assert changes == {2005: "expired", 2024: "unchanged", 2025: "unchanged", 2026: "admitted"}
     expected = plain_python.cleaned(plain_python.kept_rows(rows).values(), as_of_year=2026)
     assert multiset(dicts(table.read())) == multiset(expected, [*INCIDENT_COLUMNS, "time_band"])
+    ordinary = spark.table("rolled_incidents")
+    assert multiset(dicts(ordinary)) == multiset(expected, ordinary.columns)
     after = set(tmp_path.glob("event_year=*/*.parquet"))
     assert before < after and {path.parent.name for path in after - before} == {"event_year=2026"}
 
     table.roll(raw, next_year)
     assert set(tmp_path.glob("event_year=*/*.parquet")) == after
+
+    spark.sql("DROP TABLE rolled_incidents")
+    assert table.read().count() == len(expected)
+
+
+def test_an_event_whose_kept_row_is_of_another_year_is_not_admitted(spark):
+    rows = [
+        *(incident("E1", event_year=year) for year in ("2024", "2026")),
+        *(incident("E2", offense=offense, event_year=year) for offense, year in (("A", "2026"), ("B", "2024"))),
+        *(incident(None, offense=offense, event_year="2026") for offense in ("A", "B")),
+    ]
+    candidates = candidates_of_years(frame(spark, rows, RAW), [2026])
+    assert rows_of(candidates.select("event_id", "offense")) == [("E2", "A"), (None, "A")]
+
+
+def test_a_load_writes_only_its_changes_and_one_without_news_writes_no_data(spark, tmp_path):
+    fact = started_fact(spark, tmp_path)
+    started = set(tmp_path.rglob("*.parquet"))
+    fact.apply(frame(spark, REPORTS[:50], FEED))
+    loaded = set(tmp_path.rglob("*.parquet"))
+    assert started < loaded and all(tmp_path / "changes" in path.parents for path in loaded - started)
+    for load in ([], REPORTS[:50]):
+        fact.apply(frame(spark, load, FEED))
+    assert set(tmp_path.rglob("*.parquet")) == loaded
+
+
+def test_a_stop_while_layers_are_folded_counts_none_twice(spark, tmp_path, monkeypatch):
+    fact, commit = started_fact(spark, tmp_path, max_layers=1), SnapshotTable.commit
+
+    def stop_before_the_counts(table, df, **progress):
+        if table.path.endswith("counts"):
+            raise OSError("stopped")
+        return commit(table, df, **progress)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SnapshotTable, "commit", stop_before_the_counts)
+        fact.apply(frame(spark, REPORTS[:100], FEED))
+    fact.apply(frame(spark, REPORTS, FEED))
+    assert multiset(dicts(fact.read())) == expected_fact(REPORTS)
