@@ -11,8 +11,12 @@ from blotter.session import overriding
 from blotter.sources.files import Files
 from blotter.sources.parquet import bucketed_scan, bucketed_sink
 
-# Once a result is stored, the shuffle files that led to it are of no more use.
-_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a result is stored, the shuffle files that led to it are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hot keys are split in a caller's own session too.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,17 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The ids that a stream has seen outgrow the heap, so they are kept on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The ids that a stream has seen outgrow the heap, so they are kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,11 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block, and put back those that it had to change."""
-    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key)) != new}
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key, None)) != new}
     for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key, old in before.items():
-            spark.conf.set(key, old)
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)

@@ -1,13 +1,14 @@
 """Daily counts that are published once and never change, so that an endless feed needs bounded state."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import utc_date
 from blotter.operators.cleaning import clean_rows
 from blotter.operators.facts import count_incidents
+from blotter.scratch import Workspace
 from blotter.sources.parquet import empty_table
 from blotter.sources.snapshots import SnapshotTable
 from blotter.spec import CleaningSpec
@@ -24,30 +25,39 @@ class DailyClose(StreamJob):
     A report that arrives for a closed day goes to the ``late`` table untouched, even if it is a repeat
     of one that was counted. Spark's own watermark would drop such reports without a trace, which is
     why the job keeps the closing date itself.
+
+    A sender's clock can be wrong. A report dated more than ``lead_hours`` after its arrival goes to the
+    ``future`` table and closes no day. Its arrival is its ``delivered_at`` if it has one, or else now.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: CleaningSpec, grace_days: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, spec: CleaningSpec, grace_days: int = 3, lead_hours: int = 24):
         super().__init__(spark, folder)
         self.spec = spec
         self.grace_days = grace_days
+        self.lead_hours = lead_hours
         self._open = SnapshotTable(spark, f"{folder}/open")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         state = self._open.current()
         if state and state.progress["batch_id"] >= batch_id:
             return
-        day = utc_date("received_at")
+        day, ahead = utc_date("received_at"), self._is_ahead(batch)
         open_from = state.progress["open_from"] if state else date.min.isoformat()
-        closing_before = batch.agg(F.date_sub(F.max(day), self.grace_days).cast("string")).first()[0]
+        set_aside = {"late": ~ahead & (day < open_from), "future": ahead}
+        closing_before, *found = batch.agg(
+            F.date_sub(F.max(F.when(~ahead, day)), self.grace_days).cast("string"), *map(F.bool_or, set_aside.values())
+        ).first()
         next_open_from = max(open_from, closing_before or open_from)
+        for (table, condition), has_rows in zip(set_aside.items(), found):
+            self.append(table, batch.where(condition if has_rows else F.lit(False)), batch_id)
 
-        waiting = self._countable(batch.where(day >= open_from))
-        waiting = (waiting.unionByName(self._open.read(state)) if state else waiting).distinct()
-        closes = F.col("received_date") < next_open_from
-        self.append("late", batch.where(day < open_from), batch_id)
-        self.append("published", count_incidents(waiting.where(closes), _KEYS), batch_id)
-        # Committed last: until then a replay sees the same state and writes the same rows.
-        self._open.commit(waiting.where(~closes), batch_id=batch_id, open_from=next_open_from)
+        with Workspace(self.spark, "waiting") as workspace:
+            waiting = self._countable(batch.where(~ahead & (day >= open_from)))
+            waiting = workspace.store((waiting.unionByName(self._open.read(state)) if state else waiting).distinct())
+            closes = F.col("received_date") < next_open_from
+            self.append("published", count_incidents(waiting.where(closes), _KEYS), batch_id)
+            # Committed last: until then a replay sees the same state and writes the same rows.
+            self._open.commit(waiting.where(~closes), batch_id=batch_id, open_from=next_open_from)
 
     def read(self) -> DataFrame:
         """Attempted, completed and all reported incidents per closed day, department and neighborhood."""
@@ -58,11 +68,20 @@ class DailyClose(StreamJob):
         """The reports that came after their day had closed."""
         return self.appended("late", FEED_SCHEMA)
 
+    def read_future(self) -> DataFrame:
+        """The reports that were dated too far ahead to be believed."""
+        return self.appended("future", FEED_SCHEMA)
+
     def read_open(self) -> DataFrame:
         """The valid reports whose day is still open."""
         state = self._open.current()
         return self._open.read(state) if state else self._countable(empty_table(self.spark, FEED_SCHEMA))
 
+    def _is_ahead(self, reports: DataFrame) -> Column:
+        now = F.lit(datetime.now(UTC))
+        arrival = F.coalesce("delivered_at", now) if "delivered_at" in reports.columns else now
+        return F.unix_seconds("received_at") - F.unix_seconds(arrival) > self.lead_hours * 3600
+
     def _countable(self, reports: DataFrame) -> DataFrame:
         valid = clean_rows(reports, self.spec).withColumn("received_date", utc_date("received_at"))
         return valid.select("report_id", *_KEYS, "attempted")

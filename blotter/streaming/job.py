@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from blotter.session import STATE_ON_DISK, overriding
 from blotter.sources.parquet import parquet_scan
 
 
@@ -31,10 +32,14 @@ class StreamJob(ABC):
         """The job's main table as stored so far."""
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, such as ``"5 minutes"``, or without one until all present input is done."""
+        """Run every ``interval``, such as ``"5 minutes"``, or without one until all present input is done.
+
+        Whatever the session's settings, the stream keeps its state on disk.
+        """
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with overriding(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all present input and stop."""

@@ -7,10 +7,12 @@ from blotter.sources.files import Files, literal_path
 from blotter.vocabulary import INCIDENT_COLUMNS
 
 FEED_SCHEMA = "report_id bigint, received_at timestamp, " + ", ".join(f"{name} string" for name in INCIDENT_COLUMNS)
+DELIVERY_SCHEMA = f"delivered_at timestamp, {FEED_SCHEMA}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A backlog is worked off in batches of this size, so that a stop loses only so much work.
 BYTES_PER_BATCH = 64 * 2**30
+ARRIVALS_PER_BATCH = 1000
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -21,16 +23,18 @@ def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, schema: str = FEED_SCHEMA
+) -> DataFrame:
     """The reports in a folder of Parquet files as they arrive, or those in a single file."""
     if not Files(spark).is_folder(path):
         # A stream cannot read a plain file, but it can read a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{literal_path(folder)}{slash}{{{literal_path(name)}}}"
-    return _watch(spark, files_per_batch).schema(FEED_SCHEMA).parquet(path)
+    return _watch(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arrivals(spark: SparkSession, folder: str, files_per_batch: int = ARRIVALS_PER_BATCH) -> DataFrame:
     """The ``path`` of each file that arrives in a folder or its subfolders. Contents are not read."""
     reader = _watch(spark, files_per_batch).option("recursiveFileLookup", True)
     return reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder).select("path")

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from blotter.scratch import materialize, shared_folder
+from blotter.scratch import Workspace, materialize, shared_folder
+from blotter.sources.files import Files
 
 
 def session_without_folder(master: str) -> SimpleNamespace:
@@ -25,3 +26,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_local_session_gets_one_folder_of_its_own():
     session = session_without_folder("local[2]")
     assert shared_folder(session) == shared_folder(session)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace(spark, "steps") as workspace:
+        step = workspace.store(spark.range(3))
+        result, files = materialize(step, "result"), step.inputFiles()
+        with pytest.raises(KeyError):
+            workspace.release(result)
+    assert result.count() == 3 and not any(map(Files(spark).exists, files))

@@ -7,18 +7,33 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter.plans.upsert import CorrectedTable
 from blotter.queries.streams import stream_closed_daily_counts
 from blotter.sources.landing import RAW_COLUMNS, landing_deliveries, landing_rows
 from blotter.streaming.counts import LiveCounts, RejectionMonitor, SurgeWatch
 from blotter.streaming.daily_close import DailyClose
 from blotter.streaming.landing import LandingIngest
 from blotter.streaming.reports import CleanReports
-from blotter.streaming.sources import arrivals, feed_stream
+from blotter.streaming.sources import DELIVERY_SCHEMA, arrivals, feed_stream
+from blotter.streaming.upsert import FeedUpsert
 from blotter.vocabulary import BASE_DIMENSIONS
 from tests import plain_python
 from tests.comparison import rows_of
 from tests.plain_python import multiset
-from tests.rows import FEED, ODD_LANDING_FILES, SPEC, dicts, odd_reports, report, store, write_files
+from tests.rows import (
+    FEED,
+    ODD_LANDING_FILES,
+    RAW,
+    SPEC,
+    dicts,
+    frame,
+    moment,
+    odd_incidents,
+    odd_reports,
+    report,
+    store,
+    write_files,
+)
 
 REPORTS = odd_reports(500, ids=150, days=20)
 DISTINCT = plain_python.distinct_reports(REPORTS)
@@ -114,6 +129,44 @@ def test_a_day_is_published_once_and_later_reports_are_set_aside(spark, tmp_path
     assert [row["report_id"] for row in dicts(job.read_open())] == [9]
 
 
+def test_a_report_dated_far_ahead_is_set_aside_and_closes_no_day(spark, tmp_path):
+    in_2099 = report(0, day=27_100, event_hour="x")
+    usual = [report(no, day=no // 2) for no in range(1, 21)]
+    job = follow(spark, tmp_path, DailyClose, ([in_2099], usual[:10], usual[10:]))
+    assert [(day.day, count) for day, *_, count in rows_of(job.read())] == [(1, 1), *((day, 2) for day in range(2, 8))]
+    assert (dicts(job.read_future()), dicts(job.read_late())) == ([in_2099], [])
+
+
+def test_the_time_of_delivery_exposes_a_clock_that_is_days_ahead(spark, tmp_path):
+    reports = [{"delivered_at": moment(0.5), **report(no, day)} for no, day in enumerate((0, 1.5, 9))]
+    store(tmp_path / "feed/0.parquet", reports, FEED.append(FEED.field("received_at").with_name("delivered_at")))
+    job = DailyClose(spark, str(tmp_path / "job"), SPEC)
+    job.catch_up(feed_stream(spark, str(tmp_path / "feed"), schema=DELIVERY_SCHEMA))
+    assert (job.read().count(), job.read_open().count(), dicts(job.read_future())) == (0, 2, [report(2, 9)])
+
+
+def test_the_streamed_table_equals_one_merge_of_the_whole_feed(spark, tmp_path):
+    raw = frame(spark, odd_incidents(100), RAW)
+
+    class FromRaw(FeedUpsert):
+        def __init__(self, session, folder, spec):
+            super().__init__(session, folder, raw)
+
+    merged = CorrectedTable(spark, str(tmp_path / "merged"))
+    merged.start(raw)
+    merged.merge(frame(spark, REPORTS, FEED))
+    assert rows_of(follow(spark, tmp_path, FromRaw).read()) == rows_of(merged.read())
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, tmp_path, settings):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    settings(streaming_stateStore_providerClass=on_heap)
+    store(tmp_path / "feed/0.parquet", REPORTS[:5], FEED)
+    RejectionMonitor(spark, str(tmp_path / "job"), SPEC).catch_up(feed_stream(spark, str(tmp_path / "feed")))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == on_heap
+
+
 def test_closed_days_agree_with_a_recount(spark, tmp_path):
     store(tmp_path / "incident_feed.parquet", REPORTS, FEED)
     open_from = max(row["received_at"] for row in REPORTS).date() - timedelta(3)
@@ -133,4 +186,4 @@ def test_landing_files_are_ingested_once_whenever_they_arrive(spark, tmp_path):
     job = LandingIngest(spark, folder, landing)
     for _ in range(2):
         job.catch_up(arrivals(spark, landing, files_per_batch=2))
-    assert rows_of(job.read()) == rows_of(landing_rows(spark, landing_deliveries(spark, landing)).select(*RAW_COLUMNS))
+    assert rows_of(job.read()) == rows_of(landing_rows(landing_deliveries(spark, landing)).select(*RAW_COLUMNS))
