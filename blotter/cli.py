@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import analysis, inspection, stages
+from blotter.plans.gate import GatedRawTable
 from blotter.plans.incremental import LiveFact, apply_monthly_loads
 from blotter.plans.refresh import LakeRefresh
 from blotter.plans.rollover import YearlyCleanTable
@@ -15,13 +16,14 @@ from blotter.plans.upsert import CorrectedTable
 from blotter.queries.catalog import all_queries
 from blotter.session import build_session
 from blotter.sources.landing import incident_columns
-from blotter.sources.parquet import parquet_scan, parquet_sink
+from blotter.sources.parquet import empty_table, parquet_scan, parquet_sink
 from blotter.spec import CleaningSpec
 from blotter.streaming.counts import LiveCounts, RejectionMonitor, SurgeWatch
 from blotter.streaming.daily_close import DailyClose
 from blotter.streaming.landing import LandingIngest
 from blotter.streaming.reports import CleanReports
-from blotter.streaming.sources import arrivals, feed_stream
+from blotter.streaming.sources import DELIVERY_SCHEMA, FEED_SCHEMA, arrivals, feed_stream
+from blotter.streaming.upsert import FeedUpsert
 from blotter.vocabulary import CAPITAL
 
 FEED_JOBS = {
@@ -64,6 +66,27 @@ def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(analysis.analyze(spark, args.export, args.output, args.department, args.multiline))
 
 
+def chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild a lake from the landing files, analyze its export, and print the findings."""
+    job = LakeRefresh(spark, args.landing, args.lake, _spec(args))
+    _print(analysis.refresh_and_analyze(job, args.output, args.department).first().asDict())
+
+
+def ingest_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the landing files into a table with inferred column types, and show what it holds."""
+    described = stages.ingest_typed(spark, args.landing, args.table)
+    described.orderBy("header_name").show(args.rows, truncate=40)
+
+
+def gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Admit new landing files to a raw table, which is started from another if need be, or hold them back."""
+    table = GatedRawTable(spark, args.table, _spec(args), args.factor)
+    if not table.is_started():
+        table.start(_raw(spark, args))
+    table.load(args.landing)
+    table.report().orderBy("file_name").show(args.rows, truncate=False)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a raw table into a clean table and a table of the removed rows with their reasons."""
     stages.store_clean_and_quarantine(_raw(spark, args), args.clean, args.quarantine, _spec(args))
@@ -87,7 +110,7 @@ def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def roll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move a clean table that is partitioned by year to the as-of year, storing it first if need be."""
-    table = YearlyCleanTable(spark, args.table)
+    table = YearlyCleanTable(spark, args.table, args.name)
     (table.roll if table.is_stored() else table.store)(_raw(spark, args), _spec(args))
 
 
@@ -95,8 +118,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a landing folder or a feed folder, until caught up or, with --every, for good."""
     if args.job == "landing":
         job, source = LandingIngest(spark, args.folder, args.source), arrivals(spark, args.source)
+    elif args.job == "upsert":
+        raw = _raw(spark, args) if args.raw else incident_columns(empty_table(spark, FEED_SCHEMA))
+        job, source = FeedUpsert(spark, args.folder, raw), feed_stream(spark, args.source)
     else:
-        job, source = FEED_JOBS[args.job](spark, args.folder, _spec(args)), feed_stream(spark, args.source)
+        schema = DELIVERY_SCHEMA if args.job == "daily-close" else FEED_SCHEMA
+        job = FEED_JOBS[args.job](spark, args.folder, _spec(args))
+        source = feed_stream(spark, args.source, schema=schema)
     job.start(source, args.every).awaitTermination()
 
 
@@ -135,13 +163,22 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--department", default=CAPITAL)
     sub.add_argument("--multiline", action="store_true", help="values may hold line breaks")
 
+    command(chain, "landing", "lake", "output").add_argument("--department", default=CAPITAL)
+    sub = command(ingest_typed, "landing", "table", cleans=False)
+    sub.add_argument("--rows", type=int, default=200, help="rows to show")
+
+    sub = command(gate, "raw", "landing", "table")
+    sub.add_argument("--factor", default="1.1", help="how many times the table's share of invalid rows a file may have")
+    sub.add_argument("--rows", type=int, default=200, help="rows to show")
+
     command(quarantine, "raw", "clean", "quarantine")
     command(merge, "raw", "feed", "table", cleans=False)
     command(update_fact, "raw", "feed", "table")
-    command(roll, "raw", "table")
+    command(roll, "raw", "table").add_argument("--name", help="the table's name in the catalog")
 
     sub = command(stream, "source", "folder")
-    sub.add_argument("job", choices=["landing", *FEED_JOBS])
+    sub.add_argument("job", choices=["landing", "upsert", *FEED_JOBS])
+    sub.add_argument("--raw", metavar="PATH", help="the table from which upsert starts, if any")
     sub.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
 
     sub = command(query, "data", cleans=False)

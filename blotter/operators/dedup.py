@@ -11,6 +11,9 @@ from blotter.operators.frames import first_per_key
 EVENT_ID = "event_id"
 EVENT_KEY = "event_key"
 
+# Any id beyond so many of the largest has at most that fraction of the rows.
+_MOST_HOT_IDS = 10_000
+
 
 def with_event_key(df: DataFrame) -> DataFrame:
     """Add a key that tells ids apart exactly and is never null.
@@ -56,16 +59,25 @@ def deduplicate(raw: DataFrame, needed: Collection[str] | None = None) -> DataFr
     return dedup_by_key(raw if needed is None else deciding_columns(raw, needed))
 
 
-def mark_duplicates(raw: DataFrame) -> DataFrame:
+def mark_duplicates(raw: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     """Every row, with ``is_duplicate`` true for those that ``deduplicate`` would remove.
 
-    All rows are kept, so a hot id cannot be thinned out before the shuffle. Instead its rows first
-    compete within their input partition, and only those winners meet in one task.
+    All rows are kept, so a hot id cannot be thinned out before the shuffle. A narrow pass finds the
+    largest ids with more than ``hot_rows`` rows. Their rows first compete within their input
+    partition, and only those winners meet in one task. All other rows are shuffled once.
     """
     keys = [EVENT_ID] if EVENT_ID in raw.columns else raw.columns
     in_heat = Window.partitionBy(*map(quoted, keys), "_heat").orderBy(*_preference(raw, keys))
-    wins = F.row_number().over(in_heat) == 1
-    final = F.lit(-1)
-    heats = raw.withColumn("_heat", F.spark_partition_id())
-    finalists = heats.withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))
-    return finalists.withColumn("is_duplicate", ~(wins & (F.col("_heat") == final))).drop("_heat")
+    wins, final = F.row_number().over(in_heat) == 1, F.lit(-1)
+
+    def judged(finalists: DataFrame) -> DataFrame:
+        return finalists.withColumn("is_duplicate", ~(wins & (F.col("_heat") == final))).drop("_heat")
+
+    mark = F.xxhash64(*map(quoted, keys))
+    sizes = raw.groupBy(mark.alias("mark")).count().where(F.col("count") > hot_rows)
+    is_hot = mark.isin(hot := [row.mark for row in sizes.orderBy(F.desc("count")).take(_MOST_HOT_IDS)])
+    marked = judged(raw.where(~is_hot).withColumn("_heat", final))
+    if not hot:
+        return marked
+    heats = raw.where(is_hot).withColumn("_heat", F.spark_partition_id())
+    return marked.union(judged(heats.withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))))

@@ -75,10 +75,11 @@ def offense_report(fact: DataFrame) -> DataFrame:
     return totals(fact, ["offense"])
 
 
-def neighborhood_report(fact: DataFrame) -> DataFrame:
-    """All three counts per neighborhood, and the attempt rate to two decimals."""
-    counts = totals(fact, ["neighborhood"], (INCIDENTS, *OUTCOMES))
-    return counts.withColumn("attempt_rate_pct", published_attempt_rate())
+def neighborhood_report(fact: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """All three counts per neighborhood, the attempt rate to two decimals, and the sums of the columns in ``also``."""
+    counts = totals(fact, ["neighborhood"], (INCIDENTS, *OUTCOMES, *also))
+    rate = published_attempt_rate().alias("attempt_rate_pct")
+    return counts.select("neighborhood", INCIDENTS, *OUTCOMES, rate, *also)
 
 
 def global_attempt_rate(fact: DataFrame) -> DataFrame:

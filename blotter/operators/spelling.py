@@ -1,19 +1,24 @@
 """The usual spelling for rare variants of a name, found without comparing every pair of names.
 
 Names meet through join keys that any two within two edits are sure to share. Short names use what is
-left after deleting up to two characters. That takes quadratically many keys, so long names use thirds
-instead: two edits leave at least one third intact, at most two places from where it was.
+left after deleting up to two characters. That takes quadratically many keys, so long names are cut
+into twelve parts and use what is left after deleting two parts. Two long names then meet only if they
+agree in five sixths of their text, however long a prefix they share with others.
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import is_missing, standard_form
+from blotter.functions.text import is_missing, quoted, standard_form
 from blotter.operators.frames import first_per_key
 from blotter.scratch import materialize
 
 MAX_EDITS = 2
-_LONGEST_SHORT_NAME = 40
+_LONGEST_SHORT_NAME, _PARTS = 40, 12
+# By how much two edits can lengthen each of two parts.
+_GROWTHS = [pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
 
 
 def spelling_fixes(raw: DataFrame, column: str = "neighborhood", dominance: int = 10) -> DataFrame:
@@ -24,48 +29,36 @@ def spelling_fixes(raw: DataFrame, column: str = "neighborhood", dominance: int
     """
     spellings = raw.groupBy(column).count().where(~is_missing(column))
     names = spellings.groupBy(standard_form(column).alias("name")).agg(F.sum("count").alias("rows"))
-    names = materialize(names, "names")
-
-    usual = names.where(F.col("rows") >= dominance).select(
-        F.col("name").alias("suggested_name"),
-        F.col("rows").alias("suggested_count"),
-        F.explode(_own_keys()).alias("key"),
-    )
-    rare = names.where(F.col("rows") * dominance <= names.agg(F.max("rows")).scalar()).select(
-        F.col("name").alias(column), F.col("rows").alias("row_count"), F.explode(_search_keys()).alias("key")
-    )
-    candidates = (
-        rare.join(usual, "key")
-        .drop("key")
-        .where(F.col("suggested_count") >= F.col("row_count") * dominance)
-        .where(F.col("suggested_name") != F.col(column))
+    measured = (
+        candidate_pairs(materialize(names, "names"), column, dominance)
         .withColumn("edit_distance", F.levenshtein(column, "suggested_name", MAX_EDITS))
         .where("edit_distance >= 0")
     )
-    return first_per_key(candidates, [column], ["edit_distance", F.desc("suggested_count"), "suggested_name"])
+    return first_per_key(measured, [column], ["edit_distance", F.desc("suggested_count"), "suggested_name"])
+
+
+def candidate_pairs(names: DataFrame, column: str, dominance: int) -> DataFrame:
+    """From ``(name, rows)``, a row for each key that a name shares with one that dominates it."""
+    usual = names.where(F.col("rows") >= dominance).withColumn("key", F.explode(_own_keys()))
+    rare = names.where(F.col("rows") * dominance <= names.agg(F.max("rows")).scalar())
+    rare = rare.withColumn("key", F.explode(_search_keys())).toDF(column, "row_count", "key")
+    pairs = rare.join(usual.toDF("suggested_name", "suggested_count", "key"), "key").drop("key")
+    dominates = F.col("suggested_count") >= F.col("row_count") * dominance
+    return pairs.where(dominates & (F.col("suggested_name") != F.col(quoted(column))))
 
 
 def _own_keys() -> Column:
     """The keys under which a name can be found."""
     name = F.col("name")
-    thirds = F.array(*[_third(name, F.length(name), part, F.lit(0)) for part in range(3)])
-    return F.when(F.length(name) <= _LONGEST_SHORT_NAME, _deletions(name)).otherwise(thirds)
+    return F.when(F.length(name) <= _LONGEST_SHORT_NAME, _deletions(name)).otherwise(_without_parts(name, [(0, 0)]))
 
 
 def _search_keys() -> Column:
     """The keys under which the names within two edits of a name can be found."""
-    name, offsets = F.col("name"), F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-
-    def thirds(growth: Column) -> Column:
-        length = F.length(name) + growth
-        return F.flatten(
-            F.transform(offsets, lambda shift: F.array(*[_third(name, length, part, shift) for part in range(3)]))
-        )
-
-    none = F.array().cast("array<bigint>")
-    as_short = F.when(F.length(name) <= _LONGEST_SHORT_NAME + MAX_EDITS, _deletions(name)).otherwise(none)
-    as_long = F.when(F.length(name) > _LONGEST_SHORT_NAME - MAX_EDITS, F.flatten(F.transform(offsets, thirds)))
-    return F.array_union(as_short, as_long.otherwise(none))
+    name, none = F.col("name"), F.array().cast("array<bigint>")
+    as_short = F.when(F.length(name) <= _LONGEST_SHORT_NAME + MAX_EDITS, _deletions(name))
+    as_long = F.when(F.length(name) > _LONGEST_SHORT_NAME - MAX_EDITS, _without_parts(name, _GROWTHS))
+    return F.array_union(as_short.otherwise(none), as_long.otherwise(none))
 
 
 def _deletions(name: Column) -> Column:
@@ -84,7 +77,33 @@ def _deletions(name: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), past_end), with_first_deleted)))
 
 
-def _third(name: Column, length: Column, part: int, shift: Column) -> Column:
-    """Hash of the text in ``name`` where one of ``length`` characters has this third, moved by ``shift``."""
-    start, stop = (length * part / 3).cast("int"), (length * (part + 1) / 3).cast("int")
-    return F.xxhash64(length, F.lit(part), name.substr(start + shift + 1, stop - start))
+def _without_parts(name: Column, growths: list[tuple[int, int]]) -> Column:
+    """Hashes of the name less any two parts, as parts of a name from which these two have grown by so much."""
+
+    def listed(pairs) -> Column:
+        return F.expr(f"array({', '.join(f'array({one}, {other})' for one, other in pairs)})")
+
+    def key(parts: Column, growth: Column) -> Column:
+        length = F.length(name) - growth[0] - growth[1]
+
+        def between(first: Column, stop: Column, shift: Column | int) -> Column:
+            start, end = ((length * part / _PARTS).cast("int") for part in (first, stop))
+            return name.substr(start + shift + 1, end - start)
+
+        return F.xxhash64(
+            length,
+            parts,
+            between(F.lit(0), parts[0], 0),
+            between(parts[0] + 1, parts[1], growth[0]),
+            between(parts[1] + 1, F.lit(_PARTS), growth[0] + growth[1]),
+        )
+
+    choices, changes = listed(combinations(range(_PARTS), 2)), listed(growths)
+    return F.flatten(F.transform(choices, lambda parts: F.transform(changes, lambda growth: key(parts, growth))))
+
+
+def respelled(rows: DataFrame, fixes: DataFrame, column: str = "neighborhood") -> DataFrame:
+    """``rows`` with each name that ``fixes`` lists replaced once by its suggestion, and marked ``is_respelled``."""
+    joined = rows.join(fixes.select(column, "suggested_name"), column, "left")
+    changes = {column: F.coalesce("suggested_name", column), "is_respelled": F.isnotnull("suggested_name")}
+    return joined.withColumns(changes).drop("suggested_name")

@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators import corrections, facts, history
+from blotter.operators import corrections, facts, history, spelling
 from blotter.operators.rankings import largest_first
 from blotter.plans import incremental, rollover, stages
 from blotter.plans.upsert import CorrectedTable
@@ -56,8 +57,24 @@ def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighborhood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw incidents to the capital's CSV report: where most happen, and how many were only attempts."""
+    return _ranked_report(facts.neighborhood_report(_capital_neighborhoods(spark, data_dir)))
+
+
+def neighborhood_report_respelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capital's CSV report after rare spellings are folded into their suggested names."""
+    fixes = spelling.spelling_fixes(tables.incidents(spark, data_dir))
+    counts = spelling.respelled(_capital_neighborhoods(spark, data_dir), fixes)
+    counts = counts.withColumn("respelled_count", F.when(F.col("is_respelled"), F.col(facts.INCIDENTS)))
+    return _ranked_report(facts.neighborhood_report(counts, also=["respelled_count"]))
+
+
+def _capital_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = facts.filter_department(tables.clean(spark, data_dir, needed=["department", "attempted"]))
-    report = facts.neighborhood_report(facts.count_incidents(clean, ["neighborhood"]))
+    return facts.count_incidents(clean, ["neighborhood"])
+
+
+def _ranked_report(report: DataFrame) -> DataFrame:
+    spark = report.sparkSession
     folder = scratch_path(spark, "report")
     exports.write_report(report, folder, largest_first("neighborhood"))
     lines = exports.read_report(spark, folder, report.schema).withColumnRenamed("line_no", "rank")
@@ -96,4 +113,6 @@ def year_window_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored clean rows per year before and after moving the table on by one year."""
     raw, stored = tables.incidents(spark, data_dir), rollover.YearlyCleanTable(spark, scratch_path(spark, "yearly"))
     stored.store(raw, tables.SPEC)
-    return rollover.roll_and_compare(stored, raw, replace(tables.SPEC, as_of_year=tables.SPEC.as_of_year + 1))
+    changes = rollover.roll_and_compare(stored, raw, replace(tables.SPEC, as_of_year=tables.SPEC.as_of_year + 1))
+    spark.sql(f"DROP TABLE {stored.name}")
+    return changes

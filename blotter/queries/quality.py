@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import facts, file_checks, linkage, quality, sampling, sketches, spelling
+from blotter.operators import cleaning, consistency, facts, file_checks, linkage, quality, sampling, sketches, spelling
 from blotter.queries import tables
-from blotter.scratch import materialize
+from blotter.scratch import Workspace, materialize
 
 PREVIEW_COLUMNS = ("event_year", "month_name", "event_hour", "time_band", "offense", "neighborhood")
 
@@ -95,7 +95,22 @@ def neighborhood_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One in a hundred clean rows of every jurisdiction, drawn at random but repeatably."""
-    return sampling.stratified_sample(materialize(tables.clean(spark, data_dir), "clean"))
+    strata = tables.clean(spark, data_dir, needed=["jurisdiction"]).select("event_id", "jurisdiction")
+    with Workspace(spark, "strata") as workspace:
+        drawn = materialize(sampling.stratified_sample(workspace.store(strata)).drop("jurisdiction"), "drawn-ids")
+    raw = tables.incidents(spark, data_dir).join(drawn, "event_id", "left_semi")
+    return cleaning.clean_incidents(raw, tables.SPEC).join(drawn, "event_id")
+
+
+def implausible_value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean incidents with two values that are each valid but rarely go together."""
+    needed = {name for pair in consistency.VALUE_PAIRS for name in pair}
+    return consistency.implausible_pairs(tables.clean(spark, data_dir, needed))
+
+
+def yearly_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's mix of values shifts from one year to the next."""
+    return consistency.category_drift(tables.clean(spark, data_dir, needed=consistency.DRIFT_COLUMNS))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from blotter.plans import stages
 from blotter.spec import CleaningSpec
 from blotter.vocabulary import BASE_DIMENSIONS, INCIDENT_COLUMNS, MEASURES
 from tests import plain_python
+from tests.comparison import rows_of
 from tests.plain_python import multiset
 from tests.rows import RAW, SPEC, dicts, frame, incident, odd_incidents, only
 
@@ -50,6 +51,14 @@ def test_without_an_id_only_identical_rows_merge(spark):
     assert Counter(row["is_duplicate"] for row in dicts(dedup.mark_duplicates(raw))) == {False: 2, True: 1}
 
 
+def test_hot_ids_are_marked_like_any_others(spark):
+    rows = [incident(event_hour=str(no % 7)) for no in range(40)] + [incident("E2")] * 2
+    raw = frame(spark, rows, RAW).repartition(4)
+    marked = dedup.mark_duplicates(raw, hot_rows=5)
+    assert marked.count() == 42
+    assert rows_of(marked.where("NOT is_duplicate").drop("is_duplicate")) == rows_of(dedup.deduplicate(raw))
+
+
 def test_rules_and_dimensions_follow_the_columns_present(spark):
     raw = frame(spark, [incident(event_hour="junk")], RAW).select(*BASE_DIMENSIONS, "attempted")
     assert incident_fact(cleaning.clean_incidents(raw, SPEC)).columns == [*BASE_DIMENSIONS, *MEASURES]

@@ -30,6 +30,15 @@ def test_audit_refresh_and_analyze(run, tmp_path):
     assert found["leader_gap"] == {"neighborhood": "COSTA", "incident_count": 1, "gap": None}
 
 
+def test_the_whole_chain_the_gate_and_the_typed_load(spark, run, tmp_path):
+    write_files(tmp_path / "landing", {"small.csv": SMALL_LANDING_FILE})
+    found = json.loads(run("chain --landing @landing --lake @lake --output @output --as-of-year 2025"))
+    assert (found["incident_count"], found["top_neighborhood"], found["gap"]) == (7, "CENTRO", 1)
+    assert {path.name for path in (tmp_path / "output").iterdir()} == {"reports", "charts"}
+    assert "held" in run("gate --raw @lake/raw --landing @landing --table @gated --factor 0.5 --as-of-year 2025")
+    assert "stored_type" in run("ingest-typed --landing @landing --table @typed")
+
+
 def test_commands_that_keep_tables_can_be_repeated(spark, run, tmp_path):
     store(tmp_path / "raw/0.parquet", [incident(event_year="2005"), incident("E2", offense=None)], RAW)
     store(tmp_path / "feed/0.parquet", [report(1, day=0, event_id="E2")], FEED)
@@ -37,6 +46,7 @@ def test_commands_that_keep_tables_can_be_repeated(spark, run, tmp_path):
     for year in (2025, 2026):
         run("merge --raw @raw --feed @feed --table @events")
         run("update-fact --raw @raw --feed @feed --table @fact --as-of-year 2025")
+        run("stream upsert --source @feed --folder @upserted --raw @raw")
         run("stream monitor --source @feed --folder @monitor --as-of-year 2025")
         run(f"roll --raw @raw --table @yearly --as-of-year {year}")
 

@@ -10,8 +10,8 @@ import pytest
 from blotter.operators.cleaning import clean_incidents
 from blotter.operators.components import connected_components
 from blotter.operators.linkage import COMPARED_COLUMNS, link_reentries
-from blotter.operators.spelling import spelling_fixes
-from blotter.queries import quality, tables
+from blotter.operators.spelling import candidate_pairs, spelling_fixes
+from blotter.queries import lake, quality, tables
 from tests import plain_python
 from tests.comparison import rows_of
 from tests.rows import RAW, SPEC, frame, incident, odd_incidents
@@ -103,3 +103,26 @@ def test_reentries_agree_with_comparing_all_pairs(spark):
     expected = sorted((event_id, min(group), len(group)) for event_id, group in groups_of(links).items())
     assert rows_of(link_reentries(clean_incidents(frame(spark, rows, RAW), SPEC))) == expected
     assert ("N402", "N400", 3) in expected and max(size for *_, size in expected) > 5
+
+
+def test_long_names_with_a_common_prefix_meet_only_their_own_variants(spark):
+    rng, prefix = random.Random(6), "COMPLEJO HABITACIONAL DEL CAMINO VIEJO, SECTOR "
+    usual = [prefix + "".join(rng.choices("ABCDEFGHIJKLMNOP", k=20)) for _ in range(1000)]
+    rows = [(name, 10) for name in usual] + [(f"{name[:55]}Z{name[56:]}", 1) for name in usual]
+    pairs = candidate_pairs(spark.createDataFrame(rows, "name string, rows long"), "name", 10).distinct()
+    assert pairs.count() == len(usual)
+
+
+def test_the_respelled_report_folds_rare_names_into_usual_ones(spark, data_dir):
+    fixes = {name: usual for name, _, usual, *_ in rows_of(quality.neighborhood_spelling_fixes(spark, data_dir))}
+    counts, attempts, moved = Counter(), Counter(), Counter()
+    for name, _, incidents, attempted, *_ in rows_of(lake.neighborhood_report(spark, data_dir)):
+        counts[fixes.get(name, name)] += incidents
+        attempts[fixes.get(name, name)] += attempted
+        moved[fixes.get(name, name)] += incidents * (name in fixes)
+    expected = [
+        (name, rank, counts[name], attempts[name], counts[name] - attempts[name], moved[name])
+        for rank, name in enumerate(sorted(counts, key=lambda name: (-counts[name], name)), start=1)
+    ]
+    assert rows_of(lake.neighborhood_report_respelled(spark, data_dir).drop("attempt_rate_pct")) == sorted(expected)
+    assert moved.total() > 0

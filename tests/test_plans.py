@@ -5,7 +5,7 @@ import re
 import pytest
 
 from blotter.operators.corrections import merge_corrections
-from blotter.operators.dedup import with_event_key
+from blotter.operators.dedup import mark_duplicates, with_event_key
 from blotter.operators.frames import join_summary
 from blotter.plans.incremental import LiveFact
 from blotter.plans.upsert import CorrectedTable
@@ -61,7 +61,20 @@ def test_a_merge_shuffles_only_the_feed(spark, tmp_path, capsys):
     stored = SnapshotTable(spark, str(tmp_path), bucket_key="event_key").read()
     plan = final_plan(merge_corrections(stored, frame(spark, odd_reports(50, ids=50), FEED)), capsys)
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="blotter_*") == []
+
+
+def test_adding_loads_to_the_stored_counts_does_not_shuffle_them(spark, tmp_path, capsys):
+    fact = LiveFact(spark, str(tmp_path), SPEC)
+    fact.start(frame(spark, odd_incidents(50), RAW))
+    fact.apply(frame(spark, odd_reports(50, ids=50), FEED))
+    down_to_the_counts, _ = final_plan(fact.read(), capsys).split("Bucketed: true")
+    assert "Join" in down_to_the_counts and "Exchange" not in down_to_the_counts
+
+
+def test_the_quarantine_shuffles_whole_rows_once(spark, data_dir, capsys):
+    mark_duplicates(tables.incidents(spark, data_dir)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_a_load_looks_events_up_without_shuffling_the_ledger(spark, tmp_path, capsys, settings):

@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "cluster_neighborhoods",
     "forecast_neighborhood_months",
     "impute_missing_offense",
+    "neighborhood_report_respelled",
     "neighborhood_spelling_fixes",
     "predict_attempts",
     "review_sample",
