@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from blotter.llm.blocks import MB, Block, scrambled
+from blotter.llm.blocks import MB, Block, expand, scrambled, span_hashes
 from blotter.llm.parcels import pack, unpack_all
 
 _WINDOWS_AT_ONCE, _ENTRIES_AT_ONCE = 2 * MB, 1 << 16
@@ -63,57 +63,70 @@ class Layout:
         return Entries(records.reshape(-1, self.length + self.reach + 2 * _SIZES.itemsize), doc_ids, positions)
 
 
-def anchored_entries(block: Block, layout: Layout, hot_seeds: np.ndarray) -> Iterator[tuple[Entries, np.ndarray]]:
-    """A block's entries in text order, some at a time, with their seeds' hashes.
+class Runs(NamedTuple):
+    """Runs of consecutive windows with one anchor: their first and last starts, the anchor, and its seed's hash."""
 
-    Consecutive windows share an entry, except that each window of a hot seed gets its own.
-    """
-    padded = np.pad(block.data, (layout.reach, layout.length))
+    first: np.ndarray
+    last: np.ndarray
+    anchors: np.ndarray
+    seeds: np.ndarray
+
+
+def anchored_runs(block: Block, layout: Layout, hot_seeds: Sequence[int] = ()) -> Iterator[Runs]:
+    """A block's runs in text order, some at a time. Each window of a hot seed is a run of its own."""
     for origin in range(0, len(block.data) - layout.length + 1, _WINDOWS_AT_ONCE):
-        runs = _anchor_runs(block, origin, layout, hot_seeds)
-        for at in range(0, len(runs[0]), _ENTRIES_AT_ONCE):
-            first, last, anchors, seeds = (column[at : at + _ENTRIES_AT_ONCE] for column in runs)
-            docs = np.searchsorted(block.offsets, anchors, "right") - 1
-            records = _records(padded, anchors, anchors - first, last + layout.length - anchors, layout)
-            yield Entries(records, block.doc_ids[docs], anchors - block.offsets[docs]), seeds
-
-
-def _anchor_runs(block: Block, origin: int, layout: Layout, hot_seeds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The first and last window of each run with one anchor, that anchor, and the hash of its seed."""
-    data = block.data[origin : origin + _WINDOWS_AT_ONCE + layout.length - 1]
-    lowest = _seed_hashes(data, layout.seed).astype(np.uint64) << 32
+        data = block.data[origin : origin + _WINDOWS_AT_ONCE + layout.length - 1]
+        anchors = _anchors(data, layout)
+        whole = np.ones(len(anchors), bool)
+        borders = block.offsets[(block.offsets > origin) & (block.offsets < origin + len(data))] - origin
+        for border in np.unique(borders).tolist():
+            whole[max(0, border - layout.length + 1) : border] = False
+        joined = np.zeros(len(anchors) + 1, bool)
+        joined[1:-1] = (anchors[:-1] == anchors[1:]) & whole[:-1] & whole[1:]
+        first, last = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:])
+        anchors = anchors[first].astype(np.int64)
+        seeds = span_hashes(data, anchors, anchors + layout.seed).view(np.int64)
+
+        is_hot = np.isin(seeds, hot_seeds)
+        runs, steps = expand(np.where(is_hot, last - first + 1, 1))
+        first, last = first[runs] + steps, np.where(is_hot, first, last)[runs] + steps
+        columns = (first + origin, last + origin, anchors[runs] + origin, seeds[runs])
+        for at in range(0, len(runs), _ENTRIES_AT_ONCE):
+            yield Runs(*(column[at : at + _ENTRIES_AT_ONCE] for column in columns))
+
+
+def anchored_entries(block: Block, layout: Layout, hot_seeds: Sequence[int]) -> Iterator[tuple[Entries, np.ndarray]]:
+    """An entry for each of the ``anchored_runs``, with their seeds' hashes."""
+    padded = np.pad(block.data, (layout.reach, layout.length))
+    for first, last, anchors, seeds in anchored_runs(block, layout, hot_seeds):
+        docs = np.searchsorted(block.offsets, anchors, "right") - 1
+        records = _records(padded, anchors, anchors - first, last + layout.length - anchors, layout)
+        yield Entries(records, block.doc_ids[docs], anchors - block.offsets[docs]), seeds
+
+
+def _anchors(data: np.ndarray, layout: Layout) -> np.ndarray:
+    """Each window's anchor. Both the seeds' order and its sliding minimum are built by doubling."""
+    order = data.astype(np.uint32)
+    for step in _doubling_steps(layout.seed):
+        mixed = order[:-step] * np.uint32(0x9E3779B1)
+        order = (mixed ^ (mixed >> 15)) + order[step:]
+    lowest = (order * np.uint32(0x85EBCA6B)).astype(np.uint64) << 32
     lowest |= np.arange(len(lowest), dtype=np.uint32)
+    for step in _doubling_steps(layout.reach + 1):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    return lowest.astype(np.uint32)
+
+
+def _doubling_steps(width: int) -> Iterator[int]:
     covered = 1
-    while covered <= layout.reach:
-        step = min(covered, layout.reach + 1 - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-
-    whole = np.ones(len(lowest), bool)
-    borders = block.offsets[(block.offsets > origin) & (block.offsets < origin + len(data))] - origin
-    for border in np.unique(borders).tolist():
-        whole[max(0, border - layout.length + 1) : border] = False
-    joined = np.zeros(len(lowest) + 1, bool)
-    joined[1:-1] = (lowest[:-1] == lowest[1:]) & whole[:-1] & whole[1:]
-    if len(hot_seeds):
-        starts = np.flatnonzero(~joined)
-        joined[:-1] &= ~np.repeat(np.isin(lowest[starts[:-1]] >> 32, hot_seeds), np.diff(starts))
-    first, last = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:])
-    seeds, anchors = (part.astype(np.int64) for part in np.divmod(lowest[first], np.uint64(1 << 32)))
-    return first + origin, last + origin, anchors + origin, seeds
-
-
-def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
-    hashes, covered = data.astype(np.uint32), 1
-    while covered < seed:
-        step = min(covered, seed - covered)
-        doubled = hashes[:-step] * np.uint32(0x9E3779B1)
-        doubled ^= doubled >> 15
-        doubled += hashes[step:]
-        hashes, covered = doubled, covered + step
-    return hashes * np.uint32(0x85EBCA6B)
-
-
-def _records(padded: np.ndarray, anchors: np.ndarray, before: np.ndarray, after: np.ndarray, layout: Layout):
+    while covered < width:
+        yield (step := min(covered, width - covered))
+        covered += step
+
+
+def _records(
+    padded: np.ndarray, anchors: np.ndarray, before: np.ndarray, after: np.ndarray, layout: Layout
+) -> np.ndarray:
     around = sliding_window_view(padded, layout.reach + layout.length)[anchors]
     sizes = np.column_stack([before, after]).astype(_SIZES)
     suffixes = around[:, layout.reach :] * (np.arange(layout.length, dtype=_SIZES) < sizes[:, 1:])
@@ -123,7 +136,8 @@ def _records(padded: np.ndarray, anchors: np.ndarray, before: np.ndarray, after:
 
 def row_hashes(matrix: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes."""
-    return scrambled(matrix @ scrambled(np.arange(1, matrix.shape[1] + 1, dtype=np.uint64)))
+    weights = scrambled(np.arange(1, matrix.shape[1] + 1, dtype=np.uint64))
+    return scrambled(np.einsum("ij,j->i", matrix, weights))
 
 
 def suffix_order(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,15 @@ from blotter.llm.blocks import MB, Block, map_blocks
 from blotter.llm.corpus import Corpus, shuffle_partitions
 from blotter.llm.parcels import by_destination
 from blotter.llm.spans import merged_spans, outside, whole_characters, with_spans
-from blotter.llm.suffix_arrays import Entries, Layout, anchored_entries, row_hashes, shared_windows, suffix_order
+from blotter.llm.suffix_arrays import (
+    Entries,
+    Layout,
+    anchored_entries,
+    anchored_runs,
+    row_hashes,
+    shared_windows,
+    suffix_order,
+)
 from blotter.scratch import Workspace, materialize
 from blotter.session import overriding
 
@@ -32,7 +40,7 @@ _ROWS = "shard int, entries binary, doc_id long, start long, end long"
 _SCHEMA = pa.schema({"shard": pa.int32(), "entries": pa.binary(), **dict.fromkeys(["doc_id", "start", "end"], "int64")})
 _NEW = -1
 _SHARD_BYTES, _SHARDS_PER_TASK = 4 * MB, 8
-_HOT_ENTRIES, _SAMPLE_STEP = 100_000, 64
+_HOT_ENTRIES = 100_000
 # Spark would otherwise ignore the buckets of a table below a union.
 _KEEP_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
@@ -108,21 +116,20 @@ class SuffixIndex:
 
 
 def hot_seeds(texts: DataFrame, min_bytes: int, hot_entries: int = _HOT_ENTRIES) -> list[int]:
-    """Hashes of the seeds that would bring more than about ``hot_entries`` entries to one shard.
+    """Hashes of the seeds that would bring more than ``hot_entries`` entries to one shard.
 
-    The index spreads such a seed's windows over all shards by their whole content. This only steers
-    where work is done, so every 64th document tells enough. There is at most one such seed for
-    every ``hot_entries`` entries, which is about one for every shard.
+    The index spreads such a seed's windows over all shards by their whole content. There is at most
+    one such seed for every ``hot_entries`` entries, which by default is about one for every shard.
     """
     layout = _layout(min_bytes)
 
     def count(block: Block) -> Iterator[pa.RecordBatch]:
-        for _, seeds in anchored_entries(block, layout, np.empty(0, np.int64)):
-            yield pa.record_batch(list(np.unique(seeds, return_counts=True)), names=["seed", "entries"])
+        for runs in anchored_runs(block, layout):
+            yield pa.record_batch(list(np.unique(runs.seeds, return_counts=True)), names=["seed", "entries"])
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_STEP)) == 0)
-    totals = map_blocks(sample, count, "seed long, entries long").groupBy("seed").agg(F.sum("entries").alias("entries"))
-    return [row.seed for row in totals.where(F.col("entries") * _SAMPLE_STEP > hot_entries).collect()]
+    totals = map_blocks(texts, count, "seed long, entries long").groupBy("seed").agg(F.sum("entries").alias("entries"))
+    with Workspace(texts.sparkSession, "hot-seeds") as workspace:
+        return [row.seed for row in workspace.store(totals.where(F.col("entries") > hot_entries)).collect()]
 
 
 def _layout(min_bytes: int) -> Layout:
@@ -153,8 +160,8 @@ def _parcels(block: Block, layout: Layout, shards: int, hot: np.ndarray) -> Iter
         spans = _joined(entries.take(order[repeated]).spans())
         yield _span_rows(spans[:, 0] % shards, spans)
 
-        entries, is_hot = entries.take(order[~repeated]), np.isin(seeds[order[~repeated]], hot)
-        homes = row_hashes(entries.records[:, : layout.seed])
+        entries, seeds = entries.take(order[~repeated]), seeds[order[~repeated]]
+        homes, is_hot = seeds.astype(np.uint64), np.isin(seeds, hot)
         homes[is_hot] = row_hashes(entries.records[is_hot])
         parts = by_destination(homes % np.uint64(shards))
         parcels = [{"shard": shard, "entries": entries.take(own).packed()} for shard, own in parts]
