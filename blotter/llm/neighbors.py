@@ -1,6 +1,7 @@
 """Approximate nearest neighbors by multiprobe p-stable hashing, reranked by exact distance.
 
-1. Every vector is stored in its bucket of each table.
+1. Every vector is stored in its bucket of each table. A vector with many copies is stored under the
+   ``k + 1`` lowest of their ids, since ties mean that no query can return any other.
 2. A query's own buckets give it ``k`` candidates, whose farthest bounds the true ``k``-th distance.
 3. It probes further buckets until a neighbor at that distance would be found with chance ``recall``.
    Nearer ones are found more often, so the target holds at any size and density.
@@ -50,7 +51,9 @@ def nearest_neighbors(
     """
     spark = vectors.sparkSession
     with Workspace(spark, "neighbors") as workspace:
-        vectors = workspace.store(_usable(vectors))
+        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+        vectors = _usable(vectors).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+        vectors = workspace.store(vectors)
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         if commonest is None:
