@@ -13,7 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 class Corpus:
     """Documents with an integer ``doc_id`` and a ``text``, measured and made regular.
 
-    - A null text is an empty text.
+    - A null text is an empty text. A text of any length is processed whole.
+    - An empty table gives an empty result with the usual columns.
     - A row with a null id is no document and is left out.
     - Rows with the same id are one document. The row with the lowest text stands for it; among
       equal texts, a hash of the other columns decides.
@@ -54,6 +55,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(spark: SparkSession, wanted: int) -> int:
+    """So many buckets, but at least one per shuffle partition and at most what Spark allows."""
+    return min(max(wanted, shuffle_partitions(spark)), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.blocks import MB, Block, map_blocks
-from blotter.llm.corpus import Corpus, shuffle_partitions
+from blotter.llm.corpus import Corpus, bucket_count
 from blotter.llm.parcels import by_destination
 from blotter.llm.spans import merged_spans, outside, whole_characters, with_spans
 from blotter.llm.suffix_arrays import (
@@ -87,7 +87,7 @@ class SuffixIndex:
         self.levels: list[Level] = []
         self._spark, self._workspace, self._shards = spark, workspace, shards
         self._layout, self._hot = _layout(min_bytes), np.array(hot, np.int64)
-        self._buckets = max(shuffle_partitions(spark), shards // _SHARDS_PER_TASK)
+        self._buckets = bucket_count(spark, shards // _SHARDS_PER_TASK)
 
     def search(self, texts: DataFrame) -> DataFrame:
         """``(doc_id, start, end)`` of what repeats the index or an earlier part of these ``(doc_id, text)`` rows."""
