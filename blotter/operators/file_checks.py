@@ -16,14 +16,20 @@ from blotter.scratch import materialize
 from blotter.vocabulary import INCIDENT_HEADERS
 
 
-def _first_line() -> Column:
-    return F.min(F.struct("line_no", "line"))
+def _first_lines(lines: DataFrame, *keys: Column) -> DataFrame:
+    """Per file and further keys, the ``first`` line with its number, and the number of ``lines``."""
+    groups = lines.groupBy(F.col("file_name").alias("file"), *keys).agg(
+        # A collecting aggregate makes Spark group by hash, where it would otherwise sort every line.
+        F.get(F.collect_set("file_name"), 0).alias("file_name"),
+        F.min(F.struct("line_no", "line")).alias("first"),
+        F.count("*").alias("lines"),
+    )
+    return groups.drop("file")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, as ``file_name``, ``header_no`` and ``header``."""
-    first = lines.groupBy("file_name").agg(_first_line().alias("first"))
-    return first.select("file_name", F.col("first.line_no").alias("header_no"), F.col("first.line").alias("header"))
+    return _first_lines(lines).selectExpr("file_name", "first.line_no AS header_no", "first.line AS header")
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -36,9 +42,7 @@ def audit_files(lines: DataFrame, expected: Sequence[str] = tuple(INCIDENT_HEADE
     """Per file: byte order mark, missing and unknown headers, and blank, short and long lines."""
     line = F.col("line")
     width = F.when(is_blank(line), 0).otherwise(F.size(split_fields(line)))
-    widths = lines.groupBy("file_name", width.alias("width")).agg(
-        F.count("*").alias("lines"), _first_line().alias("first")
-    )
+    widths = _first_lines(lines, width.alias("width"))
     # One pass is enough: the header is the earliest line of all widths, and is taken off its own count.
     header = F.min("first").over(Window.partitionBy("file_name"))
     body = widths.select(

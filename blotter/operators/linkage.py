@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.dedup import EVENT_ID
 from blotter.operators.frames import join_summary
-from blotter.scratch import materialize
+from blotter.scratch import Workspace, materialize
 
 COMPARED_COLUMNS = ("offense", "event_year", "month_name", "event_hour", "jurisdiction", "neighborhood", "attempted")
 
@@ -27,16 +27,17 @@ def link_reentries(
     story = F.struct(F.unhex(F.sha2("note", 256)).alias("note"), *compared)
     events = materialize(noted.select(EVENT_ID, story.alias("story")), "noted-events")
 
-    shared_notes = materialize(events.groupBy("story.note").count().where("count > 1").drop("count"), "shared-notes")
-    retold = events.join(shared_notes, F.col("story.note") == F.col("note"), "left_semi")
-    variants = retold.groupBy("story").agg(F.min(EVENT_ID).alias("node"), F.count("*").alias("events"))
-    variants = materialize(variants, "variants")
-
-    grouped = variants.join(connected_components(_links(variants, compared)), "node", "left").select(
-        "story", "events", F.coalesce("root", "node").alias("group_id")
-    )
-    sizes = grouped.groupBy("group_id").agg(F.sum("events").alias("group_size")).where("group_size > 1")
-    linked = materialize(join_summary(grouped, sizes, ["group_id"]), "linked-variants")
+    with Workspace(clean.sparkSession, "variants") as workspace:
+        shared_notes = workspace.store(events.groupBy("story.note").count().where("count > 1").drop("count"))
+        retold = events.join(shared_notes, F.col("story.note") == F.col("note"), "left_semi")
+        variants = retold.groupBy("story").agg(F.min(EVENT_ID).alias("node"), F.count("*").alias("events"))
+        variants = workspace.store(variants)
+
+        grouped = variants.join(connected_components(_links(variants, compared)), "node", "left").select(
+            "story", "events", F.coalesce("root", "node").alias("group_id")
+        )
+        sizes = grouped.groupBy("group_id").agg(F.sum("events").alias("group_size")).where("group_size > 1")
+        linked = materialize(join_summary(grouped, sizes, ["group_id"]), "linked-variants")
     return events.join(linked, "story").select(EVENT_ID, "group_id", "group_size")
 
 

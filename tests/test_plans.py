@@ -6,6 +6,7 @@ import pytest
 
 from blotter.operators.corrections import merge_corrections
 from blotter.operators.dedup import mark_duplicates, with_event_key
+from blotter.operators.file_checks import file_headers
 from blotter.operators.frames import join_summary
 from blotter.plans.incremental import LiveFact
 from blotter.plans.upsert import CorrectedTable
@@ -56,6 +57,11 @@ def test_the_input_is_scanned_once(spark, data_dir, capsys, query):
     assert final_plan(query(spark, data_dir), capsys).count("FileScan") == 1
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, data_dir, capsys):
+    file_headers(tables.table(spark, data_dir, "landing_lines")).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_a_merge_shuffles_only_the_feed(spark, tmp_path, capsys):
     CorrectedTable(spark, str(tmp_path)).start(frame(spark, odd_incidents(50), RAW))
     stored = SnapshotTable(spark, str(tmp_path), bucket_key="event_key").read()
