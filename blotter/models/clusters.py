@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.facts import INCIDENTS, sums, totals
+from blotter.operators.frames import literal_table
 from blotter.scratch import Workspace
 
 _MAX_ITERATIONS = 300
@@ -53,7 +54,7 @@ def cluster_neighborhoods(fact: DataFrame, k: int = 5, min_share: float = 0.002,
         labels, squares = min(fits, key=lambda fit: (-len(set(fit[0])), sum(fit[1])))
         numbers = {label: no for no, label in enumerate(dict.fromkeys(labels), start=1)}
         rows = [(*size, numbers[label], square) for size, label, square in zip(sizes.items(), labels, squares)]
-    return fact.sparkSession.createDataFrame(rows, _RESULT)
+    return literal_table(fact.sparkSession, rows, _RESULT)
 
 
 def _k_means(distances: np.ndarray, k: int, random: np.random.Generator) -> tuple[list[int], list[float]]:

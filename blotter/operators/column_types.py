@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.ratios import total
 from blotter.functions.text import quoted
+from blotter.operators.frames import literal_table
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -44,7 +45,7 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 def describe_columns(typed: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Per column, under its label as ``header_name``: its type, its counts, and its least and greatest value."""
     columns = [(no, labels[name], kind) for no, (name, kind) in enumerate(typed.dtypes)]
-    columns = typed.sparkSession.createDataFrame(columns, "place int, header_name string, stored_type string")
+    columns = literal_table(typed.sparkSession, columns, "place int, header_name string, stored_type string")
     # Adding zero turns the two zeros of a double into one.
     unified = [F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name)) for name, kind in typed.dtypes]
     values = _cells(typed.select(*unified).toDF(*typed.columns)).groupBy("place", "value").count()

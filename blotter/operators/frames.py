@@ -1,9 +1,11 @@
 """General building blocks: combining, ranking and filling tables."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from blotter.functions.text import quoted
 
@@ -33,6 +35,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a table that needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
 def union_parts(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, aligned by column name. A column that a part lacks is null there."""
     if len(parts) == 1:
