@@ -1,9 +1,10 @@
 """Tokenizing through a table of distinct chunks, for tokenizers whose tokens never cross a chunk.
 
 1. Each block of documents is reduced to its distinct chunks and a layout that gives the chunk at
-   every position. However frequent a word is, a block asks for it once.
+   every position. However frequent a word is, a block asks for it once. Both are stored.
 2. The chunks are shuffled by hash, and each distinct chunk of the corpus is segmented once.
-3. The ids return to their blocks, where the layout puts them at their positions.
+3. The ids return to their blocks, where the layout puts them at their positions. The layouts are
+   most of the bytes; they are bucketed by block and never shuffled.
 
 Token ids travel as one binary value per document, of little-endian unsigned 32-bit integers.
 """
@@ -17,18 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blotter.llm.blocks import MB, Block, binary_array, flat_bytes, map_blocks, offsets_of, span_hashes
-from blotter.llm.corpus import Corpus
+from blotter.llm.corpus import Corpus, bucket_count
 from blotter.llm.parcels import by_destination, pack, unpack, unpack_all
+from blotter.scratch import Workspace
 
 ID_TYPE = np.dtype("<u4")
 
 Splitter = Callable[[Block], tuple[pa.Array, np.ndarray]]
 Segmenter = Callable[[list[str]], Iterable[Sequence[int]]]
 
-# A chunk parcel belongs to a shard from 0 up. A layout has a negative shard and is only passed on.
-_PARCELS = "shard int, block long, parcel binary"
-_PARCEL_SCHEMA = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("parcel", pa.binary())])
-_BLOCK_BYTES, _SHARD_BYTES, _CHUNKS_PER_CALL = 8 * MB, 16 * MB, 4096
+# A row holds a block's layout, or those of its chunks that belong to one shard.
+_REQUESTS = "block long, layout binary, shard int, parcel binary"
+_SCHEMA = pa.schema({"block": pa.int64(), "layout": pa.binary(), "shard": pa.int32(), "parcel": pa.binary()})
+_BLOCK_BYTES, _SHARD_BYTES, _CHUNKS_PER_CALL = 10 * MB, 16 * MB, 4096
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,6 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def encode_by_chunks(
     corpus: Corpus,
+    workspace: Workspace,
     split: Splitter,
     load_segmenter: Callable[[], Segmenter],
     before: Sequence[int] = (),
@@ -45,32 +48,39 @@ def encode_by_chunks(
 ) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: the ids of each document's chunks, between ``before`` and ``after``.
 
-    ``split`` gives a block's chunks in order, and how many belong to each of its documents.
+    ``split`` gives a block's chunks in order, and how many belong to each of its documents. The result
+    reads a table in ``workspace``.
     """
     shards = corpus.shards(_SHARD_BYTES)
-    requests = map_blocks(corpus.texts, lambda block: _requests(block, split, shards), _PARCELS, _BLOCK_BYTES)
-    answers = requests.groupBy("shard").applyInArrow(lambda parcels: _answers(parcels, load_segmenter), _PARCELS)
-    return answers.groupBy("block").applyInArrow(
-        lambda parcels: _documents(parcels, before, after), "doc_id long, n_tokens long, ids binary"
+    requests = map_blocks(corpus.texts, lambda block: _requests(block, split, shards), _REQUESTS, _BLOCK_BYTES)
+    requests = workspace.store_bucketed(requests, "block", bucket_count(corpus.spark, shards))
+    parcels = requests.select("block", "shard", "parcel").dropna().groupBy("shard")
+    answers = parcels.applyInArrow(lambda own: _answers(own, load_segmenter), "block long, shard int, parcel binary")
+    by_block = requests.select("block", "layout").dropna().groupBy("block").cogroup(answers.groupBy("block"))
+    return by_block.applyInArrow(
+        lambda layout, own: _documents(layout, own, before, after), "doc_id long, n_tokens long, ids binary"
     )
 
 
 def _requests(block: Block, split: Splitter, shards: int) -> Iterator[pa.RecordBatch]:
     chunks, counts = split(block)
     encoded = chunks.dictionary_encode()
-    data, offsets = flat_bytes(encoded.dictionary)
+    # Frequent chunks get the small numbers, which makes the layout compress better.
+    by_frequency = np.argsort(-np.bincount(encoded.indices.to_numpy()), kind="stable")
+    entries = np.argsort(by_frequency).astype(np.int32)[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.take(by_frequency)
+    data, offsets = flat_bytes(distinct)
     homes = span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(shards)
+
     name = int(block.doc_ids[0])
-    rows = {-1 - name % (1 << 30): pack(block.doc_ids, counts, encoded.indices.to_numpy(), homes)}
+    rows = [{"block": name, "layout": pack(block.doc_ids, counts, entries, homes)}]
     for shard, members in by_destination(homes):
-        data, offsets = flat_bytes(encoded.dictionary.take(members))
-        rows[shard] = pack(np.diff(offsets), data[: offsets[-1]])
-    yield pa.record_batch([list(rows), [name] * len(rows), list(rows.values())], schema=_PARCEL_SCHEMA)
+        data, offsets = flat_bytes(distinct.take(members))
+        rows.append({"block": name, "shard": shard, "parcel": pack(np.diff(offsets), data[: offsets[-1]])})
+    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
 
 def _answers(parcels: pa.Table, load_segmenter: Callable[[], Segmenter]) -> pa.Table:
-    if parcels["shard"][0].as_py() < 0:
-        return parcels
     requests = [binary_array(data, offsets_of(sizes)) for sizes, data in map(unpack, parcels["parcel"].to_pylist())]
     encoded = pa.concat_arrays(requests).dictionary_encode()
     table, entries = _segmented(encoded.dictionary, load_segmenter()), encoded.indices.to_numpy()
@@ -86,12 +96,9 @@ def _segmented(chunks: pa.Array, segment: Segmenter) -> pa.Array:
     return pa.array(ids, pa.list_(pa.uint32()), size=len(chunks))
 
 
-def _documents(parcels: pa.Table, before: Sequence[int], after: Sequence[int]) -> pa.Table:
-    layout, *answers = parcels.sort_by("shard")["parcel"].to_pylist()
-    doc_ids, counts, entries, homes = unpack(layout)
-    lengths, ids = unpack_all(answers, np.int64, ID_TYPE)
-    if len(lengths) != len(homes):
-        raise RuntimeError("The documents changed while they were being encoded.")
+def _documents(layout: pa.Table, answers: pa.Table, before: Sequence[int], after: Sequence[int]) -> pa.Table:
+    doc_ids, counts, entries, homes = unpack(layout["layout"][0].as_py())
+    lengths, ids = unpack_all(answers.sort_by("shard")["parcel"].to_pylist(), np.int64, ID_TYPE)
 
     # The answers are in shard order. Two more entries at the end hold what frames every document.
     framed = np.concatenate([ids, before, after], dtype=ID_TYPE, casting="unsafe")

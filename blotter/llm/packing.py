@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from blotter.llm.blocks import Block, binary_array, offsets_of
 from blotter.llm.chunks import ID_TYPE, Segmenter, encode_by_chunks
 from blotter.llm.corpus import Corpus
-from blotter.scratch import materialize
+from blotter.scratch import Workspace, materialize
 
 _TOKENS_PER_LANE, _FEWEST_LANES = 1 << 22, 256
 _SPACING_PROBE = " A  word's\tend.\n\nNext 12 "
@@ -29,17 +29,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
     A null or empty text is one sequence of the end id alone. Null ids, repeated rows and other
     columns are treated as ``Corpus`` says.
     """
-    return decompose(materialize(tokenize(docs, tokenizer_path, end_id), "tokens"), max_length)
+    return decompose(tokenize(docs, tokenizer_path, end_id), max_length)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` by a ``tokenizers`` file that drops white space; another raises ``ValueError``."""
+    """A stored table of ``(doc_id, n_tokens, ids)``, by a ``tokenizers`` file that drops white space.
+
+    Such a tokenizer encodes each word on its own. Any other raises a ``ValueError``.
+    """
     definition = Path(tokenizer_path).read_text("utf-8")
     whole, *parts = _segmenter(definition)([_SPACING_PROBE, *_SPACING_PROBE.split()])
     if whole != [token for part in parts for token in part]:
         raise ValueError("The tokenizer's ids depend on the white space between words.")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    return encode_by_chunks(Corpus(docs), _words, lambda: _segmenter(shared.value), after=[end_id])
+    with Workspace(docs.sparkSession, "words") as workspace:
+        encoded = encode_by_chunks(Corpus(docs), workspace, _words, lambda: _segmenter(shared.value), after=[end_id])
+        return materialize(encoded, "tokens")
 
 
 def decompose(tokens: DataFrame, max_length: int = 4096) -> DataFrame:

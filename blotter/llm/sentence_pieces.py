@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes, offsets_of
 from blotter.llm.chunks import ID_TYPE, Segmenter, encode_by_chunks
 from blotter.llm.corpus import Corpus
+from blotter.scratch import Workspace
 
 _MARKER = "▁"
 
@@ -32,6 +33,7 @@ def encode(docs: DataFrame, model_path: str, add_bos: bool = True, add_eos: bool
     model = docs.sparkSession.sparkContext.broadcast(proto)
     return encode_by_chunks(
         Corpus(docs),
+        Workspace(docs.sparkSession, "marked-words"),
         lambda block: _marked_words(block, SentencePieceProcessor(model_proto=model.value)),
         lambda: _segmenter(SentencePieceProcessor(model_proto=model.value)),
         before=[processor.bos_id()] * add_bos,
