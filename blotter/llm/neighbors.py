@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.corpus import shuffle_partitions
 from blotter.llm.stable_hashing import HashTables
 from blotter.llm.tiles import tiles
 from blotter.operators.frames import first_per_key, require_columns
@@ -31,7 +32,7 @@ _TILE_SIZE, _FOUND_AT_ONCE = 256, 1 << 18
 class SearchSettings:
     """``sample_size`` bounds the vectors from which the slot width is fitted; all vectors are indexed."""
 
-    recall: float = 0.95
+    recall: float = 0.97
     tables: int = 8
     bucket_size: int = 32
     max_probes: int = 20_000
@@ -112,7 +113,9 @@ def _probes(queries: DataFrame, hashes: HashTables, settings: SearchSettings) ->
                 buckets = [None] if probes is None else sorted(set(probes) - set(hashes.buckets(places).tolist()))
                 yield pa.record_batch([[vec_id] * len(buckets), buckets], schema=_PROBE_SCHEMA)
 
-    return queries.mapInArrow(list_buckets, "vec_id long, bucket long")
+    # A query is a small row and much work, so the size of their table says little about the tasks needed.
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+    return spread.mapInArrow(list_buckets, "vec_id long, bucket long")
 
 
 def _against_all(queries: DataFrame, vectors: DataFrame, count: int, k: int) -> DataFrame:
