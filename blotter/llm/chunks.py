@@ -11,18 +11,20 @@ Token ids travel as one binary value per document, of little-endian unsigned 32-
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.blocks import MB, Block, binary_array, flat_bytes, map_blocks, offsets_of, span_hashes
+from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes, map_blocks, offsets_of, span_hashes
 from blotter.llm.corpus import Corpus, bucket_count
 from blotter.llm.parcels import by_destination, pack, unpack, unpack_all
 from blotter.scratch import Workspace
 
 ID_TYPE = np.dtype("<u4")
+ENCODED = "doc_id long, n_tokens long, ids binary"
+DECODED = f"{ENCODED}, text string"
 
 Splitter = Callable[[Block], tuple[pa.Array, np.ndarray]]
 Segmenter = Callable[[list[str]], Iterable[Sequence[int]]]
@@ -30,7 +32,8 @@ Segmenter = Callable[[list[str]], Iterable[Sequence[int]]]
 # A row holds a block's layout, or those of its chunks that belong to one shard.
 _REQUESTS = "block long, layout binary, shard int, parcel binary"
 _SCHEMA = pa.schema({"block": pa.int64(), "layout": pa.binary(), "shard": pa.int32(), "parcel": pa.binary()})
-_BLOCK_BYTES, _SHARD_BYTES, _CHUNKS_PER_CALL = 10 * MB, 16 * MB, 4096
+_BLOCK_BYTES, _SHARD_BYTES = 10 * MB, 16 * MB
+_CHUNKS_PER_CALL, _CHUNKS_AT_ONCE = 1 << 12, 1 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,11 +48,12 @@ def encode_by_chunks(
     load_segmenter: Callable[[], Segmenter],
     before: Sequence[int] = (),
     after: Sequence[int] = (),
+    decode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: the ids of each document's chunks, between ``before`` and ``after``.
 
-    ``split`` gives a block's chunks in order, and how many belong to each of its documents. The result
-    reads a table in ``workspace``.
+    ``split`` gives a block's chunks in order, and how many belong to each of its documents. With
+    ``decode``, the same task adds the ``text`` of the ids. The result reads a table in ``workspace``.
     """
     shards = corpus.shards(_SHARD_BYTES)
     requests = map_blocks(corpus.texts, lambda block: _requests(block, split, shards), _REQUESTS, _BLOCK_BYTES)
@@ -57,12 +61,18 @@ def encode_by_chunks(
     parcels = requests.select("block", "shard", "parcel").dropna().groupBy("shard")
     answers = parcels.applyInArrow(lambda own: _answers(own, load_segmenter), "block long, shard int, parcel binary")
     by_block = requests.select("block", "layout").dropna().groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(
-        lambda layout, own: _documents(layout, own, before, after), "doc_id long, n_tokens long, ids binary"
-    )
+
+    def assemble(layout: pa.Table, own: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        parts = _documents(layout, own, before, after)
+        return pa.Table.from_batches(p.append_column("text", decode(p["ids"])) if decode else p for p in parts)
+
+    return by_block.applyInArrow(assemble, DECODED if decode else ENCODED)
 
 
 def _requests(block: Block, split: Splitter, shards: int) -> Iterator[pa.RecordBatch]:
+    # A worker lives on from stage to stage, and Arrow would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
     chunks, counts = split(block)
     encoded = chunks.dictionary_encode()
     # Frequent chunks get the small numbers, which makes the layout compress better.
@@ -91,22 +101,26 @@ def _answers(parcels: pa.Table, load_segmenter: Callable[[], Segmenter]) -> pa.T
 
 
 def _segmented(chunks: pa.Array, segment: Segmenter) -> pa.Array:
-    texts = (chunk.decode(errors="replace") for chunk in chunks.to_pylist())
-    ids = chain.from_iterable(segment(list(part)) for part in batched(texts, _CHUNKS_PER_CALL))
+    parts = (chunks[at : at + _CHUNKS_PER_CALL].to_pylist() for at in range(0, len(chunks), _CHUNKS_PER_CALL))
+    ids = chain.from_iterable(segment([chunk.decode(errors="replace") for chunk in part]) for part in parts)
     return pa.array(ids, pa.list_(pa.uint32()), size=len(chunks))
 
 
-def _documents(layout: pa.Table, answers: pa.Table, before: Sequence[int], after: Sequence[int]) -> pa.Table:
+def _documents(
+    layout: pa.Table, answers: pa.Table, before: Sequence[int], after: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
     doc_ids, counts, entries, homes = unpack(layout["layout"][0].as_py())
     lengths, ids = unpack_all(answers.sort_by("shard")["parcel"].to_pylist(), np.int64, ID_TYPE)
 
     # The answers are in shard order. Two more entries at the end hold what frames every document.
     framed = np.concatenate([ids, before, after], dtype=ID_TYPE, casting="unsafe")
     table = pa.LargeListArray.from_arrays(offsets_of(np.append(lengths, [len(before), len(after)])), framed)
-    places = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)[entries]
-    bounds = offsets_of(counts)
-    frames = np.tile([len(homes), len(homes) + 1], len(counts))
-    sequence = table.take(np.insert(places, np.repeat(bounds, 2)[1:-1], frames))
-    offsets = sequence.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
-    values = binary_array(sequence.values.to_numpy().view(np.uint8), offsets * ID_TYPE.itemsize)
-    return pa.table({"doc_id": doc_ids.astype(np.int64), "n_tokens": np.diff(offsets), "ids": values})
+    places, starts = np.argsort(np.argsort(homes, kind="stable")), offsets_of(counts)
+    for first, last in even_parts(counts, _CHUNKS_AT_ONCE):
+        own, bounds = places[entries[starts[first] : starts[last]]], offsets_of(counts[first:last])
+        frames = np.tile([len(homes), len(homes) + 1], last - first)
+        sequence = table.take(np.insert(own, np.repeat(bounds, 2)[1:-1], frames))
+        offsets = sequence.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
+        values = binary_array(sequence.values.to_numpy().view(np.uint8), offsets * ID_TYPE.itemsize)
+        columns = [doc_ids[first:last].astype(np.int64), np.diff(offsets), values]
+        yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])

@@ -29,8 +29,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with begin and end ids, and decoded again."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = sentence_pieces.decode(sentence_pieces.encode(documents(spark, data_dir), model), model)
+    decoded = sentence_pieces.encode(documents(spark, data_dir), tokenizer_file(PIECE_MODEL), round_trip=True)
     digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests)
 

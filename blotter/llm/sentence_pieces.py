@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes, offsets_of
-from blotter.llm.chunks import ID_TYPE, Segmenter, encode_by_chunks
+from blotter.llm.blocks import Block, binary_array, offsets_of
+from blotter.llm.chunks import DECODED, ID_TYPE, Segmenter, encode_by_chunks
 from blotter.llm.corpus import Corpus
 from blotter.scratch import Workspace
 
 _MARKER = "▁"
 
 
-def encode(docs: DataFrame, model_path: str, add_bos: bool = True, add_eos: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, add_bos: bool = True, add_eos: bool = True, round_trip: bool = False
+) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for every document, the ids as little-endian unsigned 32-bit integers.
 
     A null or empty text gives just the begin and end ids. Null ids, repeated rows and other columns
     are treated as ``Corpus`` says. A model that lets pieces cross words raises a ``ValueError``.
+    With ``round_trip`` the result is that of ``decode`` on these rows, with one Python worker less per task.
     """
     proto = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=proto)
@@ -38,6 +41,7 @@ def encode(docs: DataFrame, model_path: str, add_bos: bool = True, add_eos: bool
         lambda: _segmenter(SentencePieceProcessor(model_proto=model.value)),
         before=[processor.bos_id()] * add_bos,
         after=[processor.eos_id()] * add_eos,
+        decode=(lambda ids: _texts(ids, SentencePieceProcessor(model_proto=model.value))) if round_trip else None,
     )
 
 
@@ -47,16 +51,17 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def add_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        for batch in batches:
-            for first, last in even_parts(np.diff(flat_bytes(batch["ids"])[1]), 2 * MB):
-                part = batch[first:last]
-                texts = [processor.decode(np.frombuffer(ids, ID_TYPE).tolist()) for ids in part["ids"].to_pylist()]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+        return (batch.append_column("text", _texts(batch["ids"], processor)) for batch in batches)
 
     ids = F.coalesce("ids", F.lit(b""))
     n_tokens = (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
     rows = encoded.select(F.col("doc_id").cast("long"), n_tokens.alias("n_tokens"), ids.alias("ids"))
-    return rows.mapInArrow(add_texts, "doc_id long, n_tokens long, ids binary, text string")
+    return rows.mapInArrow(add_texts, DECODED)
+
+
+def _texts(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    texts = (processor.decode(np.frombuffer(own.as_py(), ID_TYPE).tolist()) for own in ids)
+    return pa.array(texts, pa.string(), size=len(ids))
 
 
 def _require_separate_words(processor: SentencePieceProcessor) -> None:
