@@ -6,6 +6,9 @@
 3. It probes further buckets until a neighbor at that distance would be found with chance ``recall``.
    Nearer ones are found more often, so the target holds at any size and density.
 4. A query for which the allowed probes are not enough is compared with all vectors, block by block.
+
+Spark joins on cells of neighboring buckets. A query's vector travels once to each cell, with the list
+of the buckets to visit there.
 """
 
 import math
@@ -18,23 +21,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import shuffle_partitions
-from blotter.llm.stable_hashing import HashTables
+from blotter.llm.parcels import by_destination
+from blotter.llm.stable_hashing import CELL_RANGE, HashTables
 from blotter.llm.tiles import tiles
 from blotter.operators.frames import first_per_key, require_columns
 from blotter.scratch import Workspace, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
-_PROBE_SCHEMA = pa.schema({"vec_id": pa.int64(), "bucket": pa.int64()})
-_TILE_SIZE, _FOUND_AT_ONCE = 256, 1 << 18
+_PROBE_SCHEMA = pa.schema({"vec_id": pa.int64(), "cell": pa.int64(), "buckets": pa.list_(pa.int64())})
+_ASKERS_PER_TILE, _FOUND_AT_ONCE = 256, 1 << 18
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``sample_size`` bounds the vectors from which the slot width is fitted; all vectors are indexed."""
+    """``sample_size`` bounds the vectors from which the slot width is fitted; all vectors are indexed.
+
+    ``cell_size`` is about how many vectors one row of the index holds. It changes the cost, never the result.
+    """
 
     recall: float = 0.97
     tables: int = 8
     bucket_size: int = 32
+    cell_size: int = 2048
     max_probes: int = 20_000
     sample_size: int = 2000
     seed: int = 7
@@ -64,19 +72,20 @@ def nearest_neighbors(
         queries = workspace.store(_usable(queries).where(F.size("vector") == length))
         sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(-(-count // settings.sample_size))) == 0)
         sample = [row.vector for row in sample.limit(settings.sample_size).collect() or vectors.head(1)]
-        hashes = HashTables.fit(np.array(sample), count, settings.tables, settings.bucket_size, settings.seed)
-        index = workspace.store(tiles(_in_buckets(vectors, hashes), ["bucket"], "vec_id", _TILE_SIZE))
+        sizes = settings.bucket_size, settings.cell_size
+        hashes = HashTables.fit(np.array(sample), count, settings.tables, *sizes, settings.seed)
+        index = workspace.store(tiles(_in_buckets(vectors, hashes), ["cell"], "vec_id", settings.cell_size))
 
-        at_home = _in_buckets(queries, hashes).withColumn("bound", F.lit(math.inf))
+        at_home = _in_buckets(queries, hashes).withColumns({"bound": F.lit(math.inf), "buckets": F.array("bucket")})
         first = workspace.store(_ranked(_candidates(at_home, index, k), k))
         bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
         queries = workspace.store(queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound"))
         probes = workspace.store(_probes(queries, hashes, settings))
 
         found = first.drop("rank").union(_candidates(probes.dropna().join(queries, "vec_id"), index, k))
-        unserved = queries.join(probes.where("bucket IS NULL"), "vec_id", "left_semi")
+        unserved = queries.join(probes.where("cell IS NULL"), "vec_id", "left_semi")
         if not unserved.isEmpty():
-            found = found.union(_against_all(unserved, vectors, count, k))
+            found = found.union(_against_all(unserved, vectors, count, k, settings.cell_size))
         return materialize(_ranked(found, k), "neighbors")
 
 
@@ -99,41 +108,48 @@ def _in_buckets(vectors: DataFrame, hashes: HashTables) -> DataFrame:
             for buckets in hashes.buckets(hashes.places(_matrix(batch["vector"]))).T:
                 yield batch.append_column("bucket", pa.array(buckets))
 
-    return vectors.mapInArrow(add_buckets, "vec_id long, vector array<double>, bucket long")
+    placed = vectors.mapInArrow(add_buckets, "vec_id long, vector array<double>, bucket long")
+    return placed.withColumn("cell", F.col("bucket") % CELL_RANGE)
 
 
 def _probes(queries: DataFrame, hashes: HashTables, settings: SearchSettings) -> DataFrame:
-    """``(vec_id, bucket)`` of the buckets still to visit; a null bucket where probing cannot reach the target."""
+    """``(vec_id, cell, buckets)`` still to visit; a null cell where probing cannot reach the target."""
 
     def list_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             all_places = hashes.places(_matrix(batch["vector"]))
             for vec_id, bound, places in zip(batch["vec_id"].to_pylist(), batch["bound"].to_pylist(), all_places):
                 probes = hashes.probes(places, bound, settings.recall, settings.max_probes)
-                buckets = [None] if probes is None else sorted(set(probes) - set(hashes.buckets(places).tolist()))
-                yield pa.record_batch([[vec_id] * len(buckets), buckets], schema=_PROBE_SCHEMA)
+                cells = {None: None} if probes is None else _by_cell(np.setdiff1d(probes, hashes.buckets(places)))
+                yield pa.record_batch([[vec_id] * len(cells), list(cells), list(cells.values())], schema=_PROBE_SCHEMA)
 
     # A query is a small row and much work, so the size of their table says little about the tasks needed.
     spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
-    return spread.mapInArrow(list_buckets, "vec_id long, bucket long")
+    return spread.mapInArrow(list_buckets, "vec_id long, cell long, buckets array<long>")
+
+
+def _by_cell(buckets: np.ndarray) -> dict[int, np.ndarray]:
+    return {cell: buckets[own] for cell, own in by_destination(buckets % CELL_RANGE)}
 
 
-def _against_all(queries: DataFrame, vectors: DataFrame, count: int, k: int) -> DataFrame:
-    blocks = -(-count // _TILE_SIZE)
+def _against_all(queries: DataFrame, vectors: DataFrame, count: int, k: int, block_size: int) -> DataFrame:
+    """Each block is a cell with a single bucket, which every query visits."""
+    blocks = -(-count // block_size)
     block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))
-    index = tiles(vectors.withColumn("bucket", block), ["bucket"], "vec_id", _TILE_SIZE)
-    return _candidates(queries.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), index, k)
+    index = tiles(vectors.withColumns({"cell": block, "bucket": F.lit(0)}), ["cell"], "vec_id", block_size)
+    everywhere = queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return _candidates(everywhere.withColumn("buckets", F.array(F.lit(0))), index, k)
 
 
 def _candidates(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """For rows of ``(vec_id, vector, bound, bucket)``, each task's nearest ``k`` within the bound in those buckets."""
-    askers = tiles(probes, ["bucket"], "vec_id", _TILE_SIZE, "askers")
-    met = askers.join(index, "bucket").select("askers", "members")
+    """For rows of ``(vec_id, vector, bound, cell, buckets)``, each task's nearest ``k`` there within the bound."""
+    askers = tiles(probes, ["cell"], "vec_id", _ASKERS_PER_TILE, "askers")
+    met = askers.join(index, "cell").select("askers", "members")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found, waiting = [], 0
-            for asking, members in zip(_tiles_in(batch["askers"]), _tiles_in(batch["members"])):
+            for asking, members in _visits(batch):
                 found.append(_within_bounds(asking, members, k))
                 waiting += len(found[-1][0])
                 if waiting > _FOUND_AT_ONCE:
@@ -145,11 +161,24 @@ def _candidates(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
     return met.mapInArrow(compare, _FOUND)
 
 
-def _tiles_in(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
-    rows = pa.RecordBatch.from_struct_array(column.flatten())
-    fields = {name: _matrix(rows[name]) if name == "vector" else rows[name].to_numpy() for name in rows.schema.names}
-    ends = np.cumsum(column.value_lengths().to_numpy()).tolist()
-    return ({name: values[start:end] for name, values in fields.items()} for start, end in zip([0, *ends], ends))
+def _visits(met: pa.RecordBatch) -> Iterator[tuple[dict, dict]]:
+    """For each probed bucket in these pairs of tiles, the queries that visit it and the vectors that it holds."""
+    for askers, members in zip(met["askers"], met["members"]):
+        probes, stored = askers.values.field("buckets"), members.values.field("bucket")
+        owners = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
+        asking, held = _arrays(askers.values, "vec_id", "bound"), _arrays(members.values, "vec_id")
+        contents = dict(by_destination(stored.to_numpy()))
+        for bucket, own in by_destination(probes.flatten().to_numpy()):
+            if bucket in contents:
+                yield _rows(asking, owners[own]), _rows(held, contents[bucket])
+
+
+def _arrays(tile: pa.StructArray, *names: str) -> dict[str, np.ndarray]:
+    return {"vector": _matrix(tile.field("vector")), **{name: tile.field(name).to_numpy() for name in names}}
+
+
+def _rows(arrays: dict[str, np.ndarray], indexes: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[indexes] for name, values in arrays.items()}
 
 
 def _within_bounds(asking: dict, members: dict, k: int) -> tuple[np.ndarray, ...]:

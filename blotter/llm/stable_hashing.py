@@ -4,6 +4,9 @@ A hash is ``floor(a . v / width + b)`` with Gaussian ``a`` (Datar et al., 2004),
 is given by several of them. A neighbor at distance ``r`` projects to a normal variable around the
 query with deviation ``r / width``, so the chance that it lies in any given bucket can be computed.
 Buckets are probed by falling chance (Lv et al., "Multi-Probe LSH", 2007).
+
+Buckets that agree in their leading hashes form a cell, whose key is theirs modulo ``CELL_RANGE``.
+A query's probes differ in few hashes, so they fall into far fewer cells than buckets.
 """
 
 import heapq
@@ -13,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+CELL_RANGE = 1 << 32
+
 _SLOT_DEVIATIONS, _BITS_PER_HASH = 3.0, 0.9
 _STEPS = np.arange(-3, 4)
 _KEY_RANGE = 1 << 63
@@ -28,17 +33,22 @@ class HashTables:
     width: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_vectors: int, tables: int, bucket_size: int, seed: int) -> "HashTables":
-        """Slots as wide as three deviations of the sample, and enough hashes for buckets of about that size."""
-        random = np.random.default_rng(seed)
-        hashes = max(1, round(math.log2(max(1, n_vectors / bucket_size)) / _BITS_PER_HASH))
+    def fit(
+        cls, sample: np.ndarray, n_vectors: int, tables: int, bucket_size: int, cell_size: int, seed: int
+    ) -> "HashTables":
+        """Slots as wide as three deviations of the sample, and hashes for buckets and cells of about those sizes."""
+
+        def hashes_for(size: int) -> int:
+            return round(math.log2(max(1, n_vectors / size)) / _BITS_PER_HASH)
+
+        random, hashes = np.random.default_rng(seed), max(1, hashes_for(bucket_size))
+        directions = random.standard_normal((tables, hashes, sample.shape[1]))
+        shifts = random.random((tables, hashes))
+        weights = random.integers(_KEY_RANGE, size=(tables, hashes), dtype=np.uint64)
+        trailing = weights[:, hashes_for(cell_size) :]
+        trailing -= trailing % CELL_RANGE
         spread = math.sqrt(sample.var(axis=0).sum()) or 1.0
-        return cls(
-            directions=random.standard_normal((tables, hashes, sample.shape[1])),
-            shifts=random.random((tables, hashes)),
-            weights=random.integers(_KEY_RANGE, size=(tables, hashes), dtype=np.uint64),
-            width=_SLOT_DEVIATIONS * spread,
-        )
+        return cls(directions, shifts, weights, _SLOT_DEVIATIONS * spread)
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, table and hash, its place on the line in slots."""

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from blotter.llm import queries, simhash
 from blotter.llm.neighbors import SearchSettings, nearest_neighbors
-from blotter.llm.stable_hashing import HashTables
+from blotter.llm.stable_hashing import CELL_RANGE, HashTables
 from blotter.llm.tiles import tiles
 from blotter.scratch import Workspace
 from tests.llm.samples import by_id, frame, mixed_texts, split_words, stored_texts
@@ -96,11 +96,31 @@ def test_queries_that_probing_cannot_serve_are_answered_exactly(spark):
     chance = np.random.default_rng(1)
     vectors = dict(enumerate([*chance.normal(size=(600, 16)).tolist(), *[[1.0] * 16] * 400]))
     table = spark.createDataFrame(list(vectors.items()), VECTORS)
-    rows = nearest_neighbors(table, table.where("vec_id % 50 = 0"), 5, SearchSettings(max_probes=1)).collect()
+    settings = SearchSettings(max_probes=1, cell_size=256)
+    rows = nearest_neighbors(table, table.where("vec_id % 50 = 0"), 5, settings).collect()
     wanted = [(at, rank, v) for at in range(0, 1000, 50) for rank, v in enumerate(exact_neighbors(vectors, at, 5), 1)]
     assert sorted(row[:3] for row in rows) == wanted
 
 
+def test_the_size_of_cells_does_not_change_what_is_found(spark):
+    table = spark.createDataFrame(list(enumerate(np.random.default_rng(3).normal(size=(3000, 16)).tolist())), VECTORS)
+    small, large = (
+        sorted(nearest_neighbors(table, table.where("vec_id < 300"), 5, SearchSettings(0.6, cell_size=size)).collect())
+        for size in (16, 4096)
+    )
+    assert small == large and len(small) == 1500
+
+
+def test_a_cell_is_given_by_the_leading_hashes_and_a_bucket_by_all():
+    vectors = np.random.default_rng(4).normal(size=(2000, 32))
+    hashes = HashTables.fit(vectors, 2**14, tables=1, bucket_size=2**5, cell_size=2**11, seed=1)
+    places = hashes.places(vectors)
+    slots, buckets = np.floor(places[:, 0]).tolist(), hashes.buckets(places)[:, 0]
+    for keys, n_hashes in ((buckets % CELL_RANGE, 3), (buckets, 10)):
+        given = [tuple(own[:n_hashes]) for own in slots]
+        assert len(set(keys)) == len(set(given)) == len(set(zip(keys, given)))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (5, [9.0, 9.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (9, [1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
@@ -114,7 +134,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
 
 def test_buckets_are_probed_by_the_chance_that_a_neighbor_lies_there():
     chance = np.random.default_rng(2)
-    hashes = HashTables.fit(chance.normal(size=(100, 4)), 200, tables=1, bucket_size=32, seed=1)
+    hashes = HashTables.fit(chance.normal(size=(100, 4)), 200, tables=1, bucket_size=32, cell_size=64, seed=1)
     places = hashes.places(chance.normal(size=(1, 4)))[0]
     probes = list(islice(hashes._by_chance(0, places[0], int(hashes.buckets(places)[0]), 0.4), 30))
     landed = hashes.buckets(places + 0.4 * chance.normal(size=(50_000, *places.shape)))
