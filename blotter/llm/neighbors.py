@@ -74,18 +74,19 @@ def nearest_neighbors(
         sample = [row.vector for row in sample.limit(settings.sample_size).collect() or vectors.head(1)]
         sizes = settings.bucket_size, settings.cell_size
         hashes = HashTables.fit(np.array(sample), count, settings.tables, *sizes, settings.seed)
-        index = workspace.store(tiles(_in_buckets(vectors, hashes), ["cell"], "vec_id", settings.cell_size))
+        index = workspace.store(tiles(_in_buckets(vectors, hashes), ["cell"], "vec_id", settings.cell_size, workspace))
 
         at_home = _in_buckets(queries, hashes).withColumns({"bound": F.lit(math.inf), "buckets": F.array("bucket")})
-        first = workspace.store(_ranked(_candidates(at_home, index, k), k))
+        first = workspace.store(_ranked(_candidates(at_home, index, k, workspace), k))
         bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
         queries = workspace.store(queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound"))
         probes = workspace.store(_probes(queries, hashes, settings))
 
-        found = first.drop("rank").union(_candidates(probes.dropna().join(queries, "vec_id"), index, k))
+        further = _candidates(probes.dropna().join(queries, "vec_id"), index, k, workspace)
+        found = first.drop("rank").union(further)
         unserved = queries.join(probes.where("cell IS NULL"), "vec_id", "left_semi")
         if not unserved.isEmpty():
-            found = found.union(_against_all(unserved, vectors, count, k, settings.cell_size))
+            found = found.union(_against_all(unserved, vectors, count, k, settings.cell_size, workspace))
         return materialize(_ranked(found, k), "neighbors")
 
 
@@ -132,18 +133,20 @@ def _by_cell(buckets: np.ndarray) -> dict[int, np.ndarray]:
     return {cell: buckets[own] for cell, own in by_destination(buckets % CELL_RANGE)}
 
 
-def _against_all(queries: DataFrame, vectors: DataFrame, count: int, k: int, block_size: int) -> DataFrame:
+def _against_all(
+    queries: DataFrame, vectors: DataFrame, count: int, k: int, block_size: int, workspace: Workspace
+) -> DataFrame:
     """Each block is a cell with a single bucket, which every query visits."""
     blocks = -(-count // block_size)
     block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))
-    index = tiles(vectors.withColumns({"cell": block, "bucket": F.lit(0)}), ["cell"], "vec_id", block_size)
+    index = tiles(vectors.withColumns({"cell": block, "bucket": F.lit(0)}), ["cell"], "vec_id", block_size, workspace)
     everywhere = queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return _candidates(everywhere.withColumn("buckets", F.array(F.lit(0))), index, k)
+    return _candidates(everywhere.withColumn("buckets", F.array(F.lit(0))), index, k, workspace)
 
 
-def _candidates(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
+def _candidates(probes: DataFrame, index: DataFrame, k: int, workspace: Workspace) -> DataFrame:
     """For rows of ``(vec_id, vector, bound, cell, buckets)``, each task's nearest ``k`` there within the bound."""
-    askers = tiles(probes, ["cell"], "vec_id", _ASKERS_PER_TILE, "askers")
+    askers = tiles(probes, ["cell"], "vec_id", _ASKERS_PER_TILE, workspace, "askers")
     met = askers.join(index, "cell").select("askers", "members")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

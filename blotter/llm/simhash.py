@@ -97,7 +97,7 @@ def spanning_links(nodes: DataFrame, segments: list[Segment], max_distance: int,
     masks = F.array(*[F.lit(segment.mask()).cast("long") for segment in segments])
     keyed = nodes.select("*", F.posexplode(masks).alias("segment", "key"))
     keyed = keyed.withColumn("key", F.col("key").bitwiseAND(F.col("fingerprint")))
-    table = workspace.store(tiles(keyed, ["segment", "key"], "node", _TILE_SIZE))
+    table = workspace.store(tiles(keyed, ["segment", "key"], "node", _TILE_SIZE, workspace))
 
     balls = F.array(*[F.expr(f"array({', '.join(f'{flip}L' for flip in segment.ball())})") for segment in segments])
     probes = table.select("*", F.explode(balls[F.col("segment")]).alias("flip"))

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import join_summary
+from blotter.scratch import Workspace
 
 
-def tiles(df: DataFrame, keys: Sequence[str], identity: str, size: int, name: str = "members") -> DataFrame:
+def tiles(
+    df: DataFrame, keys: Sequence[str], identity: str, size: int, workspace: Workspace, name: str = "members"
+) -> DataFrame:
     """``(*keys, tile, members)``: each bucket's rows, dealt by their unique ``identity`` into tiles of about ``size``.
 
-    The tiles are then spread over the tasks at random, so that Spark can split a later join on ``keys``.
+    The counts of the large buckets are stored first, so that Spark knows their size. If they are few,
+    it broadcasts them and shuffles the rows once, by tile. Otherwise it would shuffle them by bucket
+    for the join, and then build all tiles of a hot bucket in the task where they already lie.
     """
-    large = df.groupBy(*keys).count().where(F.col("count") > size)
+    large = workspace.store(df.groupBy(*keys).count().where(F.col("count") > size))
     tile = F.pmod(F.xxhash64(identity), F.ceil(F.coalesce("count", F.lit(1)) / size))
     member = F.struct(*[column for column in df.columns if column not in keys])
-    dealt = join_summary(df, large, keys, "left").groupBy(*keys, tile.alias("tile"))
+    dealt = df.join(large, list(keys), "left").groupBy(*keys, tile.alias("tile"))
     return dealt.agg(F.collect_list(member).alias(name))

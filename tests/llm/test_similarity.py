@@ -70,8 +70,12 @@ def test_every_division_finds_all_links_of_dense_clusters(spark, monkeypatch, co
     assert components(prints, links) == close_components(prints, 4)
 
 
-def test_a_hot_bucket_is_dealt_into_tiles(spark):
-    dealt = tiles(spark.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS key"), ["key"], "id", 50).collect()
+def test_a_hot_bucket_is_dealt_into_tiles_that_several_tasks_build(spark, settings):
+    settings(adaptive_coalescePartitions_enabled="false")
+    rows = spark.createDataFrame([(at, at * (at >= 1000)) for at in range(3000)], "id long, key long")
+    with Workspace(spark, "tiles") as workspace:
+        dealt = tiles(rows, ["key"], "id", 50, workspace).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in dealt if row.key == 0}) > 4
     assert sorted(member.id for row in dealt for member in row.members) == list(range(3000))
     assert max(len(row.members) for row in dealt) < 100
 
