@@ -29,12 +29,13 @@ def spelling_fixes(raw: DataFrame, column: str = "neighborhood", dominance: int
     """
     spellings = raw.groupBy(column).count().where(~is_missing(column))
     names = spellings.groupBy(standard_form(column).alias("name")).agg(F.sum("count").alias("rows"))
-    measured = (
-        candidate_pairs(materialize(names, "names"), column, dominance)
-        .withColumn("edit_distance", F.levenshtein(column, "suggested_name", MAX_EDITS))
-        .where("edit_distance >= 0")
-    )
-    return first_per_key(measured, [column], ["edit_distance", F.desc("suggested_count"), "suggested_name"])
+    # Close names share many keys, and measuring long ones is slow. So each pair is measured once, and
+    # distant ones are dropped last: an earlier filter would be pushed into the join and run per key.
+    pairs = candidate_pairs(materialize(names, "names"), column, dominance).distinct()
+    distance = F.nullif(F.levenshtein(column, "suggested_name", MAX_EDITS), F.lit(-1))
+    order = [F.asc_nulls_last("edit_distance"), F.desc("suggested_count"), "suggested_name"]
+    best = first_per_key(pairs.withColumn("edit_distance", distance), [column], order)
+    return best.where(F.isnotnull("edit_distance"))
 
 
 def candidate_pairs(names: DataFrame, column: str, dominance: int) -> DataFrame:
