@@ -5,10 +5,16 @@ not depend on the order of the lines:
 
 1. Tokens with a digit, an ``@`` or ``://`` are masked as ``<*>``.
 2. A line's leaf is given by its number of tokens and its leading tokens.
-3. In a leaf, a token is constant if enough lines have it at that position. Others become ``<*>``.
-4. A line that is mostly constants has a template. It is dropped if that recurs across documents.
+3. In a leaf, a token is frequent if enough lines have it at that position. Others become ``<*>``.
+4. In a large corpus the values of a field are frequent too. So a line that is mostly frequent tokens
+   keeps as constants only as many as a template needs, and any that tie with them. They are chosen
+   in two ways: the tokens that most lines have, which finds a template among unrelated lines, and
+   those at the positions with the fewest frequent tokens, which finds a rare template beside a
+   common one with the same fields.
+5. A line is dropped if either of its templates recurs across documents.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +54,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     corpus = Corpus(docs)
     with Workspace(corpus.spark, "line-tree") as workspace:
         lines = _recurring_lines(_candidates(corpus, tree, workspace), tree, workspace)
-        per_text = lines.groupBy("text_key").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
+        per_text = lines.groupBy("text_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
         per_text = materialize(per_text, "template-lines")
 
     def remaining(lines: Column) -> Column:
@@ -61,7 +67,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """``(template, n_documents)`` of what ``drop_template_lines`` drops, the tokens joined by single spaces."""
+    """``(template, n_documents)`` of what ``drop_template_lines`` drops, the tokens joined by single spaces.
+
+    A line with two recurring templates counts for both.
+    """
     corpus = Corpus(docs)
     with Workspace(corpus.spark, "line-tree") as workspace:
         candidates = _candidates(corpus, tree, workspace)
@@ -106,16 +115,38 @@ def _candidates(corpus: Corpus, tree: TemplateTree, workspace: Workspace) -> Dat
     return workspace.store(found.select(*_LINE, "leaf", F.array_join(tokens, " ").alias("masked")))
 
 
+def _frequent_slots(slots: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
+    """Each frequent ``slot``, the ``n_lines`` that have it, and the ``n_values`` that are frequent at its position."""
+    counted = slots.groupBy("place", "slot").agg(F.count("*").alias("n_lines"))
+    frequent = workspace.store(counted.where(F.col("n_lines") >= tree.min_documents))
+    variety = frequent.groupBy("place").agg(F.count("*").alias("n_values"))
+    return workspace.store(join_summary(frequent, variety, ["place"]).drop("place"))
+
+
+def _constants(rank: Callable[[Column], Column], tree: TemplateTree) -> Column:
+    """The fewest of a line's ``frequent`` tokens that make a template, lowest ``rank`` first and with all ties."""
+    ranks = F.sort_array(F.transform("frequent", rank))
+    enough = F.filter(ranks, lambda _, at: (at + 1) / F.col("n_tokens") >= tree.similarity)
+    return let(enough[0], lambda last: F.filter("frequent", lambda token: rank(token) <= last))
+
+
 def _recurring_lines(candidates: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
-    """The lines with a recurring ``template``, with the positions of their ``constants`` and its ``n_documents``."""
+    """A row per line and recurring ``template``, with the positions of its ``constants`` and its ``n_documents``."""
     split = candidates.select(*_LINE, "leaf", F.split("masked", " ").alias("tokens"))
     sized = split.select(*_LINE, "leaf", F.size("tokens").alias("n_tokens"), "tokens")
     tokens = sized.select(*_LINE, "leaf", "n_tokens", F.posexplode("tokens").alias("position", "token"))
-    slots = tokens.select(*_LINE, "n_tokens", "position", F.xxhash64("leaf", "position", "token").alias("slot"))
-    constants = workspace.store(slots.groupBy("slot").count().where(F.col("count") >= tree.min_documents)[["slot"]])
+    place, slot = F.xxhash64("leaf", "position"), F.xxhash64("leaf", "position", "token")
+    slots = tokens.select(*_LINE, "n_tokens", "position", place.alias("place"), slot.alias("slot"))
+
+    matched = slots.join(_frequent_slots(slots, tree, workspace), "slot").groupBy(*_LINE, "n_tokens")
+    lines = matched.agg(F.collect_list(F.struct("position", "slot", "n_lines", "n_values")).alias("frequent"))
+    lines = lines.where(F.size("frequent") / F.col("n_tokens") >= tree.similarity)
+
+    def named(constants: Column) -> Column:
+        template = F.aggregate(constants, F.lit(0).cast("long"), lambda key, token: key.bitwiseXOR(token.slot))
+        return F.struct(template.alias("template"), constants.position.alias("constants"))
 
-    matched = slots.join(constants, "slot").groupBy(*_LINE, "n_tokens")
-    lines = matched.agg(F.bit_xor("slot").alias("template"), F.collect_list("position").alias("constants"))
-    lines = workspace.store(lines.where(F.size("constants") / F.col("n_tokens") >= tree.similarity))
+    both = F.array(_constants(lambda token: -token.n_lines, tree), _constants(lambda token: token.n_values, tree))
+    lines = workspace.store(lines.select(*_LINE, F.inline(F.array_distinct(F.transform(both, named)))))
     spread = lines.groupBy("template").agg(F.count_distinct("text_key").alias("n_documents"))
     return join_summary(lines, spread.where(F.col("n_documents") >= tree.min_documents), ["template"])

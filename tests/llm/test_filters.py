@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,45 @@ def test_variable_fields_are_generalised(spark):
     assert dict(found.collect()) == {"Posted by <*> on <*>": 10, "Share this page": 11, "Seen by nine only": 9}
 
 
+def bylines(count: int, ending: str) -> list[str]:
+    """Made up for the tests: lines that name one of 1,000 authors and one of 100 sections, without any digit."""
+    chance = random.Random(ending)
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    return [f"Posted by {chance.choice(names)} in {chance.choice(names[:100])} {ending}" for _ in range(count)]
+
+
+def under_prose(lines: list[str]) -> dict[int, str]:
+    chance = random.Random(5)
+    return {doc_id: f"{prose(chance, 12)}\n{line}" for doc_id, line in enumerate(lines)}
+
+
+@pytest.mark.parametrize("n_docs", [500, 20_000])
+def test_a_template_with_two_fields_is_found_at_any_size(spark, n_docs):
+    texts = under_prose(bylines(n_docs, "and open for comments"))
+    rows = by_id(drop_template_lines(frame(spark, texts)))
+    assert Counter(tuple(row["removed_lines"]) for row in rows.values()) == {(1,): n_docs}
+    assert all(rows[doc_id]["text"] == text.split("\n")[0] for doc_id, text in texts.items())
+    found = recurring_templates(frame(spark, texts))
+    assert dict(found.collect()) == {"Posted by <*> in <*> and open for comments": n_docs}
+
+
+def test_a_rare_template_is_found_beside_a_common_one_with_the_same_fields(spark):
+    common, rare = bylines(20_000, "and open for comments"), bylines(10, "but closed to replies")
+    too_rare = bylines(9, "then moved without notice")
+    rows = by_id(drop_template_lines(frame(spark, under_prose(too_rare + rare + common))))
+    assert [doc_id for doc_id in sorted(rows) if rows[doc_id]["removed_lines"] != [1]] == list(range(9))
+    assert not any(rows[doc_id]["removed_lines"] for doc_id in range(9))
+
+
+def test_a_template_is_found_among_prose_with_the_same_start(spark):
+    chance = random.Random(6)
+    others = [f"Posted by {prose(chance, 7)}" for _ in range(20_000)]
+    lines = [f"Posted by {prose(chance, 1)} in {prose(chance, 1)} and open for comments" for _ in range(400)]
+    rows = by_id(drop_template_lines(frame(spark, under_prose(lines + others))))
+    removed = {doc_id: row["removed_lines"] for doc_id, row in rows.items() if row["removed_lines"]}
+    assert removed == dict.fromkeys(range(400), [1])
+
+
 def test_line_query_on_the_stored_documents(spark, data_dir):
     def masked(line: str) -> list[str]:
         return ["<*>" if "://" in word or set(word) & set("0123456789@") else word for word in split_words(line)]
