@@ -54,7 +54,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._label = spark, label
-        self._paths: dict[DataFrame, str] = {}
+        self._paths: dict[DataFrame | str, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -72,8 +72,14 @@ class Workspace:
         path = self._write(lambda target: bucketed_sink(df, target, key, buckets))
         return self._own(bucketed_scan(self._spark, path, df.schema, key, buckets), path)
 
-    def release(self, *tables: DataFrame) -> None:
-        """Remove tables that ``store`` returned and that no later step reads."""
+    def folder(self) -> str:
+        """A new folder for a step that lays out its own files. It is removed like a table."""
+        path = scratch_path(self._spark, self._label)
+        self._paths[path] = path
+        return path
+
+    def release(self, *tables: DataFrame | str) -> None:
+        """Remove tables or folders that this workspace returned and that no later step reads."""
         files = Files(self._spark)
         for table in tables:
             system, location = files.locate(self._paths.pop(table))

@@ -50,6 +50,11 @@ class Files:
         system, location = self.locate(path)
         return system.isDirectory(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, by name; nothing if it is absent. Names that Spark hides are left out."""
         system, location = self.locate(folder)

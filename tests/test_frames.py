@@ -1,6 +1,8 @@
 import pytest
 
 from blotter.operators import frames
+from blotter.operators.numbering import numbered
+from blotter.scratch import Workspace
 from tests.comparison import rows_of
 from tests.rows import only
 
@@ -30,3 +32,11 @@ def test_fill_gaps_covers_both_ends_and_the_middle(spark):
 def test_require_columns_names_what_is_absent(spark):
     with pytest.raises(ValueError, match="absent: b, c"):
         frames.require_columns(spark.sql("SELECT 1 AS a"), ["a", "b", "c"])
+
+
+def test_rows_are_numbered_without_gaps_across_ranges(spark, settings):
+    settings(adaptive_coalescePartitions_enabled="false")
+    rows = spark.range(500, numPartitions=3).selectExpr("id % 2 AS side", "-id AS value")
+    with Workspace(spark, "numbers") as workspace:
+        assert [no for *_, no in rows_of(numbered(rows, ["side", "value"], "no", workspace))] == list(range(1, 501))
+        assert rows_of(numbered(rows.limit(0), ["value"], "no", workspace)) == []

@@ -35,3 +35,11 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
         with pytest.raises(KeyError):
             workspace.release(result)
     assert result.count() == 3 and not any(map(Files(spark).exists, files))
+
+
+def test_a_workspace_removes_the_folders_that_it_gave_out(spark):
+    with Workspace(spark, "steps") as workspace:
+        folder = workspace.folder()
+        Files(spark).write_note(f"{folder}/note.json", {})
+        assert Files(spark).size(folder) >= 2
+    assert not Files(spark).exists(folder)
