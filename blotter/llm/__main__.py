@@ -16,7 +16,10 @@ _QUERIES = (
     queries.suffix_array_dedup,
     queries.sentencepiece_round_trip,
     queries.packed_sequences,
+    queries.stored_tokens,
+    queries.importance_sample,
     queries.nearest_neighbors,
+    queries.compressed_vectors,
 )
 
 

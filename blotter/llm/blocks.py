@@ -1,7 +1,7 @@
 """Texts as flat byte arrays of a bounded size, for vectorised work inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,16 +42,24 @@ def map_blocks(
 
     Each partition is read in id order, so a task that is run again makes the same blocks.
     """
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    return map_task_blocks(ordered, lambda blocks: chain.from_iterable(map(work, blocks)), schema, block_bytes)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def map_task_blocks(
+    texts: DataFrame, work: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: str, block_bytes: int
+) -> DataFrame:
+    """Apply ``work`` once per task, to all its blocks in the order in which the rows come."""
+
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for batch in batches:
             doc_ids, (data, offsets) = batch["doc_id"].to_numpy(), flat_bytes(batch["text"])
             for first, last in even_parts(np.diff(offsets), block_bytes):
                 own = offsets[first : last + 1]
-                yield from work(Block(doc_ids[first:last], data[own[0] : own[-1]], own - own[0]))
+                yield Block(doc_ids[first:last], data[own[0] : own[-1]], own - own[0])
 
-    ordered = texts.select("doc_id", F.col("text").cast("binary")).sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(run, schema)
+    rows = texts.select("doc_id", F.col("text").cast("binary"))
+    return rows.mapInArrow(lambda batches: work(blocks(batches)), schema)
 
 
 def even_parts(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

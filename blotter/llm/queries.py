@@ -1,4 +1,4 @@
-"""The operators with their production parameters, on a folder with ``documents`` and ``embeddings`` tables.
+"""The operators with their production parameters, on the tables ``documents``, ``benchmark`` and ``embeddings``.
 
 Texts and token ids are returned as digests, by which two runs or two systems can be compared.
 """
@@ -9,15 +9,28 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import licenses, line_templates, neighbors, packing, quality, sentence_pieces, simhash
+from blotter.llm import (
+    licenses,
+    line_templates,
+    neighbors,
+    packing,
+    quality,
+    resampling,
+    sentence_pieces,
+    simhash,
+    token_store,
+    vector_codes,
+)
 from blotter.llm.chunks import tokenizer_file
 from blotter.llm.corpus import words
 from blotter.llm.substrings import remove_repeated_words
 from blotter.llm.suffix_index import remove_repeated_bytes
 from blotter.queries.tables import table
+from blotter.scratch import scratch_path
 
 PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 END_ID, SEQUENCE_TOKENS = 2, 4096
+BYTE_TOKENIZER, STORED_END_ID = "byte_bpe_50k.json", 0
 REPEATED_WORDS, REPEATED_BYTES = 20, 100
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,3 +103,23 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the lowest id among its near duplicates."""
     groups = simhash.near_duplicates(documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of 16 bytes and its error, with its label's total error and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    code = F.lower(F.hex("code")).alias("code")
+    return vector_codes.with_label_errors(codes).select("vec_id", code, "error", "label_error", digest)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, read back from the ORC files that hold all token ids."""
+    tokenizer, folder = tokenizer_file(BYTE_TOKENIZER), scratch_path(spark, "token-store")
+    store = token_store.write_tokens(documents(spark, data_dir), tokenizer, STORED_END_ID, folder)
+    return token_store.checksums(store.documents())
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and its rank if it is among the quarter drawn."""
+    return resampling.resample(documents(spark, data_dir), table(spark, data_dir, "benchmark"))

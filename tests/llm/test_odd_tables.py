@@ -12,10 +12,13 @@ from blotter.llm.licenses import scan_licenses
 from blotter.llm.line_templates import drop_template_lines
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import judge_quality
+from blotter.llm.resampling import resample
 from blotter.llm.sentence_pieces import encode
 from blotter.llm.simhash import drop_near_duplicates, near_duplicates
 from blotter.llm.substrings import remove_repeated_words
 from blotter.llm.suffix_index import remove_repeated_bytes
+from blotter.llm.token_store import write_tokens
+from blotter.scratch import scratch_path
 from tests.llm.samples import ODD_TEXTS, SCHEMA, by_id, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,6 +34,10 @@ OPERATORS = {
     "licenses": scan_licenses,
     "near_duplicates": near_duplicates,
     "drop_near_duplicates": drop_near_duplicates,
+    "resampling": lambda docs: resample(docs, docs.sparkSession.sql("SELECT 'an ba' AS text"), 50),
+    "token_store": lambda docs: write_tokens(
+        docs, tokenizer_file(queries.BYTE_TOKENIZER), 0, scratch_path(docs.sparkSession, "store")
+    ).documents(),
 }
 
 
