@@ -7,20 +7,21 @@ ASCII letter. A text is cut there into chunks, whose ids a task remembers.
 
 import json
 import os
-from array import array
+from itertools import chain, pairwise
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes
+from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes, offsets_of
 
 _SPACES, _MARKS = " \t\n\r", ".,;:!?"
 # The byte before the last of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = b"\x80\x81\x9a\xa0\xc2"
-_BYTES_PER_CALL = MB // 16
-_MEMORY_BYTES, _BYTES_PER_ENTRY = 128 * MB, 120
+_BYTES_PER_CALL, _MEMORY_BYTES = 16384, 48 * MB
+_ID = np.dtype(np.int32)
 
 
 class BlockEncoder:
@@ -36,48 +37,84 @@ class BlockEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, block: Block, end_id: int) -> pa.Array:
         """A list of 32-bit ids for each of the block's texts, closed by ``end_id``."""
+        pa.default_memory_pool().release_unused()
         is_cut = _chunk_starts(block.data) if self._may_cut else np.zeros(len(block.data) + 1, bool)
         is_cut[block.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(block.data, cuts).dictionary_encode()
-        data, offsets = flat_bytes(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
-        bounds = offsets[np.searchsorted(cuts, block.offsets)] // 4
-        ids = np.insert(data[: offsets[-1]].view(np.int32), bounds[1:], end_id)
+        data, offsets = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
+        bounds = offsets[np.searchsorted(cuts, block.offsets)] // _ID.itemsize
+        ids = np.insert(data[: offsets[-1]].view(_ID), bounds[1:], end_id)
         return pa.ListArray.from_arrays((bounds + np.arange(len(bounds))).astype(np.int32), ids)
 
-    def _ids_of(self, chunks: np.ndarray) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        unknown = [at for at, ids in enumerate(found) if ids is None]
-        for first, last in even_parts([len(chunks[at]) for at in unknown], _BYTES_PER_CALL):
-            texts = [chunks[at].decode(errors="replace") for at in unknown[first:last]]
-            for at, own in zip(unknown[first:last], self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self._known[chunks[at]] = found[at] = array("i", own.ids).tobytes()
-        self._known_bytes += sum(len(chunks[at]) + len(found[at]) + _BYTES_PER_ENTRY for at in unknown)
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, as bytes. Once the memory is full, it starts afresh."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            self._known = self._known_ids = pa.array([], pa.binary())
+        # Looked up this way round, the hash table is built of the fewer values.
+        met, places = pc.index_in(self._known, chunks), np.full(len(chunks), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        calls = even_parts(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        self._known_ids = pa.concat_arrays([self._known_ids, *(self._asked(new[first:last]) for first, last in calls)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(places)
+
+    def _asked(self, chunks: pa.Array) -> pa.Array:
+        """The library's ids for these chunks.
+
+        Its time goes more by texts than by bytes, so chunks are joined wherever a text would be cut
+        between them anyway. The sizes of the tokens then tell where each chunk's ids end.
+        """
+        data, offsets = flat_bytes(chunks)
+        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        apart = offsets[~_chunk_starts(data)[offsets]] if self._may_cut else offsets
+        texts = [data[first:last].tobytes().decode(errors="replace") for first, last in pairwise(apart.tolist())]
+        found = [own.ids for own in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), _ID)
+        if len(texts) == len(chunks):
+            borders = offsets_of(list(map(len, found)))
+        elif (reached := offsets_of(self._token_bytes[ids]))[-1] == len(data):
+            borders = np.searchsorted(reached, offsets)
+        else:
+            # Some bytes were not valid UTF-8, or had no token.
+            return pa.concat_arrays([self._asked(chunks[at : at + 1]) for at in range(len(chunks))])
+        return binary_array(ids.view(np.uint8), borders * _ID.itemsize)
 
 
 def _splits_at_byte_level(definition: dict) -> bool:
     splitter = {"use_regex": True, **(definition.get("pre_tokenizer") or {})}
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
     crossing = any(
-        token["rstrip"] or token["single_word"] or set(token["content"]) & set(_SPACES + _MARKS)
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_SPACES + _MARKS)
         for token in definition.get("added_tokens", ())
     )
-    return plain and not crossing and not definition.get("normalizer") and not definition["model"].get("dropout")
+    model = definition["model"]
+    altering = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+    exact = model.get("type") == "BPE" and not any(map(model.get, altering)) and not definition.get("normalizer")
+    return plain and exact and not crossing
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token is spelled with a character per byte."""
+    sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    sizes |= {token_id: len(own.content.encode()) for token_id, own in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether no token can reach across from the byte before."""
+    text = data.tobytes()
 
     def among(values: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(values))[data]
+        return np.frombuffer(text.translate(bytes(byte in values for byte in range(256))), bool)
 
     ends_no_space = (data > ord(" ")) & (data < 0x80)
     ends_no_space[1:] |= (data[1:] >= 0x80) & ~among(_IN_WIDE_SPACES)[:-1]

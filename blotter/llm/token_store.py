@@ -29,7 +29,7 @@ from blotter.llm.corpus import Corpus
 from blotter.sources.files import Files, literal_path
 
 _ROWS = "doc_id long, part long, offset long, n_tokens long, ids array<int>"
-_BLOCK_BYTES = 2 * MB
+_BLOCK_BYTES = 8 * MB
 _NOTE = "_store.json"
 
 

@@ -66,6 +66,13 @@ def test_chunks_give_the_ids_of_whole_texts_with_any_memory(tokenizer, monkeypat
         assert encoder.encode(block, 5).to_pylist() == expected
 
 
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_characters(tokenizer):
+    # Corrupted on purpose for the test.
+    text, encoder = b"one \xff two\xc3 three", byte_pairs.BlockEncoder(Path(tokenizer).read_text("utf-8"))
+    block = Block(np.zeros(1), np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert encoder.encode(block, 0)[0].as_py() == plain_stream({0: text.decode(errors="replace")}, tokenizer)[0][-1]
+
+
 def test_odd_texts_come_back_in_id_order_across_blocks_and_files(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr("blotter.llm.token_store._BLOCK_BYTES", 2000)
     texts = mixed_texts()
