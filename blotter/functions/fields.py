@@ -1,30 +1,32 @@
-"""Fields of landing-file lines, for checks that must see what a CSV reader would paper over."""
+"""The fields of delimited lines, by default those of the landing files."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A quoted or bare field and the semicolon after it. Possessive, so that long notes need no backtracking.
-_FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^;]*+);'
-
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces."""
     return F.trim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as written, quotes included. A quoted semicolon separates nothing."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";"))
+def split_fields(line: Column, sep: str = ";", escape: str = "\\") -> Column:
+    """The line's fields as written, quotes included. A quoted separator separates nothing."""
+    return F.when(line.contains('"'), _with_quotes(line, sep, escape)).otherwise(F.split(line, re.escape(sep)))
+
+
+def field_texts(line: Column, sep: str = ";", escape: str = "\\") -> Column:
+    """The line's fields without enclosing quotes and escapes. A line without a quote meets no pattern."""
+    unquoted = F.transform(_with_quotes(line, sep, escape), lambda field: _unquoted(field, escape))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(sep)))
 
 
 def field_value(field: Column) -> Column:
     """What a field says: without enclosing quotes and escapes, and null if that leaves nothing."""
-    inside = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    value = F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-    return F.nullif(value, F.lit(""))
+    return F.nullif(_unquoted(field, "\\"), F.lit(""))
 
 
 def header_names(line: Column) -> Column:
@@ -35,3 +37,17 @@ def header_names(line: Column) -> Column:
         return F.coalesce(F.btrim(unpadded, F.lit('"')), F.lit(""))
 
     return F.transform(split_fields(F.replace(line, F.lit(BYTE_ORDER_MARK))), name)
+
+
+def _with_quotes(line: Column, sep: str, escape: str) -> Column:
+    # A quoted or bare field and the separator after it. Possessive, so that long notes need no backtracking.
+    between, mark = re.escape(sep), re.escape(escape)
+    escaped = '""' if escape == '"' else f"{mark}."
+    field = f'(?s)("(?:[^"{mark}]++|{escaped})*+"|[^{between}]*+){between}'
+    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+
+
+def _unquoted(field: Column, escape: str) -> Column:
+    inside, mark = field.substr(F.lit(2), F.length(field) - 2), re.escape(escape)
+    unescaped = F.regexp_replace(inside, f'{mark}(["{mark}])', "$1")
+    return F.when(field.startswith('"') & field.endswith('"'), unescaped).otherwise(field)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.ratios import total
-from blotter.functions.text import quoted
+from blotter.functions.text import quoted, sql_text
 from blotter.operators.frames import literal_table
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
 _NUMBER_TYPES = ("int", "bigint", "double")
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 
 
 def type_counts(value: Column) -> list[Column]:
@@ -30,16 +31,34 @@ def type_counts(value: Column) -> list[Column]:
 def narrowest_type() -> Column:
     """From a row of ``type_counts``, the first type that fits every value; string if none does or there is none."""
     inferred = F.when(F.col("values") == 0, "string")
-    for kind in (*_NUMBER_TYPES, "boolean"):
+    for kind in _TYPE_BITS:
         inferred = inferred.when(F.col(kind) == F.col("values"), kind)
     return inferred.otherwise("string")
 
 
+def inferred_types(rows: DataFrame) -> DataFrame:
+    """For a table of text, one row with each column's ``narrowest_type`` under the column's name.
+
+    A value gives the types that it fits as bits, so a column needs one small aggregate, and a task
+    passes on a single row.
+    """
+    names = list(map(quoted, rows.columns))
+    fitting = rows.selectExpr(*[f"bit_and({_fitting_bits(name)}) AS {name}" for name in names])
+
+    def narrowest(name: str) -> str:
+        cases = " ".join(f"WHEN {name} & {bit} > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
+        return f"CASE {cases} ELSE 'string' END AS {name}"
+
+    return fitting.selectExpr(*map(narrowest, names))
+
+
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """A table of text with each column cast to its ``narrowest_type``, found in one pass over all rows."""
-    counts = _cells(rows).groupBy("place").agg(*type_counts(F.col("value")))
-    types = dict(counts.select("place", narrowest_type()).collect())
-    return rows.select(*[F.col(quoted(name)).cast(types.get(no, "string")) for no, name in enumerate(rows.columns)])
+    if not rows.columns:
+        return rows
+    (types,) = inferred_types(rows).collect()
+    typed = zip(map(quoted, rows.columns), types)
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in typed])
 
 
 def describe_columns(typed: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -64,6 +83,20 @@ def describe_columns(typed: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _fitting_bits(value: str) -> str:
+    """SQL for the types that a value fits; null for null. Its first character spares most text the patterns."""
+    small, large, double, boolean = _TYPE_BITS.values()
+    return f"""CASE
+        WHEN NOT contains('+-.0123456789tTfF', left({value}, 1)) THEN 0
+        WHEN {value} RLIKE {sql_text(_INTEGER)} THEN CASE
+            WHEN try_cast({value} AS INT) IS NOT NULL THEN {small | large | double}
+            WHEN try_cast({value} AS BIGINT) IS NOT NULL THEN {large | double}
+            ELSE {double} END
+        WHEN {value} RLIKE {sql_text(_DECIMAL)} THEN {double}
+        WHEN {value} RLIKE {sql_text(_BOOLEAN)} THEN {boolean}
+        WHEN {value} IS NOT NULL THEN 0 END"""
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     """Every value as text, with the ``place`` of its column."""
     texts = F.array(*[F.col(quoted(name)).cast("string") for name in rows.columns]).cast("array<string>")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.fields import BYTE_ORDER_MARK, field_value, header_names, is_blank, split_fields
 from blotter.functions.ratios import total
 from blotter.operators.column_types import narrowest_type, type_counts
+from blotter.operators.frames import join_summary
 from blotter.scratch import materialize
 from blotter.vocabulary import INCIDENT_HEADERS
 
@@ -28,8 +29,9 @@ def _first_lines(lines: DataFrame, *keys: Column) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, as ``file_name``, ``header_no`` and ``header``."""
-    return _first_lines(lines).selectExpr("file_name", "first.line_no AS header_no", "first.line AS header")
+    """Each file's first line that is not blank, if it has one, as ``file_name``, ``header_no`` and ``header``."""
+    firsts = _first_lines(lines.where(~is_blank(F.col("line"))))
+    return firsts.selectExpr("file_name", "first.line_no AS header_no", "first.line AS header")
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -39,34 +41,36 @@ def header_columns(headers: DataFrame) -> DataFrame:
 
 
 def audit_files(lines: DataFrame, expected: Sequence[str] = tuple(INCIDENT_HEADERS)) -> DataFrame:
-    """Per file: byte order mark, missing and unknown headers, and blank, short and long lines."""
+    """Per file: byte order mark, missing and unknown headers, and the blank, short and long lines after the header.
+
+    A file of only blank lines has no header, so it lacks every name and counts nothing.
+    """
     line = F.col("line")
     width = F.when(is_blank(line), 0).otherwise(F.size(split_fields(line)))
-    widths = _first_lines(lines, width.alias("width"))
-    # One pass is enough: the header is the earliest line of all widths, and is taken off its own count.
-    header = F.min("first").over(Window.partitionBy("file_name"))
-    body = widths.select(
-        "file_name",
-        "width",
-        header["line"].alias("header"),
-        (F.col("lines") - (F.col("first") == header).cast("int")).alias("lines"),
-    ).withColumn("names", header_names(F.col("header")))
+    # Blank lines stay apart, since only the header's place will tell which of them count.
+    widths = _first_lines(lines, width.alias("width"), F.when(is_blank(line), F.col("line_no")).alias("blank_no"))
 
     def lines_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("lines")))
 
+    # One pass is enough: the header is the earliest line of all widths, and is taken off the data lines.
     width, names, known = F.col("width"), F.col("names"), F.lit(list(expected))
+    files = widths.groupBy("file_name").agg(
+        F.min(F.when(width > 0, F.col("first"))).alias("header"),
+        F.greatest(lines_where(width > 0) - 1, F.lit(0)).alias("data_lines"),
+    )
+    files = files.withColumn("names", F.coalesce(header_names(F.col("header.line")), F.array()))
     return (
-        body.groupBy("file_name", "header", "names")
+        join_summary(widths, files, ["file_name"])
+        .groupBy(*files.columns)
         .agg(
-            lines_where(width == 0).alias("blank_lines"),
-            lines_where(width > 0).alias("data_lines"),
+            lines_where((width == 0) & (F.col("first") > F.col("header"))).alias("blank_lines"),
             lines_where((width > 0) & (width < F.size(names))).alias("short_lines"),
             lines_where(width > F.size(names)).alias("long_lines"),
         )
         .select(
             "file_name",
-            F.col("header").startswith(BYTE_ORDER_MARK).alias("has_bom"),
+            F.coalesce(F.col("header.line").startswith(BYTE_ORDER_MARK), F.lit(False)).alias("has_bom"),
             F.array_join(F.array_except(known, names), ",").alias("missing_headers"),
             F.array_join(F.filter(names, lambda name: ~F.array_contains(known, name)), ",").alias("unknown_headers"),
             "blank_lines",

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,9 +79,9 @@ def load_export(
 ) -> LoadedExport:
     """The department's rows of the folder's CSV files, counted before and after the filter.
 
-    If no file has a department column, all rows are kept. With ``dimensions``, rows are summed up to
-    those and stored, so that the files are parsed only once, and ``fact_rows`` says how many each
-    stands for. A missing or empty folder gives an empty table.
+    The files are parsed once: the rows are counted while those that are kept are stored. If no file has
+    a department column, all are kept. With ``dimensions``, rows are summed up to those, and
+    ``fact_rows`` says how many each stands for. A missing or empty folder gives an empty table.
     """
     deliveries = export_deliveries(spark, folder)
     return _loaded(csv_parts_scan(deliveries, multiline), deliveries.count, department, dimensions)
@@ -98,11 +98,14 @@ def _loaded(rows: DataFrame, file_count: int, department: str, dimensions: Seque
         keys = [name for name in dimensions if name in columns]
         measures = [name for name in MEASURES if name in columns]
         rows = rows.groupBy("_kept", *keys).agg(F.count("*").alias(FACT_ROWS), *sums(measures))
-        rows, weight = materialize(rows, "export-totals"), F.col(FACT_ROWS)
-    before, after = rows.agg(total(weight), total(F.when(F.col("_kept"), weight))).first()
+        weight = F.col(FACT_ROWS)
+    seen = Observation()
+    rows = rows.observe(seen, total(weight).alias("before"), total(F.when(F.col("_kept"), weight)).alias("after"))
+    fact = materialize(rows.where("_kept").drop("_kept"), "export")
+    before, after = map(seen.get.get, ("before", "after"))
     log.info("Loaded %d files with %d columns", file_count, len(columns))
     log.info("Kept %d of %d rows for %s", after, before, department)
-    return LoadedExport(rows.where("_kept").drop("_kept"), file_count, len(columns), before, after)
+    return LoadedExport(fact, file_count, len(columns), before, after)
 
 
 def export_reports(fact: DataFrame, folder: str) -> dict[str, StructType]:

@@ -1,9 +1,9 @@
 WITH known AS (SELECT list(header_name ORDER BY place) AS expected FROM {{ landing_headers }})
 SELECT file_name,
-    starts_with(header_line, chr(65279)) AS has_bom,
+    coalesce(starts_with(header_line, chr(65279)), false) AS has_bom,
     coalesce(array_to_string(list_filter(expected, lambda name: name NOT IN names), ','), '') AS missing_headers,
     coalesce(array_to_string(list_filter(names, lambda name: name NOT IN expected), ','), '') AS unknown_headers,
-    count(*) FILTER (NOT is_header AND NOT is_data) AS blank_lines,
+    count(*) FILTER (is_after_header AND NOT is_data) AS blank_lines,
     count(*) FILTER (is_data) AS data_lines,
     count(*) FILTER (is_data AND len(fields) < len(names)) AS short_lines,
     count(*) FILTER (is_data AND len(fields) > len(names)) AS long_lines

@@ -1,9 +1,9 @@
 """Delimited files whose headers differ from one delivery to the next.
 
-A delivery is an entry of a folder: one file, or a folder of part files. A first Spark job passes over
-the unparsed lines and notes each file's header. The folder is then parsed in one scan, by position,
-and a join with those notes tells each row which field belongs to which column. Only the distinct
-headers, which make up the schema, are collected.
+A delivery is an entry of a folder: one file, or a folder of part files. A first Spark job notes each
+file's header, its first line that is not blank, and its tasks read no further than that. The folder is
+then parsed in one scan, by position, and a join with those notes tells each row which field belongs to
+which column. Only the distinct headers, which make up the schema, are collected.
 """
 
 import csv
@@ -12,18 +12,22 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import BYTE_ORDER_MARK, is_blank
+from blotter.functions.fields import BYTE_ORDER_MARK, field_texts, is_blank
+from blotter.functions.tasks import row_in_task
 from blotter.functions.text import quoted
 from blotter.operators.column_types import with_inferred_types
 from blotter.scratch import materialize
 from blotter.sources.files import Files, literal_path
+from blotter.sources.lines import first_of_each_task, lines_by_split, split_bytes
+from blotter.sources.parquet import empty_table
 
 # The notes of this many files take some 100 MB. Those of more are joined by a shuffle.
 _MOST_FILES_TO_BROADCAST = 500_000
 _PATH = "_metadata.file_path"
+_LINES = "path string, file_size bigint, split bigint, line string"
 
 
 @dataclass(frozen=True)
@@ -63,24 +67,20 @@ COMMA_SEPARATED = Dialect(sep=",", escape='"')
 
 @dataclass(frozen=True)
 class Deliveries:
-    """What a pass over the lines of a folder found.
+    """What the heads of a folder's files say.
 
-    ``notes`` has a row per file with its ``path``, its delivery's ``file_name`` and its ``header``.
-    Further rows count, as ``lines``, each ``stray_line`` of only tabs or other control characters.
-    Those are data, but Spark's CSV reader takes them for blank.
+    ``lines`` are all their lines, as yet unread. ``files`` has a row per file with a header: its ``path``,
+    its delivery's ``file_name``, the ``header`` and the split that holds it. The counts are of those files.
     """
 
     folder: str
     suffix: str
     sources: list[str]
-    notes: DataFrame
+    lines: DataFrame
+    files: DataFrame
     headers: list[str]
     count: int
-    file_count: int
-
-    def files(self) -> DataFrame:
-        """``(path, file_name, header)`` of every file that has a line; the header is null if all are blank."""
-        return self.notes.where("stray_line IS NULL").select("path", "file_name", "header")
+    n_bytes: int
 
     def columns(self, dialect: Dialect) -> list[str]:
         """Every name that some header has, once."""
@@ -136,55 +136,50 @@ def find_deliveries(
     files = Files(spark)
     folder = files.qualified(folder)
     sources = [literal_path(path) for path in ([folder] * files.exists(folder) if paths is None else paths)]
-    lines = _within(_reader(spark).text(sources), folder, suffix).select(*_line_columns()) if sources else _none(spark)
-
-    line = F.col("line")
-    looks_blank = line.rlike(r"\A[\x00-\x20]*+\z")
-    may_be_header = F.when((F.col("line_no.block") == 0) & ~looks_blank, F.col("line_no.row"))
-    notes = lines.groupBy("path", F.when(looks_blank & ~is_blank(line), line).alias("stray_line")).agg(
-        # A collecting aggregate makes Spark group by hash, where it would otherwise sort every line.
-        F.collect_set("path")[0].alias("file_name"),
-        F.min_by(line, may_be_header).alias("header"),
-        F.count("*").alias("lines"),
+    lines = _within(lines_by_split(spark, sources) if sources else empty_table(spark, _LINES), folder, suffix)
+
+    # Every split gives its first line, since all lines of the splits before it might be blank.
+    firsts = first_of_each_task(_filled(lines)).groupBy("path", "file_size")
+    heads, summary = firsts.agg(F.min(F.struct("split", "line")).alias("first")), Observation()
+    figures = ("collect_set(first.line) AS headers", "count(*) AS count", "coalesce(sum(file_size), 0) AS n_bytes")
+    notes = heads.observe(summary, *map(F.expr, figures)).select(
+        "path",
+        F.get(_segments(F.col("path"), folder), 0).alias("file_name"),
+        F.col("first.line").alias("header"),
+        F.col("first.split").alias("header_split"),
     )
-    notes = materialize(notes.withColumn("file_name", F.get(_segments(F.col("file_name"), folder), 0)), "headers")
-    summary = notes.agg(F.collect_set("header"), F.count_distinct("file_name"), F.count("*"))
-    headers, count, file_count = summary.first()
-    return Deliveries(folder, suffix, sources, notes, sorted(headers), count, file_count)
+    notes, found = materialize(notes, "headers"), summary.get
+    return Deliveries(folder, suffix, sources, lines, notes, sorted(found["headers"]), found["count"], found["n_bytes"])
 
 
 def read_deliveries(
-    deliveries: Deliveries, dialect: Dialect, rename: Mapping[str, str], keep_unknown: bool = True
+    deliveries: Deliveries, dialect: Dialect, rename: Mapping[str, str], only_known: bool = False
 ) -> DataFrame:
     """All rows as text, aligned by header name, after their delivery's ``file_name``.
 
     Blank lines, unnamed and surplus fields are ignored; empty, missing and absent fields are null.
-    A header that has a kept name twice raises a ``ValueError``.
+    A header that has a name twice raises a ``ValueError``, as one of its columns would be lost. With
+    ``only_known``, just the first field of each name in ``rename`` is read, and no header fails.
     """
-    spark = deliveries.notes.sparkSession
-    kept = [name for name in deliveries.columns(dialect) if keep_unknown or name in rename]
+    kept = [name for name in deliveries.columns(dialect) if name in rename or not only_known]
     layouts = [dialect.names(header) for header in deliveries.headers]
-    for names in layouts:
-        _require_distinct([name for name in names if name in kept])
+    for names in () if only_known else layouts:
+        _require_distinct([name for name in names if name])
     if not layouts:
-        return deliveries.notes.limit(0).select("file_name")
-
-    width = max(map(len, layouts))
-    # With a column to spare Spark picks fields by index, and short lines cost it no error handling.
-    schema = ", ".join(f"_c{no} string" for no in range(width + 1))
-    scan = _reader(spark).options(**dialect.options()).csv(deliveries.sources, schema=schema)
-    fields = f"array({', '.join(f'_c{no}' for no in range(width))}) AS fields"
-    rows = _within(scan, deliveries.folder, deliveries.suffix).selectExpr(f"{_PATH} AS path", fields)
-    if not dialect.multiline:
-        strays = deliveries.notes.where("stray_line IS NOT NULL")
-        rows = rows.union(strays.selectExpr("path", "explode(array_repeat(array(stray_line), int(lines)))"))
+        return deliveries.files.select("file_name")
 
-    places = [[names.index(name) if name in names else width for name in kept] for names in layouts]
     layout = (F.array_position(F.lit(deliveries.headers), F.col("header")) - 1).cast("int")
-    files = deliveries.files().dropna().select("path", "file_name", layout.alias("layout"))
-    rows = rows.join(F.broadcast(files) if deliveries.file_count <= _MOST_FILES_TO_BROADCAST else files, "path")
+    files = deliveries.files.select("path", "file_name", "header_split", layout.alias("layout"))
+    if deliveries.count <= _MOST_FILES_TO_BROADCAST:
+        files = F.broadcast(files)
+    if dialect.multiline:
+        rows = _records(deliveries, dialect, max(map(len, layouts))).join(files, "path")
+    else:
+        rows = _fields_by_line(deliveries, dialect).join(files, "path").where("row > 0 OR split > header_split")
+
+    places = [[str(names.index(name)) if name in names else "-1" for name in kept] for names in layouts]
     values = [
-        f"get(fields, array({', '.join(map(str, own))})[layout]) AS {quoted(column)}"
+        f"nullif(get(fields, array({', '.join(own)})[layout]), '') AS {quoted(column)}"
         for column, own in zip(column_names(kept, rename, reserved=["file_name"]), zip(*places))
     ]
     return rows.selectExpr("file_name", *values)
@@ -196,19 +191,18 @@ def read_lines(deliveries: Deliveries) -> DataFrame:
     ``line_no`` orders a file's lines without counting them. A part file is named ``delivery/part``.
     Spark's text reader drops a leading byte order mark; ``marked_files`` tells where there was one.
     """
-    spark = deliveries.notes.sparkSession
-    lines = _reader(spark).text(deliveries.sources).select(*_line_columns()) if deliveries.sources else _none(spark)
-    return _by_file_name(lines, deliveries)
+    line_no = F.struct("split", row_in_task().alias("row"))
+    return _by_file_name(deliveries.lines.select("path", line_no.alias("line_no"), "line"), deliveries)
 
 
 def marked_files(deliveries: Deliveries) -> DataFrame:
     """The ``file_name``, as in ``read_lines``, of the files whose header follows a byte order mark."""
     # Read whole and as Latin-1, the mark is three ordinary characters.
     as_bytes = {"multiLine": True, "encoding": "ISO-8859-1", "sep": "\x00", "quote": ""}
-    lines = _reader(deliveries.notes.sparkSession).options(**as_bytes).csv(deliveries.sources, schema="line string")
+    lines = _reader(deliveries.files.sparkSession).options(**as_bytes).csv(deliveries.sources, schema="line string")
     marked = lines.where(F.col("line").startswith(BYTE_ORDER_MARK.encode().decode("latin-1")))
     marked = marked.selectExpr(f"{_PATH} AS path", "encode(substring(line, 4), 'ISO-8859-1') AS rest")
-    headers = marked.join(deliveries.files(), "path").where("rest = CAST(header AS BINARY)")
+    headers = marked.join(deliveries.files, "path").where("rest = CAST(header AS BINARY)")
     return _by_file_name(headers.select("path").distinct(), deliveries)
 
 
@@ -222,13 +216,27 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _line_columns() -> list[Column]:
-    place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row)")
-    return [F.col(_PATH).alias("path"), place.alias("line_no"), F.col("value").alias("line")]
+def _filled(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank(F.col("line")))
 
 
-def _none(spark: SparkSession) -> DataFrame:
-    return spark.range(0).selectExpr("'' AS path", "struct(0L AS block, 0L AS row) AS line_no", "'' AS line")
+def _fields_by_line(deliveries: Deliveries, dialect: Dialect) -> DataFrame:
+    """``(path, split, row, fields)``. Spark's CSV reader would lose the lines that hold only tabs."""
+    spark = deliveries.lines.sparkSession
+    numbered = _filled(deliveries.lines).withColumn("row", row_in_task())
+    # Once their lines are numbered, small files can share a task again.
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * deliveries.n_bytes // split_bytes(spark))
+    fields = field_texts(F.col("line"), dialect.sep, dialect.escape)
+    return numbered.select("path", "split", "row", fields.alias("fields")).coalesce(tasks)
+
+
+def _records(deliveries: Deliveries, dialect: Dialect, width: int) -> DataFrame:
+    """``(path, fields)`` of the records after each file's header, which may span lines."""
+    # With a column to spare Spark picks fields by index, and short lines cost it no error handling.
+    schema = ", ".join(f"_c{no} string" for no in range(width + 1))
+    scan = _reader(deliveries.files.sparkSession).options(**dialect.options()).csv(deliveries.sources, schema=schema)
+    fields = f"array({', '.join(f'_c{no}' for no in range(width))}) AS fields"
+    return _within(scan.selectExpr(f"{_PATH} AS path", fields), deliveries.folder, deliveries.suffix)
 
 
 def _above(folder: str) -> str:
@@ -238,7 +246,7 @@ def _above(folder: str) -> str:
 
 def _within(scan: DataFrame, folder: str, suffix: str) -> DataFrame:
     """Only the deliveries with this suffix. Spark applies the condition to its list of files."""
-    return scan.where(F.col(_PATH).rlike(rf"{_above(folder)}[^/]*\Q{suffix}\E(?:/|\z)")) if suffix else scan
+    return scan.where(F.col("path").rlike(rf"{_above(folder)}[^/]*\Q{suffix}\E(?:/|\z)")) if suffix else scan
 
 
 def _segments(path: Column, folder: str) -> Column:

@@ -29,12 +29,13 @@ def csv_export(df: DataFrame, folder: str, headers: Mapping[str, str] = FACT_HEA
 
 
 def read_export(
-    spark: SparkSession, folder: str, schema: StructType, headers: Mapping[str, str] = FACT_HEADERS
+    spark: SparkSession, folder: str, schema: StructType, headers: Mapping[str, str] = FACT_HEADERS, null_text: str = ""
 ) -> DataFrame:
-    """Read back what ``csv_export`` wrote from a table with this schema."""
+    """Read back what ``csv_export`` wrote from a table with this schema. Empty fields and ``null_text`` are null."""
     header = _header_of(schema.names, headers)
     written = StructType([StructField(name, field.dataType) for name, field in zip(header, schema)])
-    return spark.read.options(**_LOSSLESS.options()).csv(folder, schema=written).toDF(*schema.names)
+    reader = spark.read.options(**_LOSSLESS.options(), nullValue=null_text)
+    return reader.csv(folder, schema=written).toDF(*schema.names)
 
 
 def write_report(report: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
@@ -59,10 +60,10 @@ def export_deliveries(spark: SparkSession, folder: str) -> Deliveries:
 def csv_parts_scan(deliveries: Deliveries, multiline: bool = False) -> DataFrame:
     """Exported fact files as one table, with the fact columns that at least one of them has and no others.
 
-    Numbers that are not integers of their type become null. Pass ``multiline`` if values may hold
-    line breaks; otherwise large files are split over many tasks.
+    Numbers that are not integers of their type become null. Where a header has a name twice, the first
+    counts. Pass ``multiline`` if values may hold line breaks; otherwise large files are split over many tasks.
     """
-    rows = read_deliveries(deliveries, _LOSSLESS if multiline else COMMA_SEPARATED, FACT_HEADERS, keep_unknown=False)
+    rows = read_deliveries(deliveries, _LOSSLESS if multiline else COMMA_SEPARATED, FACT_HEADERS, only_known=True)
     present = [name for name in FACT_TYPES if name in rows.columns]
     return rows.selectExpr(*[f"try_cast({quoted(name)} AS {FACT_TYPES[name]}) AS {name}" for name in present])
 

@@ -1,22 +1,28 @@
 """The semicolon-separated incident files of the landing folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.text import quoted
 from blotter.operators.frames import with_all_columns
 from blotter.sources.delimited import SEMICOLON_SEPARATED, Deliveries, find_deliveries, read_deliveries
-from blotter.sources.files import Files
+from blotter.sources.files import Entry, Files
 from blotter.vocabulary import INCIDENT_COLUMNS, INCIDENT_HEADERS
 
 RAW_COLUMNS = ("file_name", *INCIDENT_COLUMNS)
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 
-def landing_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    """The deliveries in the landing folder, which must exist: a typo must not empty the lake."""
-    if not Files(spark).exists(folder):
-        raise FileNotFoundError(f"The landing folder {folder} does not exist")
-    return find_deliveries(spark, folder)
+def landing_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The names and paths of the deliveries in the landing folder, none of which is opened."""
+    return _existing(spark, folder).entries(folder)
+
+
+def landing_deliveries(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> Deliveries:
+    """All deliveries in the landing folder, or those at ``paths``."""
+    _existing(spark, folder)
+    return find_deliveries(spark, folder, paths=paths)
 
 
 def landing_rows(deliveries: Deliveries, pad_columns: bool = True) -> DataFrame:
@@ -36,3 +42,11 @@ def landing_rows(deliveries: Deliveries, pad_columns: bool = True) -> DataFrame:
 def incident_columns(raw: DataFrame) -> DataFrame:
     """The raw table's incident columns alone, so that the file a row came in cannot affect cleaning."""
     return raw.select(*[name for name in INCIDENT_COLUMNS if name in raw.columns])
+
+
+def _existing(spark: SparkSession, folder: str) -> Files:
+    """The landing folder must exist: a typo must not empty the lake."""
+    files = Files(spark)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"The landing folder {folder} does not exist")
+    return files

@@ -200,6 +200,8 @@ ODD_LANDING_FILES = {
     ],
     "types[1].csv": ["A;B;C;D;", "true;1;9223372036854775808; 1;x", "FALSE;-2147483648;1;2;", "True;;1.;3;"],
     "header-only.csv": [LANDING_HEADER],
+    "late-header.csv": ["", " " * 150, "MES;HORA", ""],
+    "only-blanks.csv": ["  ", ""],
 }
 
 
