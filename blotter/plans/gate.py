@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.ratios import percent, total
 from blotter.operators.cleaning import with_failed_rule
-from blotter.operators.frames import union_parts
-from blotter.sources.landing import RAW_SCHEMA, landing_deliveries, landing_rows
+from blotter.operators.frames import literal_table
+from blotter.scratch import Workspace
+from blotter.sources.landing import RAW_COLUMNS, RAW_SCHEMA, landing_deliveries, landing_entries, landing_rows
 from blotter.sources.parquet import empty_table, parquet_scan, parquet_sink
 from blotter.sources.snapshots import SnapshotTable
 from blotter.spec import CleaningSpec
@@ -17,15 +18,17 @@ from blotter.spec import CleaningSpec
 log = logging.getLogger(__name__)
 
 _DECISIONS = "file_name string, row_count bigint, invalid_count bigint, invalid_pct double, baseline_pct double"
-_DESTINATIONS = {"loaded": "raw", "held": "held"}
+_DESTINATIONS = ("loaded", "held")
 
 
 class GatedRawTable:
-    """Under ``path`` lie the ``raw`` table, the ``held`` table and each file's ``decisions``.
+    """Under ``path`` lie each file's ``decisions``, and the ``rows`` of the raw and the holding table.
 
+    Those two are the partitions ``gate_decision=loaded`` and ``held``, so that one pass writes both.
     A file is held back whole if its share of invalid rows is more than ``factor`` times that of the
     raw table before the load. A load counts once its decisions are committed; one that stops earlier
-    is written over by the next. A file that has been decided is never read into a table again.
+    is written over by the next. A file that has been decided is never opened again, so a load costs
+    a listing of the folder and two scans of its new files: one to judge them and one to store them.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: CleaningSpec, factor: str = "1.1"):
@@ -42,7 +45,7 @@ class GatedRawTable:
         """Store all of ``raw`` as the starting table."""
         if self.is_started():
             raise ValueError(f"{self.path} already holds a raw table")
-        parquet_sink(raw, f"{self.path}/raw/load=0")
+        parquet_sink(raw, f"{self.path}/rows/load=0/gate_decision=loaded")
         rows, invalid = with_failed_rule(self.read_raw(), self.spec).agg(F.count("*"), F.count("rule_name")).first()
         none = empty_table(self.spark, f"{_DECISIONS}, decision string")
         self._decisions.commit(none, loads=0, rows=rows, invalid=invalid)
@@ -51,37 +54,38 @@ class GatedRawTable:
         """Decide the new files of the landing folder, then append each to the raw or the holding table."""
         state = self._decisions.require()
         number, rows, invalid = state.progress["loads"] + 1, state.progress["rows"], state.progress["invalid"]
-        deliveries, decided = landing_deliveries(self.spark, landing), self._decisions.read(state)
-        new = deliveries.files().select("file_name").distinct().join(decided, "file_name", "left_anti")
-        if new.isEmpty():
+        decided = self._decisions.read(state)
+        listed = literal_table(self.spark, landing_entries(self.spark, landing), "file_name string, path string")
+        new = listed.join(decided, "file_name", "left_anti").collect()
+        if not new:
             return
 
-        landed = landing_rows(deliveries)
-        judged = with_failed_rule(landed.select(*empty_table(self.spark, RAW_SCHEMA).columns), self.spec)
-        counts = judged.groupBy("file_name").agg(F.count("*").alias("row_count"), F.count("rule_name").alias("invalid"))
-        counts = new.join(counts, "file_name", "left").fillna(0).withColumnRenamed("invalid", "invalid_count")
-        parquet_sink(self._decide(counts, rows, invalid), f"{self.path}/pending")
-        pending = parquet_scan(self.spark, f"{self.path}/pending")
-        for decision, table in _DESTINATIONS.items():
-            chosen = landed.join(pending.where(F.col("decision") == decision), "file_name", "left_semi")
-            written = parquet_sink(chosen, f"{self.path}/{table}/load={number}")
-            log.info("Stored %d rows of %s files in %s/%s", written, decision, self.path, table)
-        more_rows, more_invalid = pending.where("decision = 'loaded'").agg(*map(total, counts.columns[1:])).first()
-        progress = {"loads": number, "rows": rows + more_rows, "invalid": invalid + more_invalid}
-        self._decisions.commit(decided.union(pending), **progress)
+        landed = landing_rows(landing_deliveries(self.spark, landing, [row.path for row in new]))
+        judged = with_failed_rule(landed.select(*RAW_COLUMNS), self.spec).groupBy("file_name")
+        counts = judged.agg(F.count("*").alias("row_count"), F.count("rule_name").alias("invalid_count"))
+        counts = literal_table(self.spark, new, "file_name string").join(counts, "file_name", "left").fillna(0)
+        with Workspace(self.spark, "gate") as workspace:
+            pending = workspace.store(self._decide(counts, rows, invalid))
+            routed = landed.join(pending.selectExpr("file_name", "decision AS gate_decision"), "file_name")
+            writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("gate_decision").parquet(f"{self.path}/rows/load={number}")
+            admitted = pending.where("decision = 'loaded'").agg(F.count("*"), *map(total, counts.columns[1:]))
+            files, more_rows, more_invalid = admitted.first()
+            progress = {"loads": number, "rows": rows + more_rows, "invalid": invalid + more_invalid}
+            self._decisions.commit(decided.union(pending), **progress)
+        log.info("Admitted %d of %d new files, with %d rows, to %s", files, len(new), more_rows, self.path)
 
     def read_raw(self) -> DataFrame:
         """``file_name``, null for the starting rows, and the incident columns. Further ones are stored but not read."""
-        return self._read("raw")
+        return self._rows().where("gate_decision = 'loaded'").select(*RAW_COLUMNS)
 
     def read_held(self) -> DataFrame:
-        return self._read("held")
+        return self._rows().where("gate_decision = 'held'").select(*RAW_COLUMNS)
 
     def report(self) -> DataFrame:
         """Each file's decision, with its ``loaded_rows`` and ``held_rows`` as counted in the two tables."""
-        stored = [self._read(table).withColumn("kind", F.lit(kind)) for kind, table in _DESTINATIONS.items()]
-        found = [F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in _DESTINATIONS]
-        counts = union_parts(*stored).groupBy("file_name").agg(*found)
+        found = [F.count_if(F.col("gate_decision") == kind).alias(f"{kind}_rows") for kind in _DESTINATIONS]
+        counts = self._rows().groupBy("file_name").agg(*found)
         return self._decisions.read().join(counts, "file_name", "left").fillna(0, counts.columns[1:])
 
     def _decide(self, counts: DataFrame, rows: int, invalid: int) -> DataFrame:
@@ -97,7 +101,7 @@ class GatedRawTable:
             F.when(F.col("row_count") == 0, "empty").when(worse, "held").otherwise("loaded").alias("decision"),
         )
 
-    def _read(self, table: str) -> DataFrame:
+    def _rows(self) -> DataFrame:
         state = self._decisions.current()
-        rows = parquet_scan(self.spark, f"{self.path}/{table}", f"{RAW_SCHEMA}, load int")
-        return rows.where(F.col("load") <= (state.progress["loads"] if state else 0)).drop("load")
+        rows = parquet_scan(self.spark, f"{self.path}/rows", f"{RAW_SCHEMA}, load int, gate_decision string")
+        return rows.where(F.col("load") <= (state.progress["loads"] if state else 0))

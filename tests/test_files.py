@@ -3,6 +3,9 @@
 import csv
 import gzip
 import json
+import random
+import re
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import pytest
@@ -10,11 +13,13 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from blotter.operators import column_types
 from blotter.operators.file_checks import audit_files, infer_column_types
 from blotter.plans import analysis, inspection, stages
 from blotter.plans.gate import GatedRawTable
 from blotter.sources import delimited, exports
 from blotter.sources.landing import landing_deliveries, landing_rows
+from blotter.sources.snapshots import SnapshotTable
 from blotter.vocabulary import FACT_HEADERS, INCIDENT_HEADERS
 from tests.comparison import rows_of
 from tests.plain_python import multiset
@@ -194,18 +199,72 @@ def test_headers_that_differ_only_in_case_are_different_columns(spark, tmp_path)
     assert rows_of(rows.select("offense", "delito", "LOTE", "Lote_2")) == expected
 
 
-def test_unknown_export_columns_never_fail_but_a_known_one_twice_does(spark, tmp_path):
+def test_no_export_header_fails_and_of_a_repeated_name_the_first_counts(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Lote,LOTE,Lote,DELITO\n1,2,3,HURTO\n"})
     assert rows_of(analysis.load_export(spark, folder).fact) == [("HURTO",)]
-    with pytest.raises(ValueError, match="collide"):
-        analysis.load_export(spark, write_files(tmp_path, {"b.csv": "MES,MES\n"}))
+    write_files(tmp_path, {"b.csv": "DELITO,DELITO\nFIRST,SECOND\n,SECOND\n"})
+    assert rows_of(analysis.load_export(spark, folder).fact) == [("FIRST",), ("HURTO",), (None,)]
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "1m"])
+def test_the_header_is_the_first_line_that_is_not_blank_in_any_split(spark, tmp_path, settings, split_bytes):
+    settings(files_maxPartitionBytes=split_bytes)
+    files = {"late.csv": "\n  \n" * 20 + "MES\n\nMAYO\nMES\n", "tab.csv": "\t\nMES\n", "blank.csv": " \n\n"}
+    rows = landed(spark, tmp_path, files, pad_columns=False)
+    assert rows_of(rows) == [("late.csv", "MAYO"), ("late.csv", "MES"), ("tab.csv", None)]
+
+
+def test_finding_the_headers_reads_only_the_head_of_a_file(spark, tmp_path):
+    # Cut short on purpose for the test, so that whoever reads the file to its end fails.
+    packed = gzip.compress(b"ID_EVENTO\n" + random.Random(1).randbytes(2_000_000).hex("\n", 8).encode())
+    (tmp_path / "cut.csv.gz").write_bytes(packed[:-1000])
+    deliveries = landing_deliveries(spark, str(tmp_path))
+    assert deliveries.headers == ["ID_EVENTO"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        landing_rows(deliveries).count()
+
+
+def test_small_files_share_tasks_and_later_settings_cannot_turn_headers_into_rows(spark, tmp_path, settings):
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    rows = landed(spark, tmp_path, {f"{no}.csv": f"ID_EVENTO\nE{no}\n" for no in range(100)})
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+    settings(files_openCostInBytes="0", files_maxPartitionBytes="1g")
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert multiset(dicts(rows), ["event_id"]) == {(f"E{no}",): 1 for no in range(100)}
+
+
+@pytest.mark.parametrize(("sep", "escape"), [(",", '"'), (";", "\\"), ("|", "^")])
+def test_lines_are_parsed_as_sparks_own_writer_meant_them(spark, tmp_path, sep, escape):
+    chance, dialect = random.Random(2), delimited.Dialect(sep, escape)
+    texts = ["".join(chance.choices('aÑ,;|^"\\# \t\uffff', k=chance.randrange(6))) for _ in range(3000)]
+    rows = [(str(no), *texts[no::1000]) for no in range(1000)]
+    spark.createDataFrame(rows, list("nabc")).write.options(**dialect.options()).csv(str(tmp_path / "parts"))
+    found = delimited.csv_scan(spark, str(tmp_path / "parts"), dialect, infer_types=False)
+    assert rows_of(found) == sorted(tuple(value or None for value in row) for row in rows)
+
+
+def test_export_values_with_line_breaks_are_read_on_request(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'MES,DELITO\nMAYO,"A\nB"\n', "b.csv": "DELITO\nC\n", "c.tmp": "MES\nX\n"})
+    assert rows_of(analysis.load_export(spark, folder, multiline=True).fact) == [("MAYO", "A\nB"), (None, "C")]
+
+
+def test_types_are_one_row_of_aggregates_and_agree_with_the_counts_per_type(spark, capsys):
+    texts = ["7", "+07", "-2147483649", "9" * 19, "1.", ".5e-3", "1e", "tRUE", "f", " 1", "-", "NaN", None]
+    pairs = list(combinations_with_replacement(texts, 2))
+    rows = spark.createDataFrame(list(zip(*pairs)), ", ".join(f"c{no} string" for no in range(len(pairs))))
+    cells = spark.createDataFrame([(no, text) for no, pair in enumerate(pairs) for text in pair], "no int, text string")
+    counted = cells.groupBy("no").agg(*column_types.type_counts(cells.text)).select("no", column_types.narrowest_type())
+    types = column_types.inferred_types(rows)
+    assert list(only(types).values()) == [kind for _, kind in rows_of(counted)]
+    types.explain()
+    assert "Generate" not in capsys.readouterr().out
 
 
 def test_many_layouts_are_parsed_in_one_scan(spark, tmp_path, capsys):
     files = {f"{no}.csv": f"X{no};MES\n{no};MAYO\n" for no in range(40)}
     rows = landed(spark, tmp_path, files)
     rows.explain()
-    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert len(re.findall("FileScan (csv|text)", capsys.readouterr().out)) == 1
     assert all(row[f"X{row['file_name'][:-4]}"] == row["file_name"][:-4] for row in dicts(rows))
 
 
@@ -240,3 +299,26 @@ def test_the_gate_holds_back_only_what_is_strictly_worse_and_loads_each_file_onc
         ("worse.csv", 100, 12, 12.0, 10.0, "held", 0, 100),
     ]
     assert (table.read_raw().count(), table.read_held().count()) == (210, 100)
+
+
+def test_the_gate_never_opens_a_decided_file_again(spark, tmp_path):
+    table, landing = GatedRawTable(spark, str(tmp_path / "table"), SPEC), write_files(tmp_path / "landing", {})
+    table.start(frame(spark, [], RAW))
+    Path(landing, "old.csv.gz").write_bytes(gzip.compress(b"ID_EVENTO\nE1\n"))
+    table.load(landing)
+    # Corrupted on purpose for the test: any attempt to read the file now fails.
+    Path(landing, "old.csv.gz").write_bytes(b"no longer compressed")
+    table.load(write_files(tmp_path / "landing", {"new [1].csv": "ID_EVENTO;decision\nE2;x\n"}))
+    assert rows_of(table.read_raw().select("file_name", "event_id")) == [("new [1].csv", "E2"), ("old.csv.gz", "E1")]
+
+
+def test_a_load_that_stopped_at_the_gate_leaves_no_rows_behind(spark, tmp_path, monkeypatch):
+    table = GatedRawTable(spark, str(tmp_path / "table"), SPEC)
+    table.start(frame(spark, [incident()], RAW))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SnapshotTable, "commit", lambda *_, **progress: 1 / 0)
+        table.load(write_files(tmp_path / "landing", {"a.csv": "ID_EVENTO\nE2\n"}))
+    assert (table.read_raw().count(), table.read_held().count()) == (1, 0)
+    mended = "\n".join([LANDING_HEADER, ";".join(value or "" for value in incident("E2").values())])
+    table.load(write_files(tmp_path / "landing", {"a.csv": mended}))
+    assert (table.read_raw().count(), table.read_held().count()) == (2, 0)
