@@ -108,12 +108,19 @@ class LiveFact:
             self._fold(layers, loads + len(notes))
             self._journal.record(settings=settings, loads=loads + len(notes), layers=[], done=done)
 
+    def publish(self) -> None:
+        """Add the layers to the stored ``counts``, so that they are current for readers of the files alone."""
+        loads, layers = map(self._progress().get, ("loads", "layers"))
+        published = self._counts.require().progress["loads"]
+        if any(load > published for load, _ in layers):
+            self._counts.commit(self._current_counts(layers), loads=loads)
+
     def _fold(self, layers: Layers, loads: int) -> None:
         """Each table notes the loads that it holds, so a stop between the two commits counts no layer twice."""
         stored, *newer = self._known(layers)
         if newer:
             self._ledger.commit(overlay(stored, latest_per_event(newer[0])).select("record.*"), loads=loads)
-        self._counts.commit(self._current_counts(layers), loads=loads)
+        self.publish()
 
     def _progress(self) -> dict:
         progress = self._journal.latest()
@@ -189,7 +196,8 @@ def apply_monthly_loads(fact: LiveFact, feed: DataFrame) -> list[str]:
     """Apply the feed as one load per UTC month of ``received_at``; returns the months that it applied.
 
     A month is skipped if it has been applied with the same reports, so a stopped run resumes at its
-    first unfinished month, and a month that has grown since is applied again.
+    first unfinished month, and a month that has grown since is applied again. At the end, the stored
+    counts hold every load.
     """
     dated = feed.withColumn("month", month_label(utc_date("received_at")))
     fingerprint = F.expr("count(*) || ':' || sum(CAST(xxhash64(report_id) AS DECIMAL(38, 0)))")
@@ -198,5 +206,6 @@ def apply_monthly_loads(fact: LiveFact, feed: DataFrame) -> list[str]:
     if pending:
         loads = dated.withColumn("load", lookup("month", {month: no for no, month in enumerate(pending, start=1)}))
         fact.apply_loads(loads.dropna(subset="load"), [{month: contents[month]} for month in pending])
+    fact.publish()
     log.info("Applied the months %s to %s", pending, fact.path)
     return pending

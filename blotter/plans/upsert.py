@@ -3,20 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.corrections import merge_corrections, stored_events
+from blotter.operators.corrections import latest_reports, merge_corrections, stored_events
 from blotter.operators.dedup import EVENT_KEY
-from blotter.sources.snapshots import SnapshotTable
+from blotter.operators.frames import union_parts
+from blotter.sources.files import Files, literal_path
+from blotter.sources.parquet import parquet_sink
+from blotter.sources.snapshots import Journal, Snapshot, SnapshotTable
+
+# The folder of a layer, and its size in bytes.
+Layers = list[tuple[int, int]]
 
 
 class CorrectedTable:
     """Raw events, each replaced whole by its latest report.
 
-    The table is bucketed by event, so a merge shuffles only the feed. It is rewritten as a new
-    snapshot, and a merge that stops midway leaves the table as it was.
+    The events are a snapshot that is bucketed by event, so no merge or read shuffles them. ``merge``
+    writes a new snapshot. ``append`` writes only a layer with the batch's own reports, which ``read``
+    lays over the snapshot. Two rules keep both the reads and the rewrites in proportion:
+
+    - There are at most ``max_layers`` layers. The next batch takes them all into its own.
+    - Once the layers have more than ``max_share`` of the snapshot's bytes, they are merged into it.
+
+    A layer counts once it is noted, so whatever stops midway leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int | None = None, max_layers: int = 32, max_share: float = 0.25
+    ):
+        self.spark = spark
+        self.path = path
+        self.max_layers = max_layers
+        self.max_share = max_share
         self._table = SnapshotTable(spark, path, EVENT_KEY, buckets)
+        self._journal = Journal(spark, f"{path}/layers/_live")
+        self._files = Files(spark)
 
     def is_started(self) -> bool:
         return self._table.current() is not None
@@ -25,10 +45,44 @@ class CorrectedTable:
         """Store the deduplicated ``raw`` rows, in place of whatever the table held."""
         self._table.commit(stored_events(raw).withColumn("change_kind", F.lit("kept")))
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply the feed's reports. Old or repeated ones change nothing."""
-        self._table.commit(merge_corrections(self._table.read(), feed))
+    def merge(self, *feeds: DataFrame) -> None:
+        """Rewrite the snapshot with all layers and these reports. Old or repeated ones change nothing."""
+        self._table.commit(self._current(*feeds))
+
+    def append(self, feed: DataFrame) -> None:
+        """Like ``merge``, but at a cost that follows the feed: the snapshot is neither read nor written."""
+        snapshot = self._table.require()
+        live = self._live(snapshot)
+        staying, taken = (live, []) if len(live) < self.max_layers else ([], live)
+        folder = self._free_folder(live)
+        reports = union_parts(feed, *self._reports(snapshot, taken))
+        if parquet_sink(latest_reports(reports), f"{self.path}/{folder}"):
+            staying = [*staying, (folder, self._files.size(f"{self.path}/{folder}"))]
+            self._journal.record(snapshot=snapshot.version, layers=staying)
+        if sum(size for _, size in staying) > self.max_share * self._files.size(snapshot.path):
+            self.merge()
 
     def read(self) -> DataFrame:
         """The raw columns, the winning ``report_id`` if any, and the ``change_kind``."""
-        return self._table.read().drop(EVENT_KEY, "received_at")
+        return self._current().drop(EVENT_KEY, "received_at")
+
+    def _current(self, *feeds: DataFrame) -> DataFrame:
+        snapshot = self._table.require()
+        stored, newer = self._table.read(snapshot), [*feeds, *self._reports(snapshot, self._live(snapshot))]
+        return merge_corrections(stored, union_parts(*newer)) if newer else stored
+
+    def _live(self, snapshot: Snapshot) -> Layers:
+        """Layers belong to one snapshot, so committing the next retires them in the same step."""
+        note = self._journal.latest()
+        return note["layers"] if note and note["snapshot"] == snapshot.version else []
+
+    def _reports(self, snapshot: Snapshot, layers: Layers) -> list[DataFrame]:
+        paths = [literal_path(f"{self.path}/{folder}") for folder, _ in layers]
+        return [self.spark.read.schema(snapshot.schema).parquet(*paths)] if paths else []
+
+    def _free_folder(self, live: Layers) -> str:
+        """Folders are used in turn, so storage stays bounded and a retired layer can be read for a good while."""
+        note, in_use = self._journal.latest(), {folder for folder, _ in live}
+        turn, ring = note["version"] + 1 if note else 0, 2 * max(self.max_layers, len(live), 1)
+        folders = (f"layers/{(turn + step) % ring}" for step in range(ring))
+        return next(folder for folder in folders if folder not in in_use)

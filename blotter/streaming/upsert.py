@@ -7,7 +7,7 @@ from blotter.streaming.job import StreamJob
 
 
 class FeedUpsert(StreamJob):
-    """Merges each batch into a table that starts as the deduplicated ``raw`` rows.
+    """Adds each batch, as a layer, to a table that starts as the deduplicated ``raw`` rows.
 
     The table remembers each event's winning report, so the stream needs no state of its own: a late,
     repeated or replayed report is simply not later than the stored one.
@@ -24,7 +24,7 @@ class FeedUpsert(StreamJob):
         return source
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch)
+        self._table.append(batch)
 
     def read(self) -> DataFrame:
         """The raw columns, the winning ``report_id`` if any, and the ``change_kind``."""

@@ -51,16 +51,60 @@ def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path):
     assert table.require().version == 0
 
 
-def test_merging_in_any_order_and_again_gives_the_latest_reports(spark, tmp_path):
-    table = CorrectedTable(spark, str(tmp_path))
+def expected_events(reports: list[dict]) -> Counter:
+    kept, latest = plain_python.kept_rows(STORED), plain_python.latest_reports(reports)
+    expected = [{**row, "report_id": None, "change_kind": "kept"} for key, row in kept.items() if key not in latest]
+    expected += [{**row, "change_kind": "updated" if key in kept else "inserted"} for key, row in latest.items()]
+    return multiset(expected, [*INCIDENT_COLUMNS, "report_id", "change_kind"])
+
+
+def started_events(spark, path, **options) -> CorrectedTable:
+    table = CorrectedTable(spark, str(path), **options)
     table.start(frame(spark, STORED, RAW))
+    return table
+
+
+def test_merging_in_any_order_and_again_gives_the_latest_reports(spark, tmp_path):
+    table = started_events(spark, tmp_path)
     for load in (REPORTS[200:], REPORTS[:200], REPORTS):
         table.merge(frame(spark, load, FEED))
+    assert multiset(dicts(table.read())) == expected_events(REPORTS)
 
-    kept, latest = plain_python.kept_rows(STORED), plain_python.latest_reports(REPORTS)
-    expected = [{**row, "report_id": None, "change_kind": "kept"} for key, row in kept.items() if key not in latest]
-    expected += [{**row, "change_kind": "updated" if key in kept else "inserted"} for key, row in latest.items()]
-    assert multiset(dicts(table.read())) == multiset(expected, [*INCIDENT_COLUMNS, "report_id", "change_kind"])
+
+def test_a_small_batch_writes_one_small_file_and_leaves_the_others_untouched(spark, tmp_path):
+    table = started_events(spark, tmp_path)
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    table.append(frame(spark, REPORTS[:1], FEED))
+    after = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    (written,) = set(after) - set(before)
+    assert before.items() < after.items() and spark.read.parquet(str(written)).count() == 1
+    assert multiset(dicts(CorrectedTable(spark, str(tmp_path)).read())) == expected_events(REPORTS[:1])
+
+
+def test_the_events_are_right_after_every_layer_and_the_layers_stay_few(spark, tmp_path):
+    table, seen = started_events(spark, tmp_path, max_layers=2, max_share=100), []
+    for batch in (REPORTS[300:], REPORTS[:100], REPORTS[:100], [], REPORTS[100:200], REPORTS[150:320], REPORTS[:9]):
+        table.append(frame(spark, batch, FEED))
+        seen += batch
+        assert multiset(dicts(table.read())) == expected_events(seen)
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles() if "/layers/" in path}) <= 2
+    assert len(list(tmp_path.glob("slot-*"))) == 1 and len(list(tmp_path.glob("layers/[0-9]*"))) == 4
+
+
+def test_large_layers_are_merged_into_the_snapshot_even_after_a_stop(spark, tmp_path, monkeypatch):
+    table = started_events(spark, tmp_path, max_share=0.01)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SnapshotTable, "commit", lambda *_: 1 / 0)
+        table.append(frame(spark, REPORTS[:200], FEED))
+    assert multiset(dicts(table.read())) == expected_events(REPORTS[:200])
+    table.append(frame(spark, REPORTS[200:], FEED))
+    assert multiset(dicts(table.read())) == expected_events(REPORTS)
+    assert not any("/layers/" in path for path in table.read().inputFiles())
+
+
+def test_starting_afresh_retires_the_layers(spark, tmp_path):
+    started_events(spark, tmp_path).append(frame(spark, REPORTS[:1], FEED))
+    assert multiset(dicts(started_events(spark, tmp_path).read())) == expected_events([])
 
 
 def test_a_merge_moves_the_table_to_the_sessions_number_of_buckets(spark, tmp_path, settings):
@@ -115,6 +159,8 @@ def test_monthly_loads_resume_at_the_first_unfinished_month(spark, tmp_path, mon
     grown = [*REPORTS, report(10**6, day=40, event_id="NEW")]
     assert apply_monthly_loads(resumed, frame(spark, grown, FEED)) == ["2025-02"]
     assert multiset(dicts(resumed.read())) == expected_fact(grown)
+    on_their_own = SnapshotTable(spark, f"{tmp_path}/counts").read().drop("cell_key")
+    assert multiset(dicts(on_their_own)) == expected_fact(grown)
 
 
 def expected_versions(reports: list[dict]) -> Counter:
