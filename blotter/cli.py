@@ -7,11 +7,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.disclosure import HIERARCHY
 from blotter.plans import analysis, inspection, stages
 from blotter.plans.gate import GatedRawTable
 from blotter.plans.incremental import LiveFact, apply_monthly_loads
 from blotter.plans.refresh import LakeRefresh
+from blotter.plans.release import publish_release
+from blotter.plans.repair import RepairableLake
 from blotter.plans.rollover import YearlyCleanTable
+from blotter.plans.star import StarSchema
 from blotter.plans.upsert import CorrectedTable
 from blotter.queries.catalog import all_queries
 from blotter.session import build_session
@@ -92,6 +96,25 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     stages.store_clean_and_quarantine(_raw(spark, args), args.clean, args.quarantine, _spec(args))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move mended rows from a lake's quarantine to its clean and fact tables, splitting a raw table if need be."""
+    lake = RepairableLake(spark, args.lake, _spec(args))
+    if not lake.is_started():
+        lake.start(_raw(spark, args))
+    _print({"repaired_rows": lake.repair()})
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a folder with CSV counts for the public, in which rare combinations are pooled."""
+    published = publish_release(parquet_scan(spark, args.fact), args.folder, args.hierarchy, args.min_count)
+    _print({"released_by_depth": published.released, "withheld": published.withheld})
+
+
+def load_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add fact rows to a star schema as one named load, and print the new members of each dimension."""
+    _print(StarSchema(spark, args.star).load(args.name, parquet_scan(spark, args.fact)))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed into a table of raw events, which is started from the raw table if need be."""
     table = CorrectedTable(spark, args.table)
@@ -172,6 +195,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--rows", type=int, default=200, help="rows to show")
 
     command(quarantine, "raw", "clean", "quarantine")
+    command(repair, "raw", "lake")
+
+    sub = command(release, "fact", "folder", cleans=False)
+    sub.add_argument("--min-count", type=int, default=5, help="the smallest count that may be published")
+    sub.add_argument("--hierarchy", nargs="+", default=HIERARCHY, metavar="COLUMN", help="from coarsest to finest")
+
+    sub = command(load_star, "fact", "star", cleans=False)
+    sub.add_argument("--name", required=True, help="a load of this name is applied only once")
+
     command(merge, "raw", "feed", "table", cleans=False)
     command(update_fact, "raw", "feed", "table")
     command(roll, "raw", "table").add_argument("--name", help="the table's name in the catalog")

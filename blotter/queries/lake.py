@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from blotter.operators import corrections, facts, history, spelling
 from blotter.operators.rankings import largest_first
 from blotter.plans import incremental, rollover, stages
+from blotter.plans.release import publish_release
+from blotter.plans.repair import RepairableLake
+from blotter.plans.star import StarSchema
 from blotter.plans.upsert import CorrectedTable
 from blotter.queries import tables
 from blotter.scratch import scratch_path
 from blotter.sources import exports, parquet
 from blotter.vocabulary import DIMENSIONS
 
+# The star schema's first load ends with this year.
+_LAST_YEAR_OF_HISTORY = 2023
+
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table: one valid, standardized row per event, with its time band."""
@@ -116,3 +122,25 @@ def year_window_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = rollover.roll_and_compare(stored, raw, replace(tables.SPEC, as_of_year=tables.SPEC.as_of_year + 1))
     spark.sql(f"DROP TABLE {stored.name}")
     return changes
+
+
+def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows that could be mended and were moved into the clean table, with the columns repaired."""
+    lake = RepairableLake(spark, scratch_path(spark, "repairs"), tables.SPEC)
+    lake.start(tables.incidents(spark, data_dir))
+    lake.repair()
+    return lake.repair_log().drop("raw_values", "repairs")
+
+
+def release_protected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public CSV release as read back: no count under five, with rare combinations pooled into coarser ones."""
+    return publish_release(tables.counts(spark, data_dir), scratch_path(spark, "release")).read(spark)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star schema's fact rows with their members, after loading the years to 2023 and then the rest."""
+    counts, star = tables.counts(spark, data_dir), StarSchema(spark, scratch_path(spark, "star"))
+    is_history = F.coalesce(F.col("event_year") <= _LAST_YEAR_OF_HISTORY, F.lit(False))
+    star.load("history", counts.where(is_history))
+    star.load("recent", counts.where(~is_history))
+    return star.read()

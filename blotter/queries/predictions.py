@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.models import attempts, clusters, forecast, offenses
 from blotter.operators import cleaning, dedup
+from blotter.operators.nowcast import nowcast
 from blotter.queries import tables
 from blotter.scratch import materialize
 
@@ -42,3 +43,8 @@ def forecast_neighborhood_months(spark: SparkSession, data_dir: str) -> DataFram
 def cluster_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of neighborhoods with a similar mix of offenses and times of day."""
     return clusters.cluster_neighborhoods(tables.capital_counts(spark, data_dir))
+
+
+def nowcast_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighborhood's monthly totals of this year, with an allowance for incidents not yet reported."""
+    return nowcast(tables.incidents(spark, data_dir), tables.feed(spark, data_dir), tables.SPEC)

@@ -57,6 +57,14 @@ def test_commands_that_keep_tables_can_be_repeated(spark, run, tmp_path):
     assert YearlyCleanTable(spark, f"{tmp_path}/yearly").read().isEmpty()
 
 
+def test_repaired_rows_reach_the_release_and_the_star_schema(run, tmp_path):
+    store(tmp_path / "raw/0.parquet", [incident(), incident("E2", event_hour="9:30")], RAW)
+    assert json.loads(run("repair --raw @raw --lake @lake --as-of-year 2025")) == {"repaired_rows": 1}
+    released = json.loads(run("release --fact @lake/fact-1 --folder @public --min-count 2 --hierarchy offense"))
+    assert released == {"released_by_depth": {"0": 0, "1": 2}, "withheld": 0}
+    assert set(json.loads(run("load-star --fact @lake/fact-1 --star @star --name first")).values()) == {1}
+
+
 def test_a_query_is_shown_or_stored(spark, run, tmp_path):
     store(tmp_path / "incidents.parquet", [incident()], RAW)
     assert "rows_removed" in run("query cleaning_summary --data @")
