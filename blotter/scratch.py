@@ -11,7 +11,7 @@ from blotter.session import overriding
 from blotter.sources.files import Files
 from blotter.sources.parquet import bucketed_scan, bucketed_sink
 
-_WHILE_STORING = {
+WHILE_STORING = {
     # Once a result is stored, the shuffle files that led to it are of no more use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Hot keys are split in a caller's own session too.
@@ -87,7 +87,7 @@ class Workspace:
 
     def _write(self, writer: Callable[[str], None]) -> str:
         path = scratch_path(self._spark, self._label)
-        with overriding(self._spark, _WHILE_STORING):
+        with overriding(self._spark, WHILE_STORING):
             writer(path)
         return path
 
