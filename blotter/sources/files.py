@@ -37,6 +37,10 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def setting(self, name: str) -> str | None:
+        """A Hadoop setting, as the session's readers see it."""
+        return self._settings.get(name)
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         system, location = self.locate(path)
