@@ -3,15 +3,19 @@
 Lines are parsed with a tree of fixed depth, after He et al., "Drain" (2017), in a form that does
 not depend on the order of the lines:
 
-1. Tokens with a digit, an ``@`` or ``://`` are masked as ``<*>``.
-2. A line's leaf is given by its number of tokens and its leading tokens.
+1. Tokens with a digit, an ``@`` or ``://`` are masked as ``<*>``. Masks are fields, and are left out
+   when constants are counted.
+2. A line's leaf is given by its number of tokens and its leading tokens. Where the would-be fields are
+   the content, nothing is masked and the line shares a leaf only with its exact repeats: if under a third
+   of its tokens are words, as in a row of numbers, or if a token is a text in itself, as in Chinese.
 3. In a leaf, a token is frequent if enough lines have it at that position. Others become ``<*>``.
 4. In a large corpus the values of a field are frequent too. So a line that is mostly frequent tokens
    keeps as constants only as many as a template needs, and any that tie with them. They are chosen
    in two ways: the tokens that most lines have, which finds a template among unrelated lines, and
    those at the positions with the fewest frequent tokens, which finds a rare template beside a
    common one with the same fields.
-5. A line is dropped if either of its templates recurs across documents.
+5. A line is dropped if either of its templates recurs across documents. Exact and near copies count
+   as one document, so the lines of a much-copied article are not boilerplate.
 """
 
 from collections.abc import Callable
@@ -20,48 +24,59 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.copy_groups import copy_groups
 from blotter.llm.corpus import Corpus, let, words
 from blotter.operators.frames import join_summary
 from blotter.scratch import Workspace, materialize
 
 WILDCARD = "<*>"
 
-_VARIABLE = r"[0-9@]|://"
-_LINE = ["text_key", "line_no"]
+_LINK = "://"
+_VARIABLE = f"[0-9@]|{_LINK}"
+_MOST_FIELD_BYTES = 64
+# Of equal texts, only the one with the lowest id is parsed.
+_LINE = ["doc_id", "line_no"]
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and how often something must occur to recur.
 
-    ``depth`` is the number of leading tokens in a leaf, ``similarity`` the least share of constants
-    in a template, and ``min_documents`` the least number of different texts with a template.
+    ``depth`` is the number of leading tokens in a leaf, and ``min_documents`` the least number of
+    unrelated texts with a template. ``similarity`` is the least share of constants among a template's
+    unmasked tokens; beside two constants, one field is always allowed.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 10
 
+    def is_template(self, n_constants: Column, n_unmasked: Column) -> Column:
+        return (n_constants / n_unmasked >= self.similarity) | ((n_constants >= 2) & (n_unmasked - n_constants <= 1))
+
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The documents without the lines whose template recurs, and the numbers of the ``removed_lines`` from 0.
 
     Lines end at ``\\n``. Such a line goes from every document, and a document that loses all its
-    lines stays with an empty text. Lines without a word always stay, so a null or empty text comes
-    out empty. Exact copies of a text count as one document, so copying alone removes nothing. Null
-    ids, repeated rows and other columns are treated as ``Corpus`` says.
+    lines stays with an empty text. Blank lines always stay, so a null or empty text comes out empty.
+    Copying alone removes nothing, however many exact or near copies there are. Null ids, repeated
+    rows and other columns are treated as ``Corpus`` says.
     """
     corpus = Corpus(docs)
     with Workspace(corpus.spark, "line-tree") as workspace:
-        lines = _recurring_lines(_candidates(corpus, tree, workspace), tree, workspace)
-        per_text = lines.groupBy("text_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
-        per_text = materialize(per_text, "template-lines")
+        parsed = workspace.store(_leaves(corpus, tree))
+        lines = _recurring_lines(corpus, workspace.store(_candidates(corpus, parsed, tree)), tree, workspace)
+        per_text = lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+        keys = parsed.select("doc_id", "text_key")
+        per_document = keys.join(per_text.join(keys, "doc_id").drop("doc_id"), "text_key").drop("text_key")
+        per_document = materialize(per_document, "template-lines")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = corpus.rows.withColumn("text_key", _text_key()).join(per_text, "text_key", "left")
+    rows = corpus.rows.join(per_document, "doc_id", "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     return corpus.output(rows, text=text, removed_lines=F.coalesce("removed", F.array().cast("array<int>")))
 
@@ -69,13 +84,13 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """``(template, n_documents)`` of what ``drop_template_lines`` drops, the tokens joined by single spaces.
 
-    A line with two recurring templates counts for both.
+    A line with two recurring templates counts for both, and a group of copies is one document.
     """
     corpus = Corpus(docs)
     with Workspace(corpus.spark, "line-tree") as workspace:
-        candidates = _candidates(corpus, tree, workspace)
+        candidates = workspace.store(_candidates(corpus, workspace.store(_leaves(corpus, tree)), tree))
         example = F.min(F.struct(*_LINE, "constants")).alias("example")
-        found = _recurring_lines(candidates, tree, workspace).groupBy("template", "n_documents").agg(example)
+        found = _recurring_lines(corpus, candidates, tree, workspace).groupBy("template", "n_documents").agg(example)
 
         def shown(token: Column, position: Column) -> Column:
             return F.when(F.array_contains("constants", position), token).otherwise(WILDCARD)
@@ -85,34 +100,48 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return materialize(examples.select(template.alias("template"), "n_documents"), "templates")
 
 
-def _text_key() -> Column:
-    return F.unhex(F.md5("text"))
-
-
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
 
 
-def _candidates(corpus: Corpus, tree: TemplateTree, workspace: Workspace) -> DataFrame:
-    """``(text_key, line_no, leaf, masked)`` of the lines in leaves with enough lines, once per different text."""
+def _leaves(corpus: Corpus, tree: TemplateTree) -> DataFrame:
+    """``(doc_id, text_key, leaves)``: a digest of each text, and the leaf of each of its lines."""
 
     def leaf(tokens: Column) -> Column:
         return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.depth))))
 
     leaves = F.transform(F.split("text", "\n"), lambda line: let(words(line), leaf))
-    parsed = workspace.store(corpus.texts.select("doc_id", _text_key().alias("text_key"), leaves.alias("leaves")))
+    return corpus.texts.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), leaves.alias("leaves"))
+
+
+def _candidates(corpus: Corpus, parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(doc_id, line_no, leaf, masked)`` of the lines in leaves with enough lines, once per different text."""
     texts = parsed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("leaves").alias("leaves"))
-    lines = texts.select("doc_id", "text_key", F.posexplode("leaves").alias("line_no", "leaf")).dropna()
+    lines = texts.select("doc_id", F.posexplode("leaves").alias("line_no", "leaf")).dropna()
     populous = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
     wanted = join_summary(lines, populous, ["leaf"]).groupBy("doc_id")
-    wanted = wanted.agg(F.first("text_key").alias("text_key"), F.collect_list(F.struct("line_no", "leaf")).alias("own"))
+    wanted = wanted.agg(F.collect_list(F.struct("line_no", "leaf")).alias("own"))
 
     def fetch(all_lines: Column) -> Column:
-        return F.transform("own", lambda own: own.withField("line", all_lines[own.line_no]))
+        return F.transform("own", lambda own: let(words(all_lines[own.line_no]), lambda tokens: _read(own, tokens)))
+
+    return corpus.texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), fetch)))
+
 
-    found = corpus.texts.join(wanted, "doc_id").select("text_key", F.inline(let(F.split("text", "\n"), fetch)))
-    tokens = F.when(F.col("line").rlike(_VARIABLE), _masked(words("line"))).otherwise(words("line"))
-    return workspace.store(found.select(*_LINE, "leaf", F.array_join(tokens, " ").alias("masked")))
+def _read(line: Column, tokens: Column) -> Column:
+    """A line's ``(line_no, leaf)`` with its ``masked`` text, or else with its own words and a leaf for just those."""
+
+    def chosen(plain: Column, masked: Column) -> Column:
+        few_words = 3 * F.regexp_count(masked, F.lit(r"\p{L}[^ ]*+")) < F.size(tokens)
+        long_token = F.exists(tokens, lambda own: (F.octet_length(own) > _MOST_FIELD_BYTES) & ~own.contains(_LINK))
+        verbatim = line.withField("leaf", F.xxhash64(line.leaf, plain)).withField("masked", plain)
+        return F.when(few_words | long_token, verbatim).otherwise(line.withField("masked", masked))
+
+    def with_masks(plain: Column) -> Column:
+        masked = F.when(plain.rlike(_VARIABLE), F.array_join(_masked(tokens), " ")).otherwise(plain)
+        return let(masked, lambda own: chosen(plain, own))
+
+    return let(F.array_join(tokens, " "), with_masks)
 
 
 def _frequent_slots(slots: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
@@ -126,27 +155,39 @@ def _frequent_slots(slots: DataFrame, tree: TemplateTree, workspace: Workspace)
 def _constants(rank: Callable[[Column], Column], tree: TemplateTree) -> Column:
     """The fewest of a line's ``frequent`` tokens that make a template, lowest ``rank`` first and with all ties."""
     ranks = F.sort_array(F.transform("frequent", rank))
-    enough = F.filter(ranks, lambda _, at: (at + 1) / F.col("n_tokens") >= tree.similarity)
+    enough = F.filter(ranks, lambda _, at: tree.is_template(at + 1, F.col("n_unmasked")))
     return let(enough[0], lambda last: F.filter("frequent", lambda token: rank(token) <= last))
 
 
-def _recurring_lines(candidates: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
-    """A row per line and recurring ``template``, with the positions of its ``constants`` and its ``n_documents``."""
+def _templates(candidates: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
+    """A row per line and ``template`` of it, with the positions of the ``constants``."""
     split = candidates.select(*_LINE, "leaf", F.split("masked", " ").alias("tokens"))
-    sized = split.select(*_LINE, "leaf", F.size("tokens").alias("n_tokens"), "tokens")
-    tokens = sized.select(*_LINE, "leaf", "n_tokens", F.posexplode("tokens").alias("position", "token"))
-    place, slot = F.xxhash64("leaf", "position"), F.xxhash64("leaf", "position", "token")
-    slots = tokens.select(*_LINE, "n_tokens", "position", place.alias("place"), slot.alias("slot"))
+    sized = split.withColumn("n_unmasked", F.size(F.array_remove("tokens", WILDCARD)))
+    tokens = sized.select(*_LINE, "leaf", "n_unmasked", F.posexplode("tokens").alias("position", "token"))
+    hashes = {"place": F.xxhash64("leaf", "position"), "slot": F.xxhash64("leaf", "position", "token")}
+    slots = tokens.where(F.col("token") != WILDCARD).withColumns(hashes).drop("leaf", "token")
 
-    matched = slots.join(_frequent_slots(slots, tree, workspace), "slot").groupBy(*_LINE, "n_tokens")
+    matched = slots.join(_frequent_slots(slots, tree, workspace), "slot").groupBy(*_LINE, "n_unmasked")
     lines = matched.agg(F.collect_list(F.struct("position", "slot", "n_lines", "n_values")).alias("frequent"))
-    lines = lines.where(F.size("frequent") / F.col("n_tokens") >= tree.similarity)
+    lines = lines.where(tree.is_template(F.size("frequent"), F.col("n_unmasked")))
 
     def named(constants: Column) -> Column:
         template = F.aggregate(constants, F.lit(0).cast("long"), lambda key, token: key.bitwiseXOR(token.slot))
         return F.struct(template.alias("template"), constants.position.alias("constants"))
 
     both = F.array(_constants(lambda token: -token.n_lines, tree), _constants(lambda token: token.n_values, tree))
-    lines = workspace.store(lines.select(*_LINE, F.inline(F.array_distinct(F.transform(both, named)))))
-    spread = lines.groupBy("template").agg(F.count_distinct("text_key").alias("n_documents"))
-    return join_summary(lines, spread.where(F.col("n_documents") >= tree.min_documents), ["template"])
+    return lines.select(*_LINE, F.inline(F.array_distinct(F.transform(both, named))))
+
+
+def _recurring_lines(corpus: Corpus, candidates: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
+    """The ``_templates`` that recur, with their ``n_documents``."""
+
+    def recurring(lines: DataFrame, document: str) -> DataFrame:
+        spread = lines.groupBy("template").agg(F.count_distinct(document).alias("n_documents"))
+        return join_summary(lines, spread.where(F.col("n_documents") >= tree.min_documents), ["template"])
+
+    # Only the texts that would lose a line are searched for copies.
+    common = recurring(workspace.store(_templates(candidates, tree, workspace)), "doc_id")
+    common = workspace.store(common.drop("n_documents"))
+    holders = corpus.texts.join(workspace.store(common.select("doc_id").distinct()), "doc_id", "left_semi")
+    return recurring(common.join(workspace.store(copy_groups(holders, workspace)), "doc_id"), "group")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import WORD, Corpus, let, words
 from blotter.scratch import Workspace
 
+MIN_WORDS = 20
+
 _REPEAT_WINDOW = 8
 
 
@@ -84,7 +86,7 @@ class Rule(NamedTuple):
 
 
 BASE_RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 20),
+    Rule("too_short", lambda m: m["n_words"] < MIN_WORDS),
     Rule("repeated_windows", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
 )
 # After Rae et al., "Scaling Language Models" (2021), with room for languages other than English.

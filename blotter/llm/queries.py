@@ -23,6 +23,7 @@ from blotter.llm import (
 )
 from blotter.llm.chunks import tokenizer_file
 from blotter.llm.corpus import words
+from blotter.llm.spans import total_bytes
 from blotter.llm.substrings import remove_repeated_words
 from blotter.llm.suffix_index import remove_repeated_bytes
 from blotter.queries.tables import table
@@ -64,7 +65,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps of its bytes once repeats of 100 bytes are cut out."""
     cut = remove_repeated_bytes(documents(spark, data_dir), REPEATED_BYTES)
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    n_removed = total_bytes(F.col("removed"))
     return cut.select(
         "doc_id",
         (F.octet_length("kept") + n_removed).alias("n_bytes"),

@@ -24,6 +24,11 @@ def with_spans(corpus: Corpus, merged: DataFrame) -> DataFrame:
     return joined.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
 
 
+def total_bytes(spans: Column) -> Column:
+    """How many bytes the spans hold."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+
 def inside(text: Column, spans: Column) -> Column:
     """The text of each span."""
     return let(text.cast("binary"), lambda data: F.transform(spans, lambda span: _cut(data, span.start, span.end)))

@@ -75,3 +75,8 @@ def by_id(df: DataFrame) -> dict[int, dict]:
     rows = df.toArrow().to_pylist()
     assert len({row["doc_id"] for row in rows}) == len(rows)
     return {row["doc_id"]: row for row in rows}
+
+
+def has_python(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any(word in plan for word in ("Python", "Arrow", "Pandas"))
