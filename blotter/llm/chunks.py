@@ -2,9 +2,10 @@
 
 1. Each block of documents is reduced to its distinct chunks and a layout that gives the chunk at
    every position. However frequent a word is, a block asks for it once. Both are stored.
-2. The chunks are shuffled by hash, and each distinct chunk of the corpus is segmented once.
-3. The ids return to their blocks, where the layout puts them at their positions. The layouts are
-   most of the bytes; they are bucketed by block and never shuffled.
+2. The chunks are routed by hash, and each distinct chunk of the corpus is segmented once. A relay on
+   the way treats its senders as a block treats its documents: it keeps a layout and asks once.
+3. The ids return the same way, and the layouts put them at their positions. The layouts are most of
+   the bytes; they are bucketed by their sender and never shuffled.
 
 Token ids travel as one binary value per document, of little-endian unsigned 32-bit integers.
 """
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from blotter.llm.blocks import MB, Block, binary_array, even_parts, flat_bytes, map_blocks, offsets_of, span_hashes
 from blotter.llm.corpus import Corpus, bucket_count
-from blotter.llm.parcels import by_destination, pack, unpack, unpack_all
+from blotter.llm.parcels import pack, unpack, unpack_all
+from blotter.llm.routing import Route, Sender
 from blotter.scratch import Workspace
 
 ID_TYPE = np.dtype("<u4")
@@ -29,9 +31,10 @@ DECODED = f"{ENCODED}, text string"
 Splitter = Callable[[Block], tuple[pa.Array, np.ndarray]]
 Segmenter = Callable[[list[str]], Iterable[Sequence[int]]]
 
-# A row holds a block's layout, or those of its chunks that belong to one shard.
-_REQUESTS = "block long, layout binary, shard int, parcel binary"
-_SCHEMA = pa.schema({"block": pa.int64(), "layout": pa.binary(), "shard": pa.int32(), "parcel": pa.binary()})
+# A row holds a sender's layout, or those of its chunks that go to one receiver.
+_REQUESTS = "sender long, layout binary, shard int, parcel binary"
+_ANSWERS = "sender long, shard int, parcel binary"
+_SCHEMA = pa.schema({"sender": pa.int64(), "layout": pa.binary(), "shard": pa.int32(), "parcel": pa.binary()})
 _BLOCK_BYTES, _SHARD_BYTES = 10 * MB, 16 * MB
 _CHUNKS_PER_CALL, _CHUNKS_AT_ONCE = 1 << 12, 1 << 17
 
@@ -53,51 +56,98 @@ def encode_by_chunks(
     """``(doc_id, n_tokens, ids)``: the ids of each document's chunks, between ``before`` and ``after``.
 
     ``split`` gives a block's chunks in order, and how many belong to each of its documents. With
-    ``decode``, the same task adds the ``text`` of the ids. The result reads a table in ``workspace``.
+    ``decode``, the same task adds the ``text`` of the ids. The result reads tables in ``workspace``.
     """
-    shards = corpus.shards(_SHARD_BYTES)
-    requests = map_blocks(corpus.texts, lambda block: _requests(block, split, shards), _REQUESTS, _BLOCK_BYTES)
-    requests = workspace.store_bucketed(requests, "block", bucket_count(corpus.spark, shards))
-    parcels = requests.select("block", "shard", "parcel").dropna().groupBy("shard")
-    answers = parcels.applyInArrow(lambda own: _answers(own, load_segmenter), "block long, shard int, parcel binary")
-    by_block = requests.select("block", "layout").dropna().groupBy("block").cogroup(answers.groupBy("block"))
+    route = Route.to(corpus.shards(_SHARD_BYTES))
+    buckets = bucket_count(corpus.spark, route.shards)
+    requests = map_blocks(corpus.texts, lambda block: _block_requests(block, split, route), _REQUESTS, _BLOCK_BYTES)
+    by_hop = [workspace.store_bucketed(requests, "sender", buckets)]
+    for hop in range(1, route.hops):
+        requests = route.relayed(_parcels(by_hop[-1]).to(requests.schema), hop, _relay_requests)
+        by_hop.append(workspace.store_bucketed(requests, "sender", buckets))
+
+    answers = _parcels(by_hop[-1]).groupBy("shard").applyInArrow(lambda own: _answers(own, load_segmenter), _ANSWERS)
+    for requests in reversed(by_hop[1:]):
+        answers = _by_layout(requests, answers, _relay_answers, _ANSWERS)
 
     def assemble(layout: pa.Table, own: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
         parts = _documents(layout, own, before, after)
         return pa.Table.from_batches(p.append_column("text", decode(p["ids"])) if decode else p for p in parts)
 
-    return by_block.applyInArrow(assemble, DECODED if decode else ENCODED)
+    return _by_layout(by_hop[0], answers, assemble, DECODED if decode else ENCODED)
 
 
-def _requests(block: Block, split: Splitter, shards: int) -> Iterator[pa.RecordBatch]:
+def _parcels(requests: DataFrame) -> DataFrame:
+    return requests.select("sender", "shard", "parcel").dropna()
+
+
+def _by_layout(
+    requests: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    layouts = requests.select("sender", "layout").dropna()
+    return layouts.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(work, schema)
+
+
+def _block_requests(block: Block, split: Splitter, route: Route) -> list[pa.RecordBatch]:
     # A worker lives on from stage to stage, and Arrow would keep all that it has ever needed.
     pa.default_memory_pool().release_unused()
-    chunks, counts = split(block)
+    name = int(block.doc_ids[0])
+    return _requests(route.start(name), name, block.doc_ids, *split(block)).to_batches()
+
+
+def _relay_requests(relay: Sender, parcels: pa.Table) -> pa.Table:
+    return _requests(relay, relay.number, parcels["sender"].to_numpy(), *_requested(parcels))
+
+
+def _requests(sender: Sender, name: int, owners: np.ndarray, chunks: pa.Array, counts: np.ndarray) -> pa.Table:
+    """The layout and parcels for chunks that belong, so many at a time, to documents or to earlier senders."""
     encoded = chunks.dictionary_encode()
     # Frequent chunks get the small numbers, which makes the layout compress better.
     by_frequency = np.argsort(-np.bincount(encoded.indices.to_numpy()), kind="stable")
     entries = np.argsort(by_frequency).astype(np.int32)[encoded.indices.to_numpy()]
     distinct = encoded.dictionary.take(by_frequency)
     data, offsets = flat_bytes(distinct)
-    homes = span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(shards)
+    digits = sender.digits(span_hashes(data, offsets[:-1], offsets[1:]))
 
-    name = int(block.doc_ids[0])
-    rows = [{"block": name, "layout": pack(block.doc_ids, counts, entries, homes)}]
-    for shard, members in by_destination(homes):
+    rows = [{"sender": name, "layout": pack(owners, counts, entries, digits)}]
+    for shard, members in sender.dealt(digits):
         data, offsets = flat_bytes(distinct.take(members))
-        rows.append({"block": name, "shard": shard, "parcel": pack(np.diff(offsets), data[: offsets[-1]])})
-    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+        rows.append({"sender": name, "shard": shard, "parcel": pack(np.diff(offsets), data[: offsets[-1]])})
+    return pa.Table.from_pylist(rows, _SCHEMA)
 
 
-def _answers(parcels: pa.Table, load_segmenter: Callable[[], Segmenter]) -> pa.Table:
+def _requested(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
     requests = [binary_array(data, offsets_of(sizes)) for sizes, data in map(unpack, parcels["parcel"].to_pylist())]
-    encoded = pa.concat_arrays(requests).dictionary_encode()
-    table, entries = _segmented(encoded.dictionary, load_segmenter()), encoded.indices.to_numpy()
-    ends = offsets_of([len(request) for request in requests])[1:-1]
-    answers = (table.take(own) for own in np.split(entries, ends))
-    packed = [pack(answer.value_lengths().to_numpy(), answer.flatten().to_numpy()) for answer in answers]
-    return parcels.set_column(2, "parcel", pa.array(packed, pa.binary()))
+    return pa.concat_arrays(requests), np.array([len(request) for request in requests])
+
+
+def _answers(parcels: pa.Table, load_segmenter: Callable[[], Segmenter]) -> pa.Table:
+    chunks, counts = _requested(parcels)
+    encoded = chunks.dictionary_encode()
+    table = _segmented(encoded.dictionary, load_segmenter())
+    return parcels.set_column(2, "parcel", _answer_parcels(table, encoded.indices.to_numpy(), counts))
+
+
+def _relay_answers(layout: pa.Table, answers: pa.Table) -> pa.Table:
+    senders, counts, entries, digits = unpack(layout["layout"][0].as_py())
+    table, places = _answered(answers, digits)
+    relay = np.full(len(senders), layout["sender"][0].as_py(), np.int32)
+    columns = [senders.astype(np.int64), relay, _answer_parcels(table, places[entries], counts)]
+    return pa.table(columns, names=["sender", "shard", "parcel"])
+
+
+def _answer_parcels(table: pa.Array, entries: np.ndarray, counts: np.ndarray) -> pa.Array:
+    answers = (table.take(own) for own in np.split(entries, offsets_of(counts)[1:-1]))
+    return pa.array([pack(own.value_lengths().to_numpy(), own.flatten().to_numpy()) for own in answers], pa.binary())
+
+
+def _answered(answers: pa.Table, digits: np.ndarray, *frames: Sequence[int]) -> tuple[pa.Array, np.ndarray]:
+    """The ids of a sender's distinct chunks and then of the ``frames``, and each chunk's place among those."""
+    lengths, ids = unpack_all(answers.sort_by("shard")["parcel"].to_pylist(), np.int64, ID_TYPE)
+    offsets = offsets_of(np.append(lengths, np.array([len(frame) for frame in frames], np.int64)))
+    table = pa.LargeListArray.from_arrays(offsets, np.concatenate([ids, *frames], dtype=ID_TYPE, casting="unsafe"))
+    return table, np.argsort(np.argsort(digits, kind="stable"))
 
 
 def _segmented(chunks: pa.Array, segment: Segmenter) -> pa.Array:
@@ -109,16 +159,11 @@ def _segmented(chunks: pa.Array, segment: Segmenter) -> pa.Array:
 def _documents(
     layout: pa.Table, answers: pa.Table, before: Sequence[int], after: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    doc_ids, counts, entries, homes = unpack(layout["layout"][0].as_py())
-    lengths, ids = unpack_all(answers.sort_by("shard")["parcel"].to_pylist(), np.int64, ID_TYPE)
-
-    # The answers are in shard order. Two more entries at the end hold what frames every document.
-    framed = np.concatenate([ids, before, after], dtype=ID_TYPE, casting="unsafe")
-    table = pa.LargeListArray.from_arrays(offsets_of(np.append(lengths, [len(before), len(after)])), framed)
-    places, starts = np.argsort(np.argsort(homes, kind="stable")), offsets_of(counts)
+    doc_ids, counts, entries, digits = unpack(layout["layout"][0].as_py())
+    (table, places), starts = _answered(answers, digits, before, after), offsets_of(counts)
     for first, last in even_parts(counts, _CHUNKS_AT_ONCE):
         own, bounds = places[entries[starts[first] : starts[last]]], offsets_of(counts[first:last])
-        frames = np.tile([len(homes), len(homes) + 1], last - first)
+        frames = np.tile([len(digits), len(digits) + 1], last - first)
         sequence = table.take(np.insert(own, np.repeat(bounds, 2)[1:-1], frames))
         offsets = sequence.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
         values = binary_array(sequence.values.to_numpy().view(np.uint8), offsets * ID_TYPE.itemsize)

@@ -20,15 +20,17 @@ from xxhash import xxh3_128_digest
 
 from blotter.llm.blocks import MB, Block, even_parts, expand, flat_bytes, map_blocks, span_hashes
 from blotter.llm.corpus import WORD, Corpus
-from blotter.llm.parcels import by_destination, pack, unpack_all
+from blotter.llm.parcels import pack, unpack_all
+from blotter.llm.routing import Route, Sender
 from blotter.llm.spans import inside, merged_spans, outside, with_spans
 from blotter.operators.frames import join_summary
 from blotter.scratch import Workspace, materialize
 
 _PLACE, _SOURCE = ["doc_id", "position"], ["source_id", "source_position"]
 _STRETCH = [*_PLACE, *_SOURCE, "n_edges"]
+_PARCELS = "shard int, edges binary, links binary"
 _PARCEL_SCHEMA = pa.schema([("shard", pa.int32()), ("edges", pa.binary()), ("links", pa.binary())])
-_SHARD_BYTES = 6 * MB
+_BLOCK_BYTES, _SHARD_BYTES = 2 * MB, 6 * MB
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, hash_bits: int = 64) -> DataFrame:
@@ -55,14 +57,14 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, hash_bits: int = 64
 def repeated_edges(corpus: Corpus, window: int, hash_bits: int = 64) -> DataFrame:
     """``(doc_id, position, source_id, source_position)`` for each edge whose hash has occurred before.
 
-    A block links its own repeats to its first occurrence and sends on only that one, which is linked
-    to the first of the corpus. So a hot edge is neither shuffled nor joined under a single key.
+    A block links its own repeats to its first occurrence and sends on only that one. So does each relay,
+    until the shard links what is left to the first of the corpus. A hot edge is therefore neither
+    shuffled nor joined under a single key.
     """
-    shards = corpus.shards(_SHARD_BYTES)
-    parcels = map_blocks(
-        corpus.texts, lambda block: _edges(block, window, hash_bits, shards), "shard int, edges binary, links binary"
-    )
-    return parcels.groupBy("shard").applyInArrow(_links, ", ".join(f"{name} long" for name in _PLACE + _SOURCE))
+    route = Route.to(corpus.shards(_SHARD_BYTES))
+    parcels = map_blocks(corpus.texts, lambda block: _edges(block, window, hash_bits, route), _PARCELS, _BLOCK_BYTES)
+    by_shard = route.delivered(parcels, _relay).groupBy("shard")
+    return by_shard.applyInArrow(_links, ", ".join(f"{name} long" for name in _PLACE + _SOURCE))
 
 
 def compact_paths(links: DataFrame) -> DataFrame:
@@ -76,23 +78,37 @@ def compact_paths(links: DataFrame) -> DataFrame:
     return branching.withColumn("n_edges", following - F.col("source_position")).where("n_edges IS NOT NULL")
 
 
-def _edges(block: Block, window: int, hash_bits: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _edges(block: Block, window: int, hash_bits: int, route: Route) -> list[pa.RecordBatch]:
     starts, ends, offsets = block.word_bounds()
     docs, positions = expand(np.maximum(np.diff(offsets) - window + 1, 0))
-    first_words, doc_ids = offsets[docs] + positions, block.doc_ids[docs]
+    first_words = offsets[docs] + positions
     edges = span_hashes(span_hashes(block.data, starts, ends), first_words, first_words + window) >> (64 - hash_bits)
-    later, source = _repeats(edges, doc_ids, positions)
+    return _sent_on(route.start(block.doc_ids[0]), edges, block.doc_ids[docs], positions).to_batches()
+
+
+def _relay(relay: Sender, parcels: pa.Table) -> pa.Table:
+    links = parcels.filter(parcels["links"].is_valid()).cast(_PARCEL_SCHEMA)
+    return pa.concat_tables([links, _sent_on(relay, *_received(parcels))])
+
 
+def _sent_on(sender: Sender, edges: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.Table:
+    """Links for the repeats among these edges, and parcels of the others. An edge sheds the digit that routes it."""
+    later, source = _repeats(edges, doc_ids, positions)
     links = pack(doc_ids[later], positions[later], doc_ids[source], positions[source])
-    rows = [{"shard": int(block.doc_ids[0]) % shards, "links": links}]
+    rows = [{"shard": sender.number, "links": links}]
     edges, doc_ids, positions = (np.delete(column, later) for column in (edges, doc_ids, positions))
-    for shard, own in by_destination(edges % np.uint64(shards)):
-        rows.append({"shard": shard, "edges": pack(edges[own] // np.uint64(shards), doc_ids[own], positions[own])})
-    yield pa.RecordBatch.from_pylist(rows, _PARCEL_SCHEMA)
+    edges, digits = np.divmod(edges, np.uint64(sender.route.fan_out))
+    for shard, own in sender.dealt(digits):
+        rows.append({"shard": shard, "edges": pack(edges[own], doc_ids[own], positions[own])})
+    return pa.Table.from_pylist(rows, _PARCEL_SCHEMA)
+
+
+def _received(parcels: pa.Table) -> list[np.ndarray]:
+    return unpack_all(parcels["edges"].drop_null().to_pylist(), np.uint64, np.int64, np.int64)
 
 
 def _links(parcels: pa.Table) -> pa.Table:
-    edges, doc_ids, positions = unpack_all(parcels["edges"].drop_null().to_pylist(), np.uint64, np.int64, np.int64)
+    edges, doc_ids, positions = _received(parcels)
     later, source = _repeats(edges, doc_ids, positions)
     across = (doc_ids[later], positions[later], doc_ids[source], positions[source])
     within = unpack_all(parcels["links"].drop_null().to_pylist(), *[np.int64] * 4)

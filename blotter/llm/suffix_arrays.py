@@ -73,7 +73,7 @@ class Runs(NamedTuple):
 
 
 def anchored_runs(block: Block, layout: Layout, hot_seeds: Sequence[int] = ()) -> Iterator[Runs]:
-    """A block's runs in text order, some at a time. Each window of a hot seed is a run of its own."""
+    """A block's runs in text order, some at a time. Each window of the sorted hot seeds is a run of its own."""
     for origin in range(0, len(block.data) - layout.length + 1, _WINDOWS_AT_ONCE):
         data = block.data[origin : origin + _WINDOWS_AT_ONCE + layout.length - 1]
         anchors = _anchors(data, layout)
@@ -87,7 +87,7 @@ def anchored_runs(block: Block, layout: Layout, hot_seeds: Sequence[int] = ()) -
         anchors = anchors[first].astype(np.int64)
         seeds = span_hashes(data, anchors, anchors + layout.seed).view(np.int64)
 
-        is_hot = np.isin(seeds, hot_seeds)
+        is_hot = among(seeds, hot_seeds)
         runs, steps = expand(np.where(is_hot, last - first + 1, 1))
         first, last = first[runs] + steps, np.where(is_hot, first, last)[runs] + steps
         columns = (first + origin, last + origin, anchors[runs] + origin, seeds[runs])
@@ -104,6 +104,17 @@ def anchored_entries(block: Block, layout: Layout, hot_seeds: Sequence[int]) ->
         yield Entries(records, block.doc_ids[docs], anchors - block.offsets[docs]), seeds
 
 
+def among(seeds: np.ndarray, ordered: Sequence[int]) -> np.ndarray:
+    """Whether each seed is one of these, which are in ascending order."""
+    return np.searchsorted(ordered, seeds, "right") > np.searchsorted(ordered, seeds)
+
+
+def seeds_of(entries: Entries, layout: Layout) -> np.ndarray:
+    """The hashes that ``anchored_entries`` gave with these entries."""
+    starts = np.arange(len(entries.records)) * layout.seed
+    return span_hashes(entries.records[:, : layout.seed].ravel(), starts, starts + layout.seed).view(np.int64)
+
+
 def _anchors(data: np.ndarray, layout: Layout) -> np.ndarray:
     """Each window's anchor. Both the seeds' order and its sliding minimum are built by doubling."""
     order = data.astype(np.uint32)

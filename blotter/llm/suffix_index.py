@@ -6,41 +6,47 @@ digits of a binary counter (Bentley and Saxe, 1980), so ``n`` batches leave at m
 levels, and an entry is rewritten at most ``log2(n)`` times.
 
 All arrays are divided into the same shards by the first bytes of their suffixes. Levels are bucketed
-tables, so a new batch is shuffled to them and they never move.
+tables, so a new batch is routed to them and they never move. They lie in a folder with a manifest,
+from which any later session can go on.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.llm.blocks import MB, Block, map_blocks
 from blotter.llm.corpus import Corpus, bucket_count
-from blotter.llm.parcels import by_destination
+from blotter.llm.routing import Route, Sender
 from blotter.llm.spans import merged_spans, outside, whole_characters, with_spans
 from blotter.llm.suffix_arrays import (
     Entries,
     Layout,
+    among,
     anchored_entries,
     anchored_runs,
     row_hashes,
+    seeds_of,
     shared_windows,
     suffix_order,
 )
-from blotter.scratch import Workspace, materialize
+from blotter.operators.frames import union_parts
+from blotter.scratch import WHILE_STORING, Workspace, materialize
 from blotter.session import overriding
+from blotter.sources.parquet import bucketed_scan, bucketed_sink, parquet_scan
+from blotter.sources.snapshots import Journal
 
 # A row is a parcel of entries, or else a span that has been found to repeat.
 _ROWS = "shard int, entries binary, doc_id long, start long, end long"
 _SCHEMA = pa.schema({"shard": pa.int32(), "entries": pa.binary(), **dict.fromkeys(["doc_id", "start", "end"], "int64")})
+_SPANS = "doc_id long, start long, end long"
 _NEW = -1
-_SHARD_BYTES, _SHARDS_PER_TASK = 4 * MB, 8
-_HOT_ENTRIES = 100_000
+_BLOCK_BYTES, _SHARD_BYTES, _SHARDS_PER_TASK = 2 * MB, 4 * MB, 8
+_HOT_ENTRIES, _MOST_HOT_SEEDS = 100_000, 1 << 20
 # Spark would otherwise ignore the buckets of a table below a union.
 _KEEP_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
@@ -59,67 +65,108 @@ def remove_repeated_bytes(
     corpus = Corpus(docs)
     with Workspace(corpus.spark, "suffix-index") as workspace:
         hot = hot_seeds(corpus.texts, min_bytes, hot_entries)
-        index = SuffixIndex(corpus.spark, workspace, corpus.shards(_SHARD_BYTES), min_bytes, hot)
+        index = SuffixIndex.create(corpus.spark, workspace.folder(), corpus.shards(_SHARD_BYTES), min_bytes, hot)
         *earlier, last = _in_id_order(corpus.texts, batches)
-        found = [*map(index.add, earlier), index.search(last)]
-        spans = materialize(merged_spans(reduce(DataFrame.union, found)), "repeated-bytes")
+        found = [index.add(f"range-{number}", texts) for number, texts in enumerate(earlier)]
+        spans = materialize(merged_spans(union_parts(*found, index.search(last, workspace))), "repeated-bytes")
+    return without_spans(corpus, spans)
+
+
+def without_spans(corpus: Corpus, spans: DataFrame) -> DataFrame:
+    """The result of ``remove_repeated_bytes``, given the ``merged_spans`` of what an index has found."""
     text, removed = F.col("text"), F.col("removed")
     kept, whole = outside(text, removed).cast("binary"), outside(text, whole_characters(text, removed))
     return corpus.output(with_spans(corpus, spans), text=whole, kept=kept, removed=removed)
 
 
-class Level(NamedTuple):
-    """The stored suffix array of so many batches."""
-
-    batches: int
-    table: DataFrame
-
-
 class SuffixIndex:
-    """Suffix arrays over a growing corpus, kept in a workspace. Earlier texts are never read again.
+    """Suffix arrays over a growing corpus. Earlier texts are never read again. In ``folder`` lie:
 
-    ``shards`` should allow for about 4 MB of text in each once the corpus is complete.
-    """
-
-    def __init__(
-        self, spark: SparkSession, workspace: Workspace, shards: int, min_bytes: int = 100, hot: Sequence[int] = ()
-    ):
-        self.levels: list[Level] = []
-        self._spark, self._workspace, self._shards = spark, workspace, shards
-        self._layout, self._hot = _layout(min_bytes), np.array(hot, np.int64)
-        self._buckets = bucket_count(spark, shards // _SHARDS_PER_TASK)
+    ``_manifest``   the settings and the names of the batches; writing it is what adds a batch
+    ``level-<n>``   the array of ``n`` batches, which counts while ``n`` is a binary digit of their number
+    ``repeats``     the spans found in each batch
+    ``hot``         the hot seeds
 
-    def search(self, texts: DataFrame) -> DataFrame:
-        """``(doc_id, start, end)`` of what repeats the index or an earlier part of these ``(doc_id, text)`` rows."""
-        with overriding(self._spark, _KEEP_BUCKETS):
-            return self._workspace.store(_found(self._scan(texts, None)))
+    A new level goes to a folder that does not count at that time, so a job that stops leaves the index
+    as it was. One writer at a time is assumed. A batch is judged against all that were added before
+    it, so batches in the order of their ids give the spans of one run over all.
+    """
 
-    def add(self, texts: DataFrame) -> DataFrame:
-        """Like ``search``, and afterwards the index holds the texts too. It is unchanged if the job fails."""
-        staying, batches = len(self.levels), 1
-        while staying and self.levels[staying - 1].batches == batches:
-            staying, batches = staying - 1, 2 * batches
+    def __init__(self, spark: SparkSession, folder: str):
+        """Open the index that ``create`` has started in this folder, in this session or any other."""
+        self._spark, self._folder, self._manifest = spark, folder, Journal(spark, f"{folder}/_manifest")
+        note = self._manifest.latest()
+        if note is None:
+            raise FileNotFoundError(f"No suffix index has been created at {folder}")
+        self._settings = note["settings"]
+        self._layout, self._route = _layout(self._settings["min_bytes"]), Route(*self._settings["route"])
+        hot = parquet_scan(spark, f"{folder}/hot", "seed long").toArrow()["seed"].to_numpy()
+        self._hot = spark.sparkContext.broadcast(np.sort(hot))
+
+    @classmethod
+    def create(
+        cls, spark: SparkSession, folder: str, shards: int, min_bytes: int = 100, hot: Sequence[int] = ()
+    ) -> "SuffixIndex":
+        """Start an empty index. ``shards`` should allow for about 4 MB of text in each once the corpus is complete."""
+        manifest, route, layout = Journal(spark, f"{folder}/_manifest"), Route.to(shards), _layout(min_bytes)
+        if manifest.latest():
+            raise ValueError(f"{folder} already holds a suffix index")
+        seeds = spark.createDataFrame(pa.table({"seed": pa.array(hot, pa.int64())}))
+        seeds.coalesce(1).write.mode("overwrite").parquet(f"{folder}/hot")
+        buckets = bucket_count(spark, route.shards // _SHARDS_PER_TASK)
+        settings = {"min_bytes": layout.length, "route": [route.fan_out, route.hops], "buckets": buckets}
+        manifest.record(settings=settings, batches=[])
+        return cls(spark, folder)
+
+    def batches(self) -> list[str]:
+        """The names of the batches, in the order in which they were added."""
+        return self._manifest.latest()["batches"]
+
+    def levels(self) -> list[int]:
+        """How many batches each level holds, the oldest first."""
+        count = len(self.batches())
+        return [1 << bit for bit in reversed(range(count.bit_length())) if count >> bit & 1]
+
+    def search(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
+        """``(doc_id, start, end)`` of what repeats the index or an earlier part of these ``Corpus.texts``."""
         with overriding(self._spark, _KEEP_BUCKETS):
-            table = self._workspace.store_bucketed(self._scan(texts, staying), "shard", self._buckets)
-        found = self._workspace.store(_found(table))
-        self._workspace.release(*(level.table for level in self.levels[staying:]))
-        self.levels[staying:] = [Level(batches, table)]
-        return found
+            return workspace.store(_found(self._scan(texts, None)))
+
+    def add(self, name: str, texts: DataFrame) -> DataFrame:
+        """Like ``search``, and afterwards the index holds the texts too.
+
+        A batch whose ``name`` has been added is not read again, and gives the spans that it gave then.
+        """
+        names = self.batches()
+        if name not in names:
+            names.append(name)
+            size = len(names) & -len(names)
+            with overriding(self._spark, _KEEP_BUCKETS | WHILE_STORING):
+                merged = self._scan(texts, merge_from=sum(level > size for level in self.levels()))
+                bucketed_sink(merged, f"{self._folder}/level-{size}", "shard", self._settings["buckets"])
+            _found(self._level(size)).write.mode("overwrite").parquet(f"{self._folder}/repeats/batch={len(names) - 1}")
+            self._manifest.record(settings=self._settings, batches=names)
+        return parquet_scan(self._spark, f"{self._folder}/repeats/batch={names.index(name)}", _SPANS)
+
+    def _level(self, size: int) -> DataFrame:
+        path, schema = f"{self._folder}/level-{size}", StructType.fromDDL(_ROWS)
+        return bucketed_scan(self._spark, path, schema, "shard", self._settings["buckets"])
 
     def _scan(self, texts: DataFrame, merge_from: int | None) -> DataFrame:
-        layout, shards, hot = self._layout, self._shards, self._hot
-        batch = map_blocks(texts, lambda block: _parcels(block, layout, shards, hot), _ROWS)
-        rows = batch.repartition(self._buckets, "shard").withColumn("level", F.lit(_NEW))
-        for number, level in enumerate(self.levels):
-            rows = rows.union(level.table.where("entries IS NOT NULL").withColumn("level", F.lit(number)))
+        layout, route, hot = self._layout, self._route, self._hot
+        batch = map_blocks(texts, lambda block: _parcels(block, layout, route, hot.value), _ROWS, _BLOCK_BYTES)
+        batch = route.delivered(batch, lambda relay, rows: _relay(relay, rows, layout, hot.value))
+        rows = batch.repartition(self._settings["buckets"], "shard").withColumn("level", F.lit(_NEW))
+        for number, size in enumerate(self.levels()):
+            rows = rows.union(self._level(size).where("entries IS NOT NULL").withColumn("level", F.lit(number)))
         return rows.groupBy("shard").applyInArrow(lambda shard: _merge_scan(shard, layout, merge_from), _ROWS)
 
 
 def hot_seeds(texts: DataFrame, min_bytes: int, hot_entries: int = _HOT_ENTRIES) -> list[int]:
     """Hashes of the seeds that would bring more than ``hot_entries`` entries to one shard.
 
-    The index spreads such a seed's windows over all shards by their whole content. There is at most
-    one such seed for every ``hot_entries`` entries, which by default is about one for every shard.
+    The index spreads such a seed's windows over all shards by their whole content, which changes no
+    result. At most the hottest million are named, so any other has under a millionth of all entries.
     """
     layout = _layout(min_bytes)
 
@@ -129,7 +176,8 @@ def hot_seeds(texts: DataFrame, min_bytes: int, hot_entries: int = _HOT_ENTRIES)
 
     totals = map_blocks(texts, count, "seed long, entries long").groupBy("seed").agg(F.sum("entries").alias("entries"))
     with Workspace(texts.sparkSession, "hot-seeds") as workspace:
-        return [row.seed for row in workspace.store(totals.where(F.col("entries") > hot_entries)).collect()]
+        hot = workspace.store(totals.where(F.col("entries") > hot_entries))
+        return [row.seed for row in hot.orderBy(F.desc("entries"), "seed").take(_MOST_HOT_SEEDS)]
 
 
 def _layout(min_bytes: int) -> Layout:
@@ -153,19 +201,36 @@ def _found(rows: DataFrame) -> DataFrame:
     return rows.where("doc_id IS NOT NULL").select("doc_id", "start", "end")
 
 
-def _parcels(block: Block, layout: Layout, shards: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A block's entries by shard. Entries that repeat within it are settled here, which thins out hot copies."""
+def _parcels(block: Block, layout: Layout, route: Route, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     for entries, seeds in anchored_entries(block, layout, hot):
-        order, repeated = suffix_order(entries.records)
-        spans = _joined(entries.take(order[repeated]).spans())
-        yield _span_rows(spans[:, 0] % shards, spans)
+        yield from _sent_on(route.start(block.doc_ids[0]), entries, seeds, hot)
+
+
+def _relay(relay: Sender, rows: pa.Table, layout: Layout, hot: np.ndarray) -> pa.Table:
+    entries = _in_text_order(layout.unpacked(rows["entries"].drop_null().to_pylist()))
+    return pa.Table.from_batches([*_settled(rows), *_sent_on(relay, entries, seeds_of(entries, layout), hot)], _SCHEMA)
+
+
+def _sent_on(sender: Sender, entries: Entries, seeds: np.ndarray, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Parcels of entries in text order. Those that repeat among them are settled here, which thins out hot copies."""
+    order, repeated = suffix_order(entries.records)
+    spans = _joined(entries.take(order[repeated]).spans())
+    yield _span_rows(spans[:, 0] % sender.route.shards, spans)
+
+    entries, seeds = entries.take(order[~repeated]), seeds[order[~repeated]]
+    homes, is_hot = seeds.astype(np.uint64), among(seeds, hot)
+    homes[is_hot] = row_hashes(entries.records[is_hot])
+    dealt = sender.dealt(sender.digits(homes))
+    parcels = [{"shard": shard, "entries": entries.take(own).packed()} for shard, own in dealt]
+    yield pa.RecordBatch.from_pylist(parcels, _SCHEMA)
+
+
+def _in_text_order(entries: Entries) -> Entries:
+    return entries.take(np.lexsort((entries.positions, entries.doc_ids)))
+
 
-        entries, seeds = entries.take(order[~repeated]), seeds[order[~repeated]]
-        homes, is_hot = seeds.astype(np.uint64), np.isin(seeds, hot)
-        homes[is_hot] = row_hashes(entries.records[is_hot])
-        parts = by_destination(homes % np.uint64(shards))
-        parcels = [{"shard": shard, "entries": entries.take(own).packed()} for shard, own in parts]
-        yield pa.RecordBatch.from_pylist(parcels, _SCHEMA)
+def _settled(rows: pa.Table) -> list[pa.RecordBatch]:
+    return rows.filter(rows["doc_id"].is_valid()).select(_SCHEMA.names).cast(_SCHEMA).to_batches()
 
 
 def _merge_scan(rows: pa.Table, layout: Layout, merge_from: int | None) -> pa.Table:
@@ -175,8 +240,7 @@ def _merge_scan(rows: pa.Table, layout: Layout, merge_from: int | None) -> pa.Ta
     arrays = {}
     for level, parcel in zip(parcels["level"].to_pylist(), parcels["entries"].to_pylist()):
         arrays.setdefault(level, []).append(parcel)
-    batch = layout.unpacked(arrays.pop(_NEW, []))
-    batch = batch.take(np.lexsort((batch.positions, batch.doc_ids)))
+    batch = _in_text_order(layout.unpacked(arrays.pop(_NEW, [])))
     ages, _ = suffix_order(batch.records)
     stored = {level: layout.unpacked(own) for level, own in arrays.items()}
 
@@ -189,8 +253,7 @@ def _merge_scan(rows: pa.Table, layout: Layout, merge_from: int | None) -> pa.Ta
     entries, ages = entries.take(order[~repeated]), ages[order[~repeated]]
     spans = np.concatenate([copies, shared_windows(entries, ages, layout)])
 
-    settled = rows.filter(rows["doc_id"].is_valid()).select(_SCHEMA.names).cast(_SCHEMA)
-    output = [*settled.to_batches(), _span_rows(np.full(len(spans), shard), spans)]
+    output = [*_settled(rows), _span_rows(np.full(len(spans), shard), spans)]
     if merge_from is not None:
         merged = entries.take((ages >= 0) | (-1 - ages >= merge_from))
         output.append(pa.RecordBatch.from_pylist([{"shard": shard, "entries": merged.packed()}], _SCHEMA))

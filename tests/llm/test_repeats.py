@@ -9,9 +9,11 @@ import pytest
 
 from blotter.llm import queries, suffix_arrays
 from blotter.llm.corpus import Corpus
+from blotter.llm.spans import merged_spans
 from blotter.llm.substrings import compact_paths, remove_repeated_words, repeated_edges
-from blotter.llm.suffix_index import SuffixIndex, hot_seeds, remove_repeated_bytes
-from blotter.scratch import Workspace
+from blotter.llm.suffix_index import SuffixIndex, hot_seeds, remove_repeated_bytes, without_spans
+from blotter.operators.frames import union_parts
+from blotter.sources.snapshots import Journal
 from tests.llm.samples import by_id, frame, mixed_texts, prose, repetitive_texts, split_words, stored_texts
 
 
@@ -95,16 +97,52 @@ def test_the_text_loses_a_split_character_whole(spark):
     assert rows[2]["text"] == "x�"
 
 
-def test_equal_levels_merge_and_are_not_shuffled(spark):
-    with Workspace(spark, "levels") as workspace:
-        index, sizes = SuffixIndex(spark, workspace, shards=4, min_bytes=5), []
-        for doc_id in range(5):
-            found = index.add(frame(spark, {doc_id: f"{doc_id}hello{doc_id}"}))
-            assert {tuple(row) for row in found.collect()} == ({(doc_id, 1, 6)} if doc_id else set())
-            sizes.append([level.batches for level in index.levels])
+def test_equal_levels_merge(spark, tmp_path):
+    index, sizes = SuffixIndex.create(spark, str(tmp_path), shards=4, min_bytes=5), []
+    for doc_id in range(5):
+        found = index.add(str(doc_id), frame(spark, {doc_id: f"{doc_id}hello{doc_id}"}))
+        assert {tuple(row) for row in found.collect()} == ({(doc_id, 1, 6)} if doc_id else set())
+        sizes.append(index.levels())
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
 
 
+def test_another_session_goes_on_after_a_stop_and_finds_the_spans_of_a_full_run(spark, tmp_path, monkeypatch):
+    texts, folder = repetitive_texts(6), str(tmp_path)
+    days = [dict(sorted(texts.items())[first : first + 15]) for first in range(0, 60, 15)]
+    index = SuffixIndex.create(spark, folder, shards=5, hot=hot_seeds(frame(spark, days[0]), 100, hot_entries=2))
+    for day in range(3):
+        index.add(f"day {day}", frame(spark, days[day]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "record", lambda *_, **note: 1 / 0)
+        index.add("day 3", frame(spark, days[3]))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    reopened = SuffixIndex(session, folder)
+    assert reopened.batches() == ["day 0", "day 1", "day 2"]
+    found = union_parts(*[reopened.add(f"day {day}", frame(session, days[day])) for day in range(4)])
+    rows = by_id(without_spans(Corpus(frame(session, texts)), merged_spans(found)))
+    assert {doc_id: (row["kept"], row["removed"]) for doc_id, row in rows.items()} == kept_bytes(texts, 100)
+    with pytest.raises(ValueError, match="already holds"):
+        SuffixIndex.create(session, folder, shards=5)
+    with pytest.raises(FileNotFoundError):
+        SuffixIndex(session, f"{folder}/elsewhere")
+
+
+@pytest.mark.parametrize("window, hash_bits", [(20, 64), (5, 7)])
+def test_repeated_words_go_from_many_blocks_over_several_hops(spark, many_hops, window, hash_bits):
+    texts = mixed_texts(window)
+    rows = by_id(remove_repeated_words(frame(spark, texts), window, hash_bits))
+    found = {doc_id: (split_words(row["text"]), row["n_removed"]) for doc_id, row in rows.items()}
+    assert found == kept_words(texts, window)
+
+
+def test_repeated_bytes_go_from_many_blocks_over_several_hops(spark, many_hops):
+    texts = mixed_texts(2)
+    rows = by_id(remove_repeated_bytes(frame(spark, texts), batches=2, hot_entries=6))
+    assert {doc_id: (row["kept"], row["removed"]) for doc_id, row in rows.items()} == kept_bytes(texts, 100)
+
+
 def test_word_query_on_the_stored_documents(spark, data_dir):
     expected = {
         doc_id: (len(kept) + removed, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
