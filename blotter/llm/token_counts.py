@@ -5,60 +5,99 @@ blocks, each searched for that id by one vectorised comparison. A block alone ca
 first document began or how many came before, so a prefix scan over the blocks supplies both.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.blocks import MB
-from blotter.llm.corpus import shuffle_partitions
+from blotter.llm.storage import ROOT, Storage, storage_at
+from blotter.operators.frames import require_columns
 from blotter.scratch import materialize
+from blotter.sources.files import Files
 
+# Searches a block's bytes, given its path, its first token and the tokens in its file.
+Search = Callable[[str, int, int, bytes], pa.RecordBatch]
+
+_BLOCK = ["path", "block_start", "n_tokens"]
 _SCANNED = "path string, block_start long, is_last boolean, block_end long, ends array<long>"
+_BLOCKS_PER_TASK = 8
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, length)`` of the files in a folder, without reading them."""
-    return spark.read.format("binaryFile").load(folder).select("path", "length")
+    """``(path, length, content)`` of the files in a folder. No content is read unless that column is used."""
+    return spark.read.format("binaryFile").load(folder).select("path", "length", "content")
 
 
-def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_tokens: int = 8 * MB) -> DataFrame:
-    """``(path, document, start, n_tokens, terminated)`` for the files given as ``(path, length)`` in bytes.
+def count_tokens(
+    files: DataFrame, end_id: int, id_type: str = "<u2", block_tokens: int = 8 * MB, ranged: bool = True
+) -> DataFrame:
+    """``(path, document, start, n_tokens, terminated)`` for the ``token_files``.
 
     ``document`` counts from 0 in each file, ``start`` is in tokens, and ``n_tokens`` includes the end
     id, so an empty document has 1. Tokens after a file's last end id are one more document, which is
     not ``terminated``; bytes too few for a last id are ignored. An empty file, or a row with a null
     path or length, has no documents. A file listed twice counts once, and other columns are ignored.
+
+    A task reads just the byte ranges of its few blocks, with the session's storage settings, so a file
+    may have any size. Where only Spark can reach a file, or without ``ranged``, its ``content`` is cut
+    into blocks instead; Spark holds that whole, and refuses more than 2 GB.
     """
-    size = np.dtype(id_type).itemsize
-    files = files.toDF(*[name if name in ("path", "length") else "_" for name in files.columns])
-    sizes = files.select("path", "length").dropna().groupBy("path").agg(F.expr(f"max(length) DIV {size} AS n_tokens"))
-    starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(block_tokens))).alias("block_start")
-    blocks = sizes.where("n_tokens > 0").select("path", "n_tokens", starts)
-    blocks = blocks.repartition(shuffle_partitions(files.sparkSession), "path", "block_start")
+    spark, size = files.sparkSession, np.dtype(id_type).itemsize
+    files = files.toDF(*[name if name in ("path", "length", "content") else "_" for name in files.columns]).drop("_")
+    files = files.withColumns({"root": F.regexp_extract("path", ROOT, 0), "n_tokens": F.expr(f"length DIV {size}")})
+    files = files.where("path IS NOT NULL AND n_tokens > 0")
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(block_tokens)))
+
+    def search(path: str, start: int, n_tokens: int, data: bytes) -> pa.RecordBatch:
+        end = min(start + block_tokens, n_tokens)
+        ends = np.flatnonzero(np.frombuffer(data, id_type, end - start) == end_id) + start + 1
+        row = [[path], [start], [end == n_tokens], [end], pa.array([ends], pa.list_(pa.int64()))]
+        return pa.record_batch(row, names=["path", "block_start", "is_last", "block_end", "ends"])
+
+    # There is a root per file system or bucket, however many files it holds.
+    n_blocks = dict(files.groupBy("root").agg(F.sum(F.ceil(F.col("n_tokens") / block_tokens))).collect())
+    storages = {root: found for root in n_blocks if ranged and (found := storage_at(root, Files(spark).setting))}
+    is_ranged = F.col("root").isin(list(storages))
+    sizes = files.where(is_ranged).groupBy("root", "path").agg(F.max("n_tokens").alias("n_tokens"))
+    tasks = tasks_for(sum(n_blocks[root] for root in storages), spark.sparkContext.defaultParallelism)
+    blocks = sizes.withColumn("block_start", starts).repartition(tasks, "path", "block_start")
+    scanned = _read_in_ranges(blocks, storages, size, block_tokens, search)
+    if len(storages) < len(n_blocks):
+        require_columns(files, ["content"])
+        blocks = files.where(~is_ranged).withColumn("block_start", starts)
+        scanned = scanned.union(_cut_from_contents(blocks, size, block_tokens, search))
+    return _stitched(materialize(scanned, "separators"))
+
+
+def tasks_for(n_blocks: int, cores: int) -> int:
+    """A task for every few blocks, and for every core that can be given one."""
+    return max(1, min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK)
+
+
+def _read_in_ranges(
+    blocks: DataFrame, storages: dict[str, Storage], size: int, block_tokens: int, search: Search
+) -> DataFrame:
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems = {root: storage.connect() for root, storage in storages.items()}
+        for batch in batches:
+            for root, path, start, n_tokens in zip(*batch.to_pydict().values()):
+                with systems[root].open_input_file(storages[root].prefix + path.removeprefix(root)) as file:
+                    data = file.read_at(min(block_tokens, n_tokens - start) * size, start * size)
+                yield search(path, start, n_tokens, data)
 
+    return blocks.select("root", *_BLOCK).mapInArrow(scan, _SCANNED)
+
+
+def _cut_from_contents(blocks: DataFrame, size: int, block_tokens: int, search: Search) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, n_tokens, start in zip(*batch.to_pydict().values()):
-                end = min(start + block_tokens, n_tokens)
-                ids = np.frombuffer(_read(path, start * size, (end - start) * size), id_type)
-                ends = np.flatnonzero(ids == end_id) + start + 1
-                row = [[path], [start], [end == n_tokens], [end], pa.array([ends], pa.list_(pa.int64()))]
-                yield pa.record_batch(row, names=["path", "block_start", "is_last", "block_end", "ends"])
-
-    return _stitched(materialize(blocks.mapInArrow(scan, _SCANNED), "separators"))
-
-
-def _read(path: str, offset: int, length: int) -> bytes:
-    # Spark lists paths without escaping them, so only what comes before the path is taken for a URI.
-    scheme, _, rest = path.partition(":")
-    authority, _, location = (rest[2:] if rest.startswith("//") else rest).partition("/")
-    system, root = FileSystem.from_uri(f"{scheme}://{authority}/")
-    with system.open_input_file(f"{root.rstrip('/')}/{location}") as file:
-        return file.read_at(length, offset)
+            yield from map(search, *batch.to_pydict().values())
+
+    data = F.substring("content", (F.col("block_start") * size + 1).cast("int"), F.lit(block_tokens * size))
+    return blocks.select(*_BLOCK, data.alias("data")).dropna().mapInArrow(scan, _SCANNED).distinct()
 
 
 def _stitched(scanned: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from tokenizers import Tokenizer
 from blotter.llm import packing, queries, sentence_pieces
 from blotter.llm.chunks import tokenizer_file
 from blotter.llm.parcels import pack, unpack_all
-from blotter.llm.token_counts import count_tokens, token_files
+from blotter.llm.storage import Storage, storage_at
+from blotter.llm.token_counts import count_tokens, tasks_for, token_files
+from blotter.session import overriding
+from blotter.sources.files import Files
 from tests.llm.samples import by_id, frame, mixed_texts, stored_texts
 
 
@@ -45,6 +48,13 @@ def test_pieces_and_decoded_texts_are_the_librarys(spark, model):
         assert list(rows[doc_id].values()) == [doc_id, len(ids), as_bytes(ids), library.decode(ids)]
 
 
+def test_pieces_return_to_many_blocks_over_several_hops(spark, model, many_hops):
+    texts, library = mixed_texts(), SentencePieceProcessor(model_file=model)
+    rows = by_id(sentence_pieces.encode(frame(spark, texts), model, add_eos=False))
+    expected = {doc_id: as_bytes(library.encode(text or "", add_bos=True)) for doc_id, text in texts.items()}
+    assert {doc_id: row["ids"] for doc_id, row in rows.items()} == expected
+
+
 def test_without_begin_and_end_an_empty_text_has_no_ids(spark, model):
     encoded = sentence_pieces.encode(frame(spark, {1: None, 2: ""}), model, add_bos=False, add_eos=False)
     assert [(row.n_tokens, row.ids) for row in encoded.collect()] == [(0, b"")] * 2
@@ -89,6 +99,11 @@ def test_documents_fall_into_their_binary_digits(spark, word_tokenizer, max_leng
         assert bucket == [(slot, slot * length // max_length) for slot in range(len(bucket))]
 
 
+def test_documents_of_many_blocks_are_packed_over_several_hops(spark, word_tokenizer, many_hops):
+    pieces = packing.pack_documents(frame(spark, mixed_texts()), word_tokenizer, 2).toArrow().to_pylist()
+    assert_packed(pieces, mixed_texts(), word_tokenizer, 4096)
+
+
 def test_packing_query_on_the_stored_documents(spark, data_dir, word_tokenizer):
     pieces = queries.packed_sequences(spark, data_dir).toArrow().to_pylist()
     assert_packed(pieces, stored_texts(data_dir), word_tokenizer, 4096)
@@ -102,15 +117,17 @@ def test_unsuitable_settings_are_refused(spark):
         packing.decompose(spark.range(1), 100)
 
 
+@pytest.mark.parametrize("ranged", [True, False])
 @pytest.mark.parametrize("id_type, block_tokens", [("<u2", 1), ("<u2", 7), (">u4", 1000)])
-def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_type, block_tokens):
+def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_type, block_tokens, ranged):
     # 2304 holds the end id's byte in its other half, so a search of bytes would go wrong.
     files = {"a b%20.bin": [1, 2304, 0, 9, 9, *[5] * 40, 9, 3, 3], "none.bin": [4] * 15, "ends": [9], "empty": []}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\x09" * (name == "none.bin"))
     listed = token_files(spark, str(tmp_path))
-    odd = listed.union(listed).union(spark.createDataFrame([(None, 4), ("gone", None)], listed.schema.toNullable()))
-    rows = count_tokens(odd.selectExpr("*", "1 AS start"), 9, id_type, block_tokens).collect()
+    unusable = spark.createDataFrame([(None, 4, b"1234"), ("gone", None, None)], listed.schema.toNullable())
+    odd = listed.union(listed).union(unusable)
+    rows = count_tokens(odd.selectExpr("*", "1 AS start"), 9, id_type, block_tokens, ranged).collect()
     assert sorted((path.rpartition("/")[2][:3], *rest) for path, *rest in rows) == [
         ("a b", 0, 0, 4, True),
         ("a b", 1, 4, 1, True),
@@ -123,3 +140,38 @@ def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, id_type, block_toke
 
 def test_no_files_have_no_documents(spark, tmp_path):
     assert count_tokens(token_files(spark, str(tmp_path)), 9).count() == 0
+
+
+def test_files_that_only_spark_can_reach_are_counted_too(spark, tmp_path):
+    (tmp_path / "part.bin").write_bytes(np.array([1, 9, 2, 3, 9], "<u2").tobytes())
+    with overriding(spark, {"fs.viewfs.mounttable.tokens.link./data": tmp_path.as_uri()}):
+        rows = count_tokens(token_files(spark, "viewfs://tokens/data"), 9, block_tokens=3).collect()
+    assert sorted((row.path, row.n_tokens) for row in rows) == [("viewfs://tokens/data/part.bin", n) for n in (2, 3)]
+
+
+def test_hadoops_schemes_and_settings_lead_to_the_same_storage(spark):
+    # Every name and key here is made up for the test.
+    given = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.corpus.access.key": "own",
+        "fs.s3a.secret.key": "hidden",
+        "fs.s3a.endpoint": "storage.invalid:9000",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.bucket.guarded.assumed.role.arn": "role",
+        "fs.azure.account.key.team.dfs.core.windows.net": "key",
+    }
+    with overriding(spark, given):
+        setting = Files(spark).setting
+    on_s3 = storage_at("s3a://corpus", setting)
+    options = {"access_key": "own", "secret_key": "hidden", "endpoint_override": "storage.invalid:9000"}
+    assert on_s3 == Storage("S3FileSystem", "corpus", {**options, "region": "eu-west-1"})
+    assert on_s3.connect().region == "eu-west-1" and "hidden" not in repr(on_s3)
+    on_azure = Storage("AzureFileSystem", "corpus", {"account_name": "team", "account_key": "key"})
+    assert storage_at("abfss://corpus@team.dfs.core.windows.net", setting) == on_azure
+    assert storage_at("gs://corpus", setting) == Storage("GcsFileSystem", "corpus")
+    assert storage_at("hdfs://names:8020", setting).options["host"] == "hdfs://names:8020"
+    assert not any(storage_at(root, setting) for root in ("s3a://guarded", "abfs://a@b.dfs.core.windows.net", "x://y"))
+
+
+def test_tasks_grow_with_the_blocks():
+    assert [tasks_for(n_blocks, cores=6) for n_blocks in (0, 4, 40, 8_000_000)] == [1, 4, 6, 1_000_000]
