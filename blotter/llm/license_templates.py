@@ -1,38 +1,105 @@
-"""Standard wordings of well-known licenses and notices, as ``(SPDX identifier or label, text)``."""
+"""The wordings of well-known licenses, as ``(SPDX identifier or label, text)``.
 
-TEMPLATES = (
+Whole texts are the files in ``license_texts``. The notices by which a work names its license are
+built here from each family's standard wording, names and versions. A name is kept short enough that
+all its shingles must occur, so that one version is never taken for another.
+"""
+
+from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from itertools import product
+
+_NOTICES = (
     ("All-Rights-Reserved", "All rights reserved."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "under the GNU General Public License, version 2"),
-    ("GPL-2.0", "General Public License as published by the Free Software Foundation; either version 2"),
-    ("GPL-3.0", "under the GNU General Public License, version 3"),
-    ("GPL-3.0", "General Public License as published by the Free Software Foundation, either version 3"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "terms of the MIT License"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+# Identifiers that begin like another one, and would otherwise be read as that.
+_LONGER_IDENTIFIERS = ("MIT-0", "MIT OR Apache-2.0", "Apache-2.0 OR MIT", "BSD-2-Clause-Patent", "BSD-3-Clause-Clear")
+
+# The GNU licenses with their versions, and the standard header in its three usual forms.
+_GNU = (
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2", "2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+)
+_GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the {name}"
+_GNU_PUBLISHER = "as published by the Free Software Foundation"
+_GNU_NOTICES = (
+    f"{_GNU_GRANT} {_GNU_PUBLISHER}, either version {{version}} of the License, or (at your option) any later version.",
+    f"{_GNU_GRANT} {_GNU_PUBLISHER}, version {{version}}.",
+    f"{_GNU_GRANT} version {{version}} {_GNU_PUBLISHER}.",
+    "{name}, version {version}",
+    "{name} v{version}",
+)
+
+# The Creative Commons licenses and their versions.
+_CREATIVE_COMMONS = {
+    "BY": ("Attribution",),
+    "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+    "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC": ("Attribution-NonCommercial",),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+}
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def read_templates(folder: Traversable) -> list[tuple[str, str]]:
+    """A template for each ``<identifier>.txt`` in a folder, which is how the SPDX license list is laid out."""
+    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for family, name, versions in _GNU:
+        yield family, f"{_GNU_GRANT} {_GNU_PUBLISHER}.".format(name=name)
+        for version, notice in product(versions, _GNU_NOTICES):
+            yield f"{family}-{float(version)}", notice.format(name=name, version=version)
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for (code, names), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        spelled_out = (f"Creative Commons {name} {version}" for name in names)
+        for notice in (f"CC {code} {version}", f"licenses/{code}/{version}", *spelled_out):
+            yield f"CC-{code}-{version}", notice
+
+
+def _catalog() -> Iterator[tuple[str, str]]:
+    whole_texts = read_templates(files(__package__) / "license_texts")
+    worded = [*whole_texts, *_NOTICES, *_gnu_notices(), *_creative_commons_notices()]
+    yield from worded
+    for identifier in sorted({name for name, _ in worded}.union(_LONGER_IDENTIFIERS)):
+        yield identifier, f"SPDX-License-Identifier: {identifier}"
+
+
+TEMPLATES = tuple(_catalog())

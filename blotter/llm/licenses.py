@@ -1,14 +1,18 @@
 """Finding license texts in documents by MinHash bands over overlapping windows.
 
-Templates are grouped into families by their size. A family's windows are two strides long and start
-at every stride, so any stretch as long as one of its templates lies wholly in a window. That gives
-a least Jaccard similarity between a template and a window that contains it, from which follows the
-number of bands for a given chance of a collision. Collisions are then verified on the words.
+1. Templates are grouped into families by their size. A family's windows are two strides long and start
+   at every stride, so any stretch as long as one of its templates lies wholly in a window. That gives
+   a least Jaccard similarity between a template and a window that contains it, from which follows the
+   number of bands for a given chance of a collision.
+2. A collision is verified on the words, at every stretch of the template's length in the window.
+3. Related licenses share most of their wording, and a whole text quotes the notices of others. So the
+   matches compete for the words, and each word goes to the match that explains most.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import unicodedata
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +23,39 @@ from blotter.llm.blocks import MB, Block, expand, map_blocks, offsets_of, span_h
 from blotter.llm.corpus import Corpus
 from blotter.llm.license_templates import TEMPLATES
 
-# Words are runs of ASCII letters and digits and of any other script. Only A to Z are lower-cased.
-_WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-_FILTER_BITS = 16
-_RESULT = "doc_id long, licenses array<string>, matches array<struct<license string, containment double, start long>>"
-_MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64()})
+# Words are runs of letters, digits and marks of any script. Only A to Z are lower-cased.
+# Beyond the first two planes of Unicode, every character counts as a letter.
+_IN_WORDS = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x20000)] + [True])
+_WORD_BYTES = np.concatenate([_IN_WORDS[:128], np.ones(128, bool)])
+_BLOCK_BYTES, _FILTER_BITS = MB // 2, 16
+_RESULT = (
+    "doc_id long, licenses array<string>, "
+    "matches array<struct<license string, containment double, start long, end long>>"
+)
+_MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 
 class Template(NamedTuple):
+    """``length`` counts the shingles with their repeats, and a match has at least ``needed`` different ones."""
+
     license: str
     shingles: frozenset[tuple[bytes, ...]]
+    length: int
+    needed: int
+
+
+class Match(NamedTuple):
+    """A template at the words from ``first`` up to ``end``.
+
+    ``loss`` is its shingles missed less those found, and less the words in a shingle, so that a
+    whole match of a longer template wins even where both are a single shingle.
+    """
+
+    loss: int
+    first: int
+    license: str
+    end: int
+    containment: float
 
 
 class Family(NamedTuple):
@@ -36,6 +63,7 @@ class Family(NamedTuple):
 
     shingle_words: int
     stride: int
+    fewest_shingles: int
     multipliers: np.ndarray
     tables: list[dict[int, list[Template]]]
 
@@ -51,6 +79,7 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, block: Block) -> "Words":
+        block = block._replace(data=_blanked(block.data))
         text, (starts, ends, offsets) = block.data.tobytes().lower(), block.word_bounds(_WORD_BYTES)
         return cls(text, starts, ends, offsets, span_hashes(np.frombuffer(text, np.uint8), starts, ends))
 
@@ -75,24 +104,44 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, licenses, matches)`` for every document, from templates given as ``(license, text)``.
 
-    A template matches if one window holds at least ``containment`` of its shingles; a template that is
-    shorter than a shingle must occur whole. A match within a stretch of the template's own length is
-    missed with at most ``miss_chance``, and none is reported falsely. ``matches`` has each license's
-    best containment and the byte at which it starts, the earliest of equals. Case and punctuation do
-    not matter. A null or empty text has no license. Null ids, repeated rows and other columns are
-    treated as ``Corpus`` says.
+    A template matches where a stretch of its own length holds at least ``containment`` of its shingles;
+    one that is shorter than a shingle must occur whole. A match is missed with at most ``miss_chance``.
+    Of matches that overlap, the one with most words found less words missed counts; of equals,
+    the earliest, then the first by name. So one notice gives one license, and a variant that no
+    template has is reported as its nearest relative, with a containment under 1.
+
+    ``matches`` has each license's best match and the bytes that it spans. Case, punctuation and the
+    kind of spaces do not matter. A null or empty text has no license. Null ids, repeated rows and
+    other columns are treated as ``Corpus`` says.
     """
     families = _families(templates, shingle_words, containment, miss_chance)
-    return map_blocks(Corpus(docs).texts, lambda block: _scan(block, families, containment), _RESULT, MB // 2)
+    return map_blocks(Corpus(docs).texts, lambda block: _scan(block, families), _RESULT, _BLOCK_BYTES)
 
 
 def bands_needed(n_shingles: int, window: int, containment: float, miss_chance: float) -> int:
     """How many bands of one MinHash make a template collide with a window that contains it."""
-    shared = max(1, math.ceil(containment * n_shingles - 1e-9))
+    shared = _needed(n_shingles, containment)
     similarity = shared / (window + n_shingles - shared)
     return math.ceil(math.log(miss_chance) / math.log1p(-similarity))
 
 
+def _needed(n_shingles: int, containment: float) -> int:
+    return max(1, math.ceil(containment * n_shingles - 1e-9))
+
+
+def _blanked(data: np.ndarray) -> np.ndarray:
+    """UTF-8 with spaces for all bytes of the characters beyond ASCII that belong to no word."""
+    leads, padded = np.flatnonzero(data >= 0xC0), np.pad(data, (0, 3))
+    sizes = 2 + (data[leads] >= 0xE0).astype(np.int32) + (data[leads] >= 0xF0)
+    codes = data[leads] & (0x7F >> sizes)
+    for step in (1, 2, 3):
+        codes = np.where(step < sizes, codes << 6 | padded[leads + step] & 0x3F, codes)
+    apart = ~_IN_WORDS[np.minimum(codes, len(_IN_WORDS) - 1)]
+    characters, steps = expand(sizes[apart])
+    padded[leads[apart][characters] + steps] = ord(" ")
+    return padded[: len(data)]
+
+
 def _families(
     templates: Sequence[tuple[str, str]], shingle_words: int, containment: float, miss_chance: float
 ) -> list[Family]:
@@ -103,8 +152,8 @@ def _families(
         size = min(shingle_words, len(words.starts))
         if not size:
             raise ValueError(f"A template of {license_name} has no words.")
-        hashes, _ = words.shingle_hashes(size)
-        template = Template(license_name, frozenset(words.shingles(0, len(words.starts), size)))
+        (hashes, _), shingles = words.shingle_hashes(size), frozenset(words.shingles(0, len(words.starts), size))
+        template = Template(license_name, shingles, len(hashes), _needed(len(shingles), containment))
         members[size, 1 << (len(hashes) - 1).bit_length()].append((template, hashes))
 
     families = []
@@ -113,40 +162,41 @@ def _families(
         multipliers = np.random.default_rng(stride).integers(1 << 32, size=bands, dtype=np.uint32) | 1
         tables = [{} for _ in multipliers]
         for template, hashes in own:
-            for table, multiplier in zip(tables, multipliers):
-                table.setdefault(int((hashes * multiplier).min()), []).append(template)
-        families.append(Family(size, stride, multipliers, tables))
+            for table, lowest in zip(tables, np.multiply.outer(multipliers, hashes).min(axis=1).tolist()):
+                table.setdefault(lowest, []).append(template)
+        families.append(Family(size, stride, min(template.needed for template, _ in own), multipliers, tables))
     return families
 
 
-def _scan(block: Block, families: list[Family], containment: float) -> Iterator[pa.RecordBatch]:
-    words, best = Words.of(block), [{} for _ in block.doc_ids]
+def _scan(block: Block, families: list[Family]) -> Iterator[pa.RecordBatch]:
+    words, found = Words.of(block), defaultdict(list)
     shingles = {size: words.shingle_hashes(size) for size in {family.shingle_words for family in families}}
     for family in families:
-        for doc, place, template in _collisions(*shingles[family.shingle_words], family):
-            first = words.offsets[doc] + place
-            last = min(first + 2 * family.stride + family.shingle_words - 1, words.offsets[doc + 1])
-            window = words.shingles(first, last, family.shingle_words)
-            share = len(template.shingles.intersection(window)) / len(template.shingles)
-            if share >= containment:
-                lead = next(at for at, shingle in enumerate(window) if shingle in template.shingles)
-                match = (-share, int(words.starts[first + lead] - block.offsets[doc]))
-                best[doc][template.license] = min(match, best[doc].get(template.license, match))
-    matches = [[(name, -loss, start) for name, (loss, start) in sorted(own.items())] for own in best]
-    columns = [block.doc_ids, pa.array(map(sorted, best), pa.list_(pa.string())), pa.array(matches, pa.list_(_MATCH))]
+        for (doc, place), templates in _collisions(*shingles[family.shingle_words], family).items():
+            found[doc] += _verified(words, doc, place, family, templates)
+
+    matches = [[] for _ in block.doc_ids]
+    for doc, own in found.items():
+        for match in _chosen(own):
+            start, end = words.starts[match.first] - block.offsets[doc], words.ends[match.end - 1] - block.offsets[doc]
+            matches[doc].append((match.license, match.containment, start, end))
+    names = pa.array([[name for name, *_ in own] for own in matches], pa.list_(pa.string()))
+    columns = [block.doc_ids, names, pa.array(matches, pa.list_(_MATCH))]
     yield pa.record_batch(columns, names=["doc_id", "licenses", "matches"])
 
 
-def _collisions(hashes: np.ndarray, counts: np.ndarray, family: Family) -> set[tuple[int, int, Template]]:
-    """The document, first shingle and template of each window that agrees with a template in some band."""
-    docs, numbers = expand(-(-counts // family.stride))
+def _collisions(hashes: np.ndarray, counts: np.ndarray, family: Family) -> dict[tuple[int, int], set[Template]]:
+    """By its document and first shingle, the templates with which a window agrees in some band."""
+    docs, numbers = expand(np.where(counts >= family.fewest_shingles, -(-counts // family.stride), 0))
     places, offsets = numbers * family.stride, offsets_of(counts)
     # A column per stride. A document's last stride is filled up with its last shingle.
     strides = hashes[np.minimum(offsets[docs] + places + np.arange(family.stride)[:, None], offsets[docs + 1] - 1)]
+    if family.stride > len(docs):
+        strides = np.asfortranarray(strides)
     closing = np.flatnonzero(places + family.stride >= counts[docs])
 
-    found = set()
-    for multiplier, table in zip(family.multipliers, family.tables):
+    found = defaultdict(set)
+    for multiplier, table in zip(family.multipliers, family.tables) if len(docs) else ():
         lowest = (strides * multiplier).min(axis=0)
         windows = lowest.copy()
         np.minimum(lowest[:-1], lowest[1:], out=windows[:-1])
@@ -155,5 +205,37 @@ def _collisions(hashes: np.ndarray, counts: np.ndarray, family: Family) -> set[t
         maybe[np.fromiter(table, np.uint32).astype(np.uint16)] = True
         hits = np.flatnonzero(maybe.take(windows.astype(np.uint16)))
         for hit, value in zip(hits.tolist(), windows[hits].tolist()):
-            found.update((int(docs[hit]), int(places[hit]), template) for template in table.get(value, ()))
+            if value in table:
+                found[int(docs[hit]), int(places[hit])].update(table[value])
     return found
+
+
+def _verified(words: Words, doc: int, place: int, family: Family, templates: Iterable[Template]) -> Iterator[Match]:
+    """The matches that begin, with a shingle of their template, in the first stride of this window."""
+    origin, size = int(words.offsets[doc]) + place, family.shingle_words
+    window = words.shingles(origin, min(origin + 2 * family.stride + size - 1, words.offsets[doc + 1]), size)
+    in_window = set(window)
+    for template in templates:
+        if len(template.shingles & in_window) < template.needed:
+            continue
+        hits, held, ahead = [at for at, shingle in enumerate(window) if shingle in template.shingles], Counter(), 0
+        for first in hits:
+            while ahead < len(hits) and hits[ahead] < first + template.length:
+                held[window[hits[ahead]]] += 1
+                ahead += 1
+            if first < family.stride and len(held) >= template.needed:
+                total, end = len(template.shingles), origin + hits[ahead - 1] + size
+                yield Match(total - 2 * len(held) - size, origin + first, template.license, end, len(held) / total)
+            held[window[first]] -= 1
+            if not held[window[first]]:
+                del held[window[first]]
+
+
+def _chosen(matches: list[Match]) -> list[Match]:
+    """Each license's best match, by name, among those that no better one overlaps."""
+    best, taken = {}, bytearray(max((match.end for match in matches), default=0))
+    for match in sorted(matches):
+        if taken.find(1, match.first, match.end) < 0:
+            taken[match.first : match.end] = b"\x01" * (match.end - match.first)
+            best.setdefault(match.license, match)
+    return [best[name] for name in sorted(best)]
