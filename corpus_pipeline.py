@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of the documents. In every stage a null text is empty, a row with a null
-id is left out, rows with one id are one document, and an empty table gives an empty table.
+id is left out, rows with one id are one document, and an empty table gives an empty table. A text of
+any length is processed whole, and wherever documents tie, the lowest id comes first. Columns that
+documents do not have are ignored and dropped, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm import line_templates, packing, quality, queries, simhash, suffix_index
 from blotter.llm.chunks import tokenizer_file
+from blotter.llm.corpus import words
+from blotter.llm.spans import total_bytes
 from blotter.queries.tables import table
 from blotter.scratch import Workspace, materialize
 
@@ -22,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines from the texts. Every document stays."""
+    """Drop boilerplate lines from the texts. Every document stays, and copies keep the lines that only they share."""
     return _recounted(line_templates.drop_template_lines(docs))
 
 
@@ -32,8 +36,13 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of long passages out of the texts. Every document stays."""
-    return _recounted(suffix_index.remove_repeated_bytes(docs, queries.REPEATED_BYTES))
+    """Cut later occurrences of long passages out of the texts, and drop the stubs that this leaves.
+
+    A stub has lost most of its bytes, and kept fewer words than the quality rules ask of a document.
+    """
+    cut = suffix_index.remove_repeated_bytes(_documents(docs), queries.REPEATED_BYTES)
+    lost_most = total_bytes(F.col("removed")) > F.octet_length("text")
+    return _recounted(cut.where(~(lost_most & (F.size(words("text")) < quality.MIN_WORDS))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
