@@ -1,18 +1,20 @@
 """Approximate nearest neighbors by multiprobe p-stable hashing, reranked by exact distance.
 
-1. Every vector is stored in its bucket of each table. A vector with many copies is stored under the
-   ``k + 1`` lowest of their ids, since ties mean that no query can return any other.
-2. A query's own buckets give it ``k`` candidates, whose farthest bounds the true ``k``-th distance.
-3. It probes further buckets until a neighbor at that distance would be found with chance ``recall``.
-   Nearer ones are found more often, so the target holds at any size and density.
-4. A query for which the allowed probes are not enough is compared with all vectors, block by block.
-
-Spark joins on cells of neighboring buckets. A query's vector travels once to each cell, with the list
-of the buckets to visit there.
+1. Every vector is stored once, in its cell, with the key of its bucket in each table. So the tables hold
+   only ids. A vector with many copies is stored under the ``k + 1`` lowest of their ids, since ties
+   mean that no query can return any other.
+2. A query's likeliest buckets give it ``k`` candidates, whose farthest bounds the true ``k``-th distance.
+3. It probes buckets until a neighbor at that distance would be found with chance ``recall``. Nearer
+   ones are found more often, so the target holds at any size and density.
+4. A query for which the allowed probes are not enough looks farther for a tighter bound. If they are still
+   not enough, it is compared with all vectors, block by block.
+
+A query's vector travels once to each cell that it probes, with the keys to look up there. The task
+merges what the tables give, and measures each of those candidates once.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,195 +22,196 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.blocks import expand, offsets_of
 from blotter.llm.corpus import shuffle_partitions
 from blotter.llm.parcels import by_destination
-from blotter.llm.stable_hashing import CELL_RANGE, HashTables
+from blotter.llm.stable_hashing import HashTables, Probes
 from blotter.llm.tiles import tiles
-from blotter.operators.frames import first_per_key, require_columns
+from blotter.llm.vectors import as_lists, as_matrix, finite_vectors
+from blotter.operators.frames import union_parts
 from blotter.scratch import Workspace, materialize
 
-_FOUND = "query_id long, vec_id long, score double"
-_PROBE_SCHEMA = pa.schema({"vec_id": pa.int64(), "cell": pa.int64(), "buckets": pa.list_(pa.int64())})
-_ASKERS_PER_TILE, _FOUND_AT_ONCE = 256, 1 << 18
+_CELL = ["length", "cell"]
+_VISITS = "query_id long, n_compared long, vec_ids array<long>, scores array<double>"
+_VISIT_SCHEMA = pa.schema(
+    {"query_id": "int64", "n_compared": "int64", "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
+)
+_PROBE_SCHEMA = pa.schema({"vec_id": pa.int64(), "cell": pa.int64(), "buckets": pa.list_(pa.int32())})
+_ASKERS_PER_TILE = 1024
+# For its bound, a query looks with even chance so many slot widths far; farther only if that bound is too loose.
+_FIRST_REACHES, _FIRST_RECALL = (1 / 8, 1 / 2), 0.5
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``sample_size`` bounds the vectors from which the slot width is fitted; all vectors are indexed.
+    """``bucket_size`` and ``cell_size`` are about how many vectors share all of a table's hashes, and the leading ones.
 
-    ``cell_size`` is about how many vectors one row of the index holds. It changes the cost, never the result.
+    ``tile_size`` bounds the vectors in one row of the index. It changes the cost, never the result.
     """
 
     recall: float = 0.97
     tables: int = 8
     bucket_size: int = 32
-    cell_size: int = 2048
+    cell_size: int = 8192
+    tile_size: int = 4096
     max_probes: int = 20_000
-    sample_size: int = 2000
     seed: int = 7
 
 
 def nearest_neighbors(
     vectors: DataFrame, queries: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found, by Euclidean distance and then id.
-
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its
-    own id, and finds all others if they are fewer than ``k``. A row takes no part if its id or vector
-    is null, or the vector is zero, holds a null or non-finite value, or has another length than most
-    do. Of rows with one id, the lowest vector counts. An empty table gives no rows.
+    """``(query_id, rank, vec_id, score, n_compared)``: each query's ``k`` nearest found, by distance and then id.
+
+    ``score`` is the Euclidean distance, and ``n_compared`` how many distances the query took in all.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Vectors of each length are
+    searched apart, as there is no distance between lengths. A query never finds its own id, and finds
+    all others if they are fewer than ``k``. A row takes no part if its id or vector is null, or the
+    vector is zero or holds a null or non-finite value. Of rows with one id, the lowest vector counts.
+    An empty table gives no rows.
     """
-    spark = vectors.sparkSession
-    with Workspace(spark, "neighbors") as workspace:
+    with Workspace(vectors.sparkSession, "neighbors") as workspace:
+        index = _Index(vectors, k, settings, workspace)
+        waiting = _usable(queries).where(F.col("length").isin(index.lengths)).withColumn("bound", F.lit(math.inf))
+        waiting, visits = workspace.store(waiting), []
+        for reach in _FIRST_REACHES:
+            asking = waiting.drop("cell", "buckets")
+            visits.append(index.visit(index.probes(asking, _FIRST_RECALL, reach).join(asking, "vec_id")))
+            farthest = _ranked(visits[-1], k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+            bounded = asking.join(farthest, "vec_id", "left").withColumn("bound", F.least("bound", "score"))
+            bounded = workspace.store(bounded.drop("score"))
+            probes = index.probes(bounded, settings.recall).join(bounded, "vec_id")
+            visits.append(index.visit(probes))
+            if (waiting := probes.where("cell IS NULL")).isEmpty():
+                break
+        else:
+            visits.append(index.visit_all(waiting))
+        work = union_parts(*visits).groupBy("query_id").agg(F.sum("n_compared").alias("n_compared"))
+        return materialize(_ranked(union_parts(*visits), k).join(work, "query_id"), "neighbors")
+
+
+class _Index:
+    """The stored tiles of all cells, and the hash tables for each length of vector."""
+
+    def __init__(self, vectors: DataFrame, k: int, settings: SearchSettings, workspace: Workspace):
+        self._k, self._settings, self._workspace = k, settings, workspace
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         vectors = _usable(vectors).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
         vectors = workspace.store(vectors)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
-            return _ranked(spark.createDataFrame([], _FOUND), k)
-        length, count = commonest
-        vectors = vectors.where(F.size("vector") == length)
-        queries = workspace.store(_usable(queries).where(F.size("vector") == length))
-        sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(-(-count // settings.sample_size))) == 0)
-        sample = [row.vector for row in sample.limit(settings.sample_size).collect() or vectors.head(1)]
-        sizes = settings.bucket_size, settings.cell_size
-        hashes = HashTables.fit(np.array(sample), count, settings.tables, *sizes, settings.seed)
-        index = workspace.store(tiles(_in_buckets(vectors, hashes), ["cell"], "vec_id", settings.cell_size, workspace))
-
-        at_home = _in_buckets(queries, hashes).withColumns({"bound": F.lit(math.inf), "buckets": F.array("bucket")})
-        first = workspace.store(_ranked(_candidates(at_home, index, k, workspace), k))
-        bounds = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
-        queries = workspace.store(queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound"))
-        probes = workspace.store(_probes(queries, hashes, settings))
-
-        further = _candidates(probes.dropna().join(queries, "vec_id"), index, k, workspace)
-        found = first.drop("rank").union(further)
-        unserved = queries.join(probes.where("cell IS NULL"), "vec_id", "left_semi")
-        if not unserved.isEmpty():
-            found = found.union(_against_all(unserved, vectors, count, k, settings.cell_size, workspace))
-        return materialize(_ranked(found, k), "neighbors")
+        shapes = _shapes(vectors)
+        sizes = settings.tables, settings.bucket_size, settings.cell_size
+        self.lengths, self._count = list(shapes), sum(count for count, _ in shapes.values())
+        self._tables_for = lambda length: HashTables.fit(length, *shapes[length], *sizes, settings.seed)
+        placed = _in_buckets(vectors, self._tables_for)
+        self._tiles = workspace.store(tiles(placed, _CELL, "vec_id", settings.tile_size, workspace))
+        workspace.release(vectors)
+
+    def probes(self, queries: DataFrame, recall: float, reach: float = math.inf) -> DataFrame:
+        """``(vec_id, cell, buckets)`` for neighbors within each query's ``bound`` and within ``reach`` slot widths.
+
+        The cell is null where probing cannot reach the recall.
+        """
+        tables_for, limit = self._tables_for, self._settings.max_probes
+
+        def list_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tables, batch in _by_length(batches, tables_for):
+                distances = np.minimum(batch["bound"].to_numpy(), reach * tables.width)
+                for vec_id, query, distance in zip(batch["vec_id"].to_pylist(), as_matrix(batch["vector"]), distances):
+                    yield _probe_rows(vec_id, tables.probes(query, distance, recall, limit))
+
+        # A query is a small row and much work, so the size of their table says little about the tasks needed.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+        return self._workspace.store(spread.mapInArrow(list_buckets, "vec_id long, cell long, buckets array<int>"))
+
+    def visit(self, probes: DataFrame) -> DataFrame:
+        """For each query and tile of a probed cell, how many candidates it met and the nearest within its bound."""
+        return self._visited(probes.where("cell IS NOT NULL"), self._tiles)
+
+    def visit_all(self, queries: DataFrame) -> DataFrame:
+        """The same for queries without buckets, which meet every vector. The tiles are dealt into blocks for that."""
+        blocks = -(-self._count // self._settings.tile_size)
+        everywhere = queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        block = F.pmod(F.xxhash64("cell", "tile"), F.lit(blocks)).cast("int")
+        return self._visited(everywhere, self._tiles.withColumn("cell", block))
+
+    def _visited(self, probes: DataFrame, stored: DataFrame) -> DataFrame:
+        k, askers = self._k, tiles(probes, _CELL, "vec_id", _ASKERS_PER_TILE, self._workspace, "askers")
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for asking, members in zip(batch["askers"], batch["members"]):
+                    columns = zip(*_reranked(asking.values, members.values, k))
+                    yield pa.record_batch(list(map(list, columns)), schema=_VISIT_SCHEMA)
+
+        met = askers.join(stored, _CELL).select("askers", "members")
+        return self._workspace.store(met.mapInArrow(compare, _VISITS))
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    require_columns(table, ["vec_id", "embedding"])
-    table = table.toDF(*[name if name in ("vec_id", "embedding") else "_" for name in table.columns])
-    rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
-    return first_per_key(rows, ["vec_id"], ["vector"])
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _in_buckets(vectors: DataFrame, hashes: HashTables) -> DataFrame:
-    def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for buckets in hashes.buckets(hashes.places(_matrix(batch["vector"]))).T:
-                yield batch.append_column("bucket", pa.array(buckets))
-
-    placed = vectors.mapInArrow(add_buckets, "vec_id long, vector array<double>, bucket long")
-    return placed.withColumn("cell", F.col("bucket") % CELL_RANGE)
-
-
-def _probes(queries: DataFrame, hashes: HashTables, settings: SearchSettings) -> DataFrame:
-    """``(vec_id, cell, buckets)`` still to visit; a null cell where probing cannot reach the target."""
-
-    def list_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            all_places = hashes.places(_matrix(batch["vector"]))
-            for vec_id, bound, places in zip(batch["vec_id"].to_pylist(), batch["bound"].to_pylist(), all_places):
-                probes = hashes.probes(places, bound, settings.recall, settings.max_probes)
-                cells = {None: None} if probes is None else _by_cell(np.setdiff1d(probes, hashes.buckets(places)))
-                yield pa.record_batch([[vec_id] * len(cells), list(cells), list(cells.values())], schema=_PROBE_SCHEMA)
-
-    # A query is a small row and much work, so the size of their table says little about the tasks needed.
-    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
-    return spread.mapInArrow(list_buckets, "vec_id long, cell long, buckets array<long>")
-
-
-def _by_cell(buckets: np.ndarray) -> dict[int, np.ndarray]:
-    return {cell: buckets[own] for cell, own in by_destination(buckets % CELL_RANGE)}
-
-
-def _against_all(
-    queries: DataFrame, vectors: DataFrame, count: int, k: int, block_size: int, workspace: Workspace
-) -> DataFrame:
-    """Each block is a cell with a single bucket, which every query visits."""
-    blocks = -(-count // block_size)
-    block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))
-    index = tiles(vectors.withColumns({"cell": block, "bucket": F.lit(0)}), ["cell"], "vec_id", block_size, workspace)
-    everywhere = queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return _candidates(everywhere.withColumn("buckets", F.array(F.lit(0))), index, k, workspace)
-
-
-def _candidates(probes: DataFrame, index: DataFrame, k: int, workspace: Workspace) -> DataFrame:
-    """For rows of ``(vec_id, vector, bound, cell, buckets)``, each task's nearest ``k`` there within the bound."""
-    askers = tiles(probes, ["cell"], "vec_id", _ASKERS_PER_TILE, workspace, "askers")
-    met = askers.join(index, "cell").select("askers", "members")
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found, waiting = [], 0
-            for asking, members in _visits(batch):
-                found.append(_within_bounds(asking, members, k))
-                waiting += len(found[-1][0])
-                if waiting > _FOUND_AT_ONCE:
-                    yield _nearest(found, k)
-                    found, waiting = [], 0
-            if found:
-                yield _nearest(found, k)
-
-    return met.mapInArrow(compare, _FOUND)
-
-
-def _visits(met: pa.RecordBatch) -> Iterator[tuple[dict, dict]]:
-    """For each probed bucket in these pairs of tiles, the queries that visit it and the vectors that it holds."""
-    for askers, members in zip(met["askers"], met["members"]):
-        probes, stored = askers.values.field("buckets"), members.values.field("bucket")
-        owners = np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy())
-        asking, held = _arrays(askers.values, "vec_id", "bound"), _arrays(members.values, "vec_id")
-        contents = dict(by_destination(stored.to_numpy()))
-        for bucket, own in by_destination(probes.flatten().to_numpy()):
-            if bucket in contents:
-                yield _rows(asking, owners[own]), _rows(held, contents[bucket])
-
-
-def _arrays(tile: pa.StructArray, *names: str) -> dict[str, np.ndarray]:
-    return {"vector": _matrix(tile.field("vector")), **{name: tile.field(name).to_numpy() for name in names}}
-
-
-def _rows(arrays: dict[str, np.ndarray], indexes: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: values[indexes] for name, values in arrays.items()}
-
-
-def _within_bounds(asking: dict, members: dict, k: int) -> tuple[np.ndarray, ...]:
-    """A matrix product narrows the pairs down, with room for its rounding; the rest get their exact distance."""
-    own, other = asking["vector"], members["vector"]
-    norms = np.einsum("ij,ij->i", own, own)[:, None] + np.einsum("ij,ij->i", other, other)
-    rough, slack = norms - 2 * own @ other.T, 1e-9 * norms
-    itself = asking["vec_id"][:, None] == members["vec_id"]
-    limits = asking["bound"] ** 2
-    if len(other) > k:
-        limits = np.minimum(limits, np.partition(np.where(itself, np.inf, rough + slack), k - 1)[:, k - 1])
-    rows, columns = np.nonzero(~(rough - slack > limits[:, None]) & ~itself)
-    scores = np.sqrt(np.square(own[rows] - other[columns]).sum(axis=1))
-    return asking["vec_id"][rows], members["vec_id"][columns], scores
-
-
-def _nearest(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
-    query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
-    order = np.lexsort((vec_ids, scores, query_ids))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (np.diff(query_ids[order]) != 0) | (np.diff(vec_ids[order]) != 0)
-    order = order[is_new]
-    order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.record_batch([query_ids[order], vec_ids[order], scores[order]], names=["query_id", "vec_id", "score"])
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rows = finite_vectors(table, required=F.exists("vector", lambda value: value != 0))
+    return rows.withColumn("length", F.size("vector"))
+
+
+def _shapes(vectors: DataFrame) -> dict[int, tuple[int, float]]:
+    """Each length's number of vectors and total variance. There are no more lengths than one vector has components."""
+    values = vectors.select("length", F.posexplode("vector")).groupBy("length", "pos")
+    by_place = values.agg(F.count("*").alias("n"), F.var_pop("col").alias("variance"))
+    shapes = by_place.groupBy("length").agg(F.max("n"), F.sum("variance")).collect()
+    # The last digits of a sum depend on the order of its terms, and must not change the hashes.
+    return {length: (count, float(f"{variance:.3g}")) for length, count, variance in shapes}
+
+
+def _by_length(
+    batches: Iterable[pa.RecordBatch], tables_for: Callable[[int], HashTables]
+) -> Iterator[tuple[HashTables, pa.RecordBatch]]:
+    for batch in batches:
+        for length, rows in by_destination(batch["length"].to_numpy()):
+            yield tables_for(length), batch.take(rows)
+
+
+def _in_buckets(vectors: DataFrame, tables_for: Callable[[int], HashTables]) -> DataFrame:
+    def add_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tables, batch in _by_length(batches, tables_for):
+            matrix = as_matrix(batch["vector"])
+            batch = batch.append_column("cell", pa.array(tables.cells(matrix)))
+            yield batch.append_column("buckets", as_lists(tables.buckets(matrix)))
+
+    return vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, cell long, buckets array<int>")
+
+
+def _probe_rows(vec_id: int, probes: Probes | None) -> pa.RecordBatch:
+    if probes is None:
+        return pa.record_batch([[vec_id], [None], [None]], schema=_PROBE_SCHEMA)
+    lists = pa.ListArray.from_arrays(offsets_of(probes.counts), probes.buckets[expand(probes.counts)[1]])
+    return pa.record_batch([np.full(len(lists), vec_id), probes.cells, lists], schema=_PROBE_SCHEMA)
+
+
+def _reranked(askers: pa.StructArray, members: pa.StructArray, k: int) -> Iterator[tuple]:
+    """For each query, the tile's rows in its buckets of all tables, merged and then measured."""
+    vec_ids, vectors = members.field("vec_id").to_numpy(), as_matrix(members.field("vector")).astype(np.float64)
+    stored = as_matrix(members.field("buckets"))
+    order = np.argsort(stored.ravel())
+    keys, holders = stored.ravel()[order], order // stored.shape[1]
+
+    query_ids, bounds = (askers.field(name).to_pylist() for name in ("vec_id", "bound"))
+    queries, all_buckets = as_matrix(askers.field("vector")), askers.field("buckets").to_numpy(zero_copy_only=False)
+    for query_id, bound, query, buckets in zip(query_ids, bounds, queries, all_buckets):
+        is_candidate = np.full(len(vec_ids), buckets is None)
+        if buckets is not None:
+            firsts = np.searchsorted(keys, buckets)
+            probes, places = expand(np.searchsorted(keys, buckets, "right") - firsts)
+            is_candidate[holders[firsts[probes] + places]] = True
+        rows = np.flatnonzero(is_candidate & (vec_ids != query_id))
+        differences = vectors[rows]
+        differences -= query
+        scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        near = np.flatnonzero(scores <= bound)
+        near = near[np.lexsort((vec_ids[rows[near]], scores[near]))[:k]]
+        yield query_id, len(rows), vec_ids[rows[near]], scores[near]
+
+
+def _ranked(visits: DataFrame, k: int) -> DataFrame:
+    found = visits.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores"))).toDF("query_id", "vec_id", "score")
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

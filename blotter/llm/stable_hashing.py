@@ -5,98 +5,139 @@ is given by several of them. A neighbor at distance ``r`` projects to a normal v
 query with deviation ``r / width``, so the chance that it lies in any given bucket can be computed.
 Buckets are probed by falling chance (Lv et al., "Multi-Probe LSH", 2007).
 
-Buckets that agree in their leading hashes form a cell, whose key is theirs modulo ``CELL_RANGE``.
-A query's probes differ in few hashes, so they fall into far fewer cells than buckets.
+All tables begin with the same hashes, which name a cell, and go on with hashes of their own. So every
+bucket of a vector lies in one cell, and the vector need be stored only there.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-CELL_RANGE = 1 << 32
-
 _SLOT_DEVIATIONS, _BITS_PER_HASH = 3.0, 0.9
 _STEPS = np.arange(-3, 4)
-_KEY_RANGE = 1 << 63
+_BISECTIONS, _LEAST_CHANCE = 16, 1e-12
 
 
 @dataclass(frozen=True)
-class HashTables:
-    """The hash functions of all tables. Arrays have one row per table and one column per hash."""
+class Hashes:
+    """Hash functions in rows, with the width divided out. A row's key is linear in its slots, modulo 2 ** 64."""
 
     directions: np.ndarray
     shifts: np.ndarray
     weights: np.ndarray
+    bases: np.ndarray
+
+    @classmethod
+    def drawn(cls, random: np.random.Generator, rows: int, count: int, length: int, width: float) -> "Hashes":
+        weights = random.integers(1 << 63, size=(rows, count + 1))
+        directions = random.standard_normal((rows, count, length)) / width
+        return cls(directions, random.random((rows, count)), weights[:, 1:], weights[:, 0])
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, row and hash, its place on the line in slots."""
+        places = np.einsum("...d,thd->...th", vectors.astype(np.float64), self.directions) + self.shifts
+        return np.nan_to_num(places).clip(-(2.0**52), 2.0**52)
+
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        return (np.floor(places).astype(np.int64) * self.weights).sum(axis=-1) + self.bases
+
+    def likeliest(self, places: np.ndarray, deviation: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For one query and each row, the chances and keys of the ``count`` best perturbations, best first.
+
+        A chance is a product over the hashes, so the best perturbations of some hashes extend only the
+        best of one fewer. No perturbation that is left out has a greater chance than a row's last.
+        """
+        borders = (np.append(_STEPS, _STEPS[-1] + 1) - (places % 1)[..., None]) / (deviation * math.sqrt(2))
+        by_step = np.diff(np.frompyfunc(math.erf, 1, 1)(borders).astype(np.float64)) / 2
+        rows = np.arange(len(places))[:, None]
+        chances, keys = np.tile([1.0, 0.0], (len(rows), 1)), np.repeat(self.keys(places)[:, None], 2, axis=1)
+        for own, weights in zip(by_step.transpose(1, 0, 2), self.weights.T):
+            chances = (chances[:, :, None] * own[:, None]).reshape(len(rows), -1)
+            keys = (keys[:, :, None] + np.multiply.outer(weights, _STEPS)[:, None]).reshape(len(rows), -1)
+            best = np.argsort(-chances, axis=1, kind="stable")[:, :count]
+            chances, keys = chances[rows, best], keys[rows, best]
+        return chances, keys
+
+
+class Probes(NamedTuple):
+    """What a query visits: in each of the ``cells``, its count of the first ``buckets``."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+    buckets: np.ndarray
+
+
+@dataclass(frozen=True)
+class HashTables:
+    """The ``shared`` hashes in one row, and each table's ``own`` in a row per table."""
+
+    shared: Hashes
+    own: Hashes
     width: float
 
     @classmethod
     def fit(
-        cls, sample: np.ndarray, n_vectors: int, tables: int, bucket_size: int, cell_size: int, seed: int
+        cls, length: int, n_vectors: int, variance: float, tables: int, bucket_size: int, cell_size: int, seed: int
     ) -> "HashTables":
-        """Slots as wide as three deviations of the sample, and hashes for buckets and cells of about those sizes."""
+        """Slots as wide as three deviations of the vectors, and hashes for buckets and cells of about those sizes."""
 
         def hashes_for(size: int) -> int:
             return round(math.log2(max(1, n_vectors / size)) / _BITS_PER_HASH)
 
-        random, hashes = np.random.default_rng(seed), max(1, hashes_for(bucket_size))
-        directions = random.standard_normal((tables, hashes, sample.shape[1]))
-        shifts = random.random((tables, hashes))
-        weights = random.integers(_KEY_RANGE, size=(tables, hashes), dtype=np.uint64)
-        trailing = weights[:, hashes_for(cell_size) :]
-        trailing -= trailing % CELL_RANGE
-        spread = math.sqrt(sample.var(axis=0).sum()) or 1.0
-        return cls(directions, shifts, weights, _SLOT_DEVIATIONS * spread)
+        random, n_shared = np.random.default_rng([seed, length]), hashes_for(cell_size)
+        width = _SLOT_DEVIATIONS * math.sqrt(variance) if 0 < variance < math.inf else 1.0
+        own = Hashes.drawn(random, tables, max(1, hashes_for(bucket_size) - n_shared), length, width)
+        return cls(Hashes.drawn(random, 1, n_shared, length, width), own, width)
 
-    def places(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, table and hash, its place on the line in slots."""
-        places = np.einsum("vd,thd->vth", vectors, self.directions) / self.width + self.shifts
-        return np.nan_to_num(places).clip(-(2.0**52), 2.0**52)
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        return self.shared.keys(self.shared.places(vectors))[:, 0]
 
-    def buckets(self, places: np.ndarray) -> np.ndarray:
-        """For each vector and table, a key of its bucket. Keys are linear in the slots and differ between tables."""
-        slots = np.floor(places).astype(np.int64).view(np.uint64)
-        keys = (slots * self.weights).sum(axis=-1) + np.arange(len(self.weights), dtype=np.uint64)
-        return (keys % _KEY_RANGE).astype(np.int64)
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and table, the key of its bucket within its cell. Keys differ between tables."""
+        return self.own.keys(self.own.places(vectors)).astype(np.int32)
 
-    def probes(self, places: np.ndarray, distance: float, recall: float, limit: int) -> list[int] | None:
-        """One query's buckets, best first, until they hold a neighbor at ``distance`` with chance ``recall``.
+    def probes(self, query: np.ndarray, distance: float, recall: float, limit: int) -> Probes | None:
+        """The likeliest buckets that together hold a neighbor at ``distance`` with chance ``recall``.
 
         None if ``limit`` buckets are not enough.
         """
-        homes, deviation = self.buckets(places).tolist(), max(distance / self.width, 1e-12)
-        tables = [self._by_chance(table, places[table], home, deviation) for table, home in enumerate(homes)]
-        missed, keys = [1.0] * len(tables), []
-        for chance, table, key in heapq.merge(*tables, reverse=True):
-            keys.append(key)
-            missed[table] -= chance
-            if math.prod(missed) <= 1 - recall:
-                return keys
-            if len(keys) >= limit:
+        deviation, count = max(distance / self.width, 1e-12), 64
+        while True:
+            (in_cell,), (cells,) = self.shared.likeliest(self.shared.places(query), deviation, 4 * count)
+            by_table, keys = self.own.likeliest(self.own.places(query), deviation, count)
+            in_bucket, buckets, in_any = _merged(by_table, keys)
+
+            # A bucket's chance is its cell's times its own. Above the floor, the lists miss no bucket.
+            floor = max(in_cell[-1] * in_bucket[0], in_cell[0] * by_table[:, -1].max(), _LEAST_CHANCE)
+            counts = _visits_above(floor, in_cell, in_bucket)
+            if in_any[counts] @ in_cell >= recall:
                 break
-        return None
-
-    def _by_chance(self, table: int, places: np.ndarray, home: int, deviation: float) -> Iterator[tuple]:
-        """``(chance, table, key)`` of one table's perturbed buckets, best first.
-
-        Each hash ranks its steps by their chance, and a bucket is a choice of one rank per hash.
-        """
-        borders = (np.append(_STEPS, _STEPS[-1] + 1) - (places % 1)[:, None]) / (deviation * math.sqrt(2))
-        chances = np.diff([[math.erf(border) for border in row] for row in borders.tolist()]) / 2
-        order = np.argsort(-chances, axis=1, kind="stable")
-        chances, steps = np.take_along_axis(chances, order, axis=1).tolist(), _STEPS[order].tolist()
-        weights = self.weights[table].tolist()
-
-        # A bucket's successors raise only its last raised rank or a later one, so none comes twice.
-        best = home + sum(weight * own[0] for weight, own in zip(weights, steps))
-        waiting = [(-math.prod(own[0] for own in chances), best, 0, 0)]
-        while waiting:
-            loss, key, last, last_rank = heapq.heappop(waiting)
-            yield -loss, table, key % _KEY_RANGE
-            for at in range(last, len(weights)):
-                rank = last_rank + 1 if at == last else 1
-                if rank < len(_STEPS) and chances[at][rank] > 0:
-                    moved = key + weights[at] * (steps[at][rank] - steps[at][rank - 1])
-                    heapq.heappush(waiting, (loss * chances[at][rank] / chances[at][rank - 1], moved, at, rank))
+            if counts.sum() > limit or floor == _LEAST_CHANCE:
+                return None
+            count *= 4
+
+        # The highest chance at which the probing may stop, by bisection.
+        ceiling = 1.0
+        for _ in range(_BISECTIONS):
+            fewer = _visits_above(middle := math.sqrt(floor * ceiling), in_cell, in_bucket)
+            if in_any[fewer] @ in_cell >= recall:
+                floor, counts = middle, fewer
+            else:
+                ceiling = middle
+        return Probes(cells[counts > 0], counts[counts > 0], buckets) if counts.sum() <= limit else None
+
+
+def _visits_above(chance: float, in_cell: np.ndarray, in_bucket: np.ndarray) -> np.ndarray:
+    """For each cell, how many of its buckets have more than this chance."""
+    return np.searchsorted(-in_bucket, -chance / np.maximum(in_cell, _LEAST_CHANCE))
+
+
+def _merged(chances: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tables' buckets by falling chance, and for each number of them the chance that any holds the neighbor."""
+    order = np.argsort(-chances.ravel(), kind="stable")
+    by_table = np.zeros((len(order) + 1, len(chances)))
+    by_table[np.arange(len(order)) + 1, order // chances.shape[1]] = chances.ravel()[order]
+    in_any = 1 - (1 - by_table.cumsum(axis=0)).prod(axis=1)
+    return chances.ravel()[order], keys.ravel()[order].astype(np.int32), in_any

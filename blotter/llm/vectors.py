@@ -4,17 +4,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.frames import first_per_key, require_columns, with_all_columns
 
 
-def finite_vectors(table: DataFrame, *passed_on: str) -> DataFrame:
+def finite_vectors(table: DataFrame, *passed_on: str, required: Column | bool = True) -> DataFrame:
     """``(vec_id, vector, *passed_on)`` of the rows with an id and an ``embedding`` of finite numbers only.
 
-    Of rows with one id, the lowest counts. A column to pass on that is absent is null. Floats stay
-    floats, at half the bytes; other numbers become doubles.
+    ``required`` is a further condition on ``vector``. Of the rows left with one id, the lowest counts. A
+    column to pass on that is absent is null. Floats stay floats, at half the bytes; other numbers become doubles.
     """
     require_columns(table, ["vec_id", "embedding"])
     table = table.toDF(*[name if name in ("vec_id", "embedding", *passed_on) else "_" for name in table.columns])
@@ -22,7 +22,7 @@ def finite_vectors(table: DataFrame, *passed_on: str) -> DataFrame:
     table = with_all_columns(table.drop("_"), dict.fromkeys(passed_on, "string"))
     rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"), *passed_on)
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return first_per_key(rows.where(F.col("vec_id").isNotNull() & finite), ["vec_id"], ["vector", *passed_on])
+    return first_per_key(rows.where(F.isnotnull("vec_id") & finite & required), ["vec_id"], ["vector", *passed_on])
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

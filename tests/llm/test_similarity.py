@@ -2,18 +2,21 @@
 
 import math
 import random
-from itertools import combinations, islice
+from functools import partial
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
 from blotter.llm import queries, simhash
 from blotter.llm.neighbors import SearchSettings, nearest_neighbors
-from blotter.llm.stable_hashing import CELL_RANGE, HashTables
+from blotter.llm.stable_hashing import HashTables
 from blotter.llm.tiles import tiles
+from blotter.llm.vectors import as_lists
 from blotter.scratch import Workspace
 from tests.llm.samples import by_id, frame, mixed_texts, split_words, stored_texts
 
@@ -41,7 +44,8 @@ def close_components(prints: dict[int, int], max_distance: int) -> dict[int, int
     return components(prints, close)
 
 
-def test_fingerprints_and_components_of_odd_texts(spark):
+def test_fingerprints_and_components_of_odd_texts_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "map_blocks", partial(simhash.map_blocks, block_bytes=1000))
     texts = mixed_texts()
     prints = {doc_id: fingerprint(text or "") for doc_id, text in texts.items()}
     rows = by_id(simhash.near_duplicates(frame(spark, texts), max_distance=10))
@@ -100,48 +104,73 @@ def test_queries_that_probing_cannot_serve_are_answered_exactly(spark):
     chance = np.random.default_rng(1)
     vectors = dict(enumerate([*chance.normal(size=(600, 16)).tolist(), *[[1.0] * 16] * 400]))
     table = spark.createDataFrame(list(vectors.items()), VECTORS)
-    settings = SearchSettings(max_probes=1, cell_size=256)
+    settings = SearchSettings(max_probes=1, cell_size=256, tile_size=256)
     rows = nearest_neighbors(table, table.where("vec_id % 50 = 0"), 5, settings).collect()
     wanted = [(at, rank, v) for at in range(0, 1000, 50) for rank, v in enumerate(exact_neighbors(vectors, at, 5), 1)]
     assert sorted(row[:3] for row in rows) == wanted
 
 
-def test_the_size_of_cells_does_not_change_what_is_found(spark):
+def test_the_size_of_tiles_does_not_change_what_is_found(spark):
     table = spark.createDataFrame(list(enumerate(np.random.default_rng(3).normal(size=(3000, 16)).tolist())), VECTORS)
     small, large = (
-        sorted(nearest_neighbors(table, table.where("vec_id < 300"), 5, SearchSettings(0.6, cell_size=size)).collect())
+        sorted(nearest_neighbors(table, table.where("vec_id < 300"), 5, SearchSettings(0.6, tile_size=size)).collect())
         for size in (16, 4096)
     )
     assert small == large and len(small) == 1500
 
 
-def test_a_cell_is_given_by_the_leading_hashes_and_a_bucket_by_all():
-    vectors = np.random.default_rng(4).normal(size=(2000, 32))
-    hashes = HashTables.fit(vectors, 2**14, tables=1, bucket_size=2**5, cell_size=2**11, seed=1)
-    places = hashes.places(vectors)
-    slots, buckets = np.floor(places[:, 0]).tolist(), hashes.buckets(places)[:, 0]
-    for keys, n_hashes in ((buckets % CELL_RANGE, 3), (buckets, 10)):
-        given = [tuple(own[:n_hashes]) for own in slots]
-        assert len(set(keys)) == len(set(given)) == len(set(zip(keys, given)))
+def test_clustered_vectors_are_found_with_few_comparisons(spark):
+    chance, count = np.random.default_rng(4), 60_000
+    vectors = chance.normal(size=(1500, 32))[chance.integers(1500, size=count)] + 0.15 * chance.normal(size=(count, 32))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": as_lists(vectors)}))
+    rows = nearest_neighbors(table, table.where("vec_id % 200 = 0")).collect()
+    distances = {at: np.square(vectors - vectors[at]).sum(axis=1) for at in range(0, count, 200)}
+    wanted = {(at, other) for at, own in distances.items() for other in np.argpartition(own, 11)[:11] if other != at}
+    assert len(wanted & {(row.query_id, row.vec_id) for row in rows}) >= 0.95 * len(wanted)
+    assert np.mean([row.n_compared for row in rows]) < count / 10
+
+
+def test_vectors_of_each_length_are_searched_apart(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [5.0, 0.0], [1.0, 0.0, 0.0], [1.0, 3.0, 4.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), VECTORS)
+    asking = table.union(spark.createDataFrame([(9, [1.0] * 4)], VECTORS))
+    rows = nearest_neighbors(table, asking, k=1).select("query_id", "vec_id", "score").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1.0), (1, 0, 1.0), (2, 1, 3.0), (3, 4, 5.0), (4, 3, 5.0)]
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (5, [9.0, 9.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (9, [1.0, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     table = spark.createDataFrame([*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)], VECTORS)
     table = table.selectExpr("*", "1 AS vector", "2 AS bucket", "3 AS VEC_ID")
     asking = table.toDF("vec_id", "embedding", *"abc").where("vec_id = 0 OR vec_id > 9")
     rows = nearest_neighbors(table, asking).collect()
-    assert sorted(map(tuple, rows)) == [(0, 1, 9, 0.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0)]
+    assert sorted(row[:4] for row in rows) == [(0, 1, 9, 0.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0)]
     assert nearest_neighbors(table.limit(0), table).count() == nearest_neighbors(table, table.limit(0)).count() == 0
 
 
 def test_buckets_are_probed_by_the_chance_that_a_neighbor_lies_there():
     chance = np.random.default_rng(2)
-    hashes = HashTables.fit(chance.normal(size=(100, 4)), 200, tables=1, bucket_size=32, cell_size=64, seed=1)
-    places = hashes.places(chance.normal(size=(1, 4)))[0]
-    probes = list(islice(hashes._by_chance(0, places[0], int(hashes.buckets(places)[0]), 0.4), 30))
-    landed = hashes.buckets(places + 0.4 * chance.normal(size=(50_000, *places.shape)))
-    assert len({key for *_, key in probes}) == 30
-    assert [own for own, *_ in probes] == sorted((own for own, *_ in probes), reverse=True)
-    assert [own for own, *_ in probes] == pytest.approx([(landed == key).mean() for *_, key in probes], abs=0.01)
+    hashes = HashTables.fit(4, 200, 4.0, tables=1, bucket_size=32, cell_size=256, seed=1).own
+    places = hashes.places(chance.normal(size=4))
+    (chances,), (keys,) = hashes.likeliest(places, 0.4, 30)
+    landed = hashes.keys(places + 0.4 * chance.normal(size=(50_000, *places.shape)))
+    assert len(set(keys)) == 30 and chances.tolist() == sorted(chances, reverse=True)
+    assert chances.tolist() == pytest.approx([(landed == key).mean() for key in keys], abs=0.01)
+    assert chances.tolist() == hashes.likeliest(places, 0.4, 10_000)[0][0, :30].tolist()
+
+
+@pytest.mark.parametrize("recall", [0.5, 0.97])
+def test_the_probes_of_all_tables_together_just_reach_the_recall(recall):
+    chance = np.random.default_rng(5)
+    tables, query = HashTables.fit(8, 10**6, 8.0, tables=8, bucket_size=32, cell_size=2048, seed=1), np.arange(8.0)
+    probes = tables.probes(query, 0.2 * tables.width, recall, 20_000)
+    visited = {cell: set(probes.buckets[:count]) for cell, count in zip(probes.cells, probes.counts)}
+    cells, buckets = (
+        hashes.keys(hashes.places(query) + 0.2 * chance.normal(size=(20_000, *hashes.shifts.shape)))
+        for hashes in (tables.shared, tables.own)
+    )
+    missed = [visited.get(cell, set()).isdisjoint(own) for cell, own in zip(cells[:, 0], buckets.astype(np.int32))]
+    assert recall - 0.01 < 1 - np.mean(missed) < recall + 0.05
+    assert tables.probes(query, 0.2 * tables.width, recall, probes.counts.sum() - 1) is None
+    assert tables.probes(query, math.inf, recall, 20_000) is None
