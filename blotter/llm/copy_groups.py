@@ -9,7 +9,7 @@ ever compared with another.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import words
+from blotter.llm.corpus import single_spaced
 from blotter.operators.frames import join_summary
 from blotter.scratch import Workspace
 
@@ -36,7 +36,7 @@ def copy_groups(texts: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _sketches(texts: DataFrame) -> DataFrame:
     """``(doc_id, hash)``. A text with too few words for a shingle is one shingle."""
-    split = texts.select("doc_id", words("text").alias("words"))
+    split = texts.select("doc_id", F.split(F.trim(single_spaced(F.col("text"), "\t\n\v\f\r")), " ").alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - _SHINGLE_WORDS, F.lit(0)))
     shingle = F.xxhash64(*[F.get("words", F.col("start") + step) for step in range(_SHINGLE_WORDS)])
     hashes = split.select("*", F.explode_outer(starts).alias("start")).select("doc_id", shingle.alias("hash"))

@@ -65,6 +65,13 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column, spaces: str) -> Column:
+    """The text with one space for every run of spaces and of these characters. Most texts meet no pattern."""
+    for space in spaces:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return let(text, lambda own: F.when(own.contains("  "), F.regexp_replace(own, " {2,}", " ")).otherwise(own))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often array functions in the body read it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.copy_groups import copy_groups
-from blotter.llm.corpus import Corpus, let, words
+from blotter.llm.corpus import Corpus, let, single_spaced, words
 from blotter.operators.frames import join_summary
 from blotter.scratch import Workspace, materialize
 
@@ -76,7 +76,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = corpus.rows.join(per_document, "doc_id", "left")
+    rows = corpus.rows.join(_beside_texts(per_document), "doc_id", "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     return corpus.output(rows, text=text, removed_lines=F.coalesce("removed", F.array().cast("array<int>")))
 
@@ -100,6 +100,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return materialize(examples.select(template.alias("template"), "n_documents"), "templates")
 
 
+def _beside_texts(per_document: DataFrame) -> DataFrame:
+    """A narrow table that grows with the corpus, to be joined so that the texts need not be sorted."""
+    return per_document.hint("shuffle_hash")
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
 
@@ -107,10 +112,13 @@ def _masked(tokens: Column) -> Column:
 def _leaves(corpus: Corpus, tree: TemplateTree) -> DataFrame:
     """``(doc_id, text_key, leaves)``: a digest of each text, and the leaf of each of its lines."""
 
-    def leaf(tokens: Column) -> Column:
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.depth))))
+    def leaf(line: Column) -> Column:
+        # Counting the spaces takes half the time of cutting every line into words.
+        n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        return F.when(line != "", F.xxhash64(n_spaces, _masked(F.split(F.substring_index(line, " ", tree.depth), " "))))
 
-    leaves = F.transform(F.split("text", "\n"), lambda line: let(words(line), leaf))
+    lines = F.split(single_spaced(F.col("text"), "\t\v\f\r"), "\n")
+    leaves = F.transform(lines, lambda line: let(F.trim(line), leaf))
     return corpus.texts.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), leaves.alias("leaves"))
 
 
@@ -125,7 +133,8 @@ def _candidates(corpus: Corpus, parsed: DataFrame, tree: TemplateTree) -> DataFr
     def fetch(all_lines: Column) -> Column:
         return F.transform("own", lambda own: let(words(all_lines[own.line_no]), lambda tokens: _read(own, tokens)))
 
-    return corpus.texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), fetch)))
+    holders = corpus.texts.join(_beside_texts(wanted), "doc_id")
+    return holders.select("doc_id", F.inline(let(F.split("text", "\n"), fetch)))
 
 
 def _read(line: Column, tokens: Column) -> Column:
@@ -189,5 +198,5 @@ def _recurring_lines(corpus: Corpus, candidates: DataFrame, tree: TemplateTree,
     # Only the texts that would lose a line are searched for copies.
     common = recurring(workspace.store(_templates(candidates, tree, workspace)), "doc_id")
     common = workspace.store(common.drop("n_documents"))
-    holders = corpus.texts.join(workspace.store(common.select("doc_id").distinct()), "doc_id", "left_semi")
+    holders = corpus.texts.join(_beside_texts(common.select("doc_id").distinct()), "doc_id", "left_semi")
     return recurring(common.join(workspace.store(copy_groups(holders, workspace)), "doc_id"), "group")
