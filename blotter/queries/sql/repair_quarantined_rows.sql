@@ -4,7 +4,8 @@ WITH usual AS (
     GROUP BY neighborhood
 ), rejected AS (
     SELECT * EXCLUDE (rule_name), {{ markers }} AS missing,
-        trim(event_year, ' ') AS year_text, upper(trim(month_name, ' ')) AS month_text, trim(event_hour, ' ') AS time_text
+        trim(event_year, ' ') AS year_text, upper(trim(month_name, ' ')) AS month_text,
+        trim(event_hour, ' ') AS time_text
     FROM {{ quarantine_rejected_rows }}
     WHERE rule_name <> 'duplicate'
 ), repairs AS (

@@ -3,7 +3,7 @@
 A delivery is an entry of a folder: one file, or a folder of part files. A first Spark job notes each
 file's header, its first line that is not blank, and its tasks read no further than that. The folder is
 then parsed in one scan, by position, and a join with those notes tells each row which field belongs to
-which column. Only the distinct headers, which make up the schema, are collected.
+which column. Of a large folder only the distinct headers, which make up the schema, are collected.
 """
 
 import csv
@@ -19,11 +19,14 @@ from blotter.functions.fields import BYTE_ORDER_MARK, field_texts, is_blank
 from blotter.functions.tasks import row_in_task
 from blotter.functions.text import quoted
 from blotter.operators.column_types import with_inferred_types
+from blotter.operators.frames import literal_table
 from blotter.scratch import materialize
 from blotter.sources.files import Files, literal_path
-from blotter.sources.lines import first_of_each_task, lines_by_split, split_bytes
+from blotter.sources.lines import count_files, first_of_each_task, lines_by_split, split_bytes
 from blotter.sources.parquet import empty_table
 
+# Storing the notes of a few files would take longer than finding them.
+_MOST_FILES_TO_COLLECT = 1000
 # The notes of this many files take some 100 MB. Those of more are joined by a shuffle.
 _MOST_FILES_TO_BROADCAST = 500_000
 _PATH = "_metadata.file_path"
@@ -140,16 +143,15 @@ def find_deliveries(
 
     # Every split gives its first line, since all lines of the splits before it might be blank.
     firsts = first_of_each_task(_filled(lines)).groupBy("path", "file_size")
-    heads, summary = firsts.agg(F.min(F.struct("split", "line")).alias("first")), Observation()
-    figures = ("collect_set(first.line) AS headers", "count(*) AS count", "coalesce(sum(file_size), 0) AS n_bytes")
-    notes = heads.observe(summary, *map(F.expr, figures)).select(
+    notes = firsts.agg(F.min(F.struct("split", "line")).alias("first")).select(
         "path",
         F.get(_segments(F.col("path"), folder), 0).alias("file_name"),
+        "file_size",
         F.col("first.line").alias("header"),
         F.col("first.split").alias("header_split"),
     )
-    notes, found = materialize(notes, "headers"), summary.get
-    return Deliveries(folder, suffix, sources, lines, notes, sorted(found["headers"]), found["count"], found["n_bytes"])
+    keep = _collected if count_files(lines) <= _MOST_FILES_TO_COLLECT else _stored
+    return Deliveries(folder, suffix, sources, lines, *keep(notes))
 
 
 def read_deliveries(
@@ -216,6 +218,20 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
+def _collected(notes: DataFrame) -> tuple[DataFrame, list[str], int, int]:
+    """The notes, their distinct headers, and the number and bytes of their files."""
+    rows = notes.collect()
+    table = literal_table(notes.sparkSession, rows, notes.schema.toNullable().toDDL())
+    return table, sorted({row.header for row in rows}), len(rows), sum(row.file_size for row in rows)
+
+
+def _stored(notes: DataFrame) -> tuple[DataFrame, list[str], int, int]:
+    """Like ``_collected``, for any number of files."""
+    summary, figures = Observation(), ("sort_array(collect_set(header))", "count(*)", "coalesce(sum(file_size), 0)")
+    observed = notes.observe(summary, F.struct(*map(F.expr, figures)).alias("figures"))
+    return materialize(observed, "headers"), *summary.get["figures"]
+
+
 def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 

@@ -30,6 +30,11 @@ def first_of_each_task(df: DataFrame) -> DataFrame:
     return _of_plan(df.sparkSession, df.limit(1)._jdf.logicalPlan().child())
 
 
+def count_files(df: DataFrame) -> int:
+    """How many files lie behind ``df``. Their names are not fetched."""
+    return len(df._jdf.inputFiles())
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that one task reads."""
     return spark._jconf.filesMaxPartitionBytes()

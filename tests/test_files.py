@@ -214,6 +214,15 @@ def test_the_header_is_the_first_line_that_is_not_blank_in_any_split(spark, tmp_
     assert rows_of(rows) == [("late.csv", "MAYO"), ("late.csv", "MES"), ("tab.csv", None)]
 
 
+@pytest.mark.parametrize("files", [ODD_FILES, {"blank.csv": "\n"}])
+def test_the_notes_of_a_large_folder_are_stored_and_say_the_same(spark, tmp_path, monkeypatch, files):
+    few = landing_deliveries(spark, write_files(tmp_path, files))
+    monkeypatch.setattr(delimited, "_MOST_FILES_TO_COLLECT", 0)
+    many = landing_deliveries(spark, str(tmp_path))
+    assert many.files.inputFiles() and (few.headers, few.count, few.n_bytes) == (many.headers, many.count, many.n_bytes)
+    assert rows_of(landing_rows(few)) == rows_of(landing_rows(many))
+
+
 def test_finding_the_headers_reads_only_the_head_of_a_file(spark, tmp_path):
     # Cut short on purpose for the test, so that whoever reads the file to its end fails.
     packed = gzip.compress(b"ID_EVENTO\n" + random.Random(1).randbytes(2_000_000).hex("\n", 8).encode())
