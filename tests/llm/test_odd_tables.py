@@ -88,8 +88,10 @@ def test_every_stage_takes_effect_in_the_pipeline(spark, tmp_path):
     assert sorted(packed.select(expected.columns).collect()) == sorted(expected.collect())
 
 
-def test_a_stage_that_cuts_text_recounts_its_characters(spark):
-    passage = prose(random.Random(4), 40)
-    docs = spark.createDataFrame([(1, passage, "en", "a", 0), (2, f"é{passage}", "fr", "b", 0)], DOCUMENTS)
+def test_a_stage_that_cuts_text_recounts_its_characters_and_drops_only_stubs(spark):
+    passage, enough, long_word = prose(random.Random(4), 40), "é " * 20, prose(random.Random(5), 60).replace(" ", "")
+    texts = [passage, enough + passage, enough[2:].upper() + passage, f"{long_word}.{passage}", "short but whole"]
+    docs = spark.createDataFrame([(doc_id, text, "fr", "b", 0) for doc_id, text in enumerate(texts)], DOCUMENTS)
     rows = by_id(corpus_pipeline.suffix_array_dedup(spark, docs, ""))
-    assert rows[2] == {"doc_id": 2, "text": "é", "lang": "fr", "source": "b", "n_chars": 1}
+    assert rows[1] == {"doc_id": 1, "text": enough, "lang": "fr", "source": "b", "n_chars": 40}
+    assert sorted(rows) == [0, 1, 3, 4]

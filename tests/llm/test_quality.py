@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import queries
