@@ -52,7 +52,7 @@ class SearchSettings:
     recall: float = 0.97
     tables: int = 8
     bucket_size: int = 32
-    cell_size: int = 8192
+    cell_size: int = 16_384
     tile_size: int = 4096
     max_probes: int = 20_000
     seed: int = 7
@@ -204,7 +204,7 @@ def _reranked(askers: pa.StructArray, members: pa.StructArray, k: int) -> Iterat
         rows = np.flatnonzero(is_candidate & (vec_ids != query_id))
         differences = vectors[rows]
         differences -= query
-        scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        scores = np.sqrt(np.einsum("ij,ij->i", differences, differences))
         near = np.flatnonzero(scores <= bound)
         near = near[np.lexsort((vec_ids[rows[near]], scores[near]))[:k]]
         yield query_id, len(rows), vec_ids[rows[near]], scores[near]

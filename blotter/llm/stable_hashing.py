@@ -56,9 +56,11 @@ class Hashes:
         for own, weights in zip(by_step.transpose(1, 0, 2), self.weights.T):
             chances = (chances[:, :, None] * own[:, None]).reshape(len(rows), -1)
             keys = (keys[:, :, None] + np.multiply.outer(weights, _STEPS)[:, None]).reshape(len(rows), -1)
-            best = np.argsort(-chances, axis=1, kind="stable")[:, :count]
-            chances, keys = chances[rows, best], keys[rows, best]
-        return chances, keys
+            if chances.shape[1] > count:
+                best = np.argpartition(-chances, count, axis=1)[:, :count]
+                chances, keys = chances[rows, best], keys[rows, best]
+        order = np.argsort(-chances, axis=1, kind="stable")
+        return chances[rows, order], keys[rows, order]
 
 
 class Probes(NamedTuple):
