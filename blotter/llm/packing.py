@@ -6,7 +6,10 @@ a bucket, from which batches of a fixed number of tokens are drawn.
 """
 
 import os
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from blotter.scratch import Workspace, materialize
 
 _TOKENS_PER_LANE, _FEWEST_LANES = 1 << 22, 256
 _SPACING_PROBE = " A  word's\tend.\n\nNext 12 "
+_SENTENCE_MARKS = ".,;:!?"
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -38,12 +42,25 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     Such a tokenizer encodes each word on its own. Any other raises a ``ValueError``.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
-    whole, *parts = _segmenter(definition)([_SPACING_PROBE, *_SPACING_PROBE.split()])
-    if whole != [token for part in parts for token in part]:
+    segment = _segmenter(definition)
+
+    def parts_alike(text: str, *parts: str) -> bool:
+        whole, *apart = segment([text, *parts])
+        return whole == [token for part in apart for token in part]
+
+    if not parts_alike(_SPACING_PROBE, *_SPACING_PROBE.split()):
         raise ValueError("The tokenizer's ids depend on the white space between words.")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # Without the marks that the tokenizer splits off anyway, a quarter fewer words are distinct.
+    marks = "".join(mark for mark in _SENTENCE_MARKS if all(parts_alike(a + mark, a, mark) for a in ascii_letters))
+    shared, loaded = docs.sparkSession.sparkContext.broadcast(definition), []
+
+    def once_per_task() -> Segmenter:
+        if not loaded:
+            loaded.append(_segmenter(shared.value))
+        return loaded[0]
+
     with Workspace(docs.sparkSession, "words") as workspace:
-        encoded = encode_by_chunks(Corpus(docs), workspace, _words, lambda: _segmenter(shared.value), after=[end_id])
+        encoded = encode_by_chunks(Corpus(docs), workspace, partial(_words, marks=marks), once_per_task, after=[end_id])
         return materialize(encoded, "tokens")
 
 
@@ -91,10 +108,15 @@ def _with_slots(pieces: DataFrame, lanes: int) -> DataFrame:
     return pieces.join(firsts, ["length", "lane"]).withColumn("slot", F.col("first") + place)
 
 
-def _words(block: Block) -> tuple[pa.Array, np.ndarray]:
+def _words(block: Block, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """The words, with a last character that is one of the ``marks`` cut off where it follows an ASCII letter."""
     starts, ends, offsets = block.word_bounds()
     letters = np.frombuffer(block.data.tobytes().translate(None, b" \t\n\v\f\r"), np.uint8)
-    return binary_array(letters, offsets_of(ends - starts)), np.diff(offsets)
+    is_mark, is_letter = (np.isin(np.arange(256), list(own.encode())) for own in (marks, ascii_letters))
+    marked = np.flatnonzero(is_mark[block.data[ends - 1]] & (ends - starts > 1))
+    marked, bounds = marked[is_letter[block.data[ends[marked] - 2]]], offsets_of(ends - starts)
+    cuts = np.insert(bounds, marked + 1, bounds[marked + 1] - 1)
+    return binary_array(letters, cuts), np.diff(offsets + np.searchsorted(marked, offsets))
 
 
 def _segmenter(definition: str) -> Segmenter:
@@ -103,4 +125,22 @@ def _segmenter(definition: str) -> Segmenter:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda words: (encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def one_by_one(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[list[int]]:
+        """One text is faster than many. It parts at the tokens that end a word, if each word has just one."""
+        (ids,) = one_by_one([" ".join(words)])
+        ends = (np.flatnonzero(ends_word[ids]) + 1).tolist()
+        return [ids[a:b] for a, b in pairwise([0, *ends])] if len(ends) == len(words) else one_by_one(words)
+
+    def segment(words: list[str]) -> list[list[int]]:
+        plain = iter(together([word for word in words if word.isalpha()]))
+        others = iter(one_by_one([word for word in words if not word.isalpha()]))
+        return [next(plain if word.isalpha() else others) for word in words]
+
+    return segment if suffix else one_by_one

@@ -1,6 +1,7 @@
 """Encoding, packing and counting, against the tokenizer libraries applied to whole texts."""
 
 import hashlib
+import random
 import zlib
 from collections import defaultdict
 
@@ -104,6 +105,13 @@ def test_documents_of_many_blocks_are_packed_over_several_hops(spark, word_token
     assert_packed(pieces, mixed_texts(), word_tokenizer, 4096)
 
 
+def test_words_cut_from_their_marks_give_the_ids_of_whole_texts(spark, word_tokenizer):
+    chance, parts = random.Random(1), [*"    aZéİΣ7日..,!?:'", "\u0301", "'s", "the", "<|endoftext|>"]
+    texts = {doc_id: "".join(chance.choices(parts, k=chance.randrange(12))) for doc_id in range(3000)}
+    pieces = packing.pack_documents(frame(spark, texts), word_tokenizer, 2).toArrow().to_pylist()
+    assert_packed(pieces, texts, word_tokenizer, 4096)
+
+
 def test_packing_query_on_the_stored_documents(spark, data_dir, word_tokenizer):
     pieces = queries.packed_sequences(spark, data_dir).toArrow().to_pylist()
     assert_packed(pieces, stored_texts(data_dir), word_tokenizer, 4096)
