@@ -161,11 +161,13 @@ def _documents(
 ) -> Iterator[pa.RecordBatch]:
     doc_ids, counts, entries, digits = unpack(layout["layout"][0].as_py())
     (table, places), starts = _answered(answers, digits, before, after), offsets_of(counts)
+    # Arrow gathers byte strings much faster than lists.
+    table = binary_array(table.values.to_numpy().view(np.uint8), table.offsets.to_numpy() * ID_TYPE.itemsize)
     for first, last in even_parts(counts, _CHUNKS_AT_ONCE):
         own, bounds = places[entries[starts[first] : starts[last]]], offsets_of(counts[first:last])
         frames = np.tile([len(digits), len(digits) + 1], last - first)
-        sequence = table.take(np.insert(own, np.repeat(bounds, 2)[1:-1], frames))
-        offsets = sequence.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
-        values = binary_array(sequence.values.to_numpy().view(np.uint8), offsets * ID_TYPE.itemsize)
-        columns = [doc_ids[first:last].astype(np.int64), np.diff(offsets), values]
+        data, ends = flat_bytes(table.take(np.insert(own, np.repeat(bounds, 2)[1:-1], frames)))
+        offsets = ends[bounds + 2 * np.arange(len(bounds))]
+        n_tokens = np.diff(offsets) // ID_TYPE.itemsize
+        columns = [doc_ids[first:last].astype(np.int64), n_tokens, binary_array(data, offsets)]
         yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])

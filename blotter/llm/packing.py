@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blotter.llm.blocks import Block, binary_array, offsets_of
+from blotter.llm.blocks import Block, binary_array
 from blotter.llm.chunks import ID_TYPE, Segmenter, encode_by_chunks
 from blotter.llm.corpus import Corpus
 from blotter.scratch import Workspace, materialize
 
 _TOKENS_PER_LANE, _FEWEST_LANES = 1 << 22, 256
 _SPACING_PROBE = " A  word's\tend.\n\nNext 12 "
-_SENTENCE_MARKS = ".,;:!?"
+_SPACES, _SENTENCE_MARKS = " \t\n\v\f\r", ".,;:!?"
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -109,14 +109,17 @@ def _with_slots(pieces: DataFrame, lanes: int) -> DataFrame:
 
 
 def _words(block: Block, marks: str = "") -> tuple[pa.Array, np.ndarray]:
-    """The words, with a last character that is one of the ``marks`` cut off where it follows an ASCII letter."""
-    starts, ends, offsets = block.word_bounds()
-    letters = np.frombuffer(block.data.tobytes().translate(None, b" \t\n\v\f\r"), np.uint8)
-    is_mark, is_letter = (np.isin(np.arange(256), list(own.encode())) for own in (marks, ascii_letters))
-    marked = np.flatnonzero(is_mark[block.data[ends - 1]] & (ends - starts > 1))
-    marked, bounds = marked[is_letter[block.data[ends[marked] - 2]]], offsets_of(ends - starts)
-    cuts = np.insert(bounds, marked + 1, bounds[marked + 1] - 1)
-    return binary_array(letters, cuts), np.diff(offsets + np.searchsorted(marked, offsets))
+    """The words, each with the white space before it. One of the ``marks`` after a last ASCII letter is cut off."""
+    space, mark, letter, kinds = 1, 2, 3, np.zeros(256, np.uint8)
+    for kind, characters in ((space, _SPACES), (mark, marks), (letter, ascii_letters)):
+        kinds[list(characters.encode())] = kind
+    own = np.frombuffer(block.data.tobytes().translate(kinds.tobytes()), np.uint8)
+    is_space, is_cut = own == space, np.zeros(len(own) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-2] |= (own[:-2] == letter) & (own[1:-1] == mark) & is_space[2:]
+    is_cut[block.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(block.data, cuts), np.diff(np.searchsorted(cuts, block.offsets))
 
 
 def _segmenter(definition: str) -> Segmenter:
@@ -138,7 +141,8 @@ def _segmenter(definition: str) -> Segmenter:
         ends = (np.flatnonzero(ends_word[ids]) + 1).tolist()
         return [ids[a:b] for a, b in pairwise([0, *ends])] if len(ends) == len(words) else one_by_one(words)
 
-    def segment(words: list[str]) -> list[list[int]]:
+    def segment(chunks: list[str]) -> list[list[int]]:
+        words = [chunk.lstrip(_SPACES) for chunk in chunks]
         plain = iter(together([word for word in words if word.isalpha()]))
         others = iter(one_by_one([word for word in words if not word.isalpha()]))
         return [next(plain if word.isalpha() else others) for word in words]
