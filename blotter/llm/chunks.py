@@ -11,8 +11,7 @@ Token ids travel as one binary value per document, of little-endian unsigned 32-
 """
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +28,15 @@ ENCODED = "doc_id long, n_tokens long, ids binary"
 DECODED = f"{ENCODED}, text string"
 
 Splitter = Callable[[Block], tuple[pa.Array, np.ndarray]]
-Segmenter = Callable[[list[str]], Iterable[Sequence[int]]]
+# From byte strings to a list of ids for each.
+Segmenter = Callable[[pa.Array], pa.Array]
 
 # A row holds a sender's layout, or those of its chunks that go to one receiver.
 _REQUESTS = "sender long, layout binary, shard int, parcel binary"
 _ANSWERS = "sender long, shard int, parcel binary"
 _SCHEMA = pa.schema({"sender": pa.int64(), "layout": pa.binary(), "shard": pa.int32(), "parcel": pa.binary()})
 _BLOCK_BYTES, _SHARD_BYTES = 10 * MB, 16 * MB
-_CHUNKS_PER_CALL, _CHUNKS_AT_ONCE = 1 << 12, 1 << 17
+_CHUNKS_PER_CALL, _CHUNKS_AT_ONCE = 1 << 13, 1 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,6 +44,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def decoded(chunks: pa.Array) -> list[str]:
+    """The chunks as text, with the replacement character for bytes that are not valid UTF-8."""
+    return [chunk.decode(errors="replace") for chunk in chunks.view(pa.binary()).to_numpy(zero_copy_only=False)]
+
+
+def id_lists(ids: list[list[int]]) -> pa.Array:
+    """These ids as a ``Segmenter`` returns them."""
+    return pa.array(ids, pa.list_(pa.uint32()))
+
+
 def encode_by_chunks(
     corpus: Corpus,
     workspace: Workspace,
@@ -151,9 +161,8 @@ def _answered(answers: pa.Table, digits: np.ndarray, *frames: Sequence[int]) ->
 
 
 def _segmented(chunks: pa.Array, segment: Segmenter) -> pa.Array:
-    parts = (chunks[at : at + _CHUNKS_PER_CALL].to_pylist() for at in range(0, len(chunks), _CHUNKS_PER_CALL))
-    ids = chain.from_iterable(segment([chunk.decode(errors="replace") for chunk in part]) for part in parts)
-    return pa.array(ids, pa.list_(pa.uint32()), size=len(chunks))
+    parts = (chunks[at : at + _CHUNKS_PER_CALL] for at in range(0, len(chunks), _CHUNKS_PER_CALL))
+    return pa.concat_arrays([segment(part) for part in parts])
 
 
 def _documents(

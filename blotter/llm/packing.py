@@ -5,9 +5,7 @@ sequence of its own, so none crosses documents and none needs padding. Sequences
 a bucket, from which batches of a fixed number of tokens are drawn.
 """
 
-import os
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -15,16 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blotter.llm.blocks import Block, binary_array
 from blotter.llm.chunks import ID_TYPE, Segmenter, encode_by_chunks
 from blotter.llm.corpus import Corpus
+from blotter.llm.word_ends import SPACES, WordEncoder
 from blotter.scratch import Workspace, materialize
 
 _TOKENS_PER_LANE, _FEWEST_LANES = 1 << 22, 256
 _SPACING_PROBE = " A  word's\tend.\n\nNext 12 "
-_SPACES, _SENTENCE_MARKS = " \t\n\v\f\r", ".,;:!?"
+_SENTENCE_MARKS = ".,;:!?"
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -42,10 +40,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     Such a tokenizer encodes each word on its own. Any other raises a ``ValueError``.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
-    segment = _segmenter(definition)
+    encoder = WordEncoder(definition)
 
     def parts_alike(text: str, *parts: str) -> bool:
-        whole, *apart = segment([text, *parts])
+        whole, *apart = encoder.one_by_one(pa.array([text, *parts])).to_pylist()
         return whole == [token for part in apart for token in part]
 
     if not parts_alike(_SPACING_PROBE, *_SPACING_PROBE.split()):
@@ -56,7 +54,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def once_per_task() -> Segmenter:
         if not loaded:
-            loaded.append(_segmenter(shared.value))
+            loaded.append(WordEncoder(shared.value))
         return loaded[0]
 
     with Workspace(docs.sparkSession, "words") as workspace:
@@ -111,7 +109,7 @@ def _with_slots(pieces: DataFrame, lanes: int) -> DataFrame:
 def _words(block: Block, marks: str = "") -> tuple[pa.Array, np.ndarray]:
     """The words, each with the white space before it. One of the ``marks`` after a last ASCII letter is cut off."""
     space, mark, letter, kinds = 1, 2, 3, np.zeros(256, np.uint8)
-    for kind, characters in ((space, _SPACES), (mark, marks), (letter, ascii_letters)):
+    for kind, characters in ((space, SPACES), (mark, marks), (letter, ascii_letters)):
         kinds[list(characters.encode())] = kind
     own = np.frombuffer(block.data.tobytes().translate(kinds.tobytes()), np.uint8)
     is_space, is_cut = own == space, np.zeros(len(own) + 1, bool)
@@ -120,31 +118,3 @@ def _words(block: Block, marks: str = "") -> tuple[pa.Array, np.ndarray]:
     is_cut[block.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(block.data, cuts), np.diff(np.searchsorted(cuts, block.offsets))
-
-
-def _segmenter(definition: str) -> Segmenter:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-
-    def one_by_one(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def together(words: list[str]) -> list[list[int]]:
-        """One text is faster than many. It parts at the tokens that end a word, if each word has just one."""
-        (ids,) = one_by_one([" ".join(words)])
-        ends = (np.flatnonzero(ends_word[ids]) + 1).tolist()
-        return [ids[a:b] for a, b in pairwise([0, *ends])] if len(ends) == len(words) else one_by_one(words)
-
-    def segment(chunks: list[str]) -> list[list[int]]:
-        words = [chunk.lstrip(_SPACES) for chunk in chunks]
-        plain = iter(together([word for word in words if word.isalpha()]))
-        others = iter(one_by_one([word for word in words if not word.isalpha()]))
-        return [next(plain if word.isalpha() else others) for word in words]
-
-    return segment if suffix else one_by_one

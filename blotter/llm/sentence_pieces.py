@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from blotter.llm.blocks import Block, binary_array, offsets_of
-from blotter.llm.chunks import DECODED, ID_TYPE, Segmenter, encode_by_chunks
+from blotter.llm.chunks import DECODED, ID_TYPE, Segmenter, decoded, encode_by_chunks, id_lists
 from blotter.llm.corpus import Corpus
 from blotter.scratch import Workspace
 
@@ -88,4 +88,9 @@ def _marked_words(block: Block, processor: SentencePieceProcessor) -> tuple[pa.A
 def _segmenter(processor: SentencePieceProcessor) -> Segmenter:
     # The library adds a word's first marker itself, except to an empty text.
     lone_marker = [processor.piece_to_id(_MARKER)]
-    return lambda chunks: (ids or lone_marker for ids in processor.encode([c[1:] for c in chunks], num_threads=1))
+
+    def segment(chunks: pa.Array) -> pa.Array:
+        found = processor.encode([chunk[1:] for chunk in decoded(chunks)], num_threads=1)
+        return id_lists([ids or lone_marker for ids in found])
+
+    return segment

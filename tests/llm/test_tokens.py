@@ -1,11 +1,14 @@
 """Encoding, packing and counting, against the tokenizer libraries applied to whole texts."""
 
 import hashlib
+import json
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,6 +18,7 @@ from blotter.llm.chunks import tokenizer_file
 from blotter.llm.parcels import pack, unpack_all
 from blotter.llm.storage import Storage, storage_at
 from blotter.llm.token_counts import count_tokens, tasks_for, token_files
+from blotter.llm.word_ends import WordEncoder
 from blotter.session import overriding
 from blotter.sources.files import Files
 from tests.llm.samples import by_id, frame, mixed_texts, stored_texts
@@ -112,6 +116,26 @@ def test_words_cut_from_their_marks_give_the_ids_of_whole_texts(spark, word_toke
     assert_packed(pieces, texts, word_tokenizer, 4096)
 
 
+@pytest.mark.parametrize("variant", ["as it is", "keeps case", "has a word as an added token", "splits capitals"])
+def test_words_encoded_together_get_the_ids_that_they_have_alone(word_tokenizer, variant):
+    definition = json.loads(Path(word_tokenizer).read_text("utf-8"))
+    if variant in ("keeps case", "splits capitals"):
+        definition["normalizer"] = None
+    if variant == "splits capitals":
+        definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"[A-Z]?[a-z]+|\S"}
+    tokenizer = Tokenizer.from_str(json.dumps(definition))
+    tokenizer.add_tokens(["theth"] * (variant == "has a word as an added token"))
+
+    # Made up for the test: the last two parts are not valid UTF-8.
+    parts = [own.encode() for own in [*"aaZZJéİΣ7日.'\u030c\u00a0", "the", "<|endoftext|>"]] + [b"\xff", b"\xc3"]
+    chance, spaces = random.Random(3), [b"", b" ", b"\n\t"]
+    words = [chance.choice(spaces) + b"".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(5000)]
+    expected = [tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids for word in words]
+    encoder = WordEncoder(tokenizer.to_str())
+    assert encoder(pa.array(words)[7:]).to_pylist() == expected[7:]
+    assert [encoder(pa.array([word])).to_pylist() for word in words[:50]] == [[ids] for ids in expected[:50]]
+
+
 def test_packing_query_on_the_stored_documents(spark, data_dir, word_tokenizer):
     pieces = queries.packed_sequences(spark, data_dir).toArrow().to_pylist()
     assert_packed(pieces, stored_texts(data_dir), word_tokenizer, 4096)
