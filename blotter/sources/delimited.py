@@ -19,14 +19,14 @@ from blotter.functions.fields import BYTE_ORDER_MARK, field_texts, is_blank
 from blotter.functions.tasks import row_in_task
 from blotter.functions.text import quoted
 from blotter.operators.column_types import with_inferred_types
-from blotter.operators.frames import literal_table
+from blotter.operators.frames import first_per_key, literal_table
 from blotter.scratch import materialize
 from blotter.sources.files import Files, literal_path
-from blotter.sources.lines import count_files, first_of_each_task, lines_by_split, split_bytes
+from blotter.sources.lines import count_tasks, first_of_each_task, lines_by_split, split_bytes
 from blotter.sources.parquet import empty_table
 
-# Storing the notes of a few files would take longer than finding them.
-_MOST_FILES_TO_COLLECT = 1000
+# Shuffling and storing the first lines of a few splits would take longer than finding them.
+_MOST_SPLITS_TO_COLLECT = 1000
 # The notes of this many files take some 100 MB. Those of more are joined by a shuffle.
 _MOST_FILES_TO_BROADCAST = 500_000
 _PATH = "_metadata.file_path"
@@ -142,16 +142,15 @@ def find_deliveries(
     lines = _within(lines_by_split(spark, sources) if sources else empty_table(spark, _LINES), folder, suffix)
 
     # Every split gives its first line, since all lines of the splits before it might be blank.
-    firsts = first_of_each_task(_filled(lines)).groupBy("path", "file_size")
-    notes = firsts.agg(F.min(F.struct("split", "line")).alias("first")).select(
+    firsts = first_of_each_task(_filled(lines)).select(
         "path",
         F.get(_segments(F.col("path"), folder), 0).alias("file_name"),
         "file_size",
-        F.col("first.line").alias("header"),
-        F.col("first.split").alias("header_split"),
+        F.col("line").alias("header"),
+        F.col("split").alias("header_split"),
     )
-    keep = _collected if count_files(lines) <= _MOST_FILES_TO_COLLECT else _stored
-    return Deliveries(folder, suffix, sources, lines, *keep(notes))
+    keep = _collected if count_tasks(firsts) <= _MOST_SPLITS_TO_COLLECT else _stored
+    return Deliveries(folder, suffix, sources, lines, *keep(firsts))
 
 
 def read_deliveries(
@@ -218,15 +217,19 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _collected(notes: DataFrame) -> tuple[DataFrame, list[str], int, int]:
-    """The notes, their distinct headers, and the number and bytes of their files."""
-    rows = notes.collect()
-    table = literal_table(notes.sparkSession, rows, notes.schema.toNullable().toDDL())
+def _collected(firsts: DataFrame) -> tuple[DataFrame, list[str], int, int]:
+    """The note of each file's earliest split, their distinct headers, and the number and bytes of the files."""
+    earliest = {}
+    for row in sorted(firsts.collect(), key=lambda row: row.header_split):
+        earliest.setdefault(row.path, row)
+    rows = earliest.values()
+    table = literal_table(firsts.sparkSession, rows, firsts.schema.toNullable().toDDL())
     return table, sorted({row.header for row in rows}), len(rows), sum(row.file_size for row in rows)
 
 
-def _stored(notes: DataFrame) -> tuple[DataFrame, list[str], int, int]:
-    """Like ``_collected``, for any number of files."""
+def _stored(firsts: DataFrame) -> tuple[DataFrame, list[str], int, int]:
+    """Like ``_collected``, for any number of splits."""
+    notes = first_per_key(firsts, ["path"], ["header_split"])
     summary, figures = Observation(), ("sort_array(collect_set(header))", "count(*)", "coalesce(sum(file_size), 0)")
     observed = notes.observe(summary, F.struct(*map(F.expr, figures)).alias("figures"))
     return materialize(observed, "headers"), *summary.get["figures"]

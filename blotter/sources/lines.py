@@ -30,9 +30,9 @@ def first_of_each_task(df: DataFrame) -> DataFrame:
     return _of_plan(df.sparkSession, df.limit(1)._jdf.logicalPlan().child())
 
 
-def count_files(df: DataFrame) -> int:
-    """How many files lie behind ``df``. Their names are not fetched."""
-    return len(df._jdf.inputFiles())
+def count_tasks(scan: DataFrame) -> int:
+    """Into how many tasks a plan without shuffles is divided. No job is run to find out."""
+    return scan._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def split_bytes(spark: SparkSession) -> int:

@@ -206,9 +206,12 @@ def test_no_export_header_fails_and_of_a_repeated_name_the_first_counts(spark, t
     assert rows_of(analysis.load_export(spark, folder).fact) == [("FIRST",), ("HURTO",), (None,)]
 
 
-@pytest.mark.parametrize("split_bytes", ["16", "1m"])
-def test_the_header_is_the_first_line_that_is_not_blank_in_any_split(spark, tmp_path, settings, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "most_collected"), [("16", 1000), ("16", 3), ("1m", 1000)])
+def test_the_header_is_the_first_line_that_is_not_blank_in_any_split(
+    spark, tmp_path, settings, monkeypatch, split_bytes, most_collected
+):
     settings(files_maxPartitionBytes=split_bytes)
+    monkeypatch.setattr(delimited, "_MOST_SPLITS_TO_COLLECT", most_collected)
     files = {"late.csv": "\n  \n" * 20 + "MES\n\nMAYO\nMES\n", "tab.csv": "\t\nMES\n", "blank.csv": " \n\n"}
     rows = landed(spark, tmp_path, files, pad_columns=False)
     assert rows_of(rows) == [("late.csv", "MAYO"), ("late.csv", "MES"), ("tab.csv", None)]
@@ -217,12 +220,21 @@ def test_the_header_is_the_first_line_that_is_not_blank_in_any_split(spark, tmp_
 @pytest.mark.parametrize("files", [ODD_FILES, {"blank.csv": "\n"}])
 def test_the_notes_of_a_large_folder_are_stored_and_say_the_same(spark, tmp_path, monkeypatch, files):
     few = landing_deliveries(spark, write_files(tmp_path, files))
-    monkeypatch.setattr(delimited, "_MOST_FILES_TO_COLLECT", 0)
+    monkeypatch.setattr(delimited, "_MOST_SPLITS_TO_COLLECT", 0)
     many = landing_deliveries(spark, str(tmp_path))
     assert many.files.inputFiles() and (few.headers, few.count, few.n_bytes) == (many.headers, many.count, many.n_bytes)
     assert rows_of(landing_rows(few)) == rows_of(landing_rows(many))
 
 
+def test_the_first_lines_of_one_file_with_many_splits_are_not_collected(spark, tmp_path, settings, monkeypatch):
+    folder = write_files(tmp_path, {"long.csv": "MES\n" + "MAYO\n" * 40})
+    monkeypatch.setattr(delimited, "_MOST_SPLITS_TO_COLLECT", 3)
+    assert not landing_deliveries(spark, folder).files.inputFiles()
+    settings(files_maxPartitionBytes="16")
+    split = landing_deliveries(spark, folder)
+    assert split.files.inputFiles() and (split.headers, split.count, split.n_bytes) == (["MES"], 1, 204)
+
+
 def test_finding_the_headers_reads_only_the_head_of_a_file(spark, tmp_path):
     # Cut short on purpose for the test, so that whoever reads the file to its end fails.
     packed = gzip.compress(b"ID_EVENTO\n" + random.Random(1).randbytes(2_000_000).hex("\n", 8).encode())
