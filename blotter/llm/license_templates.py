@@ -2,7 +2,8 @@
 
 Whole texts are the files in ``license_texts``. The notices by which a work names its license are
 built here from each family's standard wording, names and versions. A name is kept short enough that
-all its shingles must occur, so that one version is never taken for another.
+all its shingles must occur, so that one version is never taken for another. The Affero license is
+mostly the GPL, and its template is derived from that text; it serves matching and is no legal copy.
 """
 
 from collections.abc import Iterator
@@ -62,6 +63,64 @@ _GNU_NOTICES = (
     "{name} v{version}",
 )
 
+# Where the Affero license departs from GPL 3: the GPL's passage begins so, ends before these words, and becomes this.
+_AFFERO_PASSAGES = (
+    ("29 June 2007", "Copyright", "19 November 2007"),
+    (
+        "kinds of works.",
+        "The licenses for most software",
+        "kinds of works, specifically designed to ensure cooperation with the community in the case of network "
+        "server software.",
+    ),
+    ("By contrast,", "intended to guarantee", "By contrast, our General Public Licenses are"),
+    ("We, the Free Software Foundation", "When we speak of free software", ""),
+    (
+        "To protect your rights",
+        "The precise terms and conditions",
+        "Developers that use our General Public Licenses protect your rights with two steps: (1) assert copyright on "
+        "the software, and (2) offer you this License which gives you legal permission to copy, distribute and/or "
+        "modify the software. A secondary benefit of defending all users' freedom is that improvements made in "
+        "alternate versions of the program, if they receive widespread use, become available for other developers to "
+        "incorporate. Many developers of free software are heartened and encouraged by the resulting cooperation. "
+        "However, in the case of software used on network servers, this result may fail to come about. The GNU "
+        "General Public License permits making a modified version and letting the public access it on a server "
+        "without ever releasing its source code to the public. The GNU Affero General Public License is designed "
+        "specifically to ensure that, in such cases, the modified source code becomes available to the community. It "
+        "requires the operator of a network server to provide the source code of the modified version running there "
+        "to the users of that server. Therefore, public use of a modified version, on a publicly accessible server, "
+        "gives the public access to the source code of the modified version. An older license, called the Affero "
+        "General Public License and published by Affero, was designed to accomplish similar goals. This is a "
+        "different license, not a version of the Affero GPL, but Affero has released a new version of the Affero GPL "
+        "which permits relicensing under this license.",
+    ),
+    (
+        "13. Use with the",
+        "14. Revised Versions",
+        "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other "
+        "provision of this License, if you modify the Program, your modified version must prominently offer all "
+        "users interacting with it remotely through a computer network (if your version supports such interaction) "
+        "an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding "
+        "Source from a network server at no charge, through some standard or customary means of facilitating copying "
+        "of software. This Corresponding Source shall include the Corresponding Source for any work covered by "
+        "version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph. "
+        "Notwithstanding any other provision of this License, you have permission to link or combine any covered "
+        "work with a work licensed under version 3 of the GNU General Public License into a single combined work, "
+        "and to convey the resulting work. The terms of this License will continue to apply to the part which is the "
+        "covered work, but the work with which it is combined will remain governed by version 3 of the GNU General "
+        "Public License.",
+    ),
+    (
+        "If the program does terminal interaction",
+        "You should also get your employer",
+        "If your software can interact with users remotely through a computer network, you should also make sure "
+        "that it provides a way for users to get its source. For example, if your program is a web application, its "
+        'interface could display a "Source" link that leads users to an archive of the code. There are many ways you '
+        "could offer source, and different solutions will be better for different programs; see section 13 for the "
+        "specific requirements.",
+    ),
+    ("follow the GNU GPL", None, "follow the GNU AGPL, see <https://www.gnu.org/licenses/>."),
+)
+
 # The Creative Commons licenses and their versions.
 _CREATIVE_COMMONS = {
     "BY": ("Attribution",),
@@ -80,6 +139,14 @@ def read_templates(folder: Traversable) -> list[tuple[str, str]]:
     return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
 
 
+def _affero_text(gpl: str) -> str:
+    text = gpl.replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    for beginning, following, passage in _AFFERO_PASSAGES:
+        start = text.index(beginning)
+        text = f"{text[:start]}{passage}\n{text[text.index(following, start) :] if following else ''}"
+    return text
+
+
 def _gnu_notices() -> Iterator[tuple[str, str]]:
     for family, name, versions in _GNU:
         yield family, f"{_GNU_GRANT} {_GNU_PUBLISHER}.".format(name=name)
@@ -96,6 +163,7 @@ def _creative_commons_notices() -> Iterator[tuple[str, str]]:
 
 def _catalog() -> Iterator[tuple[str, str]]:
     whole_texts = read_templates(files(__package__) / "license_texts")
+    whole_texts.append(("AGPL-3.0", _affero_text(dict(whole_texts)["GPL-3.0"])))
     worded = [*whole_texts, *_NOTICES, *_gnu_notices(), *_creative_commons_notices()]
     yield from worded
     for identifier in sorted({name for name, _ in worded}.union(_LONGER_IDENTIFIERS)):

@@ -40,6 +40,11 @@ NOTICES = {
         "BSD-3-Clause"
     ],
     WHOLE_TEXTS["GPL-3.0"][:-3000]: ["GPL-3.0"],
+    WHOLE_TEXTS["GPL-3.0"].partition("END OF TERMS")[0]: ["GPL-3.0"],
+    WHOLE_TEXTS["AGPL-3.0"].partition("END OF TERMS")[0]: ["AGPL-3.0"],
+    WHOLE_TEXTS["GPL-3.0"].partition("The precise terms")[2]: ["GPL-3.0"],
+    WHOLE_TEXTS["AGPL-3.0"].partition("The precise terms")[2]: ["AGPL-3.0"],
+    WHOLE_TEXTS["GPL-3.0"] + WHOLE_TEXTS["AGPL-3.0"]: ["AGPL-3.0", "GPL-3.0"],
     WHOLE_TEXTS["MIT"] + WHOLE_TEXTS["Apache-2.0"]: ["Apache-2.0", "MIT"],
 }
 
