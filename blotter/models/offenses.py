@@ -1,61 +1,124 @@
-"""The likely offense of an incident whose record names none."""
+"""The likely offense of an incident whose record names none.
+
+Naive Bayes, as a table of counts. An offense starts from a base score, as if it had never been seen with
+any of a row's values, and gains for each value that it has been seen with.
+
+A value such as "not attempted" has been seen with nearly every offense, so a plain join on the values
+would pair every row with every offense. Instead each value lists its offenses best first, and a row meets
+only the heads of its lists (the threshold algorithm of Fagin, Lotem and Naor, 2001). The next entries
+bound the scores of all other offenses, and only a row that those could still win reads further.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import quoted
 from blotter.models.features import weighted_examples
-from blotter.operators.frames import join_summary
+from blotter.operators.frames import join_summary, union_parts
 from blotter.scratch import materialize
 
 PREDICTORS = ("robbery_victim", "theft_victim", "time_band", "neighborhood", "attempted")
 
 _SMOOTHING = 0.5
+# How many offenses of each list the first pass reads, and how many times more each further one.
+_FIRST_DEPTH, _DEEPER = 32, 8
+_TRAIT = ["predictor", "value"]
+
+
+@dataclass(frozen=True)
+class OffenseModel:
+    """``bases`` by offense and ``gains`` by value and offense; ``fallback`` is the row of the best base.
+
+    A combination is a row whose one column ``_values`` is an array with a text for each predictor.
+    """
+
+    bases: DataFrame
+    gains: DataFrame
+    fallback: Row
+    n_predictors: int
+    longest_list: int
+
+    @classmethod
+    def fit(cls, training: DataFrame, predictors: Sequence[str] = PREDICTORS) -> "OffenseModel | None":
+        """The model of all rows that have an offense; None without any. Every offense is a class."""
+        examples = weighted_examples(training.dropna(subset=["offense"]), predictors, "offense")
+        traits = examples.select("offense", "weight", F.posexplode(_values(predictors)).alias(*_TRAIT))
+        counts = materialize(traits.groupBy(*_TRAIT, "offense").agg(F.sum("weight").alias("rows")), "offense-counts")
+
+        sizes = F.count("*").alias("n_values"), F.max("count").alias("longest")
+        lists = counts.groupBy(*_TRAIT).count().groupBy("predictor").agg(*sizes).collect()
+        unseen = sum(math.log(_SMOOTHING) - F.log(F.col("rows") + _SMOOTHING * own.n_values) for own in lists)
+        totals = examples.groupBy("offense").agg(F.sum("weight").alias("rows"))
+        bases = totals.select("offense", _exact(F.log("rows") + unseen).alias("base"))
+        fallback = bases.orderBy(F.desc("base"), "offense").first()
+        if fallback is None:
+            return None
+        gains = counts.select(*_TRAIT, "offense", _exact(F.log1p(F.col("rows") / _SMOOTHING)).alias("gain"))
+        return cls(bases, gains, fallback, len(predictors), max((own.longest for own in lists), default=0))
+
+    def winners(self, combinations: DataFrame) -> DataFrame:
+        """``(_values, predicted_offense)`` for distinct combinations, exactly as if all offenses had been scored."""
+        decided, depth = [], _FIRST_DEPTH
+        while depth < self.longest_list:
+            leaders = materialize(self.leaders(combinations, depth), "offense-leaders")
+            decided.append(leaders.where("is_certain"))
+            combinations, depth = leaders.where("NOT is_certain").select("_values"), depth * _DEEPER
+        rest = self._best(combinations, _traits(combinations).join(self.gains, _TRAIT))
+        return union_parts(*decided, rest).select("_values", "predicted_offense")
+
+    def leaders(self, combinations: DataFrame, depth: int) -> DataFrame:
+        """Each combination's best of the first ``depth`` offenses of its lists, and whether that ``is_certain``."""
+        # A score exceeds the best base by the mean of these leads. An unlisted offense's lead is at most 0.
+        lead = self.n_predictors * F.col("gain") + F.col("base") - self.fallback.base
+        place = F.row_number().over(Window.partitionBy(*_TRAIT).orderBy(F.desc("lead"), "offense"))
+        listed = join_summary(self.gains, self.bases, ["offense"]).withColumn("lead", lead).withColumn("place", place)
+        heads = materialize(listed.where(F.col("place") <= depth + 1), "offense-heads")
+
+        met = _traits(combinations).join(heads, _TRAIT)
+        rivals = met.where(F.col("place") <= depth).select("_values", "offense")
+        rivals = rivals.union(combinations.select("_values", F.lit(self.fallback.offense))).distinct()
+        best = self._best(combinations, _traits(rivals).join(self.gains, [*_TRAIT, "offense"]))
+
+        reach = F.sum(F.greatest("lead", F.lit(0))).alias("reach")
+        unread = met.where(F.col("place") > depth).groupBy("_values").agg(reach)
+        certain = F.isnull("reach") | (self.n_predictors * (F.col("score") - self.fallback.base) > F.col("reach"))
+        return best.join(unread, "_values", "left").select("_values", "predicted_offense", certain.alias("is_certain"))
+
+    def _best(self, combinations: DataFrame, gains: DataFrame) -> DataFrame:
+        # Of the offenses that share no value with a combination, only the best by base score can win.
+        rivals = gains.select("_values", "offense", "gain").union(
+            combinations.select("_values", F.lit(self.fallback.offense), _exact(F.lit(0)))
+        )
+        totals = rivals.groupBy("_values", "offense").agg(F.sum("gain").alias("gain"))
+        scores = join_summary(totals, self.bases, ["offense"]).withColumn("score", F.col("gain") + F.col("base"))
+        best = F.min_by("offense", F.struct(-F.col("score"), "offense"))
+        return scores.groupBy("_values").agg(best.alias("predicted_offense"), F.max("score").alias("score"))
 
 
 def suggest_offenses(training: DataFrame, unknown: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """``unknown`` with a ``predicted_offense``, by naive Bayes; null only without ``training`` rows.
+    """``unknown`` with a ``predicted_offense``; null only without ``training`` rows.
 
-    The model is a table of counts, so every offense is a class however many there are. An offense
-    starts from a base score, as if it had never been seen with any of a row's values, and gains for
-    each value that it has been seen with. Each distinct combination of values is scored once, by a
-    join with those gains. Ties go to the first offense in code point order.
+    Each distinct combination of values is scored once. Ties go to the first offense in code point order.
     """
-    examples = weighted_examples(training.dropna(subset=["offense"]), predictors, "offense")
-    traits = examples.select("offense", "weight", F.posexplode(_values(predictors)).alias("predictor", "value"))
-    counts = traits.groupBy("predictor", "value", "offense").agg(F.sum("weight").alias("rows"))
-    counts = materialize(counts, "offense-counts")
-
-    varieties = counts.groupBy("predictor").agg(F.count_distinct("value").alias("values")).collect()
-    base = F.log("rows") + sum(math.log(_SMOOTHING) - F.log(F.col("rows") + _SMOOTHING * n) for _, n in varieties)
-    bases = examples.groupBy("offense").agg(F.sum("weight").alias("rows")).select("offense", base.alias("base"))
-    fallback = bases.orderBy(F.desc("base"), "offense").first()
-    if fallback is None:
+    model = OffenseModel.fit(training, predictors)
+    if model is None:
         return unknown.withColumn("predicted_offense", F.lit(None).cast("string"))
-
     asked = unknown.withColumn("_values", _values(predictors))
-    combinations = asked.select("_values").distinct()
-    gains = combinations.select("_values", F.posexplode("_values").alias("predictor", "value")).join(
-        counts.select("predictor", "value", "offense", _exact(F.log1p(F.col("rows") / _SMOOTHING)).alias("gain")),
-        ["predictor", "value"],
-    )
-    # Of the offenses that share no value with a combination, only the best by base score can win.
-    rivals = gains.select("_values", "offense", "gain").union(
-        combinations.select("_values", F.lit(fallback.offense), _exact(F.lit(0)))
-    )
-    scores = join_summary(rivals.groupBy("_values", "offense").agg(F.sum("gain").alias("gain")), bases, ["offense"])
-    best = F.min_by("offense", F.struct(-F.col("gain") - _exact(F.col("base")), "offense"))
-    winners = scores.groupBy("_values").agg(best.alias("predicted_offense"))
-    return join_summary(asked, winners, ["_values"]).drop("_values")
+    return join_summary(asked, model.winners(asked.select("_values").distinct()), ["_values"]).drop("_values")
 
 
 def _values(predictors: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in predictors])
 
 
+def _traits(combinations: DataFrame) -> DataFrame:
+    return combinations.select("*", F.posexplode("_values").alias(*_TRAIT))
+
+
 def _exact(score: Column) -> Column:
     """Scores are added as decimals, so that the order of the rows cannot decide a tie."""
     return score.cast("decimal(18, 10)")

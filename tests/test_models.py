@@ -1,16 +1,19 @@
 """Models, judged on years that they have not seen and on odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.models import offenses
 from blotter.models.attempts import attempt_probabilities
 from blotter.models.clusters import cluster_neighborhoods
 from blotter.models.forecast import forecast_year
-from blotter.models.offenses import suggest_offenses
+from blotter.models.offenses import OffenseModel, suggest_offenses
 from blotter.operators.cleaning import clean_incidents, to_clean_form
 from blotter.operators.facts import filter_department
 from blotter.operators.series import monthly_series
@@ -87,6 +90,42 @@ def test_every_offense_is_a_class_however_many_there_are(spark):
     assert rows_of(suggested) == sorted((f"O{no}", f"O{no}") for no in range(250))
 
 
+def plain_bayes(training: list[tuple], asked: list[tuple]) -> dict[tuple, str]:
+    """For each combination, the best of all offenses by ``(offense, *values)`` rows."""
+    totals = Counter(offense for offense, *_ in training)
+    seen = Counter((offense, *trait) for offense, *values in training for trait in enumerate(values))
+    varieties = [len(set(column)) for column in zip(*training)][1:]
+
+    def score(offense: str, values: tuple) -> float:
+        rows = totals[offense]
+        chances = [(seen[offense, at, value] + 0.5) / (rows + 0.5 * varieties[at]) for at, value in enumerate(values)]
+        return round(math.log(rows * math.prod(chances)), 8)
+
+    return {values: min(totals, key=lambda offense: (-score(offense, values), offense)) for values in asked}
+
+
+@pytest.mark.parametrize("first_depth", [1, 6, 1000])
+def test_reading_only_the_heads_of_the_lists_equals_scoring_every_offense(spark, monkeypatch, first_depth):
+    monkeypatch.setattr(offenses, "_FIRST_DEPTH", first_depth)
+    chance, domains = random.Random(4), (["SI", "NO"], list("abcd"), [None, *"0123456789"])
+    training = [(f"O{no}", *map(chance.choice, domains)) for no in range(20) for _ in range(5 + no)]
+    # Every offense has a twin that ties with it everywhere, and half of the twins come first.
+    training += [("NP"[int(offense[1:]) % 2] + offense, *values) for offense, *values in training]
+    asked, columns = list(product(*[[*domain, "new"] for domain in domains])), "x string, y string, z string"
+    known = spark.createDataFrame(training, f"offense string, {columns}")
+    suggested = suggest_offenses(known, spark.createDataFrame(asked, columns), "xyz").collect()
+    assert len(suggested) == len(asked) and {row[:3]: row[3] for row in suggested} == plain_bayes(training, asked)
+
+
+def test_a_value_that_all_offenses_share_is_not_read_to_its_end(spark):
+    numbers = spark.range(6000).selectExpr("id % 2000 AS id")
+    known = numbers.selectExpr("'O' || id AS offense", "'NO' AS attempted", "'N' || id AS place")
+    combinations = known.selectExpr("array(attempted, place) AS _values").distinct()
+    leaders = OffenseModel.fit(known, ["attempted", "place"]).leaders(combinations, depth=2).collect()
+    expected = {(f"N{no}", f"O{no}", True) for no in range(2000)}
+    assert {(values[1], offense, is_certain) for values, offense, is_certain in leaders} == expected
+
+
 def test_suggestions_ignore_held_out_offenses(spark, tmp_path):
     hidden = stored_events(tmp_path / "hidden", lambda row: {"offense": "OTRO"} if is_held_out(row) else {})
     folders = stored_events(tmp_path), hidden
