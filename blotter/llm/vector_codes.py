@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.blocks import binary_array, flat_bytes
@@ -25,6 +25,7 @@ from blotter.llm.part_trie import PartTrie
 from blotter.llm.vectors import as_lists, as_matrix, finite_vectors
 from blotter.operators.frames import join_summary
 from blotter.scratch import Workspace, materialize
+from blotter.sources.files import Files
 
 _MOST_ENTRIES = 256
 
@@ -40,6 +41,35 @@ class Codebooks:
         """A digest of all components in order, written in decimal and joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks as one JSON file, without which stored codes cannot be decoded."""
+        note = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
+        Files(spark).write_note(path, note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """What ``save`` wrote. A file that is absent or was cut short raises a ``FileNotFoundError``."""
+        note = Files(spark).read_note(path)
+        if note is None:
+            raise FileNotFoundError(f"No codebooks have been saved at {path}")
+        return cls(np.array(note["entries"], np.int64).reshape(note["shape"]), note["scale"])
+
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Like ``compress_vectors`` for further vectors, but without training, so that old and new codes agree.
+
+        Shorter vectors are padded with zeros. A ``ValueError`` is raised if one is longer than the
+        codebooks or too large for exact distances, or if there are vectors but no entries.
+        """
+        n_parts, n_entries, width = self.entries.shape
+        with Workspace(vectors.sparkSession, "further-vectors") as workspace:
+            kept = workspace.store(finite_vectors(vectors, "label"))
+            if _part_width(kept, n_parts, self.scale) > width:
+                raise ValueError(f"These codebooks are for vectors of at most {n_parts * width} components.")
+            if not n_entries and not kept.isEmpty():
+                raise ValueError("These codebooks were trained on no vectors.")
+            whole = kept.withColumn("vector", _integers(n_parts * width, self.scale))
+            return materialize(_encoded(whole, self.entries), "vector-codes")
+
     def decode(self, codes: DataFrame) -> DataFrame:
         """``(vec_id, embedding)`` that each ``code`` stands for; rows without a code are left out."""
         entries, scale = self.entries, self.scale

@@ -11,7 +11,7 @@ import pytest
 
 from blotter.llm import part_trie, queries
 from blotter.llm.part_trie import PartTrie
-from blotter.llm.vector_codes import compress_vectors, distinct_parts, with_label_errors
+from blotter.llm.vector_codes import Codebooks, compress_vectors, distinct_parts, with_label_errors
 
 VECTORS = "vec_id long, embedding array<double>, label string"
 
@@ -121,6 +121,31 @@ def test_decoded_vectors_are_off_by_the_stated_error(spark):
     assert np.square(offsets).sum(axis=1).tolist() == [row.error for row in rows]
 
 
+def test_saved_codebooks_give_further_vectors_their_nearest_entries(spark, tmp_path):
+    values = np.random.default_rng(6).normal(size=(90, 6))
+    values[-1, 2:] = 0
+    rows = [(at, own, None) for at, own in enumerate([*values[:-1].tolist(), values[-1, :2].tolist(), None])]
+    table, path = spark.createDataFrame(rows, VECTORS), str(tmp_path / "codebooks.json")
+    trained, codebooks = compress_vectors(table.where("vec_id < 40"), 3, 8)
+    codebooks.save(spark, path)
+    codes = Codebooks.load(spark, path).encode(table).orderBy("vec_id").collect()
+    assert codes[:40] == trained.orderBy("vec_id").collect()
+    distances = np.square(np.floor(256 * values).reshape(90, 3, 1, 2) - codebooks.entries).sum(axis=3)
+    assert [list(row.code) for row in codes] == distances.argmin(axis=2).tolist()
+    assert [row.error for row in codes] == distances.min(axis=2).sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("shape, reason", [((2, 4, 1), "at most 2 components"), ((3, 0, 1), "no vectors")])
+def test_codebooks_refuse_vectors_that_they_cannot_stand_for(spark, shape, reason):
+    with pytest.raises(ValueError, match=reason):
+        Codebooks(np.zeros(shape, np.int64), 256).encode(spark.createDataFrame([(1, [0.1] * 3, "a")], VECTORS))
+
+
+def test_codebooks_that_were_never_saved_cannot_be_loaded(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Codebooks.load(spark, str(tmp_path / "codebooks.json"))
+
+
 def test_code_query_on_the_stored_vectors(spark, data_dir):
     stored = pq.read_table(Path(data_dir, "embeddings.parquet")).to_pylist()
     codes, books = plain_codes({row["vec_id"]: row["embedding"] for row in stored}, 16, 64, 2)
