@@ -1,12 +1,12 @@
 """An open-addressed hash table in NumPy arrays that gives each distinct n-gram of a batch a slot."""
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
+
+from blotter.llm.byte_hashes import crc32, xxh64
 
 _FREE = -1
 
@@ -22,11 +22,10 @@ class GramTable:
     @classmethod
     def of(cls, grams: pa.Array, n_buckets: int) -> "GramTable":
         """Intern these byte strings. A bucket is the CRC-32 modulo ``n_buckets``, computed once per slot."""
-        values = grams.to_numpy(zero_copy_only=False)
-        slots, owners = intern(grams, np.fromiter(map(xxh64_intdigest, values), np.uint64, len(values)))
+        slots, owners = intern(grams, xxh64(grams))
         taken = np.flatnonzero(owners != _FREE)
         buckets = np.zeros(len(owners), np.int32)
-        buckets[taken] = np.fromiter(map(zlib.crc32, values[owners[taken]]), np.uint32, len(taken)) % n_buckets
+        buckets[taken] = crc32(grams.take(owners[taken])) % n_buckets
         return cls(buckets, np.bincount(slots, minlength=len(owners)), slots)
 
     def add_counts(self, totals: np.ndarray) -> None:

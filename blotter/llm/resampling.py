@@ -29,6 +29,8 @@ from blotter.scratch import Workspace, materialize
 _PER_NAT = 1000
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_OTHER_BYTES = bytes(np.flatnonzero(~_WORD_BYTES).tolist())
+_LOWER_CASE = bytes(range(256)).lower()
 # Small enough for a batch's table to stay in the processor's cache.
 _BLOCK_BYTES = MB // 8
 
@@ -47,7 +49,7 @@ class Features:
     def interned(self, block: Block) -> tuple[GramTable, np.ndarray]:
         """The table of a block's n-grams, and for each occurrence the number of its document."""
         starts, ends, offsets = block.word_bounds(_WORD_BYTES)
-        letters = np.frombuffer(block.data[_WORD_BYTES[block.data]].tobytes().lower(), np.uint8)
+        letters = np.frombuffer(block.data.tobytes().translate(_LOWER_CASE, _OTHER_BYTES), np.uint8)
         words = runs = binary_array(letters, offsets_of(ends - starts))
         docs = np.repeat(np.arange(len(block.doc_ids)), np.diff(offsets))
         grams, owners = [words], [docs]
