@@ -20,9 +20,12 @@ class Corpus:
       equal texts, a hash of the other columns decides.
     - Other columns may have any name. ``rows`` holds them under numbers, and ``output`` names them
       again. One that has the name of a result column gives way to the result.
+
+    Measuring reads all texts. Work that is not divided by size passes ``sized=False``, and then only
+    the ids are read and ``n_bytes`` is 0.
     """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, sized: bool = True):
         require_columns(docs, ["doc_id", "text"])
         self.spark = docs.sparkSession
         inner = [name if name in ("doc_id", "text") else f"_{place}" for place, name in enumerate(docs.columns)]
@@ -30,7 +33,8 @@ class Corpus:
         regular = {"doc_id": F.col("doc_id").cast("long"), "text": F.coalesce(F.col("text").cast("string"), F.lit(""))}
         rows = docs.toDF(*inner).withColumns(regular).where("doc_id IS NOT NULL")
 
-        sizes = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes"))
+        size = F.octet_length("text") if sized else F.lit(0)
+        sizes = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(size).alias("bytes"))
         self.n_docs, n_bytes, most_rows = sizes.agg(F.count("*"), F.sum("bytes"), F.max("rows")).first()
         self.n_bytes = n_bytes or 0
         if self.n_docs and most_rows > 1:

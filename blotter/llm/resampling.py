@@ -77,7 +77,7 @@ def resample(
     are treated as ``Corpus`` says. Every row of ``target`` counts with its ``text``, repeats too;
     without any, the target is taken to fill all buckets evenly.
     """
-    corpus = Corpus(docs)
+    corpus = Corpus(docs, sized=False)
     gains = bucket_gains(bucket_counts(corpus.texts, features), bucket_counts(_texts(target), features))
     with Workspace(corpus.spark, "resampling") as workspace:
         weighed = _weighed(corpus.texts, gains, features)
@@ -92,7 +92,7 @@ def resample(
 
 def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
     """The documents that ``resample`` drew, each with its ``rank``."""
-    corpus = Corpus(docs)
+    corpus = Corpus(docs, sized=False)
     return corpus.output(corpus.rows.join(draw.select("doc_id", "rank").dropna(), "doc_id"), rank=F.col("rank"))
 
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import queries, resampling
+from blotter.llm.corpus import Corpus
 from blotter.llm.gram_table import GramTable, intern
 from blotter.llm.resampling import Features, drawn_documents, resample
 from tests.llm.samples import frame, mixed_texts, prose, stored_texts
@@ -93,6 +94,11 @@ def test_documents_like_the_target_are_drawn_more_often(spark):
     assert all(row.text == texts[row.doc_id] for row in drawn) and sum(row.doc_id % 4 == 0 for row in drawn) > 75
 
 
+def test_a_corpus_that_is_not_sized_reads_no_text(spark):
+    unreadable = spark.range(5).selectExpr("id AS doc_id", "IF(id < 0, '', raise_error('read')) AS text")
+    assert Corpus(unreadable, sized=False).n_docs == 5
+
+
 def test_sample_query_on_the_stored_documents(spark, data_dir):
     target = pq.read_table(Path(data_dir, "benchmark.parquet"))["text"].to_pylist()
     draw = queries.importance_sample(spark, data_dir)
