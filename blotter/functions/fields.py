@@ -24,6 +24,16 @@ def field_texts(line: Column, sep: str = ";", escape: str = "\\") -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(sep)))
 
 
+def texts_of_line(line: str, sep: str, escape: str) -> list[str]:
+    """What ``field_texts`` gives for a single line, so that a header is cut exactly where its rows are."""
+
+    def text(field: str) -> str:
+        enclosed = field.startswith('"') and field.endswith('"')
+        return re.sub(_escape_pattern(escape), r"\1", field[1:-1]) if enclosed else field
+
+    return list(map(text, re.findall(_field_pattern(sep, escape), line + sep)))
+
+
 def field_value(field: Column) -> Column:
     """What a field says: without enclosing quotes and escapes, and null if that leaves nothing."""
     return F.nullif(_unquoted(field, "\\"), F.lit(""))
@@ -39,15 +49,22 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(F.replace(line, F.lit(BYTE_ORDER_MARK))), name)
 
 
-def _with_quotes(line: Column, sep: str, escape: str) -> Column:
+def _field_pattern(sep: str, escape: str) -> str:
     # A quoted or bare field and the separator after it. Possessive, so that long notes need no backtracking.
     between, mark = re.escape(sep), re.escape(escape)
     escaped = '""' if escape == '"' else f"{mark}."
-    field = f'(?s)("(?:[^"{mark}]++|{escaped})*+"|[^{between}]*+){between}'
-    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+    return f'(?s)("(?:[^"{mark}]++|{escaped})*+"|[^{between}]*+){between}'
+
+
+def _escape_pattern(escape: str) -> str:
+    mark = re.escape(escape)
+    return f'{mark}(["{mark}])'
+
+
+def _with_quotes(line: Column, sep: str, escape: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(_field_pattern(sep, escape)), 1)
 
 
 def _unquoted(field: Column, escape: str) -> Column:
-    inside, mark = field.substr(F.lit(2), F.length(field) - 2), re.escape(escape)
-    unescaped = F.regexp_replace(inside, f'{mark}(["{mark}])', "$1")
+    unescaped = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), _escape_pattern(escape), "$1")
     return F.when(field.startswith('"') & field.endswith('"'), unescaped).otherwise(field)

@@ -6,7 +6,6 @@ then parsed in one scan, by position, and a join with those notes tells each row
 which column. Of a large folder only the distinct headers, which make up the schema, are collected.
 """
 
-import csv
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import BYTE_ORDER_MARK, field_texts, is_blank
+from blotter.functions.fields import BYTE_ORDER_MARK, field_texts, is_blank, texts_of_line
 from blotter.functions.tasks import row_in_task
 from blotter.functions.text import quoted
 from blotter.operators.column_types import with_inferred_types
@@ -59,9 +58,7 @@ class Dialect:
 
     def names(self, header_line: str) -> list[str]:
         """The cleaned names in a header line; empty for an unnamed field."""
-        escape = None if self.escape == '"' else self.escape
-        reader = csv.reader([header_line.replace(BYTE_ORDER_MARK, "")], delimiter=self.sep, escapechar=escape)
-        return [clean_header(field) for field in next(reader)]
+        return list(map(clean_header, texts_of_line(header_line.replace(BYTE_ORDER_MARK, ""), self.sep, self.escape)))
 
 
 SEMICOLON_SEPARATED = Dialect(sep=";", escape="\\")

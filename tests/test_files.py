@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from blotter.functions.fields import header_names
 from blotter.operators import column_types
 from blotter.operators.file_checks import audit_files, infer_column_types
 from blotter.plans import analysis, inspection, stages
@@ -199,6 +200,24 @@ def test_headers_that_differ_only_in_case_are_different_columns(spark, tmp_path)
     assert rows_of(rows.select("offense", "delito", "LOTE", "Lote_2")) == expected
 
 
+def test_a_backslash_outside_quotes_escapes_nothing_in_a_header(spark, tmp_path):
+    row = only(landed(spark, tmp_path, {"a.csv": "RUTA\\;DELITO;MES\nC:\\;HURTO;MAYO\n"}))
+    assert (row["RUTA\\"], row["offense"], row["month_name"]) == ("C:\\", "HURTO", "MAYO")
+
+
+def test_the_load_and_the_audit_find_the_same_names_in_any_header(spark):
+    chance = random.Random(3)
+    headers = ["".join(chance.choices('aÑ;;""\\ \t\ufeff', k=chance.randrange(12))) for _ in range(3000)]
+    lines = spark.createDataFrame([(header,) for header in headers], "line string")
+    audited = dict(lines.select("line", header_names(lines.line)).collect())
+    assert {header: delimited.SEMICOLON_SEPARATED.names(header) for header in headers} == audited
+
+
+def test_a_very_long_name_in_an_export_header_is_just_an_unknown_one(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "x" * 200_000 + ",DELITO\n1,HURTO\n"})
+    assert rows_of(analysis.load_export(spark, folder).fact) == [("HURTO",)]
+
+
 def test_no_export_header_fails_and_of_a_repeated_name_the_first_counts(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Lote,LOTE,Lote,DELITO\n1,2,3,HURTO\n"})
     assert rows_of(analysis.load_export(spark, folder).fact) == [("HURTO",)]
