@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.ratios import total
 from blotter.functions.text import quoted, sql_text
-from blotter.operators.frames import literal_table
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
 _NUMBER_TYPES = ("int", "bigint", "double")
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
+_FIGURES = (
+    "header_name string, stored_type string, value_count bigint, null_count bigint, "
+    "min_number double, max_number double, min_text string, max_text string"
+)
 
 
 def type_counts(value: Column) -> list[Column]:
@@ -62,27 +64,42 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 
 
 def describe_columns(typed: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Per column, under its label as ``header_name``: its type, its counts, and its least and greatest value."""
-    columns = [(no, labels[name], kind) for no, (name, kind) in enumerate(typed.dtypes)]
-    columns = literal_table(typed.sparkSession, columns, "place int, header_name string, stored_type string")
+    """Per column, under its label as ``header_name``: its type, its counts, and its least and greatest value.
+
+    A column's values never meet in one task. Each task passes on one row of counts and extremes, and
+    the distinct values are counted in the tasks that they are hashed to.
+    """
     # Adding zero turns the two zeros of a double into one.
     unified = [F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name)) for name, kind in typed.dtypes]
-    values = _cells(typed.select(*unified).toDF(*typed.columns)).groupBy("place", "value").count()
-
-    value, kind = F.col("value"), F.col("stored_type")
-    number, text = F.when(kind.isin(*_NUMBER_TYPES), value.cast("double")), F.when(kind == "string", value)
-    described = columns.join(values.hint("rebalance"), "place", "left").groupBy("header_name", "stored_type")
-    return described.agg(
-        total(F.when(value.isNotNull(), F.col("count"))).alias("value_count"),
-        total(F.when(value.isNull(), F.col("count"))).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min(text).alias("min_text"),
-        F.max(text).alias("max_text"),
+    rows = typed.select(*unified).toDF(*typed.columns)
+
+    figures = F.array(*[_figures(name, labels[name], kind) for name, kind in typed.dtypes])
+    summary = rows.agg(figures.cast(f"array<struct<{_FIGURES}>>").alias("figures"))
+    columns = summary.select(F.posexplode("figures").alias("place", "own")).select("place", "own.*")
+    distinct = _cells(rows).dropna().distinct().groupBy("place").count()
+    return columns.join(distinct, "place", "left").selectExpr(
+        "header_name",
+        "stored_type",
+        "value_count",
+        "null_count",
+        "coalesce(count, 0) AS distinct_count",
+        "min_number",
+        "max_number",
+        "min_text",
+        "max_text",
     )
 
 
+def _figures(name: str, label: str, kind: str) -> Column:
+    """An aggregate with a column's ``_FIGURES``."""
+    value = F.col(quoted(name))
+    extremes, none = [F.min(value), F.max(value)], [F.lit(None)] * 2
+    numbers = [extreme.cast("double") for extreme in extremes] if kind in _NUMBER_TYPES else none
+    texts = extremes if kind == "string" else none
+    counts = F.count(value), F.count_if(value.isNull())
+    return F.struct(F.lit(label), F.lit(kind), *counts, *numbers, *texts).cast(f"struct<{_FIGURES}>")
+
+
 def _fitting_bits(value: str) -> str:
     """SQL for the types that a value fits; null for null. Its first character spares most text the patterns."""
     small, large, double, boolean = _TYPE_BITS.values()

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from blotter.operators.column_types import describe_columns
 from blotter.operators.corrections import merge_corrections
 from blotter.operators.dedup import mark_duplicates, with_event_key
 from blotter.operators.file_checks import file_headers
@@ -62,6 +63,19 @@ def test_headers_are_found_without_sorting_the_lines(spark, data_dir, capsys):
     assert "Sort" not in capsys.readouterr().out
 
 
+def test_describing_a_table_never_gathers_the_values_of_a_column(spark, capsys, settings):
+    settings(autoBroadcastJoinThreshold="-1")
+    typed = spark.range(1000, numPartitions=4).selectExpr("id", "concat('E', id) AS text")
+    described = describe_columns(typed, {"id": "N", "text": "T"})
+    by_column = re.findall(r"Exchange hashpartitioning\(place#\d+, \d+\).*\n(.*)", final_plan(described, capsys))
+    assert by_column
+    assert all(re.search(r"Aggregate\(keys=\[place#\d+\]|AS header_name#", step) for step in by_column)
+    assert sorted(map(tuple, described.collect())) == [
+        ("N", "bigint", 1000, 0, 1000, 0.0, 999.0, None, None),
+        ("T", "string", 1000, 0, 1000, None, None, "E0", "E999"),
+    ]
+
+
 def test_a_merge_shuffles_only_the_feed(spark, tmp_path, capsys):
     CorrectedTable(spark, str(tmp_path)).start(frame(spark, odd_incidents(50), RAW))
     stored = SnapshotTable(spark, str(tmp_path), bucket_key="event_key").read()
