@@ -6,6 +6,7 @@ then parsed in one scan, by position, and a join with those notes tells each row
 which column. Of a large folder only the distinct headers, which make up the schema, are collected.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -28,6 +29,8 @@ from blotter.sources.parquet import empty_table
 _MOST_SPLITS_TO_COLLECT = 1000
 # The notes of this many files take some 100 MB. Those of more are joined by a shuffle.
 _MOST_FILES_TO_BROADCAST = 500_000
+# A file is small if this many like it fit into a split. Only small files share tasks.
+_SMALL_FILES_PER_SPLIT = 32
 _PATH = "_metadata.file_path"
 _LINES = "path string, file_size bigint, split bigint, line string"
 
@@ -70,7 +73,8 @@ class Deliveries:
     """What the heads of a folder's files say.
 
     ``lines`` are all their lines, as yet unread. ``files`` has a row per file with a header: its ``path``,
-    its delivery's ``file_name``, the ``header`` and the split that holds it. The counts are of those files.
+    its delivery's ``file_name``, the ``header`` and the split that holds it. The counts are of those files;
+    ``small_bytes`` is the size of the largest one that is small enough to share a task.
     """
 
     folder: str
@@ -81,6 +85,7 @@ class Deliveries:
     headers: list[str]
     count: int
     n_bytes: int
+    small_bytes: int
 
     def columns(self, dialect: Dialect) -> list[str]:
         """Every name that some header has, once."""
@@ -147,7 +152,7 @@ def find_deliveries(
         F.col("split").alias("header_split"),
     )
     keep = _collected if count_tasks(firsts) <= _MOST_SPLITS_TO_COLLECT else _stored
-    return Deliveries(folder, suffix, sources, lines, *keep(firsts))
+    return Deliveries(folder, suffix, sources, lines, *keep(firsts, split_bytes(spark) // _SMALL_FILES_PER_SPLIT))
 
 
 def read_deliveries(
@@ -214,20 +219,23 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _collected(firsts: DataFrame) -> tuple[DataFrame, list[str], int, int]:
-    """The note of each file's earliest split, their distinct headers, and the number and bytes of the files."""
+def _collected(firsts: DataFrame, small: int) -> tuple[DataFrame, list[str], int, int, int]:
+    """The note of each file's earliest split, their distinct headers, and the counts of ``Deliveries``."""
     earliest = {}
     for row in sorted(firsts.collect(), key=lambda row: row.header_split):
         earliest.setdefault(row.path, row)
     rows = earliest.values()
     table = literal_table(firsts.sparkSession, rows, firsts.schema.toNullable().toDDL())
-    return table, sorted({row.header for row in rows}), len(rows), sum(row.file_size for row in rows)
+    sizes = [row.file_size for row in rows]
+    small_bytes = max((size for size in sizes if size <= small), default=0)
+    return table, sorted({row.header for row in rows}), len(rows), sum(sizes), small_bytes
 
 
-def _stored(firsts: DataFrame) -> tuple[DataFrame, list[str], int, int]:
+def _stored(firsts: DataFrame, small: int) -> tuple[DataFrame, list[str], int, int, int]:
     """Like ``_collected``, for any number of splits."""
     notes = first_per_key(firsts, ["path"], ["header_split"])
-    summary, figures = Observation(), ("sort_array(collect_set(header))", "count(*)", "coalesce(sum(file_size), 0)")
+    sizes = "coalesce(sum(file_size), 0)", f"coalesce(max(IF(file_size <= {small}, file_size, 0)), 0)"
+    summary, figures = Observation(), ("sort_array(collect_set(header))", "count(*)", *sizes)
     observed = notes.observe(summary, F.struct(*map(F.expr, figures)).alias("figures"))
     return materialize(observed, "headers"), *summary.get["figures"]
 
@@ -238,12 +246,30 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 def _fields_by_line(deliveries: Deliveries, dialect: Dialect) -> DataFrame:
     """``(path, split, row, fields)``. Spark's CSV reader would lose the lines that hold only tabs."""
-    spark = deliveries.lines.sparkSession
-    numbered = _filled(deliveries.lines).withColumn("row", row_in_task())
-    # Once their lines are numbered, small files can share a task again.
-    tasks = max(spark.sparkContext.defaultParallelism, 2 * deliveries.n_bytes // split_bytes(spark))
     fields = field_texts(F.col("line"), dialect.sep, dialect.escape)
-    return numbered.select("path", "split", "row", fields.alias("fields")).coalesce(tasks)
+    return _numbered_lines(deliveries).select("path", "split", "row", fields.alias("fields"))
+
+
+def _numbered_lines(deliveries: Deliveries) -> DataFrame:
+    """The lines that are not blank, with their ``row`` in their split, in tasks of at most a split's bytes.
+
+    Once their lines are numbered, small files can share a task again. The others must stay apart:
+    Spark lists splits largest first and merges neighbors, so one task would get all the largest.
+    """
+
+    def numbered(lines: DataFrame) -> DataFrame:
+        return _filled(lines).withColumn("row", row_in_task())
+
+    spark = deliveries.lines.sparkSession
+    # Spark applies this condition to its list of files, so each file is in one scan only.
+    is_small = F.col("file_size") <= deliveries.small_bytes
+    small, large = deliveries.lines.where(is_small), deliveries.lines.where(~is_small)
+    n_small, cores = count_tasks(small), spark.sparkContext.defaultParallelism
+    if n_small <= cores:
+        return numbered(deliveries.lines)
+    per_task = max(1, split_bytes(spark) // max(1, deliveries.small_bytes))
+    shared = numbered(small).coalesce(max(cores, math.ceil(n_small / per_task)))
+    return numbered(large).union(shared) if count_tasks(large) else shared
 
 
 def _records(deliveries: Deliveries, dialect: Dialect, width: int) -> DataFrame:
