@@ -1,12 +1,16 @@
 """A few large landing files among many small ones: no task of any job gets more than a split's worth of them."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.plans.gate import GatedRawTable
 from blotter.sources import delimited
 from tests.comparison import rows_of
-from tests.rows import LANDING_HEADER, write_files
+from tests.rows import LANDING_HEADER, RAW, SPEC, frame, incident, write_files
 
 SPLIT_BYTES = 16_384
 LINE = "E{:06d};HURTO;2024;MAYO;LUNES;9;MONTEVIDEO;J1;CENTRO;NO;;;\n"
@@ -27,6 +31,11 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def rows_per_part(table: Path) -> list[int]:
+    """Each task that writes a table leaves one part file."""
+    return [pq.read_metadata(part).num_rows for part in table.rglob("part-*.parquet")]
+
+
 def assert_spread(counts: list[int]) -> None:
     assert sum(counts) == ROWS and max(counts) <= ROWS_PER_SPLIT
 
@@ -39,3 +48,11 @@ def test_large_files_keep_their_own_tasks_while_small_ones_share(spark, landing,
     large_splits = 3 + 2 + 1 + 1
     assert rows.rdd.getNumPartitions() <= large_splits + max(2, spark.sparkContext.defaultParallelism)
     assert rows_of(rows.select("ID_EVENTO", "HORA")) == [(f"E{no:06d}", 9) for no in range(ROWS)]
+
+
+def test_the_gate_stores_a_load_split_by_split(spark, landing, tmp_path):
+    table = GatedRawTable(spark, str(tmp_path / "table"), SPEC)
+    table.start(frame(spark, [incident()], RAW))
+    table.load(landing)
+    assert_spread(rows_per_part(tmp_path / "table/rows/load=1"))
+    assert sorted(row.loaded_rows for row in table.report().collect()) == sorted(ROWS_PER_FILE)
