@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.plans import stages
 from blotter.plans.gate import GatedRawTable
 from blotter.sources import delimited
 from tests.comparison import rows_of
@@ -56,3 +57,8 @@ def test_the_gate_stores_a_load_split_by_split(spark, landing, tmp_path):
     table.load(landing)
     assert_spread(rows_per_part(tmp_path / "table/rows/load=1"))
     assert sorted(row.loaded_rows for row in table.report().collect()) == sorted(ROWS_PER_FILE)
+
+
+def test_ingesting_stores_the_raw_table_split_by_split(spark, landing, tmp_path):
+    assert stages.ingest(spark, landing, str(tmp_path / "raw")) == ROWS
+    assert_spread(rows_per_part(tmp_path / "raw"))
