@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import stages
 from blotter.plans.gate import GatedRawTable
+from blotter.plans.refresh import LakeRefresh
 from blotter.sources import delimited
 from tests.comparison import rows_of
 from tests.rows import LANDING_HEADER, RAW, SPEC, frame, incident, write_files
@@ -62,3 +63,9 @@ def test_the_gate_stores_a_load_split_by_split(spark, landing, tmp_path):
 def test_ingesting_stores_the_raw_table_split_by_split(spark, landing, tmp_path):
     assert stages.ingest(spark, landing, str(tmp_path / "raw")) == ROWS
     assert_spread(rows_per_part(tmp_path / "raw"))
+
+
+def test_a_refresh_reads_the_landing_files_split_by_split(spark, landing, tmp_path):
+    figures = LakeRefresh(spark, landing, str(tmp_path / "lake"), SPEC).run()
+    assert_spread(rows_per_part(tmp_path / "lake/raw"))
+    assert [zone["rows_out"] for zone in figures.values()] == [ROWS, ROWS, 1, 1]
