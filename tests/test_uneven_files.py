@@ -69,3 +69,12 @@ def test_a_refresh_reads_the_landing_files_split_by_split(spark, landing, tmp_pa
     figures = LakeRefresh(spark, landing, str(tmp_path / "lake"), SPEC).run()
     assert_spread(rows_per_part(tmp_path / "lake/raw"))
     assert [zone["rows_out"] for zone in figures.values()] == [ROWS, ROWS, 1, 1]
+
+
+def test_a_refresh_that_resumes_at_the_raw_zone_reads_split_by_split(spark, landing, tmp_path):
+    refresh = LakeRefresh(spark, landing, str(tmp_path / "lake"), SPEC)
+    # A raw zone without a receipt, as a run leaves it that stopped before finishing the zone.
+    frame(spark, [incident()], RAW).write.parquet(refresh.path("raw"))
+    refresh.run(resume=True)
+    assert_spread(rows_per_part(tmp_path / "lake/raw"))
+    assert [incidents for _, _, incidents in rows_of(refresh.reconcile())] == [ROWS] * 4
