@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans import stages
+from blotter.plans import analysis, stages
 from blotter.plans.gate import GatedRawTable
 from blotter.plans.refresh import LakeRefresh
 from blotter.sources import delimited
 from tests.comparison import rows_of
-from tests.rows import LANDING_HEADER, RAW, SPEC, frame, incident, write_files
+from tests.rows import LANDING_HEADER, RAW, SPEC, frame, incident, only, write_files
 
 SPLIT_BYTES = 16_384
 LINE = "E{:06d};HURTO;2024;MAYO;LUNES;9;MONTEVIDEO;J1;CENTRO;NO;;;\n"
@@ -78,3 +78,10 @@ def test_a_refresh_that_resumes_at_the_raw_zone_reads_split_by_split(spark, land
     refresh.run(resume=True)
     assert_spread(rows_per_part(tmp_path / "lake/raw"))
     assert [incidents for _, _, incidents in rows_of(refresh.reconcile())] == [ROWS] * 4
+
+
+def test_the_chain_to_the_findings_reads_split_by_split(spark, landing, tmp_path):
+    refresh = LakeRefresh(spark, landing, str(tmp_path / "lake"), SPEC)
+    assert analysis.refresh_and_analyze(refresh, str(tmp_path / "output")).collect()
+    assert_spread(rows_per_part(tmp_path / "lake/raw"))
+    assert only(refresh.read("export"))["incident_count"] == ROWS
