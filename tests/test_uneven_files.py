@@ -11,6 +11,7 @@ from blotter.plans import analysis, stages
 from blotter.plans.gate import GatedRawTable
 from blotter.plans.refresh import LakeRefresh
 from blotter.sources import delimited
+from blotter.vocabulary import INCIDENT_HEADERS
 from tests.comparison import rows_of
 from tests.rows import LANDING_HEADER, RAW, SPEC, frame, incident, only, write_files
 
@@ -85,3 +86,9 @@ def test_the_chain_to_the_findings_reads_split_by_split(spark, landing, tmp_path
     assert analysis.refresh_and_analyze(refresh, str(tmp_path / "output")).collect()
     assert_spread(rows_per_part(tmp_path / "lake/raw"))
     assert only(refresh.read("export"))["incident_count"] == ROWS
+
+
+def test_text_rows_under_normalized_headers_are_read_split_by_split(spark, landing):
+    rows = delimited.normalize_headers(delimited.csv_scan(spark, landing, infer_types=False), INCIDENT_HEADERS)
+    assert_spread(rows_per_task(rows))
+    assert rows_of(rows.select("event_id", "event_hour")) == [(f"E{no:06d}", "9") for no in range(ROWS)]
