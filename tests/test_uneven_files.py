@@ -61,6 +61,17 @@ def test_the_gate_stores_a_load_split_by_split(spark, landing, tmp_path):
     assert sorted(row.loaded_rows for row in table.report().collect()) == sorted(ROWS_PER_FILE)
 
 
+def test_the_gate_keeps_splits_apart_when_its_decisions_exceed_the_broadcast_threshold(
+    spark, landing, settings, tmp_path
+):
+    settings(autoBroadcastJoinThreshold="1")
+    table = GatedRawTable(spark, str(tmp_path / "table"), SPEC)
+    table.start(frame(spark, [incident()], RAW))
+    table.load(landing)
+    assert_spread(rows_per_part(tmp_path / "table/rows/load=1"))
+    assert sorted(row.loaded_rows for row in table.report().collect()) == sorted(ROWS_PER_FILE)
+
+
 def test_ingesting_stores_the_raw_table_split_by_split(spark, landing, tmp_path):
     assert stages.ingest(spark, landing, str(tmp_path / "raw")) == ROWS
     assert_spread(rows_per_part(tmp_path / "raw"))
