@@ -66,7 +66,9 @@ class GatedRawTable:
         counts = literal_table(self.spark, new, "file_name string").join(counts, "file_name", "left").fillna(0)
         with Workspace(self.spark, "gate") as workspace:
             pending = workspace.store(self._decide(counts, rows, invalid))
-            routed = landed.join(pending.selectExpr("file_name", "decision AS gate_decision"), "file_name")
+            # A row per new file, like the listing. A shuffle would send all rows of a delivery to one task.
+            routes = F.broadcast(pending.selectExpr("file_name", "decision AS gate_decision"))
+            routed = landed.join(routes, "file_name")
             writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("gate_decision").parquet(f"{self.path}/rows/load={number}")
             admitted = pending.where("decision = 'loaded'").agg(F.count("*"), *map(total, counts.columns[1:]))
