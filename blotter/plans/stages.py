@@ -1,7 +1,7 @@
 """The steps from landing files to the export. Each replaces one table and logs what it wrote.
 
-Figures are measured while a table is written. The one exception is the number of raw rows before
-deduplication, which a Parquet table answers from its footers.
+Figures are measured while a table is written. The one exception is the number of rows that go into a
+shuffle, which decides over how many tasks it is spread. A Parquet table answers that from its footers.
 """
 
 import logging
@@ -16,6 +16,7 @@ from blotter.operators.column_types import describe_columns, with_inferred_types
 from blotter.operators.dedup import deduplicate
 from blotter.operators.facts import incident_fact
 from blotter.operators.quality import label_removed_rows, null_counts, rule_counts
+from blotter.session import shuffles_sized_for
 from blotter.sources.delimited import SEMICOLON_SEPARATED, read_deliveries
 from blotter.sources.exports import csv_export
 from blotter.sources.landing import landing_deliveries, landing_rows
@@ -70,8 +71,10 @@ def store_clean(raw: DataFrame, clean_path: str, spec: CleaningSpec) -> Cleaning
         rule_counts().alias("rejected"),
         null_counts(raw.columns, spec.markers).alias("nulls"),
     )
-    rows_out = parquet_sink(to_clean_form(judged.where("rule_name IS NULL").drop("rule_name"), spec), clean_path)
-    rows_in, seen = raw.count(), audit.get
+    rows_in = raw.count()
+    with shuffles_sized_for(raw.sparkSession, rows_in):
+        rows_out = parquet_sink(to_clean_form(judged.where("rule_name IS NULL").drop("rule_name"), spec), clean_path)
+    seen = audit.get
     report = CleaningReport(
         rows_in=rows_in,
         rows_out=rows_out,
@@ -103,7 +106,8 @@ def store_clean_and_quarantine(
 
 def store_fact(clean: DataFrame, refined_path: str) -> int:
     """Replace the refined table with the counts of the ``clean`` rows; returns its number of rows."""
-    rows = parquet_sink(incident_fact(clean), refined_path)
+    with shuffles_sized_for(clean.sparkSession, clean.count()):
+        rows = parquet_sink(incident_fact(clean), refined_path)
     log.info("Stored %d fact rows in %s", rows, refined_path)
     return rows
 

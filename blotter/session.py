@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,8 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# So many incidents take some 20 MB in a shuffle.
+ROWS_PER_PARTITION = 250_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,3 +47,13 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, old)
+
+
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For the length of a ``with`` block, have enough shuffle partitions for so many rows, and no fewer than before.
+
+    Spark merges partitions that turn out small, but never splits those of a window or an aggregate.
+    With a fixed number of them, the share of each task would grow with the table.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return overriding(spark, {key: str(max(int(spark.conf.get(key)), math.ceil(rows / ROWS_PER_PARTITION)))})
