@@ -7,6 +7,7 @@ import pytest
 
 from blotter import session
 from blotter.plans.refresh import LakeRefresh
+from tests.comparison import rows_of
 from tests.rows import LANDING_HEADER, SPEC, write_files
 
 SHARE = 100
@@ -46,3 +47,13 @@ def test_a_refresh_deduplicates_and_counts_in_bounded_tasks(refresh_of, rows):
     assert [zone["rows_out"] for zone in refresh.run().values()] == [rows] * 4
     assert_shared_out(refresh.path("clean"), rows)
     assert_shared_out(refresh.path("refined"), rows)
+
+
+def test_a_resumed_refresh_counts_in_bounded_tasks(refresh_of, monkeypatch):
+    refresh = refresh_of(600)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(refresh, "count", lambda: 1 / 0)
+        refresh.run(retries=0)
+    refresh.run(resume=True)
+    assert_shared_out(refresh.path("refined"), 600)
+    assert [counts for _, *counts in rows_of(refresh.reconcile())] == [[600, 600]] * 4
