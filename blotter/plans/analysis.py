@@ -25,6 +25,7 @@ from blotter.operators.frames import has_columns, union_parts
 from blotter.operators.rankings import largest_first
 from blotter.plans.refresh import LakeRefresh
 from blotter.scratch import materialize
+from blotter.session import shuffles_sized_for
 from blotter.sources.exports import csv_parts_scan, export_deliveries, read_report, write_report
 from blotter.sources.files import Files
 from blotter.sources.parquet import empty_table, parquet_scan
@@ -173,9 +174,10 @@ def analyze(
 
 def refresh_and_analyze(refresh: LakeRefresh, output: str, department: str = CAPITAL) -> DataFrame:
     """The whole chain: rebuild the lake, analyze the export files that it wrote, and give all findings as one row."""
-    refresh.run()
+    figures = refresh.run()
     exported = refresh.read("export")
-    loaded = _loaded(exported, len(exported.inputFiles()), department, ANALYZED_DIMENSIONS)
+    with shuffles_sized_for(refresh.spark, figures["export"]["rows_out"]):
+        loaded = _loaded(exported, len(exported.inputFiles()), department, ANALYZED_DIMENSIONS)
     _publish(loaded, output)
     return all_findings(loaded.fact)
 

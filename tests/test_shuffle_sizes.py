@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter import session
+from blotter.plans import analysis
 from blotter.plans.refresh import LakeRefresh
 from tests.comparison import rows_of
 from tests.rows import LANDING_HEADER, SPEC, write_files
@@ -57,3 +58,9 @@ def test_a_resumed_refresh_counts_in_bounded_tasks(refresh_of, monkeypatch):
     refresh.run(resume=True)
     assert_shared_out(refresh.path("refined"), 600)
     assert [counts for _, *counts in rows_of(refresh.reconcile())] == [[600, 600]] * 4
+
+
+def test_the_chain_to_the_findings_sums_the_export_in_bounded_tasks(refresh_of, monkeypatch, tmp_path):
+    monkeypatch.setattr(analysis, "all_findings", lambda fact: fact)
+    fact = analysis.refresh_and_analyze(refresh_of(600), str(tmp_path / "output"))
+    assert_shared_out(str(Path(fact.inputFiles()[0].removeprefix("file:")).parent), 600)
